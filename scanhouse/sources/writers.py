@@ -1,0 +1,27 @@
+"""Shared pieces of reading and writing tables with a declared schema."""
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, in its order and types; those that ``rows`` lacks are null."""
+    present = set(rows.columns)
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in present}
+    return (rows.withColumns(absent) if absent else rows).to(schema)
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows of ``schema``, in a form that the optimizer knows to be empty."""
+    return conform(spark.range(0).where(F.lit(False)).select(), schema)
+
+
+def by_folder(rows: DataFrame, *columns: str) -> DataFrame:
+    """Bring each output folder's rows together: a small folder in one task, a large one split among many."""
+    return rows.hint("rebalance", *columns)
+
+
+def replacing(rows: DataFrame, *partitions: str) -> DataFrameWriter:
+    """A writer that replaces the partitions it has rows for and leaves all others alone."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
