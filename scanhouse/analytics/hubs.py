@@ -4,7 +4,7 @@ Every window here runs over counts per hub and day, hour or minute, so its size
 calendar and not by the number of events.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanhouse.functions.times import HOUR, MINUTE, epoch_micros, from_epoch_micros, micros_between, week_start
@@ -81,15 +81,16 @@ def hub_peak_load(facts: DataFrame, minutes: int = 60) -> DataFrame:
     scans = scans.withColumn("minute", floor_to(F.col("at"), MINUTE))
 
     hub = Window.partitionBy("hub_id")
+
+    def scans_up_to(offset: int) -> Column:
+        """Running totals take one pass, while Spark would sum a sliding frame afresh for every row."""
+        return F.sum("count").over(hub.orderBy("minute").rangeBetween(Window.unboundedPreceding, offset))
+
+    earlier = scans_up_to(0) - F.col("count")
     bounds = (
         scans.groupBy("hub_id", "minute")
         .count()
-        .withColumns(
-            {
-                "aligned_load": F.sum("count").over(hub.orderBy("minute").rangeBetween(0, span - MINUTE)),
-                "greatest_load": F.sum("count").over(hub.orderBy("minute").rangeBetween(0, span)),
-            }
-        )
+        .withColumns({"aligned_load": scans_up_to(span - MINUTE) - earlier, "greatest_load": scans_up_to(span) - earlier})
         .withColumn("load_to_beat", F.max("aligned_load").over(hub))
     )
     # As a span slides into a minute, that minute's events leave it and those one span later enter.

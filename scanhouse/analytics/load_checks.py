@@ -1,34 +1,36 @@
-"""Checks before and after a load. None of them writes to the warehouse."""
+"""What a load would do with incoming batches, worked out without writing to the warehouse."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanhouse.days import batch_days, in_batches
 from scanhouse.functions.rules import limit_problems
-from scanhouse.functions.values import has_status, is_canonical_uuid, names_that_hold, stored_weight
-from scanhouse.operators.cleaning import batch_counts, collapse_repeats, enrich, valid_events
-from scanhouse.operators.facts import batch_refusals, not_yet_stored, with_canonical_id
+from scanhouse.functions.values import names_that_hold, stored_weight
+from scanhouse.operators.cleaning import batch_counts, triage, valid_events
+from scanhouse.operators.facts import batch_refusals, with_canonical_id, with_reject_reason
+from scanhouse.operators.history import count_by_day, not_among, possible_matches
 from scanhouse.operators.skew import find_hot_keys, salted_join
 from scanhouse.runtime import checkpointed, materialize
-from scanhouse.schemas import DELAYED, EVENT_KEY, STAR_SCHEMA, STATUSES
-from scanhouse.sources.star_schema import StarSchema
+from scanhouse.schemas import EVENT_KEY
 
 
 def batch_run_counts(events: DataFrame, facts: DataFrame) -> DataFrame:
     """A dry run of the daily chain: per batch, the rows at each stage, the outcome and the facts it would add."""
-    collapsed = materialize(collapse_repeats(events), "collapsed")
-    kept = enrich(valid_events(collapsed))
+    triaged = materialize(with_reject_reason(triage(events)).drop("ingest_seq", "destination_pincode"), "triaged")
+    kept = valid_events(triaged)
     outcome = (
         F.when(F.col("unreadable_times") > 0, "transform_failed")
         .when(F.col("reasons").isNotNull(), "load_refused")
         .otherwise("loaded")
     )
-    batches = batch_counts(collapsed).join(batch_refusals(kept), "batch_date", "left")
+    batches = batch_counts(triaged).join(batch_refusals(kept), "batch_date", "left")
     counts = ["raw_rows", "quarantined_rows", "duplicate_rows", "kept_rows"]
     batches = checkpointed(batches.select("batch_date", *counts, outcome.alias("outcome")))
 
-    loaded_days = [batch.batch_date for batch in batches.where(F.col("outcome") == "loaded").collect()]
-    loaded = kept.where(F.col("batch_date").isin(loaded_days)).select(*EVENT_KEY, "batch_date")
-    inserted = not_yet_stored(loaded, facts).groupBy("batch_date").agg(F.count("*").alias("inserted_rows"))
+    loaded = with_canonical_id(kept.where(in_batches(batch_days(batches.where(F.col("outcome") == "loaded")))))
+    firsts = loaded.groupBy(*EVENT_KEY).agg(F.min("batch_date").alias("batch_date"))
+    new_events = not_among(firsts, possible_matches(facts, loaded, count_by_day(loaded)))
+    inserted = new_events.groupBy("batch_date").agg(F.count("*").alias("inserted_rows"))
     return batches.join(inserted, "batch_date", "left").fillna({"inserted_rows": 0})
 
 
@@ -55,7 +57,7 @@ def hub_city_conflicts(events: DataFrame, hubs: DataFrame) -> DataFrame:
 def conflicting_resends(events: DataFrame, facts: DataFrame, hubs: DataFrame, partners: DataFrame) -> DataFrame:
     """The processed events that repeat a stored fact with other values, which a load will ignore."""
     sent = with_canonical_id(events)
-    stored = facts.select(
+    stored = possible_matches(facts, sent, count_by_day(sent)).select(
         *EVENT_KEY, "event_id", "hub_id", "partner_id", F.struct("weight_kg", "destination_pincode").alias("stored")
     )
     matched = (
@@ -72,32 +74,3 @@ def conflicting_resends(events: DataFrame, facts: DataFrame, hubs: DataFrame, pa
     }
     changes = matched.select("ingest_seq", "batch_date", "event_id", names_that_hold(differences).alias("changed_fields"))
     return changes.where(F.col("changed_fields") != "")
-
-
-def warehouse_integrity_audit(facts: DataFrame, hubs: DataFrame, partners: DataFrame, dates: DataFrame) -> DataFrame:
-    """How many facts fail each of ten checks that a database would enforce, counted in one scan."""
-    checks = {}
-    for name, key, dimension in (("hub", "hub_id", hubs), ("partner", "partner_id", partners), ("date", "date_key", dates)):
-        facts = facts.join(dimension.select(key, F.lit(True).alias(f"has_{name}")), key, "left")
-        checks[f"null_{name}"] = F.col(key).isNull()
-        checks[f"unknown_{name}"] = F.col(key).isNotNull() & F.col(f"has_{name}").isNull()
-    checks |= {
-        "date_mismatch": F.col("date_key") != F.col("event_time").cast("date"),
-        "delay_flag_mismatch": ~F.col("is_delayed").eqNullSafe(has_status(DELAYED)),
-        "bad_shipment_id": ~is_canonical_uuid(F.col("shipment_id")),
-        "unknown_status": ~F.col("status").isin(*STATUSES),
-    }
-    counts = facts.agg(*(F.count_if(fails).alias(name) for name, fails in checks.items()))
-    return counts.unpivot([], list(checks), "check_name", "violations")
-
-
-def column_counts(tables: StarSchema) -> DataFrame:
-    """For every column of the star schema, its table's rows and its own nulls."""
-    profile = None
-    for name in STAR_SCHEMA:
-        table = tables.table(name)
-        nulls = (F.count_if(F.col(column).isNull()).alias(column) for column in table.columns)
-        counts = table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), *nulls)
-        counts = counts.unpivot(["table_name", "row_count"], table.columns, "column_name", "null_count")
-        profile = counts if profile is None else profile.union(counts)
-    return profile.select("table_name", "column_name", "row_count", "null_count")

@@ -3,7 +3,8 @@
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 Days = date | Iterable[date] | None
 
@@ -15,6 +16,8 @@ def today() -> date:
 
 def day_range(first: date, last: date) -> list[date]:
     """Every day from ``first`` to ``last``, both included."""
+    if last < first:
+        raise ValueError(f"the range ends on {last}, before it starts on {first}")
     return [first + timedelta(days=step) for step in range((last - first).days + 1)]
 
 
@@ -33,3 +36,14 @@ def as_days(days: Days) -> list[date]:
 def batch_days(rows: DataFrame) -> list[date]:
     """The batch dates that occur in ``rows``, oldest first."""
     return sorted(row.batch_date for row in rows.select("batch_date").distinct().collect())
+
+
+def is_among_days(day: str, days: Iterable[date]) -> Column:
+    """Whether the SQL expression ``day`` is one of ``days``. ``Column.isin`` calls the JVM many times for each."""
+    listed = ", ".join(f"DATE '{value.isoformat()}'" for value in days)
+    return F.expr(f"{day} IN ({listed})" if listed else "false")
+
+
+def in_batches(days: Iterable[date]) -> Column:
+    """Whether the row's ``batch_date`` is one of ``days``."""
+    return is_among_days("batch_date", days)

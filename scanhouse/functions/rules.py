@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scanhouse.functions.values import canonical_uuid, names_that_hold, nan_as_null, stored_weight
-from scanhouse.schemas import EVENT_FIELDS, MAX_LENGTHS
+from scanhouse.functions.values import canonical_uuid, names_that_hold, nan_as_null
+from scanhouse.schemas import EVENT_FIELDS, MAX_LENGTHS, TOO_HEAVY_KG
 
 OPTIONAL_FIELDS = ("weight_kg", "destination_pincode")
 
@@ -38,10 +38,9 @@ def quarantine_reason() -> Column:
 
 def limit_problems() -> dict[str, Column]:
     """For each field of an enriched event, why the warehouse would refuse its value, or null."""
-    weight = F.col("weight_kg")
     unfit = {name: F.when(F.length(name) > longest, "too_long") for name, longest in MAX_LENGTHS.items()}
     unfit["shipment_id"] = F.when(canonical_uuid(F.col("shipment_id")).isNull(), "not_uuid")
-    unfit["weight_kg"] = F.when(nan_as_null(weight).isNotNull() & stored_weight(weight).isNull(), "out_of_range")
+    unfit["weight_kg"] = F.when(F.abs(nan_as_null(F.col("weight_kg"))) >= TOO_HEAVY_KG, "out_of_range")
 
     def problem(name: str) -> Column:
         if name in OPTIONAL_FIELDS:
@@ -56,7 +55,7 @@ def is_storable() -> Column:
     return F.coalesce(*limit_problems().values()).isNull()
 
 
-def broken_limits(fields: Sequence[str] = EVENT_FIELDS) -> Column:
-    """An array with ``field:problem`` for each of ``fields`` that breaks a limit, and null for the others."""
+def reject_reason(fields: Sequence[str] = EVENT_FIELDS) -> Column:
+    """``field:problem`` for each of ``fields`` that breaks a limit, separated by commas; empty if none does."""
     problems = limit_problems()
-    return F.array(*(F.concat(F.lit(f"{name}:"), problems[name]) for name in fields))
+    return F.concat_ws(",", *(F.concat(F.lit(f"{name}:"), problems[name]) for name in fields))

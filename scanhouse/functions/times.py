@@ -20,15 +20,13 @@ def parse_event_time(text: Column) -> Column:
     minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
     offset = F.make_dt_interval(mins=F.when(sign == "-", -minutes).otherwise(minutes))
     wall_clock = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
-    in_utc = F.when(sign.isin("+", "-"), wall_clock - offset).otherwise(text.try_cast("timestamp_ntz"))
+    # Only on the calendar's first and last day can an offset lead out of the years 1 to 9999.
+    is_beyond = text.substr(1, 4).isin("0001", "9999") & ~F.year(wall_clock - offset).between(1, 9999)
+    shifted = F.when(~is_beyond, wall_clock - offset)
+    in_utc = F.when(sign.isin("+", "-"), shifted).otherwise(text.try_cast("timestamp_ntz"))
     return F.when(text.rlike(_ISO_TIME), in_utc)
 
 
-def is_unreadable_time(text: Column) -> Column:
-    """Whether ``text`` is present but names no time."""
-    return text.isNotNull() & parse_event_time(text).isNull()
-
-
 def hours_between(start: Column, end: Column) -> Column:
     """Unrounded hours from ``start`` to ``end``; negative if ``end`` comes first."""
     return micros_between(start, end) / HOUR

@@ -65,3 +65,11 @@ def floor_to(number: Column, step: int) -> Column:
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """The names of the true conditions, in order and separated by commas; empty if there are none."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+
+
+def computed_once(record: Column) -> Column:
+    """The fields of a struct that is costly to compute, as separate columns of a ``select``.
+
+    The optimizer copies an expression into every later filter on it, but not through a generator.
+    """
+    return F.inline_outer(F.array(record))

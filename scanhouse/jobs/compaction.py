@@ -3,8 +3,6 @@
 import logging
 from typing import NamedTuple
 
-from scanhouse.schemas import FACTS
-from scanhouse.sources.files import working_folder
 from scanhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,21 +22,18 @@ def compact_facts(warehouse: Warehouse, small_file_bytes: int = SMALL_FILE_BYTES
     """Rewrite each day that has several files, and small ones on average, sorted by hub and status.
 
     The choice is made from file sizes alone; other days are neither read nor touched. Spark's
-    ``advisoryPartitionSizeInBytes`` sets the size of the new files. No load may run meanwhile.
-
-    Swapping a folder is not atomic, so the rows are first copied to the shared folder. If the job
-    stops during the swap, pass that copy to :meth:`Warehouse.rewrite_facts` to finish it.
+    ``advisoryPartitionSizeInBytes`` sets the size of the new files. No load may run meanwhile. If
+    the job stops halfway, the next compaction or load completes it.
     """
+    warehouse.finish_rewrite()
     usage = {folder: folder.usage() for folder in warehouse.fact_partitions()}
     fragmented = [folder for folder, (files, size) in usage.items() if files > 1 and size / files < small_file_bytes]
-    if not fragmented:
-        return CompactionReport()
-    with working_folder(warehouse.spark, "compaction") as copy:
-        warehouse.facts_in(fragmented).write.parquet(copy.path)
-        log.info("rewriting %d fact folders from the copy in %s", len(fragmented), copy.path)
-        warehouse.rewrite_facts(warehouse.spark.read.schema(FACTS).parquet(copy.path))
-    return CompactionReport(
+    if fragmented:
+        warehouse.rewrite_facts(fragmented)
+    report = CompactionReport(
         folders=len(fragmented),
         files_before=sum(usage[folder].files for folder in fragmented),
         files_after=sum(folder.usage().files for folder in fragmented),
     )
+    log.info("compaction: %d folders went from %d files to %d", *report)
+    return report

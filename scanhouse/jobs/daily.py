@@ -8,9 +8,8 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from scanhouse.days import Days, as_days
+from scanhouse.days import Days, as_days, in_batches
 from scanhouse.jobs.load import LoadReport, load_days
 from scanhouse.jobs.transform import TransformReport, transform_days
 from scanhouse.sources.warehouse import Warehouse
@@ -53,7 +52,7 @@ def run_days(
     days = as_days(days)
     if incoming is not None:
         with _stage("land"):
-            lake.raw.land(incoming.where(F.col("batch_date").isin(days)), delivery)
+            lake.raw.land(incoming.where(in_batches(days)), delivery)
     failures = {day: Failure("land", "no raw files") for day in lake.raw.missing(days)}
     for day in failures:
         log.warning("land %s: no raw files", day)

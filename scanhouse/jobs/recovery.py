@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanhouse.days import batch_days
+from scanhouse.days import Days, as_days, batch_days
+from scanhouse.jobs.transform import TransformReport, transform_events
 from scanhouse.operators.cleaning import enrich, quarantined_events
 from scanhouse.operators.json_lines import decode_lines
 from scanhouse.operators.repair import lacks_only_weight, with_donor_weights
@@ -12,21 +13,25 @@ from scanhouse.sources.zones import Lake
 
 
 def salvage_lines(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Decode the lines of whole batches, keep the malformed ones in their own zone, and return all decoded rows.
-
-    The sound rows can go to :func:`transform_events` to release a day that one bad line has blocked.
-    """
+    """Decode the lines of whole batches, keep the malformed ones in their own zone, and return all decoded rows."""
     decoded = decode_lines(lines).withColumn("line_text", F.when(F.col("is_malformed"), F.col("line_text")))
     decoded = materialize(decoded, "decoded")
     lake.malformed.replace(decoded.where("is_malformed"), batch_days(decoded))
     return decoded.drop("line_text")
 
 
+def transform_salvaged(lake: Lake, days: Days = None) -> list[TransformReport]:
+    """Release days that a few malformed lines have blocked: set those lines aside and transform the rest."""
+    days = as_days(days)
+    records = salvage_lines(lake, lake.raw.read_lines(days))
+    return transform_events(lake, records.where(~F.col("is_malformed")).drop("file_name"), days)
+
+
 def repair_weights(lake: Lake, events: DataFrame) -> DataFrame:
     """Mend the events that fail only for their weight, and return them with ``donor_seq`` and ``repaired_weight_kg``.
 
-    Those that found a donor go to the repaired zone, ready for :func:`load_rows`. The quarantine of
-    the given batches is replaced by what is still bad: rows without a donor or with other faults.
+    Those that found a donor go to the repaired zone, ready to be loaded. The quarantine of the
+    given batches is replaced by what is still bad: rows without a donor or with other faults.
     """
     attempts = materialize(with_donor_weights(events), "repairs")
     has_donor = F.col("donor_seq").isNotNull()

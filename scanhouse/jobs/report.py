@@ -7,11 +7,12 @@ from importlib import resources
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanhouse.runtime import concurrently
 from scanhouse.sources.star_schema import StarSchema, read_only_sql
+from scanhouse.sources.frames import read_parquet, union_all
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
@@ -30,13 +31,15 @@ def named_statements(script: str) -> dict[str, str]:
         if name in named:
             raise ValueError(f"two statements are named {name}")
         named[name] = statement
+    if not named:
+        raise ValueError("the script holds no statement")
     return named
 
 
 def run_report(
     tables: StarSchema, output: str, sql_file: str | None = None, parameters: Mapping[str, Any] | None = None
-) -> dict[str, int]:
-    """Write each query's answer, even an empty one, to ``output/<name>`` and return the rows written.
+) -> dict[str, DataFrame]:
+    """Write each query's answer, even an empty one, to ``output/<name>`` and return the saved answers.
 
     Without ``sql_file`` the eight standard questions are asked. All queries are analysed before any
     runs, and then run side by side. An answer that is already there is an error, not replaced.
@@ -48,9 +51,14 @@ def run_report(
         for name, statement in named_statements(source.read_text(encoding="utf-8")).items()
     }
 
-    def save(name: str) -> int:
-        written = Observation()
-        answers[name].observe(written, F.count("*").alias("rows")).write.parquet(f"{output}/{name}")
-        return written.get["rows"]
+    def save(name: str) -> DataFrame:
+        answers[name].write.parquet(f"{output}/{name}")
+        return read_parquet(tables.spark, answers[name].schema, [f"{output}/{name}"])
 
     return dict(zip(answers, concurrently(tables.spark, *(partial(save, name) for name in answers))))
+
+
+def row_counts(answers: Mapping[str, DataFrame]) -> DataFrame:
+    """The name of each ``report`` with the ``row_count`` of its answer."""
+    counts = (rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name, rows in answers.items())
+    return union_all(counts)

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanhouse.days import is_among_days
 from scanhouse.functions.values import has_status
 from scanhouse.schemas import BIGINT, DAY, DELIVERED, TEXT, schema_of
 from scanhouse.sources.files import Folder
 from scanhouse.sources.warehouse import Warehouse
-from scanhouse.sources.writers import by_folder, replacing
+from scanhouse.sources.frames import replacing
 
 _PROGRESS = "_progress.json"
 _COUNTS = ("event_count", "delayed_count", "delivered_count", "added_count")
@@ -41,9 +42,11 @@ class HubDailySummary:
         if progress:
             unseen = facts.where(F.col("event_id") > progress["refreshed_at"])
             days = sorted(row.date_key for row in unseen.select("date_key").distinct().collect())
-            facts = facts.where(F.col("date_key").isin(days))
+            facts = facts.where(is_among_days("date_key", days))
         if days != []:
-            counts = by_folder(self._count(facts, built_at), "date_key")
+            # The rows are few but their folders many, so all cores share the writing.
+            cores = self.warehouse.spark.sparkContext.defaultParallelism
+            counts = self._count(facts, built_at).repartition(cores, "date_key")
             replacing(counts, "date_key").parquet(self.root.path)
         self.root.write_note(_PROGRESS, {"built_at": built_at, "refreshed_at": newest})
         return days

@@ -8,14 +8,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanhouse.days import Days, as_days, batch_days
-from scanhouse.operators.cleaning import batch_counts, collapse_repeats, enrich, quarantined_events, valid_events
+from scanhouse.days import Days, as_days, batch_days, in_batches
+from scanhouse.operators.cleaning import batch_counts, quarantined_events, triage, valid_events
 from scanhouse.operators.json_lines import decode_lines
-from scanhouse.runtime import cached, concurrently
+from scanhouse.runtime import cached, concurrently, shuffle_partitions
 from scanhouse.sources.zones import Lake
 
 log = logging.getLogger(__name__)
 
+_MIN_ROWS_PER_FILE = 200_000
+
 
 @dataclass(frozen=True)
 class TransformReport:
@@ -67,23 +69,29 @@ def transform_events(lake: Lake, events: DataFrame, days: Iterable[date] = ()) -
     A batch with a malformed line, or a kept record whose time is unreadable, is reported and writes
     nothing; the other batches go on. Any of ``days`` without events gets empty outputs.
     """
-    with cached(collapse_repeats(events)) as rows:
+    with cached(triage(events)) as rows:
         reports = {day: TransformReport(day) for day in days}
         reports |= {row.batch_date: TransformReport(**row.asDict()) for row in batch_counts(rows).collect()}
-        sound_days = [day for day, report in reports.items() if not report.failure]
-        sound = rows.where(F.col("batch_date").isin(sound_days))
-        if sound_days:
-            concurrently(
-                lake.spark,
-                lambda: lake.processed.replace(enrich(valid_events(sound)), sound_days),
-                lambda: lake.quarantine.replace(quarantined_events(sound), sound_days),
-            )
+        if sound := [report for report in reports.values() if not report.failure]:
+            _write_batches(lake, rows, sound)
     in_order = [reports[day] for day in sorted(reports)]
     for report in in_order:
         log.log(logging.WARNING if report.failure else logging.INFO, "transform %s", report)
     return in_order
 
 
+def _write_batches(lake: Lake, triaged: DataFrame, batches: list[TransformReport]) -> None:
+    days = [batch.batch_date for batch in batches]
+    rows = triaged.where(in_batches(days))
+    # Deduplication has spread every day over all tasks. That only needs undoing if it makes for small files.
+    rows_per_file = sum(batch.kept_rows for batch in batches) / len(days) / shuffle_partitions(lake.spark)
+    concurrently(
+        lake.spark,
+        lambda: lake.processed.replace(valid_events(rows), days, regroup=rows_per_file < _MIN_ROWS_PER_FILE),
+        lambda: lake.quarantine.replace(quarantined_events(rows.withColumn("event_time", F.col("sent_time"))), days),
+    )
+
+
 def landed_late(grace_days: int = 1) -> Column:
     """Whether the row's file arrived more than ``grace_days`` after its batch date, and so missed the daily run."""
     return F.datediff(F.col("landed_at").cast("date"), "batch_date") > grace_days
@@ -92,4 +100,4 @@ def landed_late(grace_days: int = 1) -> Column:
 def transform_late_days(lake: Lake, events: DataFrame, grace_days: int = 1) -> list[TransformReport]:
     """Transform again, from all their rows, just those batches that received a late file."""
     late_days = batch_days(events.where(landed_late(grace_days)))
-    return transform_events(lake, events.where(F.col("batch_date").isin(late_days)))
+    return transform_events(lake, events.where(in_batches(late_days)))

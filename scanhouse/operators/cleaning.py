@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanhouse.functions.rules import is_quarantined, quarantine_reason
-from scanhouse.functions.times import is_unreadable_time, parse_event_time
+from scanhouse.functions.times import parse_event_time
 from scanhouse.functions.values import has_status, nan_as_null
 from scanhouse.operators.dedupe import arrival_order, first_per_key
 from scanhouse.schemas import DELAYED, EVENT_KEY
@@ -45,15 +45,24 @@ def enrich(events: DataFrame) -> DataFrame:
     )
 
 
-def batch_counts(collapsed: DataFrame) -> DataFrame:
-    """Per ``batch_date`` of the result of :func:`collapse_repeats`, how many records met each fate."""
-    malformed = F.col("is_malformed") if "is_malformed" in collapsed.columns else F.lit(False)
+def triage(events: DataFrame) -> DataFrame:
+    """All the rows of :func:`collapse_repeats`, enriched, so that both zones and the counts come from one pass.
+
+    ``sent_time`` keeps the text of the time on rows that are bound for quarantine or cannot be read.
+    """
+    typed = enrich(collapse_repeats(events).withColumn("sent_time", F.col("event_time")))
+    return typed.withColumn("sent_time", F.when(is_quarantined() | F.col("event_time").isNull(), F.col("sent_time")))
+
+
+def batch_counts(triaged: DataFrame) -> DataFrame:
+    """Per ``batch_date`` of the result of :func:`triage`, how many records met each fate."""
+    malformed = F.col("is_malformed") if "is_malformed" in triaged.columns else F.lit(False)
     kept = ~is_quarantined()
-    return collapsed.groupBy("batch_date").agg(
+    return triaged.groupBy("batch_date").agg(
         F.sum("copies").alias("raw_rows"),
         F.count_if(malformed).alias("malformed_lines"),
         F.count_if(~kept & ~malformed).alias("quarantined_rows"),
         F.sum(F.col("copies") - 1).alias("duplicate_rows"),
         F.count_if(kept).alias("kept_rows"),
-        F.count_if(kept & is_unreadable_time(F.col("event_time"))).alias("unreadable_times"),
+        F.count_if(kept & F.col("sent_time").isNotNull()).alias("unreadable_times"),
     )

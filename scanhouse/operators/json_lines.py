@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType
 
+from scanhouse.functions.values import computed_once
 from scanhouse.schemas import EVENT, EVENT_FIELDS, TEXT, schema_of
 
 _STANDARD_JSON = {
@@ -51,7 +52,6 @@ def _with_object(lines: DataFrame, kind: DataType) -> DataFrame:
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"status":"'), end_mark, F.lit('"}]}'))
     parsed = F.from_json(wrapped, schema_of(items=ArrayType(kind), damage=TEXT), _STANDARD_JSON)
     is_sound = F.col("damage").isNull() & (F.get("items", 1)["status"] == end_mark)
-    # Filters are not pushed through a generator, so each line is parsed once however it is used.
-    return lines.select("*", F.inline_outer(F.array(parsed))).select(
+    return lines.select("*", computed_once(parsed)).select(
         *lines.columns, F.when(is_sound, F.get("items", 0)).alias("object")
     )

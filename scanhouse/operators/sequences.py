@@ -9,6 +9,7 @@ tie-breaker that is unique within the key.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -55,46 +56,61 @@ def collapse_runs(
     A run has the keys, the ``same`` columns, its first and last positions ``run_start`` and
     ``run_end``, and ``run_rows``, its number of rows.
     """
-    position, tie_breaker = order
+    position = F.col(order[0])
+    spans = rows.withColumns({"run_start": position, "run_end": position, "run_rows": F.lit(1)})
+    join_spans = partial(_join_spans, same=same, max_gap=max_gap)
     run_columns = [*keys, *same, "run_start", "run_end", "run_rows"]
 
-    def merge(spans: DataFrame, groups: list[str], sequence: list[str], may_join: Column) -> DataFrame:
-        window = Window.partitionBy(*groups).orderBy(*sequence)
-        previous_end = F.lag("run_end").over(window)
-        joins = may_join & previous_end.isNotNull()
-        for name in same:
-            joins &= F.lag(name).over(window).eqNullSafe(F.col(name))
-        if max_gap is not None:
-            joins &= F.col("run_start") - previous_end <= max_gap
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            spans.withColumns({"_joins": joins, "_is_last": F.lead("run_end").over(window).isNull()})
-            .withColumn("_run", F.count_if(~F.col("_joins")).over(so_far))
-            .groupBy(*groups, *same, "_run")
-            .agg(
-                F.min("run_start").alias("run_start"),
-                F.max("run_end").alias("run_end"),
-                F.sum("run_rows").alias("run_rows"),
-                F.max("_is_last").alias("_is_last"),
-            )
-        )
-
     hot = find_hot_keys(rows, keys)
-    spans = rows.withColumns({"run_start": F.col(position), "run_end": F.col(position), "run_rows": F.lit(1)})
-    ordinary = spans.where(~hot.contains_row()) if hot else spans
-    runs = merge(ordinary, [*keys], [position, tie_breaker], F.lit(True)).select(*run_columns)
+    runs = join_spans(spans.where(~hot.contains_row()) if hot else spans, keys, order).select(*run_columns)
     if not hot:
         return runs
 
-    sliced = _with_slices(spans.where(hot.contains_row()), hot, order)
-    pieces = merge(sliced, [*keys, "_slice"], [position, tie_breaker], F.lit(True))
+    pieces = join_spans(_with_slices(spans.where(hot.contains_row()), hot, order), [*keys, "_slice"], order)
     # Only a slice's first and last run can reach across a cut, so only those meet in the key's group.
-    is_first = F.col("_run") == 1
+    is_first = F.col("_place") == 0
     regrouped = pieces.withColumn("_inside", F.when(~is_first & ~F.col("_is_last"), F.col("_slice")))
-    stitched = merge(regrouped, [*keys, "_inside"], ["_slice", "_run"], is_first)
+    stitched = join_spans(regrouped, [*keys, "_inside"], ["_slice", "_place"], may_join=is_first)
     return runs.unionByName(stitched.select(*run_columns))
 
 
+def _join_spans(
+    spans: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    same: Sequence[str],
+    max_gap: int | None,
+    may_join: Column | bool = True,
+) -> DataFrame:
+    """Join each group's consecutive spans into runs, each with its ``_place`` and whether it ``_is_last``.
+
+    A run's last span learns from the window where the run began, so no aggregate is needed.
+    """
+    window = Window.partitionBy(*groups).orderBy(*order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    previous_end = F.lag("run_end").over(window)
+    joins = previous_end.isNotNull() & may_join
+    for name in same:
+        joins &= F.lag(name).over(window).eqNullSafe(F.col(name))
+    if max_gap is not None:
+        joins &= F.col("run_start") - previous_end <= max_gap
+
+    def at_run_start(rising: str) -> Column:
+        return F.max(F.when(~F.col("_joins"), F.col(rising))).over(so_far)
+
+    marked = spans.withColumns({"_joins": joins, "_rows_before": F.sum("run_rows").over(so_far) - F.col("run_rows")})
+    extended = marked.select(
+        *groups,
+        *same,
+        at_run_start("run_start").alias("run_start"),
+        "run_end",
+        (F.col("_rows_before") + F.col("run_rows") - at_run_start("_rows_before")).alias("run_rows"),
+        at_run_start("_rows_before").alias("_place"),
+        F.lead("_joins").over(window).alias("_goes_on"),
+    )
+    return extended.where(~F.col("_goes_on").eqNullSafe(True)).withColumn("_is_last", F.col("_goes_on").isNull())
+
+
 def _with_slices(rows: DataFrame, hot: HotKeys, order: Order) -> DataFrame:
     """Add ``_slice``, which never falls along ``order`` within a hot key and is null for other keys.
 

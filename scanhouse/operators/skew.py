@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanhouse.runtime import checkpointed
+from scanhouse.runtime import checkpointed, shuffle_partitions
 
 MIN_PIECE_ROWS_SETTING = "spark.scanhouse.minPieceRows"
 MAX_BROADCAST_ROWS_SETTING = "spark.scanhouse.maxBroadcastRows"
@@ -50,17 +50,18 @@ def _bucket(keys: Sequence[str], bucket_count: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(bucket_count))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
     """Count the rows in a fixed number of hash buckets of the key, and report the overfull buckets.
 
     This reads only the key columns. Whatever the size of the table, each task shuffles and the
-    application receives at most one count per bucket, of which there are at most 131,072.
+    application receives at most one count per bucket, of which there are at most 131,072. If the rows
+    have been counted per key already, ``weight`` names that count.
     """
     spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     pieces = min(tasks * _PIECES_PER_TASK, _MAX_PIECES)
     bucket_count = pieces * _BUCKETS_PER_PIECE
-    sizes = dict(rows.groupBy(_bucket(keys, bucket_count)).count().collect())
+    sizes = dict(rows.groupBy(_bucket(keys, bucket_count)).agg(F.sum(weight or F.lit(1))).collect())
     fair_share = max(sum(sizes.values()) / pieces, int(spark.conf.get(MIN_PIECE_ROWS_SETTING, "1000")))
     overfull = {bucket: math.ceil(size / fair_share) for bucket, size in sizes.items() if size > fair_share}
     return HotKeys(tuple(keys), bucket_count, overfull)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanhouse.analytics import feed_quality, load_checks
+from scanhouse.analytics import audits, feed_quality, load_checks
 from scanhouse.sources.tables import Tables
 
 
@@ -52,4 +52,9 @@ def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts with broken links to the dimensions or inconsistent values, which plain files do not prevent."""
     tables = Tables(spark, data_dir)
-    return load_checks.warehouse_integrity_audit(tables.facts, tables.hubs, tables.partners, tables.dates)
+    return audits.warehouse_integrity_audit(tables.facts, tables.hubs, tables.partners, tables.dates)
+
+
+def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows that break a not-null, length or unique rule of the star schema, as a bulk load could leave them."""
+    return audits.warehouse_constraint_audit(Tables(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scanhouse.analytics import standard
-from scanhouse.jobs.report import run_report
+from scanhouse.jobs.report import row_counts, run_report
 from scanhouse.operators.cleaning import valid_events
 from scanhouse.runtime import scratch_folder
 from scanhouse.sources.tables import Tables
@@ -74,8 +74,7 @@ def star_wide_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the eight standard SQL statements as one job, save every answer, and count the rows of each."""
-    written = run_report(Tables(spark, data_dir), scratch_folder(spark, "report"))
-    return spark.createDataFrame(list(written.items()), "report string, row_count bigint")
+    return row_counts(run_report(Tables(spark, data_dir), scratch_folder(spark, "report")))
 
 
 def adhoc_warehouse_sql(spark: SparkSession, data_dir: str, query: str = WEEKEND_SERVICE_QUERY) -> DataFrame:

@@ -14,7 +14,7 @@ from scanhouse.sources.zones import RawZone
 from scanhouse.streaming.hub_monitors import DelayAlerts, RunningDelivered
 from scanhouse.streaming.ingest import StreamIngest
 from scanhouse.streaming.quality_monitor import QualityMonitor
-from scanhouse.streaming.queries import in_stretches
+from scanhouse.streaming.queries import in_stretches, play_table
 from scanhouse.streaming.tracking import DeliveryDeadlines, ShipmentStatus
 
 
@@ -31,33 +31,33 @@ def stream_ingest(spark: SparkSession, data_dir: str, stretches: int = 2) -> Dat
 def stream_quality_monitor(spark: SparkSession, data_dir: str, stretches: int = 2) -> DataFrame:
     """Live counts of blank, malformed, quarantined and valid lines for each file of the feed."""
     monitor = QualityMonitor(spark, scratch_folder(spark, "quality"))
-    monitor.backfill(Tables(spark, data_dir).raw_lines, stretches)
+    play_table(Tables(spark, data_dir).raw_lines, monitor.start, stretches)
     return monitor.read()
 
 
 def stream_running_delivered(spark: SparkSession, data_dir: str, stretches: int = 2) -> DataFrame:
     """Live daily and running deliveries per hub, with earlier days corrected when late events arrive."""
     tables, deliveries = Tables(spark, data_dir), RunningDelivered(spark, scratch_folder(spark, "delivered"))
-    deliveries.backfill(tables.raw_events, stretches)
+    play_table(tables.raw_events, deliveries.start, stretches)
     return deliveries.read_with_cities(tables.hubs)
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str, stretches: int = 2) -> DataFrame:
     """Live alerts for hubs at which a fifth or more of a sliding day's events are delays."""
     alerts = DelayAlerts(spark, scratch_folder(spark, "alerts"))
-    alerts.backfill(Tables(spark, data_dir).raw_events, stretches)
+    play_table(Tables(spark, data_dir).raw_events, alerts.start, stretches)
     return alerts.read()
 
 
 def stream_shipment_status(spark: SparkSession, data_dir: str, stretches: int = 2) -> DataFrame:
     """A live tracking table with each shipment's current status, although events arrive out of order."""
     tracking = ShipmentStatus(spark, scratch_folder(spark, "tracking"))
-    tracking.backfill(Tables(spark, data_dir).raw_events, stretches)
+    play_table(Tables(spark, data_dir).raw_events, tracking.start, stretches)
     return tracking.read()
 
 
 def stream_delivery_deadlines(spark: SparkSession, data_dir: str, stretches: int = 2) -> DataFrame:
     """Pickups matched with deliveries in the live feed, flagging shipments that miss a 72-hour deadline."""
     deadlines = DeliveryDeadlines(spark, scratch_folder(spark, "deadlines"))
-    deadlines.backfill(Tables(spark, data_dir).raw_events, stretches)
+    play_table(Tables(spark, data_dir).raw_events, deadlines.start, stretches)
     return deadlines.read()

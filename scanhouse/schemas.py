@@ -74,6 +74,12 @@ REJECT_ZONE = schema_of(**_ARRIVAL, **_ENRICHED, reject_reason=TEXT, source=_SOU
 REPAIRED_ZONE = schema_of(**_ARRIVAL, **_ENRICHED, donor_seq=BIGINT, source=_SOURCE)
 MALFORMED_ZONE = schema_of(**_ARRIVAL, file_name=TEXT, line_text=TEXT, source=_SOURCE)
 SET_ASIDE_LINES = schema_of(**_ARRIVAL, file_name=TEXT, line_text=TEXT, reason=TEXT, source=_SOURCE)
+EVENT_LOG = schema_of(
+    **_ARRIVAL,
+    **{name: _ENRICHED[name] for name in (*EVENT_KEY, "hub_code", "delivery_partner")},
+    source=_SOURCE,
+    micro_batch=BIGINT,
+)
 
 FACTS = schema_of(
     event_id=BIGINT,
@@ -107,6 +113,15 @@ FACT_TABLE = "fact_shipment_events"
 # The star schema, dimensions first. The first column of each table is its primary key.
 STAR_SCHEMA = {HUB_TABLE: HUBS, PARTNER_TABLE: PARTNERS, DATE_TABLE: DATES, FACT_TABLE: FACTS}
 
+# What the tables promise beyond their types and primary keys: columns without nulls, and natural keys.
+REQUIRED_COLUMNS = {
+    HUB_TABLE: ("hub_id", "hub_code", "hub_city"),
+    PARTNER_TABLE: ("partner_id", "partner_name"),
+    DATE_TABLE: tuple(DATES.names),
+    FACT_TABLE: ("event_id", *EVENT_KEY),
+}
+NATURAL_KEYS = {HUB_TABLE: ("hub_code",), PARTNER_TABLE: ("partner_name",), FACT_TABLE: EVENT_KEY}
+
 INPUT_TABLES = {
     "raw_events": RAW_EVENTS,
     "raw_lines": RAW_LINES,
@@ -122,3 +137,6 @@ MAX_LENGTHS = {
     "status": 30,
     "destination_pincode": 10,
 }
+MAX_STORED_LENGTHS = MAX_LENGTHS | {"partner_name": MAX_LENGTHS["delivery_partner"], "region": 50}
+# The lightest weight that rounds to more than the warehouse's decimal(6,2) can hold.
+TOO_HEAVY_KG = 9999.995

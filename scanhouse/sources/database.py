@@ -68,10 +68,11 @@ class Database(StarSchema):
 
     def count(self, name: str) -> int:
         """The table's number of rows, counted by the database."""
-        with self._connection() as connection:
-            answer = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {name}")
-            answer.next()
-            return answer.getLong(1)
+        return self._number(f"SELECT COUNT(*) FROM {name}")
+
+    def highest_event_id(self) -> int:
+        """The greatest id among the facts; 0 without any."""
+        return self._number(f'SELECT MAX("event_id") FROM {FACT_TABLE}')
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert ``rows``, whose first column is the key. Each task's rows are one transaction."""
@@ -95,6 +96,12 @@ class Database(StarSchema):
         with self._connection() as connection:
             connection.createStatement().execute(statement)
 
+    def _number(self, query: str) -> int:
+        with self._connection() as connection:
+            answer = connection.createStatement().executeQuery(query)
+            answer.next()
+            return answer.getLong(1)
+
     def _column_definition(self, field: StructField) -> str:
         kind = field.dataType.simpleString().upper()
         if field.dataType == UTC_TIME:

@@ -5,11 +5,11 @@ They go through Hadoop's API, so they work on every store that the session can r
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from scanhouse.runtime import scratch_folder
 
@@ -45,6 +45,10 @@ class Folder:
         store, location = self._locate(f"{literal}/{pattern}")
         return sorted(status.getPath().toString() for status in store.globStatus(location) or [])
 
+    def existing(self, names: Collection[str]) -> list[str]:
+        """The full paths of those of the plain ``names`` that the folder holds, from a single listing."""
+        return self.find(f"{{{','.join(names)}}}") if names else []
+
     def usage(self) -> Usage:
         store, location = self._locate(self.path)
         content = store.getContentSummary(location)
@@ -84,3 +88,12 @@ def working_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
     yield folder
     store, location = folder._locate(folder.path)
     store.delete(location, True)
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Compute ``rows`` once and hold them in a :func:`working_folder` for the length of a block."""
+    spark = rows.sparkSession
+    with working_folder(spark, label) as folder:
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)

@@ -1,5 +1,8 @@
 """Shared pieces of reading and writing tables with a declared schema."""
 
+from collections.abc import Collection, Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,7 +17,18 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of ``schema``, in a form that the optimizer knows to be empty."""
-    return conform(spark.range(0).where(F.lit(False)).select(), schema)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames with the same columns."""
+    return reduce(lambda so_far, rows: so_far.unionByName(rows), frames)
+
+
+def read_parquet(spark: SparkSession, schema: StructType, paths: Collection[str], **options: str) -> DataFrame:
+    """The rows in ``paths``, of which there may be none."""
+    return spark.read.schema(schema).options(**options).parquet(*paths) if paths else empty_frame(spark, schema)
 
 
 def by_folder(rows: DataFrame, *columns: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Numbered Parquet outputs that readers see whole or not at all."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from scanhouse.sources.files import Folder
-from scanhouse.sources.writers import conform, empty_frame
+from scanhouse.sources.frames import conform, read_parquet
 
 _COMPLETE = "_COMPLETE"
 
@@ -50,8 +50,6 @@ class Versions:
         conform(rows, self.schema).write.parquet(attempt.path)
         attempt.write_note(_COMPLETE, {})
 
-    def read(self, paths: Iterable[str] | None = None) -> DataFrame:
+    def read(self, paths: Collection[str] | None = None) -> DataFrame:
         """The rows of the given outputs, or of all finished ones."""
-        paths = list(self.complete().values() if paths is None else paths)
-        spark = self.folder.spark
-        return spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(spark, self.schema)
+        return read_parquet(self.folder.spark, self.schema, self.complete().values() if paths is None else paths)

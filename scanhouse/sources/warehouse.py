@@ -11,13 +11,14 @@ from pyspark.sql.types import StructType
 from scanhouse.operators.surrogate_keys import with_new_ids
 from scanhouse.runtime import concurrently, scratch_folder
 from scanhouse.schemas import FACT_TABLE, FACTS, FLAG, HUB_TABLE, HUBS, STAR_SCHEMA
-from scanhouse.sources.files import Folder
+from scanhouse.sources.files import Folder, working_folder
 from scanhouse.sources.star_schema import StarSchema
 from scanhouse.sources.versions import Versions
-from scanhouse.sources.writers import by_folder, empty_frame, replacing
+from scanhouse.sources.frames import by_folder, read_parquet, replacing
 
 _DESCRIPTION = "_warehouse.json"
 _HIGHEST_IDS = "_highest_ids.json"
+_REWRITE = "_rewrite.json"
 _ID_COLUMNS = ("event_id", "hub_id", "partner_id")
 
 # Facts are filed by date_key. The few whose date_key is not the day of their event_time are kept
@@ -83,24 +84,17 @@ class Warehouse(StarSchema):
     @property
     def added_facts(self) -> DataFrame:
         """The facts that were written to this warehouse, without those of its snapshot."""
-        return self.facts_in([self.fact_folder])
+        return self._facts_in([self.fact_folder.path])
 
     def fact_partitions(self) -> list[Folder]:
         """The folders that hold fact files, normally one per day."""
         return [Folder(self.spark, path) for path in self.fact_folder.find("misdated=*/date_key=*")]
 
-    def facts_in(self, folders: Collection[Folder]) -> DataFrame:
-        """The facts in some of the fact table's folders."""
-        if not folders:
-            return empty_frame(self.spark, FACTS)
-        reader = self.spark.read.schema(_STORED_FACTS).option("basePath", self.fact_folder.path)
-        return reader.parquet(*(folder.path for folder in folders)).select(*FACTS.names)
-
-    def facts_timed_on(self, days: Collection[date]) -> DataFrame:
-        """The facts whose ``event_time`` falls on one of ``days``, without listing or reading other days."""
-        names = ["misdated=true", *(f"misdated=false/date_key={day.isoformat()}" for day in days)]
-        own = self.facts_in([folder for name in names if (folder := self.fact_folder / name).exists()])
-        return own.union(self._snapshot_rows(FACT_TABLE)).where(F.col("event_time").cast("date").isin(list(days)))
+    def facts_near(self, days: Collection[date]) -> DataFrame:
+        """At least the facts whose ``event_time`` falls on one of ``days``. Other days' files are not even listed."""
+        folders = (self.fact_folder / "misdated=false").existing([f"date_key={day}" for day in days])
+        own = self._facts_in(folders + self.fact_folder.existing(["misdated=true"]))
+        return own.union(self._snapshot_rows(FACT_TABLE))
 
     def highest_ids(self) -> dict[str, int]:
         """The greatest ``event_id``, ``hub_id`` and ``partner_id`` in the facts; 0 without any.
@@ -114,10 +108,17 @@ class Warehouse(StarSchema):
         return noted
 
     def copy_from(self, source: StarSchema) -> None:
-        """Bulk-insert all the rows of another star schema, dimensions first, as when moving in from a database."""
-        dimensions = [name for name in STAR_SCHEMA if name != FACT_TABLE]
-        concurrently(self.spark, *(partial(self.bulk_insert, name, source.table(name)) for name in dimensions))
-        self.bulk_insert(FACT_TABLE, source.facts)
+        """Bulk-insert another star schema, dimensions first, as when moving in from a database.
+
+        Rows whose primary key is here already are skipped, so a copy that stopped can be run again.
+        """
+
+        def copy(name: str) -> None:
+            key = STAR_SCHEMA[name].names[0]
+            self.bulk_insert(name, source.table(name).join(self.table(name).select(key), key, "left_anti"))
+
+        concurrently(self.spark, *(partial(copy, name) for name in STAR_SCHEMA if name != FACT_TABLE))
+        copy(FACT_TABLE)
 
     def bulk_insert(self, name: str, rows: DataFrame) -> None:
         """Add rows that already have their ids, unchanged and unchecked."""
@@ -138,10 +139,26 @@ class Warehouse(StarSchema):
         """Give ``rows`` event ids above all stored ones, append them, and return their number."""
         return self._append_facts(with_new_ids(_filed(rows), "event_id", self.highest_ids()["event_id"], _FACT_ORDER))
 
-    def rewrite_facts(self, rows: DataFrame) -> None:
-        """Replace the files of some fact folders by new ones. ``rows`` must be all the rows of those folders."""
-        in_order = _filed(rows).sortWithinPartitions(*_FACT_ORDER)
-        replacing(in_order, *_FACT_FOLDERS).parquet(self.fact_folder.path)
+    def rewrite_facts(self, folders: Collection[Folder]) -> None:
+        """Replace the files of some :meth:`fact_partitions` by as few sorted ones as their rows need.
+
+        Swapping a folder is not atomic, so the rows are first copied to the shared folder, and a
+        note points to that copy until the swap is over.
+        """
+        with working_folder(self.spark, "rewrite") as copy:
+            self._facts_in([folder.path for folder in folders]).write.parquet(copy.path)
+            self.root.write_note(_REWRITE, {"copy": copy.path})
+            self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Complete a :meth:`rewrite_facts` that is under way or was stopped, if there is one."""
+        if copy := self.root.read_note(_REWRITE).get("copy"):
+            in_order = _filed(read_parquet(self.spark, FACTS, [copy])).sortWithinPartitions(*_FACT_ORDER)
+            replacing(in_order, *_FACT_FOLDERS).parquet(self.fact_folder.path)
+            self.root.write_note(_REWRITE, {})
+
+    def _facts_in(self, paths: Collection[str]) -> DataFrame:
+        return read_parquet(self.spark, _STORED_FACTS, paths, basePath=self.fact_folder.path).select(*FACTS.names)
 
     def _append_facts(self, rows: DataFrame) -> int:
         written = Observation()
@@ -153,9 +170,7 @@ class Warehouse(StarSchema):
         return totals["rows"]
 
     def _snapshot_rows(self, name: str) -> DataFrame:
-        if not self.snapshot:
-            return empty_frame(self.spark, STAR_SCHEMA[name])
-        return self.spark.read.schema(STAR_SCHEMA[name]).parquet(f"{self.snapshot}/{name}.parquet")
+        return read_parquet(self.spark, STAR_SCHEMA[name], [f"{self.snapshot}/{name}.parquet"] if self.snapshot else [])
 
 
 def _highest(known: dict[str, int]) -> list[Column]:

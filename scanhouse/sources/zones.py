@@ -5,13 +5,14 @@ import sys
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scanhouse import schemas
+from scanhouse.runtime import shuffle_partitions
 from scanhouse.sources.files import Folder
-from scanhouse.sources.writers import by_folder, conform, empty_frame, replacing
+from scanhouse.sources.frames import by_folder, conform, empty_frame, read_parquet, replacing
 
 _DAY_PARTS = ("year", "month", "day")
 _LARGEST_DOUBLE = sys.float_info.max
@@ -43,9 +44,6 @@ class _DayFolders:
             raise MissingDayError(f"{self.root.path} has no folder for {', '.join(map(str, missing))}")
         return [self.folder(day).path for day in days]
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.option("recursiveFileLookup", "true")
-
 
 def _with_day_parts(rows: DataFrame) -> DataFrame:
     day = F.col("batch_date").cast("string")
@@ -60,7 +58,7 @@ class RawZone(_DayFolders):
     """
 
     # Spark's text writer, which lands lines unchanged, insists on naming its files *.txt.
-    FILE_PATTERN = "{*.json,part-*.txt}"
+    _READ_OPTIONS = {"pathGlobFilter": "{*.json,part-*.txt}", "recursiveFileLookup": "true"}
     # Spark pads the numbers in its file names to five digits; more would not sort in order.
     _MAX_FILES = 100_000
 
@@ -87,7 +85,7 @@ class RawZone(_DayFolders):
             raise ValueError(f"a delivery is named with letters, digits, '_', '.' and '-', not {name!r}")
         folders = [*_DAY_PARTS, "delivery"]
         ranges = ["batch_date", sequence]
-        if int(self.spark.conf.get("spark.sql.shuffle.partitions")) > self._MAX_FILES:
+        if shuffle_partitions(self.spark) > self._MAX_FILES:
             ranges.insert(0, self._MAX_FILES)
         divided = rows.withColumn("delivery", F.lit(name)).repartitionByRange(*ranges)
         in_order = _with_day_parts(divided).sortWithinPartitions(*folders, sequence)
@@ -95,24 +93,21 @@ class RawZone(_DayFolders):
 
     def read_events(self, days: Sequence[date] | None = None) -> DataFrame:
         """``batch_date`` and the eight event fields of some or all days. A malformed line fails the job."""
-        paths = self._paths(days)
-        reader = self._reader().options(pathGlobFilter=self.FILE_PATTERN, mode="FAILFAST")
-        events = reader.schema(schemas.EVENT).json(paths)
+        reader = self.spark.read.options(**self._READ_OPTIONS, mode="FAILFAST")
+        events = reader.schema(schemas.EVENT).json(self._paths(days))
         weight = F.col("weight_kg")
         as_sent = F.when(F.abs(weight) == _LARGEST_DOUBLE, weight * float("inf")).otherwise(weight)
         return events.select(_batch_date_of_file(), *schemas.EVENT_FIELDS).withColumn("weight_kg", as_sent)
 
     def read_lines(self, days: Sequence[date] | None = None) -> DataFrame:
         """The undecoded lines of some or all days, in the order (batch_date, source, ingest_seq)."""
-        reader = self._reader().options(pathGlobFilter=self.FILE_PATTERN, lineSep="\n")
+        reader = self.spark.read.options(**self._READ_OPTIONS, lineSep="\n")
         return number_lines(_located(reader.text(self._paths(days))))
 
     def stream_lines(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
         """The lines of all present and future files. :func:`number_lines` puts a micro-batch in order."""
         self.root.create()
-        reader = self.spark.readStream.options(
-            recursiveFileLookup="true", pathGlobFilter=self.FILE_PATTERN, lineSep="\n"
-        )
+        reader = self.spark.readStream.options(**self._READ_OPTIONS, lineSep="\n")
         if max_bytes_per_trigger:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
         return _located(reader.text(self.root.path))
@@ -137,8 +132,8 @@ def _located(text: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``ingest_seq``, which rises along each stretch of a file. Apply it before any shuffle."""
-    return lines.withColumn("ingest_seq", F.monotonically_increasing_id())
+    """Give rows that lack it an ``ingest_seq`` that rises along each stretch of a file. Apply it before any shuffle."""
+    return lines if "ingest_seq" in lines.columns else lines.withColumn("ingest_seq", F.monotonically_increasing_id())
 
 
 class DayZone(_DayFolders):
@@ -150,13 +145,15 @@ class DayZone(_DayFolders):
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The rows of some or all days."""
-        paths = self._paths(days)
-        return self._reader().schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
+        return read_parquet(self.spark, self.schema, self._paths(days), recursiveFileLookup="true")
+
+    def replace(self, rows: DataFrame, days: Iterable[date] = (), regroup: bool = True) -> None:
+        """Make ``rows`` the content of their batch days. Any of ``days`` without rows ends up empty.
 
-    def replace(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
-        """Make ``rows`` the content of their batch days. Any of ``days`` without rows ends up empty."""
+        Without ``regroup`` the rows are not shuffled, and each task writes a file for each day that it holds.
+        """
         written = Observation()
-        rows = by_folder(conform(rows, self.schema), "batch_date")
+        rows = conform(by_folder(rows, "batch_date") if regroup else rows, self.schema)
         rows = rows.observe(written, F.collect_set("batch_date").alias("days"))
         replacing(_with_day_parts(rows), *_DAY_PARTS).parquet(self.root.path)
         for day in set(days) - set(written.get["days"]):

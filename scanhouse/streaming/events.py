@@ -1,29 +1,79 @@
-"""From a stream of raw scans to a stream of events, each exactly once."""
+"""From a stream of raw scans to events, each exactly once."""
 
-from pyspark.sql import DataFrame
+from abc import abstractmethod
+from collections.abc import Collection
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanhouse.functions.times import parse_event_time
+from scanhouse.functions.times import parse_event_time, week_start
+from scanhouse.functions.values import canonical_uuid, computed_once
 from scanhouse.operators.cleaning import valid_events
-from scanhouse.operators.dedupe import arrival_order, first_per_key
-from scanhouse.operators.facts import with_canonical_id
-from scanhouse.schemas import EVENT_KEY
+from scanhouse.operators.facts import first_arrivals
+from scanhouse.operators.history import count_by_day, not_among, possible_matches
+from scanhouse.runtime import cached
+from scanhouse.schemas import EVENT_KEY, EVENT_LOG
+from scanhouse.sources.files import Folder
+from scanhouse.sources.frames import by_folder, conform, read_parquet
+from scanhouse.sources.zones import number_lines
+from scanhouse.streaming.live_table import LiveTable
 
 
 def trackable_scans(feed: DataFrame) -> DataFrame:
     """The valid scans that have a whole event key, with their canonical id and UTC time."""
-    typed = with_canonical_id(valid_events(feed)).withColumn("event_time", parse_event_time(F.col("event_time")))
-    return typed.dropna(subset=list(EVENT_KEY))
+    typed = {"shipment_id": canonical_uuid(F.col("shipment_id")), "event_time": parse_event_time(F.col("event_time"))}
+    others = [name for name in feed.columns if name not in typed]
+    key = F.struct(*(value.alias(name) for name, value in typed.items()))
+    return valid_events(feed).select(*others, computed_once(key)).dropna(subset=list(EVENT_KEY))
 
 
-def first_events(feed: DataFrame, *attributes: str) -> DataFrame:
-    """The key, arrival order and ``attributes`` of each event's first copy, however late it comes.
+class EventLog:
+    """The first copy of every event that a stream has seen, as Parquet with one folder per week.
 
-    ``dropDuplicates`` would keep an arbitrary copy within a micro-batch and shuffle all copies to
-    one task. This aggregate does neither. In update mode it reports a key whenever a copy arrives,
-    and the event is new if all its copies bear the same micro-batch's timestamp.
+    A repeat may come at any time, so no watermark could ever evict a key from Spark's state store,
+    and the state would grow as large as the feed. The log grows too, but on shared storage, and a
+    micro-batch reads only the days on which its own events fall.
     """
-    order = arrival_order(feed)
-    scans = trackable_scans(feed).select(*EVENT_KEY, *order, *attributes, F.current_timestamp().alias("seen_at"))
-    events = first_per_key(scans, EVENT_KEY, order, is_new=F.min("seen_at") == F.max("seen_at"))
-    return events.where("is_new").drop("is_new", "seen_at")
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def admit(self, scans: DataFrame, micro_batch: int) -> DataFrame:
+        """Log the events among ``scans`` that no earlier micro-batch had, and return them.
+
+        A replay after a stop logs what is still missing and returns the same events as a first try.
+        """
+        with cached(first_arrivals(scans.select(*(name for name in EVENT_LOG.names if name in scans.columns)))) as firsts:
+            events_by_day = count_by_day(firsts)
+            unseen = not_among(firsts, possible_matches(self._weeks_of(events_by_day), firsts, events_by_day))
+            if events_by_day:
+                self._append(unseen.withColumn("micro_batch", F.lit(micro_batch)))
+        return self._weeks_of(events_by_day).where(F.col("micro_batch") == micro_batch)
+
+    def _append(self, events: DataFrame) -> None:
+        days = by_folder(conform(events, EVENT_LOG).withColumn("day", F.col("event_time").cast("date")), "day")
+        weeks = days.withColumn("week", week_start(F.col("day"))).sortWithinPartitions("week", "day").drop("day")
+        weeks.write.parquet(self.folder.path, "append", "week")
+
+    def _weeks_of(self, days: Collection[date]) -> DataFrame:
+        weeks = {f"week={day - timedelta(days=day.weekday())}" for day in days}
+        return read_parquet(self.folder.spark, EVENT_LOG, self.folder.existing(weeks))
+
+
+class EventTable(LiveTable):
+    """A live table over a feed of raw scans, in which each event counts once however often and late it comes."""
+
+    def __init__(self, spark: SparkSession, root: str, snapshot_every: int = 100):
+        super().__init__(spark, root, snapshot_every)
+        self._log = EventLog(self.root / "events")
+
+    @abstractmethod
+    def fold(self, events: DataFrame, micro_batch: int) -> None:
+        """Upsert what follows from the events that are new in a micro-batch."""
+
+    def follow(self, feed: DataFrame) -> DataFrame:
+        return trackable_scans(feed)
+
+    def apply(self, rows: DataFrame, micro_batch: int) -> None:
+        self.fold(self._log.admit(number_lines(rows), micro_batch), micro_batch)

@@ -1,16 +1,16 @@
-"""Live deliveries and delay alerts per hub."""
+"""Live deliveries and delay alerts per hub. The size of these tables is set by the hubs and the calendar."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanhouse.functions.values import has_status, percent
-from scanhouse.operators.dedupe import last_per_key
 from scanhouse.schemas import BIGINT, DAY, DELAYED, DELIVERED, PERCENT, TEXT, UTC_TIME, schema_of
-from scanhouse.streaming.events import first_events
-from scanhouse.streaming.live_table import LiveTable
+from scanhouse.streaming.events import EventTable
 
+_STANDING = ("raised", "updated")
 
-class RunningDelivered(LiveTable):
+
+class RunningDelivered(EventTable):
     """Events and deliveries per hub and UTC day, with the hub's running total of deliveries."""
 
     schema = schema_of(
@@ -18,18 +18,24 @@ class RunningDelivered(LiveTable):
     )
     key = ("hub_code", "event_date")
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
-        days = first_events(feed, "hub_code").groupBy("hub_code", F.col("event_time").cast("date").alias("event_date"))
-        return days.agg(F.count("*").alias("event_count"), F.count_if(has_status(DELIVERED)).alias("delivered_today"))
-
-    def apply(self, updated: DataFrame, micro_batch: int) -> None:
+    def fold(self, events: DataFrame, micro_batch: int) -> None:
         """A late delivery also moves the total of every later day, so those rows are upserted too."""
-        known = self.read(before=micro_batch).withColumnRenamed("running_delivered", "stored_total")
-        # A day's count only ever grows, so its newest row is the one with the most events.
-        days = last_per_key(updated.unionByName(known, allowMissingColumns=True), self.key, ["event_count"])
+        news = events.groupBy("hub_code", F.col("event_time").cast("date").alias("event_date")).agg(
+            F.count("*").alias("event_count"), F.count_if(has_status(DELIVERED)).alias("delivered_today")
+        )
+        days = (
+            news.unionByName(self.rows_before(micro_batch), allowMissingColumns=True)
+            .groupBy(*self.key)
+            .agg(
+                F.sum("event_count").alias("event_count"),
+                F.sum("delivered_today").alias("delivered_today"),
+                F.max("running_delivered").alias("stored_total"),
+                F.bool_or(F.col("micro_batch").isNull()).alias("has_news"),
+            )
+        )
         total = F.sum("delivered_today").over(Window.partitionBy("hub_code").orderBy("event_date"))
-        days = days.withColumn("running_delivered", total)
-        self.upsert(days.where(~F.equal_null("running_delivered", "stored_total")), micro_batch)
+        changed = days.withColumn("running_delivered", total).where("has_news OR running_delivered <> stored_total")
+        self.upsert(changed, micro_batch)
 
     def read_with_cities(self, hubs: DataFrame) -> DataFrame:
         """The table with each hub's present city, which is null for a code that ``hubs`` lacks."""
@@ -37,11 +43,8 @@ class RunningDelivered(LiveTable):
         return self.read().join(hubs, "hub_code", "left").select(*self.key, "hub_city", *figures)
 
 
-class DelayAlerts(LiveTable):
-    """The sliding windows in which a hub's share of delayed events is at or above a threshold.
-
-    In :meth:`history`, ``action`` tells whether a micro-batch raised, updated or withdrew the alert.
-    """
+class DelayAlerts(EventTable):
+    """The sliding windows in which a hub's share of delayed events is at or above a threshold."""
 
     schema = schema_of(
         hub_code=TEXT, window_start=UTC_TIME, event_count=BIGINT, delayed_count=BIGINT, delay_pct=PERCENT, action=TEXT
@@ -62,21 +65,29 @@ class DelayAlerts(LiveTable):
         self.length = length
         self.slide = slide
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
-        windows = first_events(feed, "hub_code").groupBy("hub_code", F.window("event_time", self.length, self.slide))
-        counts = windows.agg(F.count("*").alias("event_count"), F.count_if(has_status(DELAYED)).alias("delayed_count"))
-        return counts.withColumn("window_start", F.col("window.start"))
-
-    def apply(self, updated: DataFrame, micro_batch: int) -> None:
-        standing = self.read(before=micro_batch).select(*self.key, F.lit(True).alias("was_raised"))
-        is_high = F.col("delayed_count") * 100 >= F.col("event_count") * self.threshold_pct
-        was_raised = F.col("was_raised").isNotNull()
-        action = F.when(is_high & was_raised, "updated").when(is_high, "raised").when(was_raised, "withdrawn")
-        alerts = updated.join(standing, list(self.key), "left").withColumns(
-            {"delay_pct": percent(F.col("delayed_count"), F.col("event_count")), "action": action}
+    def fold(self, events: DataFrame, micro_batch: int) -> None:
+        """The counts of every window are kept, since a late event may yet push one over the threshold."""
+        news = (
+            events.select("hub_code", "status", F.window("event_time", self.length, self.slide))
+            .groupBy("hub_code", F.col("window.start").alias("window_start"))
+            .agg(F.count("*").alias("new_events"), F.count_if(has_status(DELAYED)).alias("new_delays"))
+        )
+        windows = news.join(self.rows_before(micro_batch), list(self.key), "left").withColumns(
+            {
+                "event_count": F.col("new_events") + F.zeroifnull("event_count"),
+                "delayed_count": F.col("new_delays") + F.zeroifnull("delayed_count"),
+            }
         )
-        self.upsert(alerts.dropna(subset="action"), micro_batch)
+        is_high = F.col("delayed_count") * 100 >= F.col("event_count") * self.threshold_pct
+        stood = F.col("action").isin(*_STANDING)
+        action = F.when(is_high & stood, "updated").when(is_high, "raised").when(stood, "withdrawn")
+        share = percent(F.col("delayed_count"), F.col("event_count"))
+        self.upsert(windows.withColumns({"delay_pct": share, "action": action}), micro_batch)
 
-    def read(self, before: float = float("inf")) -> DataFrame:
+    def read(self) -> DataFrame:
         """The alerts that stand."""
-        return super().read(before).where(F.col("action") != "withdrawn").drop("action")
+        return super().read().where(F.col("action").isin(*_STANDING)).drop("action")
+
+    def history(self) -> DataFrame:
+        """Each time that a ``micro_batch`` raised, updated or withdrew an alert, as its ``action``."""
+        return super().history().dropna(subset="action")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scanhouse.functions.rules import broken_limits, is_quarantined, is_storable, quarantine_reason
+from scanhouse.functions.rules import is_quarantined, is_storable, quarantine_reason, reject_reason
 from scanhouse.jobs.load import load_storable
 from scanhouse.operators.cleaning import enrich
 from scanhouse.operators.json_lines import decode_lines
@@ -41,9 +41,7 @@ class StreamIngest:
         return self._set_aside.read()
 
     def load_micro_batch(self, lines: DataFrame, micro_batch: int) -> None:
-        if "ingest_seq" not in lines.columns:
-            lines = number_lines(lines)
-        records = enrich(decode_lines(lines)).withColumn("reason", _reason_to_set_aside())
+        records = enrich(decode_lines(number_lines(lines))).withColumn("reason", _reason_to_set_aside())
         is_bad = F.col("reason").isNotNull()
         with cached(records.withColumn("line_text", F.when(is_bad, F.col("line_text")))) as records:
             concurrently(
@@ -57,5 +55,5 @@ def _reason_to_set_aside() -> Column:
     return (
         F.when(F.col("is_malformed"), "malformed_line")
         .when(is_quarantined(), quarantine_reason())
-        .when(~is_storable(), F.concat_ws(",", broken_limits()))
+        .when(~is_storable(), reject_reason())
     )

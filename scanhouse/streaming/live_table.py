@@ -1,4 +1,4 @@
-"""A keyed table that a streaming aggregate keeps current."""
+"""A keyed table that a stream keeps current."""
 
 from abc import ABC, abstractmethod
 
@@ -11,14 +11,14 @@ from scanhouse.operators.dedupe import last_per_key
 from scanhouse.schemas import BIGINT
 from scanhouse.sources.files import Folder
 from scanhouse.sources.versions import Versions
-from scanhouse.streaming.queries import in_stretches, start_query
+from scanhouse.streaming.queries import start_query
 
 
 class LiveTable(ABC):
-    """The running figures live in Spark's state store; each micro-batch upserts the rows that it changed.
+    """A table into which each micro-batch upserts the rows that it changes.
 
     Parquet cannot be updated in place, so an upsert is written as a numbered change set and a reader
-    takes each key's latest row. The work per micro-batch thus follows the size of the batch, not of
+    takes each key's latest row. What a micro-batch writes thus follows the size of the batch, not of
     the table, and a micro-batch that is replayed after a stop changes nothing.
     """
 
@@ -34,43 +34,37 @@ class LiveTable(ABC):
         self._snapshots = Versions(self.root / "snapshots", stored)
 
     @abstractmethod
-    def aggregate(self, feed: DataFrame) -> DataFrame:
-        """The streaming aggregate behind the table."""
+    def follow(self, feed: DataFrame) -> DataFrame:
+        """The streaming DataFrame whose new or updated rows go to :meth:`apply`."""
 
-    def apply(self, updated: DataFrame, micro_batch: int) -> None:
-        """Store what follows from the rows of the aggregate that a micro-batch updated."""
-        self.upsert(updated, micro_batch)
+    def apply(self, rows: DataFrame, micro_batch: int) -> None:
+        """Store what follows from one micro-batch's rows."""
+        self.upsert(rows, micro_batch)
+
+    def merge(self, changes: DataFrame) -> DataFrame:
+        """One row per key from the rows that several micro-batches upserted."""
+        return last_per_key(changes, self.key, ["micro_batch"])
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``feed`` from where the last run stopped: at an interval, or until it has caught up."""
-        return start_query(self.aggregate(feed), self.apply, (self.root / "checkpoint").path, every)
-
-    def backfill(self, batches: DataFrame, stretches: int = 1) -> None:
-        """Play stored batches through the stream, by way of the Parquet folder ``feed`` under the root.
-
-        Each stretch of days is added only when the one before has been processed, because a file
-        stream orders files by modification time, which parallel writers leave to chance.
-        """
-        feed = (self.root / "feed").path
-        for stretch in in_stretches(batches, stretches):
-            stretch.write.mode("append").parquet(feed)
-            self.start(batches.sparkSession.readStream.schema(batches.schema).parquet(feed)).awaitTermination()
+        return start_query(self.follow(feed), self.apply, (self.root / "checkpoint").path, every)
 
     def upsert(self, rows: DataFrame, micro_batch: int) -> None:
-        """Make ``rows`` the current rows of their keys."""
+        """Add one micro-batch's change set."""
         self._changes.write(micro_batch, rows.withColumn("micro_batch", F.lit(micro_batch)))
         if (micro_batch + 1) % self.snapshot_every == 0:
-            self._snapshots.write(micro_batch, self._latest_rows(micro_batch + 1))
+            self._snapshots.write(micro_batch, self.rows_before(micro_batch + 1))
 
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The table now, or as it stood before a given micro-batch."""
-        return self._latest_rows(before).drop("micro_batch")
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        return self.rows_before(float("inf")).select(*self.schema.names)
 
     def history(self) -> DataFrame:
         """Every upserted row with its ``micro_batch``, for consumers that act on changes."""
         return self._changes.read()
 
-    def _latest_rows(self, before: float) -> DataFrame:
-        saved_at, snapshot = self._snapshots.latest(before)
-        since = [path for number, path in self._changes.complete().items() if saved_at < number < before]
-        return last_per_key(snapshot.union(self._changes.read(since)), self.key, ["micro_batch"])
+    def rows_before(self, micro_batch: float) -> DataFrame:
+        """The merged rows of all earlier micro-batches."""
+        saved_at, snapshot = self._snapshots.latest(micro_batch)
+        since = [path for number, path in self._changes.complete().items() if saved_at < number < micro_batch]
+        return self.merge(snapshot.union(self._changes.read(since)))

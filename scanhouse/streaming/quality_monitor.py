@@ -17,7 +17,7 @@ class QualityMonitor(LiveTable):
     schema = schema_of(batch_date=DAY, file_name=TEXT, line_count=BIGINT, **dict.fromkeys(_KINDS, BIGINT))
     key = ("batch_date", "file_name")
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
+    def follow(self, feed: DataFrame) -> DataFrame:
         kind = (
             F.when(is_blank_line(), "blank_lines")
             .when(F.col("is_malformed"), "malformed_lines")

@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanhouse.days import batch_days
-from scanhouse.runtime import session_settings
+from scanhouse.runtime import runs_in_one_process, scratch_folder, session_settings
 
+# Nothing is dropped for being late, so an aggregate's state only grows and belongs on disk, not on the heap.
 _STATE_SETTINGS = {
-    # No event is dropped for being late, so state only grows and has to live on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Spark distrusts an aggregate over an aggregate because the first may emit a key twice.
-    # `first_events` emits each key once, so whatever follows it counts correctly.
-    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -32,8 +30,12 @@ def start_query(
     spark = rows.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    defaults = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    with session_settings(spark, defaults):
+    defaults = dict(_STATE_SETTINGS)
+    if runs_in_one_process(spark):
+        # Every shuffle partition has a state store of its own, and Spark's 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    with session_settings(spark, unset):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -42,3 +44,16 @@ def in_stretches(table: DataFrame, count: int) -> list[DataFrame]:
     days = batch_days(table)
     shares = (days[len(days) * share // count : len(days) * (share + 1) // count] for share in range(count))
     return [table.where(F.col("batch_date").between(share[0], share[-1])) for share in shares if share]
+
+
+def play_table(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], stretches: int = 1) -> None:
+    """Play stored batches through a new streaming job, which ``start`` resumes for each stretch of days.
+
+    A stretch is added to the job's feed folder only when the one before has been processed, because
+    a file stream orders files by modification time, which parallel writers leave to chance.
+    """
+    spark = table.sparkSession
+    feed = scratch_folder(spark, "feed")
+    for stretch in in_stretches(table, stretches):
+        stretch.write.mode("append").parquet(feed)
+        start(spark.readStream.schema(table.schema).parquet(feed)).awaitTermination()

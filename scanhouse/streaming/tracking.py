@@ -7,25 +7,38 @@ from scanhouse.functions.times import epoch_micros, from_epoch_micros
 from scanhouse.functions.values import has_status, time_if
 from scanhouse.operators.dedupe import arrival_order, last_per_key
 from scanhouse.operators.skew import find_hot_keys, salted_join
-from scanhouse.runtime import cached, concurrently
+from scanhouse.runtime import concurrently
 from scanhouse.schemas import BIGINT, DELIVERED, PICKED_UP, TEXT, UTC_TIME, schema_of
+from scanhouse.sources.files import staged
 from scanhouse.sources.versions import Versions
-from scanhouse.streaming.events import first_events, trackable_scans
+from scanhouse.streaming.events import EventTable, trackable_scans
 from scanhouse.streaming.live_table import LiveTable
 
 
-class ShipmentStatus(LiveTable):
-    """Each shipment's latest event by event time; of two at the same instant, the one that arrived later."""
+class ShipmentStatus(EventTable):
+    """Each shipment's latest event by event time; of two at the same instant, the one that arrived later.
+
+    The table is large, so a micro-batch does not read it. It upserts the latest of each shipment's
+    new events and their number, and merging keeps the latest event while adding the numbers up.
+    """
 
     schema = schema_of(
-        shipment_id=TEXT, status=TEXT, hub_code=TEXT, delivery_partner=TEXT, last_event_time=UTC_TIME, event_count=BIGINT
+        shipment_id=TEXT,
+        status=TEXT,
+        hub_code=TEXT,
+        delivery_partner=TEXT,
+        last_event_time=UTC_TIME,
+        event_count=BIGINT,
     )
     key = ("shipment_id",)
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
-        events = first_events(feed, "hub_code", "delivery_partner")
-        latest = last_per_key(events, self.key, ["event_time", *arrival_order(feed)], event_count=F.count("*"))
-        return latest.withColumnRenamed("event_time", "last_event_time")
+    def fold(self, events: DataFrame, micro_batch: int) -> None:
+        latest = last_per_key(events, self.key, ["event_time", *arrival_order(events)], event_count=F.count("*"))
+        self.upsert(latest.withColumnRenamed("event_time", "last_event_time"), micro_batch)
+
+    def merge(self, changes: DataFrame) -> DataFrame:
+        counted = changes.withColumnRenamed("event_count", "events")
+        return last_per_key(counted, self.key, ["last_event_time", "micro_batch"], event_count=F.sum("events"))
 
 
 class DeliveryDeadlines(LiveTable):
@@ -45,7 +58,7 @@ class DeliveryDeadlines(LiveTable):
         self._deliveries = Versions(self.root / "deliveries", schema_of(shipment_id=TEXT, delivery=UTC_TIME))
         self._pending = Versions(self.root / "pending", self.schema)
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
+    def follow(self, feed: DataFrame) -> DataFrame:
         """Rows of three kinds: the one ``clock``, one per ``shipment``, and one per distinct ``delivery``."""
         kinds = (
             F.when(has_status(DELIVERED), F.lit(["clock", "shipment", "delivery"]))
@@ -69,22 +82,29 @@ class DeliveryDeadlines(LiveTable):
             )
         )
 
-    def apply(self, updated: DataFrame, micro_batch: int) -> None:
+    def apply(self, rows: DataFrame, micro_batch: int) -> None:
+        """Every action on ``rows`` would update the state anew, so they are written out once first."""
+        with staged(rows, "deadlines") as updated:
+            self._judge(updated, micro_batch)
+
+    def _judge(self, updated: DataFrame, micro_batch: int) -> None:
         """Judge the shipments with news, and those still pending, whose deadline the clock may have passed."""
-        with cached(updated):
-            clock, needs_log = updated.agg(epoch_micros(F.max("newest")), F.bool_or(_pickup_between_deliveries())).first()
-            if clock is None:
-                return
-            self._deliveries.write(micro_batch, updated.where(F.col("kind") == "delivery"))
-            news = self._match_deliveries(updated.where("kind = 'shipment' AND picked_up_at IS NOT NULL"), needs_log)
-            _, pending = self._pending.latest(before=micro_batch)
-            quiet = pending.join(news, "shipment_id", "left_anti").withColumnRenamed("outcome", "stored_outcome")
-            judged = news.unionByName(quiet, allowMissingColumns=True).withColumn("outcome", self._outcome(clock))
-            concurrently(
-                updated.sparkSession,
-                lambda: self.upsert(judged.where(~F.equal_null("outcome", "stored_outcome")), micro_batch),
-                lambda: self._pending.write(micro_batch, judged.where(F.col("outcome") == "pending")),
-            )
+        (clock, needs_log), _ = concurrently(
+            self.root.spark,
+            updated.agg(epoch_micros(F.max("newest")), F.bool_or(_pickup_between_deliveries())).first,
+            lambda: self._deliveries.write(micro_batch, updated.where(F.col("kind") == "delivery")),
+        )
+        if clock is None:
+            return
+        news = self._match_deliveries(updated.where("kind = 'shipment' AND picked_up_at IS NOT NULL"), needs_log)
+        _, pending = self._pending.latest(before=micro_batch)
+        quiet = pending.join(news, "shipment_id", "left_anti").withColumnRenamed("outcome", "stored_outcome")
+        judged = quiet.unionByName(news, allowMissingColumns=True).withColumn("outcome", self._outcome(clock))
+        concurrently(
+            self.root.spark,
+            lambda: self.upsert(judged.where(~F.equal_null("outcome", "stored_outcome")), micro_batch),
+            lambda: self._pending.write(micro_batch, judged.where(F.col("outcome") == "pending")),
+        )
 
     def _match_deliveries(self, shipments: DataFrame, needs_log: bool) -> DataFrame:
         """Each shipment's ``picked_up_at`` and ``delivered_at``, its first delivery at or after the pickup."""

@@ -1,7 +1,9 @@
 """Builders for small inputs, and comparisons of results."""
 
+import io
 import json
 import math
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from scanhouse import schemas
@@ -135,3 +138,33 @@ def _agree(found, expected):
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-12)
     return found == expected and type(found) is type(expected)
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stopping_at(owner, method, after=False):
+    """Make the job in the block stop when it reaches a method, or just after that has done its work."""
+    original = getattr(owner, method)
+
+    def stop(*arguments, **options):
+        if after:
+            original(*arguments, **options)
+        raise Stopped("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(owner, method, stop)
+        yield
+
+
+def contents(tables):
+    """All the rows of a star schema, by table."""
+    return {name: values(tables.table(name)) for name in schemas.STAR_SCHEMA}
+
+
+def physical_plan(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
