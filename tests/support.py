@@ -102,7 +102,7 @@ def drop_file(raw_zone, day, name, *lines):
 
 def data_files(folder):
     """The data files under a folder, with their modification times."""
-    return {path: path.stat().st_mtime_ns for path in Path(folder.path).rglob("part-*")}
+    return {path: path.stat().st_mtime_ns for path in Path(folder.path.removeprefix("file:")).rglob("part-*")}
 
 
 def values(rows, *columns):

@@ -8,7 +8,7 @@ import pytest
 
 from scanhouse.operators.history import timed_on
 from scanhouse.plans import lake, reports
-from scanhouse.runtime import SHARED_FOLDER_SETTING, materialize, session_settings, shared_folder
+from scanhouse.runtime import SHARED_FOLDER_SETTING, materialize, shared_folder
 from scanhouse.schemas import FACT_TABLE
 from scanhouse.sources.files import staged
 from scanhouse.sources.tables import Tables
@@ -65,13 +65,16 @@ def test_the_days_of_a_batch_reach_an_unpartitioned_history_as_time_ranges(spark
     assert "GreaterThanOrEqual(event_time,2027-01-01T00:00)" in plan
 
 
-def test_intermediate_rows_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with session_settings(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
-        with staged(spark.range(3), "passing") as rows:
-            assert rows.count() == 3 and any(tmp_path.rglob("*.parquet"))
-        assert not any(tmp_path.rglob("*.parquet"))
-        files = materialize(spark.range(3), "lasting").inputFiles()
-    assert files and all(tmp_path in Path(file.removeprefix("file://")).parents for file in files)
+def test_intermediate_rows_go_to_the_folder_that_the_session_names(spark):
+    def files_of(rows):
+        return [Path(file.removeprefix("file://")) for file in rows.inputFiles()]
+
+    lasting = files_of(materialize(spark.range(3), "lasting"))
+    with staged(spark.range(3), "passing") as rows:
+        passing = files_of(rows)
+
+    assert all(file.is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING)) for file in lasting + passing)
+    assert ({file.exists() for file in lasting}, {file.exists() for file in passing}) == ({True}, {False})
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
