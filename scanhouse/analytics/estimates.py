@@ -18,10 +18,11 @@ def approx_distinct_shipments(facts: DataFrame) -> DataFrame:
 
     Each day is sketched once. The weeks are unions of those sketches, so no shipment id is shuffled.
     """
+    sketch = F.hll_sketch_agg(F.xxhash64("shipment_id"), _HLL_PRECISION)
     days = (
         facts.dropna(subset=["hub_id", "date_key"])
         .groupBy("hub_id", "date_key")
-        .agg(F.count("*").alias("event_count"), F.hll_sketch_agg(F.xxhash64("shipment_id"), _HLL_PRECISION).alias("seen"))
+        .agg(F.count("*").alias("event_count"), sketch.alias("seen"))
     )
     week = Window.partitionBy("hub_id").orderBy(F.unix_date("date_key")).rangeBetween(-6, 0)
     return days.select(

@@ -63,11 +63,12 @@ def delay_spike_days(facts: DataFrame, baseline_days: int = 28, min_z_score: flo
             "past_delays": F.sum("delayed_count").over(before).cast("double"),
         }
     )
-    events, delays, past_events, past_delays = map(F.col, ["event_count", "delayed_count", "past_events", "past_delays"])
+    events, delays = F.col("event_count"), F.col("delayed_count")
+    past_events, past_delays = F.col("past_events"), F.col("past_delays")
     excess = delays * past_events - events * past_delays
     z_score = F.try_divide(excess, F.sqrt(events * past_delays * (past_events - past_delays)))
-    scored = baselines.select(*days.columns, (past_delays / past_events).alias("baseline_rate"), z_score.alias("z_score"))
-    return scored.where(F.col("z_score") >= min_z_score)
+    scored = baselines.withColumns({"baseline_rate": past_delays / past_events, "z_score": z_score})
+    return scored.where(F.col("z_score") >= min_z_score).drop("past_events", "past_delays")
 
 
 def hub_peak_load(facts: DataFrame, minutes: int = 60) -> DataFrame:
@@ -86,11 +87,12 @@ def hub_peak_load(facts: DataFrame, minutes: int = 60) -> DataFrame:
         """Running totals take one pass, while Spark would sum a sliding frame afresh for every row."""
         return F.sum("count").over(hub.orderBy("minute").rangeBetween(Window.unboundedPreceding, offset))
 
-    earlier = scans_up_to(0) - F.col("count")
+    earlier = scans_up_to(-MINUTE)
     bounds = (
         scans.groupBy("hub_id", "minute")
         .count()
-        .withColumns({"aligned_load": scans_up_to(span - MINUTE) - earlier, "greatest_load": scans_up_to(span) - earlier})
+        .withColumn("aligned_load", scans_up_to(span - MINUTE) - earlier)
+        .withColumn("greatest_load", scans_up_to(span) - earlier)
         .withColumn("load_to_beat", F.max("aligned_load").over(hub))
     )
     # As a span slides into a minute, that minute's events leave it and those one span later enter.

@@ -72,5 +72,5 @@ def conflicting_resends(events: DataFrame, facts: DataFrame, hubs: DataFrame, pa
         "weight_kg": other_weight | limit_problems()["weight_kg"].isNotNull(),
         "destination_pincode": ~F.equal_null("destination_pincode", "stored.destination_pincode"),
     }
-    changes = matched.select("ingest_seq", "batch_date", "event_id", names_that_hold(differences).alias("changed_fields"))
-    return changes.where(F.col("changed_fields") != "")
+    changed = matched.withColumn("changed_fields", names_that_hold(differences)).where(F.col("changed_fields") != "")
+    return changed.select("ingest_seq", "batch_date", "event_id", "changed_fields")

@@ -36,4 +36,5 @@ def delay_risk(facts: DataFrame, holdout_days: int = 28, model_folder: str | Non
         risk = vector_to_array(F.col("probability"))[1]
     else:
         risk = F.lit(((delayed or 0) + 1) / ((total or 0) + 2))
-    return held_out.select("shipment_id", F.col("delayed_at").isNotNull().alias("was_delayed"), risk.alias("delay_risk"))
+    was_delayed = F.col("delayed_at").isNotNull()
+    return held_out.select("shipment_id", was_delayed.alias("was_delayed"), risk.alias("delay_risk"))

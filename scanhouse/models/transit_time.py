@@ -24,13 +24,14 @@ def transit_time(facts: DataFrame, holdout_days: int = 28) -> DataFrame:
     hours = hours_between(F.col("picked_up_at"), F.col("delivered_at"))
     shipments = pickup_table(facts, holdout_days).withColumn("actual_hours", F.when(hours >= 0, hours))
     finished = shipments.where(F.col("actual_hours").isNotNull() & (F.col("delivered_at") < F.col("cutoff")))
-    examples = finished.groupBy(*_FEATURES).agg(F.avg(F.log1p("actual_hours")).alias("label"), F.count("*").alias("count"))
-    examples = checkpointed(examples)
+    label = F.avg(F.log1p("actual_hours")).alias("label")
+    examples = checkpointed(finished.groupBy(*_FEATURES).agg(label, F.count("*").alias("count")))
     total, lowest, highest = examples.agg(F.sum("count"), F.min("label"), F.max("label")).first()
 
     held_out = shipments.where(F.col("picked_up_at") >= F.col("cutoff"))
     if total and not math.isclose(lowest, highest):
-        learner = LinearRegression(weightCol="count", regParam=_PRIOR_SHIPMENTS / total, standardization=False, tol=1e-4)
+        penalty = _PRIOR_SHIPMENTS / total
+        learner = LinearRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
         model = learner.fit(with_feature_vector(examples, _FEATURES))
         held_out = model.transform(with_feature_vector(held_out, _FEATURES))
     else:

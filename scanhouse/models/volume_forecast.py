@@ -24,12 +24,13 @@ def hub_volume_forecast(facts: DataFrame, horizon_days: int = 14) -> DataFrame:
 
     # A slot is a weekday, counted from that of the first forecast day.
     age = F.datediff(start, "date_key")
-    weight = F.pow(F.lit(_WEEKLY_DECAY), F.floor((age - 1) / 7))
-    history = days.where(age > 0).select("hub_id", F.pmod(-age, 7).alias("slot"), (F.col("count") * weight).alias("events"))
+    weighted = F.col("count") * F.pow(F.lit(_WEEKLY_DECAY), F.floor((age - 1) / 7))
+    history = days.where(age > 0).select("hub_id", F.pmod(-age, 7).alias("slot"), weighted.alias("events"))
     all_slots = history.select("hub_id", F.explode(F.lit(list(range(7)))), F.lit(0.0))
     weeks_seen = F.floor((F.datediff(start, first_day) + F.col("slot")) / 7)
     total_weight = (1 - F.pow(F.lit(_WEEKLY_DECAY), weeks_seen)) / (1 - _WEEKLY_DECAY)
-    means = history.union(all_slots).groupBy("hub_id", "slot").agg(F.try_divide(F.sum("events"), total_weight).alias("own"))
+    own_mean = F.try_divide(F.sum("events"), total_weight)
+    means = history.union(all_slots).groupBy("hub_id", "slot").agg(own_mean.alias("own"))
 
     level, network = F.col("level"), Window.partitionBy("slot")
     pooled = F.coalesce(level * F.try_divide(F.sum("own").over(network), F.sum(level).over(network)), level)

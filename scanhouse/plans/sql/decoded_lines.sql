@@ -1,7 +1,8 @@
 -- Every raw line with whether it is blank or malformed, and otherwise its eight event fields.
 WITH objects AS (
     SELECT *, NOT regexp_matches(line_text, '[^\s\x0B\x{85}\p{Z}]') AS is_blank,
-           CASE WHEN json_valid(line_text) THEN CASE WHEN json_type(line_text) = 'OBJECT' THEN line_text::JSON END END AS object
+           CASE WHEN json_valid(line_text)
+                THEN CASE WHEN json_type(line_text) = 'OBJECT' THEN line_text::JSON END END AS object
     FROM raw_lines
 ), records AS (
     SELECT *, CASE WHEN coalesce(json_type(object -> 'weight_kg'), 'NULL') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')

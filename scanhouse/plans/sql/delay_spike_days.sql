@@ -5,6 +5,7 @@ WITH days AS $hub_days, baselines AS (
     GROUP BY ALL
 )
 SELECT hub_id, date_key, events AS event_count, delays AS delayed_count, past_delays / past_events AS baseline_rate,
-       (delays * past_events - events * past_delays) / sqrt(events * past_delays * (past_events - past_delays)) AS z_score
+       (delays * past_events - events * past_delays)
+           / sqrt(events * past_delays * (past_events - past_delays)) AS z_score
 FROM baselines
 WHERE past_delays > 0 AND past_delays < past_events AND z_score >= 3

@@ -1,6 +1,7 @@
 -- Counts per hub and day over the stored facts and the processed events that are new.
 WITH offered AS (FROM $checked_processed_events WHERE is_storable), events AS (
-    SELECT hub_code, date_key, is_delayed, status, false AS is_added FROM fact_shipment_events JOIN dim_hub USING (hub_id)
+    SELECT hub_code, date_key, is_delayed, status, false AS is_added
+    FROM fact_shipment_events JOIN dim_hub USING (hub_id)
     UNION ALL
     SELECT hub_code, event_date, is_delayed, status, true FROM $unstored_events
 )

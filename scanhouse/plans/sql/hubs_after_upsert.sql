@@ -6,7 +6,8 @@ WITH accepted AS (
     HAVING bool_and(coalesce(length(hub_city) <= 100 AND length(hub_code) <= 20, false))
        AND count(DISTINCT hub_code) = count(DISTINCT (hub_code, hub_city))
 ), cities AS (
-    SELECT hub_code, arg_max(hub_city, batch_date) AS sent_city FROM processed_events SEMI JOIN accepted USING (batch_date)
+    SELECT hub_code, arg_max(hub_city, batch_date) AS sent_city
+    FROM processed_events SEMI JOIN accepted USING (batch_date)
     GROUP BY ALL
 )
 SELECT hub_code, coalesce(sent_city, hub_city) AS hub_city, region,

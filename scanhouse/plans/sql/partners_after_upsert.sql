@@ -1,6 +1,7 @@
 -- All partners after the processed batches are merged, without their ids.
 WITH accepted AS (
-    SELECT batch_date FROM processed_events GROUP BY ALL HAVING bool_and(coalesce(length(delivery_partner) <= 100, false))
+    SELECT batch_date FROM processed_events GROUP BY ALL
+    HAVING bool_and(coalesce(length(delivery_partner) <= 100, false))
 )
 SELECT partner_name, false AS is_new FROM dim_partner
 UNION

@@ -12,6 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SESSION_DEFAULTS = {
+    "spark.app.name": "scanhouse",
+    "spark.ui.enabled": "false",
+    # One load compiles more classes than Spark keeps by default, so each micro-batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session suited to the jobs. The library works with any other too, whatever its time zone."""
+    return SparkSession.builder.config(map=_SESSION_DEFAULTS | dict(settings or {})).getOrCreate()
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is a local one, whose tasks share the application's process."""

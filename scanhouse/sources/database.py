@@ -63,8 +63,8 @@ class Database(StarSchema):
         """The table's rows. Facts are dealt out by the remainder of their id, since id ranges have huge gaps."""
         shares = [f'ABS(MOD("event_id", {self.connections})) = {share}' for share in range(self.connections)]
         options = self._login | {"preferTimestampNTZ": "true", "fetchsize": _ROWS_PER_TRIP}
-        rows = self.spark.read.jdbc(self.url, name, predicates=shares if name == FACT_TABLE else None, properties=options)
-        return rows.to(STAR_SCHEMA[name])
+        predicates = shares if name == FACT_TABLE else None
+        return self.spark.read.jdbc(self.url, name, predicates=predicates, properties=options).to(STAR_SCHEMA[name])
 
     def count(self, name: str) -> int:
         """The table's number of rows, counted by the database."""

@@ -44,7 +44,8 @@ class EventLog:
 
         A replay after a stop logs what is still missing and returns the same events as a first try.
         """
-        with cached(first_arrivals(scans.select(*(name for name in EVENT_LOG.names if name in scans.columns)))) as firsts:
+        logged_columns = [name for name in scans.columns if name in EVENT_LOG.names]
+        with cached(first_arrivals(scans.select(*logged_columns))) as firsts:
             events_by_day = count_by_day(firsts)
             unseen = not_among(firsts, possible_matches(self._weeks_of(events_by_day), firsts, events_by_day))
             if events_by_day:

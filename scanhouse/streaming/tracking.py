@@ -110,9 +110,9 @@ class DeliveryDeadlines(LiveTable):
         """Each shipment's ``picked_up_at`` and ``delivered_at``, its first delivery at or after the pickup."""
 
         def if_after_pickup(time: str) -> Column:
-            return F.when(F.col(time) >= F.col("picked_up_at"), F.col(time))
+            return F.when(F.col(time) >= F.col("picked_up_at"), F.col(time)).alias("delivered_at")
 
-        matched = shipments.select("shipment_id", "picked_up_at", if_after_pickup("first_delivery").alias("delivered_at"))
+        matched = shipments.select("shipment_id", "picked_up_at", if_after_pickup("first_delivery"))
         if not needs_log:
             return matched
         logged = self._deliveries.read()

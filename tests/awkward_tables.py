@@ -182,6 +182,7 @@ _QUARANTINED = [
     {"weight_kg": float("-inf")},
     {"shipment_id": None, "hub_code": None, "weight_kg": -1.0, "event_time": "no clock"},
 ]
+_ODD_KEYS = [{"device": {"status": "x"}}, {"Status": "x"}, {"destination_pincode": 56}, {"": 1}]
 _UNREADABLE_TIMES = ["", "2026-02-30T08:15:00", "2026-03-08 08:15:00", "2026-03-08T24:00:00", "2026-03-08T08:15"]
 
 
@@ -191,7 +192,8 @@ def _raw_events(chance, facts):
         if time := event["event_time"]:
             shifted = f"{(time + timedelta(minutes=330)).isoformat()}+05:30"
             behind = f"{(time - timedelta(minutes=30)).isoformat()}-00:30"
-            event["event_time"] = _sometimes(chance, time.isoformat(), f"{time.isoformat()}Z", shifted, behind, rate=0.2)
+            plain = time.isoformat()
+            event["event_time"] = _sometimes(chance, plain, f"{plain}Z", shifted, behind, rate=0.2)
         is_late = event["batch_date"] in BATCHES[3:6] and chance.random() < 0.3
         event["landed_at"] = datetime.combine(event["batch_date"], datetime.max.time()) + timedelta(days=1 + is_late)
         if is_late and event["batch_date"] == BATCHES[4]:
@@ -205,7 +207,7 @@ def _raw_lines(chance, facts):
     lines = []
     for event in _raw_events(chance, facts):
         record = {name: event[name] for name in EVENT_FIELDS if event[name] is not None or chance.random() < 0.5}
-        record |= _sometimes(chance, {}, {"device": {"status": "x"}}, {"Status": "x"}, {"destination_pincode": 56}, {"": 1})
+        record |= _sometimes(chance, {}, *_ODD_KEYS)
         text = json.dumps(record, ensure_ascii=chance.random() < 0.5)
         text = text.replace("NaN", "null").replace("Infinity", "1e300")
         if event["batch_date"] == BATCHES[1]:

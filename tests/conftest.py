@@ -2,8 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from scanhouse.runtime import get_session
 from scanhouse.sources.warehouse import Warehouse
 from scanhouse.sources.zones import Lake
 from tests.awkward_tables import write_awkward_tables
@@ -14,15 +14,15 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     """A local session in a time zone with daylight saving, on which no result may depend."""
     settings = {
+        "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = get_session(settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -27,7 +27,7 @@ def test_distinct_shipments_are_within_five_percent(spark, folder):
 
 
 def test_weight_quantiles_are_weights_of_nearly_the_right_rank(spark, folder):
-    query = "SELECT hub_id, list_sort(list(weight_kg)) FROM fact_shipment_events WHERE weight_kg IS NOT NULL GROUP BY ALL"
+    query = "SELECT hub_id, list_sort(list(weight_kg)) FROM fact_shipment_events WHERE weight_kg NOTNULL GROUP BY ALL"
     weights_by_hub = dict(duckdb_over(folder).execute(query).fetchall())
     found = network.approx_weight_quantiles(spark, folder).collect()
 

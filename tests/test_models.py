@@ -21,7 +21,8 @@ SHIPMENTS = """
            first(partner_id ORDER BY event_time) FILTER (status = 'PICKED_UP') AS partner,
            min(event_time) FILTER (status = 'DELIVERED') AS delivered_at,
            CASE WHEN delivered_at >= picked_up_at THEN epoch(delivered_at - picked_up_at) / 3600 END AS hours,
-           count(*) FILTER (is_delayed) > 0 AS delayed, count(*) FILTER (is_delayed AND event_time < cutoff) > 0 AS known
+           count(*) FILTER (is_delayed) > 0 AS delayed,
+           count(*) FILTER (is_delayed AND event_time < cutoff) > 0 AS known
     FROM facts GROUP BY shipment_id HAVING picked_up_at IS NOT NULL
 """
 
@@ -71,8 +72,8 @@ def test_transit_time_is_closer_than_the_partners_mean(spark, folder):
 
 
 def test_the_forecast_is_closer_than_repeating_the_last_week(spark, folder):
-    query = "SELECT hub_id, date_key, count(*) FROM fact_shipment_events WHERE hub_id + day(date_key) NOTNULL GROUP BY ALL"
-    counts = {(hub, day): count for hub, day, count in duckdb_over(folder).execute(query).fetchall()}
+    days = duckdb_over(folder).execute("SELECT hub_id, date_key, count(*) FROM fact_shipment_events GROUP BY ALL")
+    counts = {(hub, day): count for hub, day, count in days.fetchall() if None not in (hub, day)}
     start = max((day for _, day in counts), default=START.date()) - timedelta(days=13)
     hubs = {hub for hub, day in counts if day < start}
     found = values(predictions.hub_volume_forecast(spark, folder))
@@ -87,7 +88,7 @@ def test_the_forecast_is_closer_than_repeating_the_last_week(spark, folder):
 
 
 def test_every_hub_is_nearest_to_the_centre_of_its_own_cluster(spark, folder):
-    query = "SELECT hub_id, hour(event_time) FROM fact_shipment_events WHERE status = 'PICKED_UP' AND hub_id IS NOT NULL"
+    query = "SELECT hub_id, hour(event_time) FROM fact_shipment_events WHERE status = 'PICKED_UP' AND hub_id NOTNULL"
     pickups = defaultdict(lambda: np.zeros(24))
     for hub, hour in duckdb_over(folder).execute(query).fetchall():
         pickups[hub][hour] += 1

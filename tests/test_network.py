@@ -20,8 +20,8 @@ def edge_frame(spark, edges, measure):
 
 
 def lanes_in(folder, measure):
-    lanes = duckdb_over(folder).execute(f"SELECT from_hub_id, to_hub_id, {measure} FROM ({plain_sql('hub_lane_flows')})")
-    return {(source, target): value for source, target, value in lanes.fetchall()}
+    query = f"SELECT from_hub_id, to_hub_id, {measure} FROM ({plain_sql('hub_lane_flows')})"
+    return {(source, target): value for source, target, value in duckdb_over(folder).execute(query).fetchall()}
 
 
 def matrix(nodes, edges, absent):
