@@ -1,17 +1,18 @@
 """Centrality and cheapest paths over an edge list, as repeated joins.
 
-Edges have the columns ``source`` and ``target``, and at most one edge joins an ordered pair. Each
-loop takes several steps between checkpoints, which keeps plans short without a write per step.
+Edges have the columns ``source`` and ``target``, at most one edge joins an ordered pair, and they
+are read several times. Each loop takes several steps between checkpoints, which keeps plans short
+without a write per step.
 """
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from scanhouse.operators.dedupe import first_per_key
+from scanhouse.operators.skew import fits_broadcast
 from scanhouse.runtime import checkpointed
 
 _RANK_STEPS_PER_CHECK = 6
-_HOPS_PER_CHECK = 3
+_HOPS_PER_CHECK = 5
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -32,29 +33,29 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     )
     # An empty link to itself keeps a node in the result even if no edge leads to it.
     links = checkpointed(passes_on.union(nodes.select("node", "node", F.lit(0.0))))
+    receiver, received = F.col("target").alias("node"), F.sum(F.col("score") * F.col("share"))
     spread_share = F.when(F.col("out_weight").isNull(), 1.0).otherwise(1 - damping)
+    measures = [
+        F.sum("score").alias("total"),
+        F.sum(F.col("score") * spread_share).alias("spread"),
+        F.sum(F.abs(F.col("score") - F.col("before"))).alias("moved"),
+    ]
 
     # The score that is spread evenly is summed up only at checkpoints. Holding it still in between
     # has the same fixed point up to scale, and saves each step a global sum.
     even_share = 1 - damping
     while True:
-        before = scores.select("node", F.col("score").alias("before"))
+        before = scores.withColumnRenamed("score", "before")
+        next_score = (received + even_share).alias("score")
         for _ in range(_RANK_STEPS_PER_CHECK):
-            received = scores.join(links, "node").groupBy(F.col("target").alias("node"))
-            scores = received.agg((even_share + F.sum(F.col("score") * F.col("share"))).alias("score"))
-        sums = Observation()
-        compared = scores.join(before, "node").join(nodes, "node")
-        measured = compared.observe(
-            sums,
-            F.sum("score").alias("total"),
-            F.sum(F.col("score") * spread_share).alias("spread"),
-            F.sum(F.abs(F.col("score") - F.col("before"))).alias("moved"),
-        )
-        scores = checkpointed(measured.select("node", "score"))
-        total, spread, moved = sums.get["total"], sums.get["spread"], sums.get["moved"]
-        if moved < tolerance * total:
-            return scores.withColumn("score", F.col("score") / total)
-        even_share = spread / node_count
+            scores = scores.join(links, "node").groupBy(receiver).agg(next_score)
+        observed = Observation()
+        compared = scores.join(before, "node").join(nodes, "node").observe(observed, *measures)
+        scores = checkpointed(compared.select("node", "score"))
+        sums = observed.get
+        if sums["moved"] < tolerance * sums["total"]:
+            return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+        even_share = sums["spread"] / node_count
 
 
 def cheapest_paths(edges: DataFrame) -> DataFrame:
@@ -62,26 +63,26 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
 
     Edges have a ``cost`` that is not negative. Of equally cheap chains the one with fewest hops
     wins, so the search also ends on cycles that cost nothing. Each step extends only the paths that
-    the step before found.
+    the step before found. If the edges are few enough to broadcast, every task follows its own
+    sources and the steps need no shuffle.
     """
-    edges = checkpointed(edges.select("source", "target", "cost"))
+    spark = edges.sparkSession
+    # A leg of no hops from each node to itself carries the known paths over to the next step.
     onward = edges.select("source", "target", "cost", F.lit(1))
     stay = edges.select("target").distinct().select("target", "target", F.lit(0.0), F.lit(0))
     legs = checkpointed(onward.union(stay).toDF("target", "leg_end", "leg_cost", "leg_hops"))
+    if fits_broadcast(spark, legs.count()):
+        legs = F.broadcast(legs)
 
-    paths = edges.withColumns({"hops": F.lit(1), "first_hop": F.col("target")})
+    ends = F.col("source"), F.col("leg_end").alias("target")
+    cheapest = F.expr("min(struct(cost + leg_cost AS cost, hops + leg_hops AS hops, first_hop)) AS path")
+    paths = edges.selectExpr("source", "target", "cost", "1 AS hops", "target AS first_hop")
     longest = 1
     while True:
+        paths = paths.repartition(spark.sparkContext.defaultParallelism, "source")
         for _ in range(_HOPS_PER_CHECK):
-            extended = paths.join(legs, "target").where((F.col("leg_hops") == 0) | (F.col("hops") == longest))
-            candidates = extended.select(
-                "source",
-                F.col("leg_end").alias("target"),
-                (F.col("cost") + F.col("leg_cost")).alias("cost"),
-                (F.col("hops") + F.col("leg_hops")).alias("hops"),
-                "first_hop",
-            )
-            paths = first_per_key(candidates.where("source <> target"), ["source", "target"], ["cost", "hops"])
+            extended = paths.join(legs, "target").where(f"leg_end <> source AND (leg_hops = 0 OR hops = {longest})")
+            paths = extended.groupBy(*ends).agg(cheapest).selectExpr("source", "target", "path.*")
             longest += 1
         found = Observation()
         paths = checkpointed(paths.observe(found, F.count_if(F.col("hops") == longest).alias("paths")))

@@ -8,7 +8,7 @@ from scanhouse.jobs.recovery import repair_weights, salvage_lines
 from scanhouse.jobs.transform import landed_late, transform_days, transform_events, transform_late_days
 from scanhouse.operators.cleaning import collapse_repeats, enrich, quarantined_events, valid_events
 from scanhouse.runtime import checkpointed, scratch_folder
-from scanhouse.schemas import PROCESSED_EVENTS
+from scanhouse.schemas import PROCESSED_EVENTS, SOURCE_COLUMNS
 from scanhouse.sources.tables import Tables
 from scanhouse.sources.zones import DayZone, Lake
 
@@ -29,14 +29,14 @@ def transform_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, lines = _new_lake(spark), Tables(spark, data_dir).raw_lines
     lake.raw.land_lines(lines, delivery="feed")
     transform_days(lake, batch_days(lines))
-    return lake.processed.read().drop("ingest_seq", "source")
+    return lake.processed.read().drop("ingest_seq", *SOURCE_COLUMNS)
 
 
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw events that fail validation, with every reason, for inspection."""
     quarantine, events = _new_lake(spark).quarantine, Tables(spark, data_dir).raw_events
     quarantine.replace(quarantined_events(events), batch_days(events))
-    return quarantine.read().drop("source")
+    return quarantine.read().drop(*SOURCE_COLUMNS)
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:

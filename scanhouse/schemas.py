@@ -42,9 +42,10 @@ STATUSES = (PICKED_UP, IN_TRANSIT, AT_HUB, OUT_FOR_DELIVERY, DELIVERED, DELAYED)
 # Two scans with these three values in common are the same event.
 EVENT_KEY = ("shipment_id", "event_time", "status")
 
-# Of several copies of an event, the first in this order counts. `source` is the stretch of a raw
-# file that a row was read from; rows that were numbered before they got here have none.
-ARRIVAL_ORDER = ("batch_date", "source", "ingest_seq")
+# Of several copies of an event, the first in this order counts. The source columns name the stretch of
+# a raw file that a row was read from; rows that were numbered before they got here have none.
+SOURCE_COLUMNS = ("source_file", "source_offset")
+ARRIVAL_ORDER = ("batch_date", *SOURCE_COLUMNS, "ingest_seq")
 
 _SENT = {
     "shipment_id": TEXT,
@@ -58,7 +59,7 @@ _SENT = {
 }
 _ENRICHED = _SENT | {"event_time": UTC_TIME, "event_date": DAY, "event_hour": INT, "is_delayed": FLAG}
 _ARRIVAL = {"ingest_seq": BIGINT, "batch_date": DAY}
-_SOURCE = schema_of(file=TEXT, offset=BIGINT)
+_SOURCE = {"source_file": TEXT, "source_offset": BIGINT}
 
 EVENT = schema_of(**_SENT)
 EVENT_FIELDS = tuple(_SENT)
@@ -68,16 +69,16 @@ RAW_LINES = schema_of(line_seq=BIGINT, batch_date=DAY, file_name=TEXT, line_text
 PROCESSED_EVENTS = schema_of(**_ARRIVAL, **_ENRICHED)
 REGION_CHANGES = schema_of(hub_code=TEXT, region=TEXT, effective_date=DAY, recorded_at=UTC_TIME)
 
-PROCESSED_ZONE = schema_of(**_ARRIVAL, **_ENRICHED, source=_SOURCE)
-QUARANTINE_ZONE = schema_of(**_ARRIVAL, **_SENT, quarantine_reason=TEXT, source=_SOURCE)
-REJECT_ZONE = schema_of(**_ARRIVAL, **_ENRICHED, reject_reason=TEXT, source=_SOURCE)
-REPAIRED_ZONE = schema_of(**_ARRIVAL, **_ENRICHED, donor_seq=BIGINT, source=_SOURCE)
-MALFORMED_ZONE = schema_of(**_ARRIVAL, file_name=TEXT, line_text=TEXT, source=_SOURCE)
-SET_ASIDE_LINES = schema_of(**_ARRIVAL, file_name=TEXT, line_text=TEXT, reason=TEXT, source=_SOURCE)
+PROCESSED_ZONE = schema_of(**_ARRIVAL, **_ENRICHED, **_SOURCE)
+QUARANTINE_ZONE = schema_of(**_ARRIVAL, **_SENT, quarantine_reason=TEXT, **_SOURCE)
+REJECT_ZONE = schema_of(**_ARRIVAL, **_ENRICHED, reject_reason=TEXT, **_SOURCE)
+REPAIRED_ZONE = schema_of(**_ARRIVAL, **_ENRICHED, donor_seq=BIGINT, **_SOURCE)
+MALFORMED_ZONE = schema_of(**_ARRIVAL, file_name=TEXT, line_text=TEXT, **_SOURCE)
+SET_ASIDE_LINES = schema_of(**_ARRIVAL, file_name=TEXT, line_text=TEXT, reason=TEXT, **_SOURCE)
 EVENT_LOG = schema_of(
     **_ARRIVAL,
     **{name: _ENRICHED[name] for name in (*EVENT_KEY, "hub_code", "delivery_partner")},
-    source=_SOURCE,
+    **_SOURCE,
     micro_batch=BIGINT,
 )
 

@@ -125,9 +125,12 @@ def _batch_date_of_file() -> Column:
 
 def _located(text: DataFrame) -> DataFrame:
     file_in_day = F.substr(_path_from_year(), F.lit(22))
-    source = F.struct(file_in_day.alias("file"), F.col("_metadata.file_block_start").alias("offset"))
     return text.select(
-        _batch_date_of_file(), file_in_day.alias("file_name"), source.alias("source"), F.col("value").alias("line_text")
+        _batch_date_of_file(),
+        file_in_day.alias("file_name"),
+        file_in_day.alias("source_file"),
+        F.col("_metadata.file_block_start").alias("source_offset"),
+        F.col("value").alias("line_text"),
     )
 
 

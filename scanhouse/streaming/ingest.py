@@ -32,7 +32,8 @@ class StreamIngest:
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``lines`` from where the last run stopped: at an interval, or until it has caught up.
 
-        ``lines`` is :meth:`RawZone.stream_lines`, or any stream of ``batch_date``, ``ingest_seq`` and ``line_text``.
+        ``lines`` is :meth:`RawZone.stream_lines`, or any other stream with the columns ``batch_date``,
+        ``ingest_seq``, ``file_name`` and ``line_text``.
         """
         return start_query(lines, self.load_micro_batch, (self.root / "checkpoint").path, every)
 
@@ -43,7 +44,8 @@ class StreamIngest:
     def load_micro_batch(self, lines: DataFrame, micro_batch: int) -> None:
         records = enrich(decode_lines(number_lines(lines))).withColumn("reason", _reason_to_set_aside())
         is_bad = F.col("reason").isNotNull()
-        with cached(records.withColumn("line_text", F.when(is_bad, F.col("line_text")))) as records:
+        only_if_bad = {name: F.when(is_bad, F.col(name)) for name in ("file_name", "line_text")}
+        with cached(records.withColumns(only_if_bad)) as records:
             concurrently(
                 lines.sparkSession,
                 lambda: self._set_aside.write(micro_batch, records.where(is_bad).hint("rebalance")),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanhouse.days import batch_days
-from scanhouse.runtime import runs_in_one_process, scratch_folder, session_settings
+from scanhouse.runtime import runs_in_one_process, scratch_folder, session_settings, shuffle_partitions
 
 # Nothing is dropped for being late, so an aggregate's state only grows and belongs on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -25,17 +25,17 @@ def start_query(
     """Pass each micro-batch's new or changed ``rows`` to ``write_batch``, resuming from ``checkpoint``.
 
     With an interval such as ``"5 minutes"`` the query keeps running. Without one it works through
-    what has arrived and stops. Settings that the session makes itself are respected.
+    what has arrived and stops. State store settings that the session makes are respected.
     """
     spark = rows.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    defaults = dict(_STATE_SETTINGS)
+    settings = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
     if runs_in_one_process(spark):
-        # Every shuffle partition has a state store of its own, and Spark's 200 would swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    with session_settings(spark, unset):
+        # Every shuffle partition has a state store of its own, and one machine has no use for more than one per core.
+        stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(stores)
+    with session_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

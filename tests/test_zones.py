@@ -73,7 +73,7 @@ def test_arrival_order_survives_many_files_and_splits(spark, lake):
         lake.raw.land(raw_frame(spark, *map(scan, numbers)).repartition(5), "first")
         lines = lake.raw.read_lines().orderBy(*ARRIVAL_ORDER).collect()
 
-    assert len({line.source for line in lines}) > len({line.file_name for line in lines}) > 1
+    assert len({line.source_file for line in lines}) > 1 and len({line.source_offset for line in lines}) > 1
     assert [json.loads(line.line_text)["shipment_id"] for line in lines] == list(map(shipment, numbers))
 
 
