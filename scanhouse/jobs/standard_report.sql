@@ -24,6 +24,7 @@ LIMIT 5;
 
 -- name: hub_weight_rank
 -- A weight's rank is one more than the events with weights ahead of it, so only distinct weights are sorted.
+-- Spark broadcasts the ranks if they prove small, and otherwise splits the join's skewed partitions.
 WITH weights AS (
     SELECT hub_id AS hub, weight_kg AS weight, count(*) AS events FROM fact_shipment_events GROUP BY ALL
 ), ranks AS (

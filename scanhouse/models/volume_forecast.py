@@ -5,43 +5,34 @@ from pyspark.sql import functions as F
 
 from scanhouse.runtime import checkpointed
 
-# Each week counts this much of the week after it.
-_WEEKLY_DECAY = 0.85
-# At this many events a day, a hub's own weekday pattern and the network's count equally.
-_TRUSTED_DAILY_EVENTS = 200
+_PATTERN_DAYS = 12 * 7
+# Just under two weeks, so that a change which has held for one whole week carries the median.
+_LEVEL_DAYS = 13
 
 
 def hub_volume_forecast(facts: DataFrame, horizon_days: int = 14) -> DataFrame:
     """``forecast_events`` beside ``actual_events`` for each hub and each of the last ``horizon_days``.
 
-    The forecast knows only the days before those. It is the hub's mean for the weekday, recent
-    weeks counting most and silent days as zero. A small hub's weekday pattern is mostly noise, so
-    it is blended with that of the whole network.
+    The forecast knows only the days before those. It is the hub's recent level times the factor of
+    the weekday. Both are medians, so an outage, a peak week or a runaway scanner does not echo on.
     """
     days = checkpointed(facts.dropna(subset=["hub_id", "date_key"]).groupBy("hub_id", "date_key").count())
     first_day, last_day = (F.lit(day).cast("date") for day in days.agg(F.min("date_key"), F.max("date_key")).first())
     start = F.date_sub(last_day, horizon_days - 1)
+    hubs = days.where(F.col("date_key") < start).select("hub_id").distinct()
+    calendar = F.sequence(F.greatest(first_day, F.date_sub(start, _PATTERN_DAYS)), last_day)
+    series = hubs.withColumn("date_key", F.explode(calendar)).join(days, ["hub_id", "date_key"], "left").fillna(0)
 
-    # A slot is a weekday, counted from that of the first forecast day.
     age = F.datediff(start, "date_key")
-    weighted = F.col("count") * F.pow(F.lit(_WEEKLY_DECAY), F.floor((age - 1) / 7))
-    history = days.where(age > 0).select("hub_id", F.pmod(-age, 7).alias("slot"), weighted.alias("events"))
-    all_slots = history.select("hub_id", F.explode(F.lit(list(range(7)))), F.lit(0.0))
-    weeks_seen = F.floor((F.datediff(start, first_day) + F.col("slot")) / 7)
-    total_weight = (1 - F.pow(F.lit(_WEEKLY_DECAY), weeks_seen)) / (1 - _WEEKLY_DECAY)
-    own_mean = F.try_divide(F.sum("events"), total_weight)
-    means = history.union(all_slots).groupBy("hub_id", "slot").agg(own_mean.alias("own"))
-
-    level, network = F.col("level"), Window.partitionBy("slot")
-    pooled = F.coalesce(level * F.try_divide(F.sum("own").over(network), F.sum(level).over(network)), level)
-    trust = level / (level + _TRUSTED_DAILY_EVENTS)
-    forecasts = (
-        means.withColumn("level", F.avg("own").over(Window.partitionBy("hub_id")))
-        .withColumn("forecast_events", trust * F.coalesce("own", level) + (1 - trust) * pooled)
-        .where(F.col("slot") < horizon_days)
-        .withColumn("days_ahead", F.explode(F.sequence("slot", F.lit(horizon_days - 1), F.lit(7))))
-        .withColumn("date_key", F.date_add(start, "days_ahead"))
-    )
-    return forecasts.join(days, ["hub_id", "date_key"], "left").select(
-        "hub_id", "date_key", F.coalesce("count", F.lit(0)).alias("actual_events"), "forecast_events"
+    known = F.when(age > 0, F.col("count"))
+    week_mean = F.avg(known).over(Window.partitionBy("hub_id", F.ceil(age / 7)))
+    weekday_factor = F.median("against_week").over(Window.partitionBy("hub_id", F.weekday("date_key")))
+    level = F.median(F.when(age <= _LEVEL_DAYS, F.try_divide(known, "factor"))).over(Window.partitionBy("hub_id"))
+    return (
+        series.repartition("hub_id")
+        .withColumn("against_week", F.try_divide(known, week_mean))
+        .withColumn("factor", F.coalesce(weekday_factor, F.lit(1.0)))
+        .withColumn("forecast_events", F.zeroifnull(level) * F.col("factor"))
+        .where(age <= 0)
+        .select("hub_id", "date_key", F.col("count").alias("actual_events"), "forecast_events")
     )

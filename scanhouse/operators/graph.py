@@ -54,7 +54,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         scores = checkpointed(compared.select("node", "score"))
         sums = observed.get
         if sums["moved"] < tolerance * sums["total"]:
-            return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+            return scores.withColumn("score", F.col("score") / sums["total"])
         even_share = sums["spread"] / node_count
 
 

@@ -5,13 +5,14 @@ They go through Hadoop's API, so they work on every store that the session can r
 
 import json
 import re
+import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanhouse.runtime import scratch_folder
+from scanhouse.runtime import scratch_root
 
 
 class Usage(NamedTuple):
@@ -82,9 +83,9 @@ class Folder:
 
 
 @contextmanager
-def working_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
-    """A new scratch folder that is removed when the block succeeds, and kept for recovery when it fails."""
-    folder = Folder(spark, scratch_folder(spark, label))
+def working_folder(spark: SparkSession, label: str, parent: Folder | None = None) -> Iterator[Folder]:
+    """A new folder in ``parent`` or else the shared folder: removed when the block succeeds, kept when it fails."""
+    folder = (parent or Folder(spark, scratch_root(spark))) / f"{label}-{uuid.uuid4().hex}"
     yield folder
     store, location = folder._locate(folder.path)
     store.delete(location, True)

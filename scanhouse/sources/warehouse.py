@@ -142,10 +142,10 @@ class Warehouse(StarSchema):
     def rewrite_facts(self, folders: Collection[Folder]) -> None:
         """Replace the files of some :meth:`fact_partitions` by as few sorted ones as their rows need.
 
-        Swapping a folder is not atomic, so the rows are first copied to the shared folder, and a
+        Swapping a folder is not atomic, so the rows are first copied beside the tables, and a
         note points to that copy until the swap is over.
         """
-        with working_folder(self.spark, "rewrite") as copy:
+        with working_folder(self.spark, "rewrite", self.root) as copy:
             self._facts_in([folder.path for folder in folders]).write.parquet(copy.path)
             self.root.write_note(_REWRITE, {"copy": copy.path})
             self.finish_rewrite()

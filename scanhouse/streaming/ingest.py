@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scanhouse.functions.rules import is_quarantined, is_storable, quarantine_reason, reject_reason
+from scanhouse.functions.rules import is_quarantined, quarantine_reason, reject_reason
 from scanhouse.jobs.load import load_storable
 from scanhouse.operators.cleaning import enrich
 from scanhouse.operators.json_lines import decode_lines
@@ -43,7 +43,7 @@ class StreamIngest:
 
     def load_micro_batch(self, lines: DataFrame, micro_batch: int) -> None:
         records = enrich(decode_lines(number_lines(lines))).withColumn("reason", _reason_to_set_aside())
-        is_bad = F.col("reason").isNotNull()
+        is_bad = F.col("reason") != ""
         only_if_bad = {name: F.when(is_bad, F.col(name)) for name in ("file_name", "line_text")}
         with cached(records.withColumns(only_if_bad)) as records:
             concurrently(
@@ -54,8 +54,9 @@ class StreamIngest:
 
 
 def _reason_to_set_aside() -> Column:
+    """The first gate at which the record fails, with its reasons; empty if it passes them all."""
     return (
         F.when(F.col("is_malformed"), "malformed_line")
         .when(is_quarantined(), quarantine_reason())
-        .when(~is_storable(), reject_reason())
+        .otherwise(reject_reason())
     )

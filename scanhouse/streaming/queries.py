@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanhouse.days import batch_days
-from scanhouse.runtime import runs_in_one_process, scratch_folder, session_settings, shuffle_partitions
+from scanhouse.runtime import runs_in_one_process, session_settings, shuffle_partitions
+from scanhouse.sources.files import working_folder
 
 # Nothing is dropped for being late, so an aggregate's state only grows and belongs on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -53,7 +54,7 @@ def play_table(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], s
     a file stream orders files by modification time, which parallel writers leave to chance.
     """
     spark = table.sparkSession
-    feed = scratch_folder(spark, "feed")
-    for stretch in in_stretches(table, stretches):
-        stretch.write.mode("append").parquet(feed)
-        start(spark.readStream.schema(table.schema).parquet(feed)).awaitTermination()
+    with working_folder(spark, "feed") as feed:
+        for stretch in in_stretches(table, stretches):
+            stretch.write.mode("append").parquet(feed.path)
+            start(spark.readStream.schema(table.schema).parquet(feed.path)).awaitTermination()

@@ -46,7 +46,7 @@ class DeliveryDeadlines(LiveTable):
 
     The clock is the greatest event time in the feed. A shipment's state has a fixed size: its first
     pickup and its first and last delivery. That settles which delivery counts unless the pickup
-    lies between the two, and only then is the log of all delivery times consulted.
+    lies between the two, and only then is the log of delivery times since that pickup consulted.
     """
 
     schema = schema_of(shipment_id=TEXT, picked_up_at=UTC_TIME, delivered_at=UTC_TIME, outcome=TEXT)
@@ -89,14 +89,15 @@ class DeliveryDeadlines(LiveTable):
 
     def _judge(self, updated: DataFrame, micro_batch: int) -> None:
         """Judge the shipments with news, and those still pending, whose deadline the clock may have passed."""
-        (clock, needs_log), _ = concurrently(
+        oldest_unsettled = F.min(F.when(_pickup_between_deliveries(), F.col("picked_up_at")))
+        (clock, look_back_to), _ = concurrently(
             self.root.spark,
-            updated.agg(epoch_micros(F.max("newest")), F.bool_or(_pickup_between_deliveries())).first,
+            updated.agg(epoch_micros(F.max("newest")), epoch_micros(oldest_unsettled)).first,
             lambda: self._deliveries.write(micro_batch, updated.where(F.col("kind") == "delivery")),
         )
         if clock is None:
             return
-        news = self._match_deliveries(updated.where("kind = 'shipment' AND picked_up_at IS NOT NULL"), needs_log)
+        news = self._match_deliveries(updated.where("kind = 'shipment' AND picked_up_at IS NOT NULL"), look_back_to)
         _, pending = self._pending.latest(before=micro_batch)
         quiet = pending.join(news, "shipment_id", "left_anti").withColumnRenamed("outcome", "stored_outcome")
         judged = quiet.unionByName(news, allowMissingColumns=True).withColumn("outcome", self._outcome(clock))
@@ -106,16 +107,16 @@ class DeliveryDeadlines(LiveTable):
             lambda: self._pending.write(micro_batch, judged.where(F.col("outcome") == "pending")),
         )
 
-    def _match_deliveries(self, shipments: DataFrame, needs_log: bool) -> DataFrame:
+    def _match_deliveries(self, shipments: DataFrame, look_back_to: int | None) -> DataFrame:
         """Each shipment's ``picked_up_at`` and ``delivered_at``, its first delivery at or after the pickup."""
 
         def if_after_pickup(time: str) -> Column:
             return F.when(F.col(time) >= F.col("picked_up_at"), F.col(time)).alias("delivered_at")
 
         matched = shipments.select("shipment_id", "picked_up_at", if_after_pickup("first_delivery"))
-        if not needs_log:
+        if look_back_to is None:
             return matched
-        logged = self._deliveries.read()
+        logged = self._deliveries.read().where(F.col("delivery") >= from_epoch_micros(F.lit(look_back_to)))
         unsettled = shipments.where(_pickup_between_deliveries()).select("shipment_id", "picked_up_at")
         candidates = salted_join(logged, unsettled, find_hot_keys(logged, self.key), spread_by="delivery")
         matched = matched.union(candidates.select("shipment_id", "picked_up_at", if_after_pickup("delivery")))

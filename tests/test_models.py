@@ -138,3 +138,16 @@ def test_a_history_too_short_to_learn_from_still_gets_predictions(spark):
     assert values(delay_risk(facts), "delay_risk") == [0.5, 0.5]
     assert values(transit_time(facts), "predicted_hours") == [0, 0]
     assert values(hub_volume_forecast(facts), "forecast_events") == pytest.approx([1] * 14)
+
+
+def test_the_forecast_ignores_freak_days_but_follows_a_lasting_change(spark):
+    def usual(day):
+        return 1 if day % 7 == 6 else 4
+
+    volumes = {(1, day): {24: 400, 31: 0, 40: 90}.get(day, usual(day)) for day in range(49)}
+    volumes |= {(2, day): usual(day) * (3 if day >= 28 else 1) for day in range(49)}
+    facts = [fact(n, START + timedelta(day), hub_id=hub) for (hub, day), size in volumes.items() for n in range(size)]
+
+    forecasts = [row[-1] for row in values(hub_volume_forecast(fact_frame(spark, *facts)))]
+
+    assert forecasts == pytest.approx([usual(day) * factor for factor in (1, 3) for day in range(35, 49)])
