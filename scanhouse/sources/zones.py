@@ -77,6 +77,10 @@ class RawZone(_DayFolders):
 
     def land_lines(self, lines: DataFrame, delivery: str | Column) -> None:
         """Like :meth:`land`, for ``line_text`` that is written as it is, however damaged."""
+        # Read back, a line feed would split the line and a byte order mark that opens a file would vanish.
+        # To JSON, a carriage return in place of the first and a space before the second change nothing.
+        text = F.replace("line_text", F.lit("\n"), F.lit("\r"))
+        lines = lines.withColumn("line_text", F.concat_ws("", F.when(text.startswith("\ufeff"), " "), text))
         self._delivery(lines, delivery, "line_seq", ["line_text"]).text(self.root.path)
 
     def _delivery(self, rows: DataFrame, name: str | Column, sequence: str, columns: Sequence[str]) -> DataFrameWriter:

@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import random
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
@@ -44,6 +45,17 @@ def json_line(number=1, **changes):
     return json.dumps({name: value for name, value in scan(number, **changes).items() if name != "batch_date"})
 
 
+def garbled(text, alphabet, count):
+    """That many copies of ``text``, each with one or two pieces of ``alphabet`` put in, or characters left out."""
+    chance = random.Random(text)
+    for _ in range(count):
+        copy = text
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randint(0, len(copy))
+            copy = copy[:place] + chance.choice(["", *alphabet]) + copy[place + chance.randint(0, 1) :]
+        yield copy
+
+
 def fact(number, time, status="IN_TRANSIT", **changes):
     """A fact of the numbered shipment, without its event id."""
     time = datetime.fromisoformat(time) if isinstance(time, str) else time

@@ -1,8 +1,10 @@
 """Strict decoding. The damaged lines are made up for the tests."""
 
+import json
+
 from scanhouse.operators.json_lines import decode_lines, object_keys
 from scanhouse.schemas import EVENT_FIELDS, RAW_LINES
-from tests.support import frame, json_line, numbered, values
+from tests.support import frame, garbled, json_line, numbered, values
 
 
 def lines(spark, *texts):
@@ -32,6 +34,22 @@ def test_anything_but_one_object_with_a_numeric_weight_is_malformed(spark):
     assert found == [(True, *[None] * len(EVENT_FIELDS))] * len(damaged)
 
 
+def test_garbled_lines_are_judged_as_by_pythons_own_parser(spark):
+    def verdict(text):
+        try:
+            record = json.loads(text, parse_constant=int)
+        except ValueError:
+            return True, None
+        if not isinstance(record, dict) or type(record.get("weight_kg")) not in (int, float, type(None)):
+            return True, None
+        return False, record.get("weight_kg")
+
+    alphabet = [*"{}[],:\"'\\/ \t\x00\x0c\xa0019.eE+-é", "null", "NaN", "//", "\\u00", "{}"]
+    texts = list(garbled('{"status": "a\\n", "weight_kg": 10.5, "x": [1, {"y": null}]}', alphabet, 20_000))
+    found = decode_lines(lines(spark, *texts)).select("line_text", "is_malformed", "weight_kg").collect()
+    assert len(found) == len(texts) and [row for row in found if row[1:] != verdict(row.line_text)] == []
+
+
 def test_blank_lines_are_skipped(spark):
     assert values(decode_lines(lines(spark, "", " \t\r", " ", "{}")), "line_seq", "is_malformed") == [(4, False)]
 

@@ -134,8 +134,10 @@ def test_only_the_history_that_can_match_is_kept(spark, broadcast_rows, sifted_d
     stragglers = [fact(number, at_end_of(day)) for day in range(0, 36, 3) for number in (29, 30)]
     events = fact_frame(spark, *busy_day, *stragglers)
 
-    with session_settings(spark, {MAX_BROADCAST_ROWS_SETTING: broadcast_rows}):
+    settings = {MAX_BROADCAST_ROWS_SETTING: broadcast_rows, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
         candidates = possible_matches(stored, events, count_by_day(events))
+        assert "hashpartitioning" not in physical_plan(candidates)
 
     assert candidates.count() == sifted_days + 30 * (13 - sifted_days)
     assert values(not_among(events, candidates), *EVENT_KEY) == values(not_among(events, stored), *EVENT_KEY)

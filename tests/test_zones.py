@@ -1,12 +1,13 @@
-"""Landing and reading raw files, and replacing the days of a Parquet zone."""
+"""Landing and reading raw files, and replacing the days of a Parquet zone. Damaged lines are made up for the tests."""
 
 import json
 from pathlib import Path
 
 import pytest
 
+from scanhouse.operators.json_lines import decode_lines
 from scanhouse.runtime import session_settings
-from scanhouse.schemas import ARRIVAL_ORDER, EVENT_FIELDS
+from scanhouse.schemas import ARRIVAL_ORDER, EVENT_FIELDS, RAW_LINES
 from scanhouse.sources.zones import Lake, MissingDayError
 from tests.support import (
     DAY_1,
@@ -14,7 +15,9 @@ from tests.support import (
     DAY_3,
     data_files,
     drop_file,
+    frame,
     json_line,
+    numbered,
     processed_frame,
     raw_frame,
     scan,
@@ -54,6 +57,15 @@ def test_text_survives_landing_under_an_awkward_root(spark, tmp_path):
     assert set(values(raw.read_events(), "batch_date", "hub_city")) == {(DAY_1, city) for city in cities}
 
 
+def test_landing_lines_does_not_change_which_are_malformed(spark, lake):
+    texts = ["\ufeff{}", '{"status":\n"AT_HUB"}', "{}\n{}", "{}\r{}"]
+    lines = frame(spark, numbered(({"batch_date": DAY_1, "line_text": text} for text in texts), "line_seq"), RAW_LINES)
+    lake.raw.land_lines(lines, "first")
+
+    for version in (lines, lake.raw.read_lines()):
+        assert [line.is_malformed for line in decode_lines(version).collect()] == [True, False, True, True]
+
+
 def test_only_the_json_files_of_the_requested_days_are_read(lake):
     drop_file(lake.raw, DAY_1, "scans.json", json_line(1), "", json_line(2))
     drop_file(lake.raw, DAY_1, "scans.json.tmp", "still being written")
