@@ -101,3 +101,8 @@ def transform_late_days(lake: Lake, events: DataFrame, grace_days: int = 1) -> l
     """Transform again, from all their rows, just those batches that received a late file."""
     late_days = batch_days(events.where(landed_late(grace_days)))
     return transform_events(lake, events.where(in_batches(late_days)))
+
+
+def transform_late_files(lake: Lake, days: Days = None, grace_days: int = 1) -> list[TransformReport]:
+    """Like :func:`transform_late_days`, for some days of the raw zone, going by when their files were written."""
+    return transform_days(lake, batch_days(lake.raw.arrivals(as_days(days)).where(landed_late(grace_days))))

@@ -2,25 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanhouse.operators.json_lines import decode_lines
 from scanhouse.schemas import INPUT_TABLES, STAR_SCHEMA
+from scanhouse.sources.frames import conform
 from scanhouse.sources.star_schema import StarSchema
 from scanhouse.sources.warehouse import Warehouse
+from scanhouse.sources.zones import Lake
+
+# Sequence numbers from a lake tell a batch's rows apart, but give their order only within a stretch of a file.
+_IN_LAKE = {
+    "raw_lines": lambda lake: lake.raw.read_lines().withColumnRenamed("ingest_seq", "line_seq"),
+    "raw_events": lambda lake: decode_lines(lake.raw.read_lines()).where("NOT is_malformed"),
+    "processed_events": lambda lake: lake.processed.read(),
+}
 
 
 class Tables(StarSchema):
     """A folder with one ``<table>.parquet`` file or subfolder per table, read with the declared schemas.
 
-    The folder may also be the root of a :class:`Warehouse`, which then supplies the star schema.
+    The folder may instead be the root of a :class:`Warehouse`, of a :class:`Lake`, or of both. The
+    warehouse then supplies the star schema, and the lake the raw lines, raw events and processed events.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._warehouse = Warehouse(spark, self.folder) if Warehouse.exists(spark, self.folder) else None
+        self._lake = Lake(spark, self.folder)
 
     def table(self, name: str) -> DataFrame:
         if self._warehouse and name in STAR_SCHEMA:
             return self._warehouse.table(name)
+        if name in _IN_LAKE and self._lake.raw.root.exists():
+            return conform(_IN_LAKE[name](self._lake), INPUT_TABLES[name])
         return self.spark.read.schema((STAR_SCHEMA | INPUT_TABLES)[name]).parquet(f"{self.folder}/{name}.parquet")
 
     @property

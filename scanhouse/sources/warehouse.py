@@ -43,7 +43,8 @@ class Warehouse(StarSchema):
         description = self.root.read_note(_DESCRIPTION)
         if not description:
             raise FileNotFoundError(f"no warehouse has been created in {root}")
-        self.snapshot = description["snapshot"]
+        self.snapshot = snapshot = description["snapshot"]
+        self._parent = Warehouse(spark, snapshot) if snapshot and self.exists(spark, snapshot) else None
         self.fact_folder = self.root / FACT_TABLE
         self._hub_versions = Versions(self.root / HUB_TABLE, HUBS)
 
@@ -51,8 +52,8 @@ class Warehouse(StarSchema):
     def create(cls, spark: SparkSession, root: str, snapshot: str | None = None) -> "Warehouse":
         """Set up the four tables in ``root`` unless they are there already, and open them.
 
-        ``snapshot`` is a folder with a ``<table>.parquet`` for each table. The new warehouse starts
-        with those rows, reading them where they lie instead of copying them, and never changes them.
+        ``snapshot`` is a folder with a ``<table>.parquet`` for each table, or a warehouse at rest. The new
+        one starts with those rows, reading them where they lie instead of copying them, and never changes them.
         """
         folder = Folder(spark, root)
         if not folder.read_note(_DESCRIPTION):
@@ -170,6 +171,8 @@ class Warehouse(StarSchema):
         return totals["rows"]
 
     def _snapshot_rows(self, name: str) -> DataFrame:
+        if self._parent:
+            return self._parent.table(name)
         return read_parquet(self.spark, STAR_SCHEMA[name], [f"{self.snapshot}/{name}.parquet"] if self.snapshot else [])
 
 

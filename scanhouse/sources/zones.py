@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scanhouse import schemas
+from scanhouse.functions.times import from_epoch_micros
 from scanhouse.runtime import shuffle_partitions
 from scanhouse.sources.files import Folder
 from scanhouse.sources.frames import by_folder, conform, empty_frame, read_parquet, replacing
@@ -104,10 +105,16 @@ class RawZone(_DayFolders):
         return events.select(_batch_date_of_file(), *schemas.EVENT_FIELDS).withColumn("weight_kg", as_sent)
 
     def read_lines(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The undecoded lines of some or all days, in the order (batch_date, source, ingest_seq)."""
+        """The undecoded lines of some or all days, with the columns that tell their arrival order."""
         reader = self.spark.read.options(**self._READ_OPTIONS, lineSep="\n")
         return number_lines(_located(reader.text(self._paths(days))))
 
+    def arrivals(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The ``batch_date`` of each file and when it ``landed_at``, from the listing alone."""
+        files = self.spark.read.format("binaryFile").options(**self._READ_OPTIONS).load(self._paths(days))
+        landed_at = from_epoch_micros(F.unix_micros("modificationTime"))
+        return files.select(_batch_date_of_file(), landed_at.alias("landed_at"))
+
     def stream_lines(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
         """The lines of all present and future files. :func:`number_lines` puts a micro-batch in order."""
         self.root.create()

@@ -110,6 +110,7 @@ def drop_file(raw_zone, day, name, *lines):
     folder = Path(raw_zone.folder(day).path)
     folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return folder / name
 
 
 def data_files(folder):

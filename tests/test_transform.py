@@ -1,12 +1,19 @@
 """The transform stage and the recovery of what it leaves behind. The damaged lines are made up for the tests."""
 
+import os
 from datetime import datetime
 
 import pytest
 
 from scanhouse.days import today
 from scanhouse.jobs.recovery import repair_weights, transform_salvaged
-from scanhouse.jobs.transform import landed_late, transform_days, transform_events, transform_late_days
+from scanhouse.jobs.transform import (
+    landed_late,
+    transform_days,
+    transform_events,
+    transform_late_days,
+    transform_late_files,
+)
 from scanhouse.sources.zones import MissingDayError
 from tests.support import DAY_1, DAY_2, DAY_3, data_files, drop_file, json_line, raw_frame, scan, shipment, values
 
@@ -78,6 +85,15 @@ def test_only_days_with_late_files_are_transformed_again(spark, lake):
     assert data_files(lake.processed.folder(DAY_2)) == punctual_files
 
 
+def test_late_raw_files_are_found_by_when_they_were_written(lake):
+    for day, written in ((DAY_1, "2027-01-03T00:30Z"), (DAY_2, "2027-01-03T23:30Z")):
+        file = drop_file(lake.raw, day, "a.json", json_line())
+        os.utime(file, (0, datetime.fromisoformat(written).timestamp()))
+
+    assert transform_late_files(lake, DAY_2) == []
+    assert [report.batch_date for report in transform_late_files(lake, [DAY_1, DAY_2])] == [DAY_1]
+
+
 def test_salvage_releases_a_day_and_keeps_its_malformed_lines(lake):
     drop_file(lake.raw, DAY_1, "a.json", json_line(1), '{"cut off', json_line(2))
 
