@@ -5,10 +5,11 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from scanhouse.runtime import runs_in_one_process
-from scanhouse.schemas import FACT_TABLE, STAR_SCHEMA, TEXT, UTC_TIME
+from scanhouse.schemas import FACT_TABLE, FACTS, STAR_SCHEMA, TEXT, UTC_TIME
 from scanhouse.sources.star_schema import StarSchema
 
 SETTING_PREFIX = "spark.scanhouse.jdbc."
@@ -16,6 +17,10 @@ SETTING_PREFIX = "spark.scanhouse.jdbc."
 _OPTIONAL_TEXT = ("region", "destination_pincode")
 _ROWS_PER_TRIP = "10000"
 
+# JDBC passes a timestamp through the JVM's own time zone, which shifts it and confuses the hours at which
+# clocks change. Times therefore travel as text in both directions.
+_TIME_AS_TEXT = 'CAST("event_time" AS VARCHAR(26)) AS "event_time"'
+
 
 class Database(StarSchema):
     """A database that speaks standard SQL, such as PostgreSQL 15 or Derby.
@@ -61,10 +66,14 @@ class Database(StarSchema):
 
     def table(self, name: str) -> DataFrame:
         """The table's rows. Facts are dealt out by the remainder of their id, since id ranges have huge gaps."""
+        options = self._login | {"fetchsize": _ROWS_PER_TRIP}
+        if name != FACT_TABLE:
+            return self.spark.read.jdbc(self.url, name, properties=options).to(STAR_SCHEMA[name])
+        columns = ", ".join(_TIME_AS_TEXT if column == "event_time" else f'"{column}"' for column in FACTS.names)
         shares = [f'ABS(MOD("event_id", {self.connections})) = {share}' for share in range(self.connections)]
-        options = self._login | {"preferTimestampNTZ": "true", "fetchsize": _ROWS_PER_TRIP}
-        predicates = shares if name == FACT_TABLE else None
-        return self.spark.read.jdbc(self.url, name, predicates=predicates, properties=options).to(STAR_SCHEMA[name])
+        query = f"(SELECT {columns} FROM {name}) facts"
+        facts = self.spark.read.jdbc(self.url, query, predicates=shares, properties=options)
+        return facts.withColumn("event_time", F.col("event_time").cast(UTC_TIME)).to(FACTS)
 
     def count(self, name: str) -> int:
         """The table's number of rows, counted by the database."""
@@ -76,9 +85,12 @@ class Database(StarSchema):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert ``rows``, whose first column is the key. Each task's rows are one transaction."""
+        if name == FACT_TABLE:
+            rows = rows.withColumn("event_time", F.col("event_time").cast("string"))
         key = rows.columns[0]
-        spread = rows.repartition(self.connections, key).sortWithinPartitions(key)
-        spread.write.jdbc(self.url, name, "append", self._login | {"batchsize": _ROWS_PER_TRIP})
+        # Without `stringtype`, PostgreSQL would not take text for a timestamp column.
+        options = self._login | {"batchsize": _ROWS_PER_TRIP, "stringtype": "unspecified"}
+        rows.repartition(self.connections, key).sortWithinPartitions(key).write.jdbc(self.url, name, "append", options)
 
     def update(self, name: str, rows: DataFrame) -> None:
         """Overwrite the rows that have the keys of ``rows``, by way of the table ``<name>_changes``."""
@@ -103,14 +115,17 @@ class Database(StarSchema):
             return answer.getLong(1)
 
     def _column_definition(self, field: StructField) -> str:
-        kind = field.dataType.simpleString().upper()
+        is_derby = self.url.startswith("jdbc:derby:")
         if field.dataType == UTC_TIME:
-            kind = "TIMESTAMP"
-        elif field.dataType == TEXT and not self.url.startswith("jdbc:derby:"):
-            kind = "TEXT"
-        elif field.dataType == TEXT:
+            # In a batch, Derby takes even text through the JVM's time zone on its way into a TIMESTAMP.
+            kind = "VARCHAR(26)" if is_derby else "TIMESTAMP"
+        elif field.dataType != TEXT:
+            kind = field.dataType.simpleString().upper()
+        elif is_derby:
             # Spark sends null text to Derby as a CLOB, which a VARCHAR column refuses.
             kind = "CLOB" if field.name in _OPTIONAL_TEXT else "VARCHAR(32672)"
+        else:
+            kind = "TEXT"
         return f'"{field.name}" {kind}'
 
     @contextmanager

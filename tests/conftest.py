@@ -12,13 +12,14 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone with daylight saving, on which no result may depend."""
+    """A local session and JVM in a time zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -10,7 +10,7 @@ from scanhouse.runtime import session_settings
 from scanhouse.schemas import FACT_TABLE
 from scanhouse.sources.database import SETTING_PREFIX, Database
 from scanhouse.sources.tables import Tables
-from tests.support import contents, processed_frame, scan
+from tests.support import contents, fact, fact_frame, processed_frame, scan, values
 
 
 @pytest.fixture
@@ -27,6 +27,18 @@ def test_all_four_tables_come_back_unchanged_and_a_repeat_adds_nothing(spark, da
     assert contents(database) == expected
 
 
+def test_times_survive_the_hours_at_which_clocks_change(spark, database):
+    times = ["2025-11-02T01:30", "2025-11-02T05:30", "2025-11-02T06:30:00.000001", "2026-03-08T02:30:59.999999"]
+    facts = fact_frame(spark, *(fact(1, time) for time in times))
+    database.create_table(FACT_TABLE)
+
+    database.append(FACT_TABLE, facts)
+
+    assert values(database.facts) == values(facts)
+    hours = spark.read.jdbc(database.url, f'(SELECT HOUR(TIMESTAMP("event_time")) AS h FROM {FACT_TABLE}) hours')
+    assert values(hours, "h") == [1, 2, 5, 6]
+
+
 def test_a_later_export_sends_new_rows_and_renamed_cities(spark, database, warehouse):
     load_storable(warehouse, processed_frame(spark, scan(1)))
     export_star_schema(warehouse, database)
