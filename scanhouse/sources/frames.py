@@ -1,5 +1,6 @@
 """Shared pieces of reading and writing tables with a declared schema."""
 
+import secrets
 from collections.abc import Collection, Iterable
 from functools import reduce
 
@@ -36,6 +37,15 @@ def by_folder(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a table, and only its own.
+
+    Hadoop publishes every finished task that it finds under the job's attempt number, which is
+    otherwise always 0. That would include the tasks of an earlier job that was killed.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
 def replacing(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     """A writer that replaces the partitions it has rows for and leaves all others alone."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)

@@ -12,7 +12,7 @@ from scanhouse.operators.surrogate_keys import with_new_ids
 from scanhouse.runtime import concurrently, scratch_folder
 from scanhouse.schemas import FACT_TABLE, FACTS, FLAG, HUB_TABLE, HUBS, STAR_SCHEMA
 from scanhouse.sources.files import Folder, working_folder
-from scanhouse.sources.frames import by_folder, read_parquet, replacing
+from scanhouse.sources.frames import appending, by_folder, read_parquet, replacing
 from scanhouse.sources.star_schema import StarSchema
 from scanhouse.sources.versions import Versions
 
@@ -129,7 +129,7 @@ class Warehouse(StarSchema):
         elif name == HUB_TABLE:
             self.upsert_hubs(rows)
         else:
-            rows.write.mode("append").parquet((self.root / name).path)
+            appending(rows).parquet((self.root / name).path)
 
     def upsert_hubs(self, rows: DataFrame) -> None:
         """Write a new version of the hub table, in which ``rows`` replace those with the same ``hub_id``."""
@@ -165,7 +165,7 @@ class Warehouse(StarSchema):
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"), *_highest(self.highest_ids()))
         self.root.write_note(_HIGHEST_IDS, {})
-        rows.select(*_STORED_FACTS.names).write.parquet(self.fact_folder.path, "append", _FACT_FOLDERS)
+        appending(rows.select(*_STORED_FACTS.names)).partitionBy(*_FACT_FOLDERS).parquet(self.fact_folder.path)
         totals = written.get
         self.root.write_note(_HIGHEST_IDS, {name: totals[name] for name in _ID_COLUMNS})
         return totals["rows"]

@@ -118,7 +118,8 @@ class RawZone(_DayFolders):
     def stream_lines(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
         """The lines of all present and future files. :func:`number_lines` puts a micro-batch in order."""
         self.root.create()
-        reader = self.spark.readStream.options(**self._READ_OPTIONS, lineSep="\n")
+        # By default Spark silently skips a file that was written over a week before the newest one.
+        reader = self.spark.readStream.options(**self._READ_OPTIONS, lineSep="\n", maxFileAge="36500d")
         if max_bytes_per_trigger:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
         return _located(reader.text(self.root.path))

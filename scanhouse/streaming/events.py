@@ -15,7 +15,7 @@ from scanhouse.operators.history import count_by_day, not_among, possible_matche
 from scanhouse.runtime import cached
 from scanhouse.schemas import EVENT_KEY, EVENT_LOG
 from scanhouse.sources.files import Folder
-from scanhouse.sources.frames import by_folder, conform, read_parquet
+from scanhouse.sources.frames import appending, by_folder, conform, read_parquet
 from scanhouse.sources.zones import number_lines
 from scanhouse.streaming.live_table import LiveTable
 
@@ -55,7 +55,7 @@ class EventLog:
     def _append(self, events: DataFrame) -> None:
         days = by_folder(conform(events, EVENT_LOG).withColumn("day", F.col("event_time").cast("date")), "day")
         weeks = days.withColumn("week", week_start(F.col("day"))).sortWithinPartitions("week", "day").drop("day")
-        weeks.write.parquet(self.folder.path, "append", "week")
+        appending(weeks).partitionBy("week").parquet(self.folder.path)
 
     def _weeks_of(self, days: Collection[date]) -> DataFrame:
         weeks = {f"week={day - timedelta(days=day.weekday())}" for day in days}

@@ -58,6 +58,20 @@ def test_an_export_fills_the_holes_that_a_stopped_one_left(spark, database, awkw
     assert contents(database) == contents(tables)
 
 
+def test_rows_that_a_lost_task_had_already_committed_are_not_doubled(spark, database, awkward_dir, monkeypatch):
+    tables, append = Tables(spark, awkward_dir), database.append
+
+    def append_after_lost_task(name, rows):
+        if name == FACT_TABLE and not database.count(name):
+            append(name, rows.where("hub_id = 2"))
+        append(name, rows)
+
+    monkeypatch.setattr(database, "append", append_after_lost_task)
+    export_star_schema(tables, database)
+
+    assert contents(database) == contents(tables)
+
+
 def test_the_address_comes_from_the_session(spark, database):
     assert Database.from_settings(spark) is None
     with session_settings(spark, {SETTING_PREFIX + "url": database.url, SETTING_PREFIX + "connections": "2"}):

@@ -1,5 +1,6 @@
 """Creating the warehouse, loading it, and running the daily chain into it."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 
@@ -165,6 +166,17 @@ def test_a_stop_while_writing_hubs_loses_none(spark, warehouse):
     assert values(warehouse.hubs, "hub_code", "hub_city") == [("HUB_A", "Renamed"), ("HUB_B", "Alpha")]
 
 
+def test_files_that_a_killed_load_never_committed_are_not_published_by_the_retry(spark, warehouse, tmp_path):
+    killed = Warehouse.create(spark, str(tmp_path / "killed"))
+    load(killed, scan(1))
+    for name in STAR_SCHEMA:
+        shutil.copytree((killed.root / name).path, (warehouse.root / name / "_temporary/0/task_1_m_000000").path)
+
+    load(warehouse, scan(1))
+
+    assert contents(warehouse) == contents(killed)
+
+
 def test_a_row_by_row_load_accounts_for_every_row(spark, lake, warehouse):
     load(warehouse, scan(1))
     rejected = scan(3, hub_city="Rejected", status=None)
