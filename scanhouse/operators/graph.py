@@ -8,7 +8,7 @@ without a write per step.
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from scanhouse.operators.skew import fits_broadcast
+from scanhouse.operators.skew import max_broadcast_rows
 from scanhouse.runtime import checkpointed
 
 _RANK_STEPS_PER_CHECK = 6
@@ -71,7 +71,7 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     onward = edges.select("source", "target", "cost", F.lit(1))
     stay = edges.select("target").distinct().select("target", "target", F.lit(0.0), F.lit(0))
     legs = checkpointed(onward.union(stay).toDF("target", "leg_end", "leg_cost", "leg_hops"))
-    if fits_broadcast(spark, legs.count()):
+    if legs.count() <= max_broadcast_rows(spark):
         legs = F.broadcast(legs)
 
     ends = F.col("source"), F.col("leg_end").alias("target")

@@ -82,9 +82,9 @@ def salted_join(rows: DataFrame, per_key: DataFrame, hot: HotKeys, spread_by: st
     return dealt.join(repeated, [*hot.keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
-    """Whether that many rows of a few fixed-width columns may be sent to every executor."""
-    return row_count <= int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, "1000000"))
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The most rows, of a few fixed-width columns, that may be sent to every executor."""
+    return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, "1000000"))
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
@@ -94,6 +94,6 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     shuffled at all; otherwise the two are joined by :func:`salted_join`.
     """
     lookup = checkpointed(lookup)
-    if fits_broadcast(rows.sparkSession, lookup.count()):
+    if lookup.count() <= max_broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys))
     return salted_join(rows, lookup, find_hot_keys(rows, keys), spread_by)

@@ -124,8 +124,8 @@ def test_percentiles_are_exact_whatever_the_cell_width(spark, cell_width):
         assert figures == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize(("broadcast_rows", "sifted_days"), [("0", 0), ("10", 5), ("1000", 12)])
-def test_only_the_history_that_can_match_is_kept(spark, broadcast_rows, sifted_days):
+@pytest.mark.parametrize(("broadcast_rows", "kept"), [("0", 13 * 30), ("10", 5 + 8 * 30), ("63", 12 + 30), ("64", 22)])
+def test_only_the_history_that_can_match_is_kept(spark, broadcast_rows, kept):
     def at_end_of(day):
         return datetime(2026, 1, 1) + timedelta(days=day, microseconds=-1)
 
@@ -139,5 +139,5 @@ def test_only_the_history_that_can_match_is_kept(spark, broadcast_rows, sifted_d
         candidates = possible_matches(stored, events, count_by_day(events))
         assert "hashpartitioning" not in physical_plan(candidates)
 
-    assert candidates.count() == sifted_days + 30 * (13 - sifted_days)
+    assert candidates.count() == kept
     assert values(not_among(events, candidates), *EVENT_KEY) == values(not_among(events, stored), *EVENT_KEY)
