@@ -42,9 +42,13 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The full paths under this folder that match a glob pattern, in order."""
+        return sorted(self.find_backwards(pattern))
+
+    def find_backwards(self, pattern: str) -> Iterator[str]:
+        """Like :meth:`find`, from the last path on. Paths that are not asked for are never fetched from the JVM."""
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
         store, location = self._locate(f"{literal}/{pattern}")
-        return sorted(status.getPath().toString() for status in store.globStatus(location) or [])
+        return (status.getPath().toString() for status in reversed(store.globStatus(location) or []))
 
     def existing(self, names: Collection[str]) -> list[str]:
         """The full paths of those of the plain ``names`` that the folder holds, from a single listing."""

@@ -1,7 +1,7 @@
 """Numbered Parquet outputs that readers see whole or not at all."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -10,6 +10,7 @@ from scanhouse.sources.files import Folder
 from scanhouse.sources.frames import conform, read_parquet
 
 _COMPLETE = "_COMPLETE"
+_NONE_YET = (-1, None)
 
 
 class Versions:
@@ -23,22 +24,25 @@ class Versions:
         self.folder = folder
         self.schema = schema
 
-    def complete(self) -> dict[int, str]:
-        """The path of each finished output, by number, lowest first."""
-        paths = (marker.removesuffix(f"/{_COMPLETE}") for marker in self.folder.find(f"*/{_COMPLETE}"))
-        return {int(path.rpartition("/")[2].partition("-")[0]): path for path in paths}
+    def finished(self, before: float = float("inf")) -> Iterator[tuple[int, str]]:
+        """The number and path of each finished output below ``before``, newest first.
+
+        Marks are looked for one by one, so taking the last few stays cheap however many there are.
+        """
+        for path in self.folder.find_backwards("[0-9]*-*"):
+            number = int(path.rpartition("/")[2].partition("-")[0])
+            if number < before and Folder(self.folder.spark, f"{path}/{_COMPLETE}").exists():
+                yield number, path
 
     def latest(self, before: float = float("inf")) -> tuple[int, DataFrame]:
         """The number and rows of the last finished output below ``before``; -1 and no rows if there is none."""
-        finished = [(number, path) for number, path in self.complete().items() if number < before]
-        if not finished:
-            return -1, self.read([])
-        number, path = finished[-1]
-        return number, self.read([path])
+        number, path = next(self.finished(before), _NONE_YET)
+        return number, self.read([path] if path else [])
 
     def add(self, rows: DataFrame) -> None:
         """Write the next output."""
-        self.write(max(self.complete(), default=-1) + 1, rows)
+        number, _ = next(self.finished(), _NONE_YET)
+        self.write(number + 1, rows)
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Write output ``number``, unless an earlier attempt finished it."""
@@ -52,4 +56,6 @@ class Versions:
 
     def read(self, paths: Collection[str] | None = None) -> DataFrame:
         """The rows of the given outputs, or of all finished ones."""
-        return read_parquet(self.folder.spark, self.schema, self.complete().values() if paths is None else paths)
+        if paths is None:
+            paths = [path for _, path in self.finished()]
+        return read_parquet(self.folder.spark, self.schema, paths)

@@ -1,6 +1,7 @@
 """A keyed table that a stream keeps current."""
 
 from abc import ABC, abstractmethod
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,5 +67,5 @@ class LiveTable(ABC):
     def rows_before(self, micro_batch: float) -> DataFrame:
         """The merged rows of all earlier micro-batches."""
         saved_at, snapshot = self._snapshots.latest(micro_batch)
-        since = [path for number, path in self._changes.complete().items() if saved_at < number < micro_batch]
-        return self.merge(snapshot.union(self._changes.read(since)))
+        since = takewhile(lambda output: output[0] > saved_at, self._changes.finished(micro_batch))
+        return self.merge(snapshot.union(self._changes.read([path for _, path in since])))
