@@ -59,15 +59,19 @@ class Folder:
         content = store.getContentSummary(location)
         return Usage(content.getFileCount(), content.getLength())
 
-    def write_note(self, name: str, content: dict[str, Any]) -> None:
-        """Save a small JSON object in the folder. Spark's readers skip names that start with ``_``."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Save a small file in the folder."""
         store, location = self._locate(f"{self.path}/{name}")
         stream = store.create(location, True)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_note(self, name: str, content: dict[str, Any]) -> None:
+        """Save a small JSON object in the folder. Spark's readers skip names that start with ``_``."""
+        self.write_bytes(name, json.dumps(content).encode())
+
     def read_note(self, name: str) -> dict[str, Any]:
         """The saved JSON object; empty if there is none or its writer was stopped halfway."""
         store, location = self._locate(f"{self.path}/{name}")
