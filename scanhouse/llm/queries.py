@@ -5,10 +5,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanhouse.llm import mixing, packing, token_files
+from scanhouse.llm import language, mixing, near_duplicates, packing, token_files, toxicity, url_filter
+from scanhouse.llm.addresses import host_of, path_of
+from scanhouse.llm.curve_search import search_curves
+from scanhouse.llm.hamming_search import search_codes, sign_codes
+from scanhouse.llm.katz import KatzModel
+from scanhouse.llm.relational import Lookup
+from scanhouse.llm.url_filter import Rule
 from scanhouse.runtime import scratch_folder
 
 SEQUENCE_TOKENS = 2048
+TOXIC_FROM = 0.3
+NEIGHBOURS = 20
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +70,76 @@ def standard_mix(documents: DataFrame) -> mixing.Mix:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that the :func:`standard_mix` takes of each document."""
     return standard_mix(table(spark, sf_dir, "documents")).usage()
+
+
+def toxicity_of(spark: SparkSession, documents: DataFrame, sf_dir: str) -> Column:
+    """The score of ``text`` under a lexicon learned from the folder's labels, without those of fold 2 of 4."""
+    labels = table(spark, sf_dir, "labels").where(fold_of(4) != 2)
+    return toxicity.toxicity_score(spark, toxicity.learn_lexicon(documents, labels))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of learning."""
+    documents = table(spark, sf_dir, "documents")
+    score = toxicity_of(spark, documents, sf_dir)
+    scored = documents.select("doc_id", (fold_of(4) == 2).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's language from its text, markup and address. The text model learns from the documents."""
+    pages = table(spark, sf_dir, "pages").select(
+        F.col("page_id").alias("key"),
+        language.visible_text("html").alias("text"),
+        language.declared_language("html").alias("declared"),
+        host_of("url").alias("host"),
+    )
+    model = language.fit_text_model(table(spark, sf_dir, "documents"))
+    return language.identify_languages(pages, model).withColumnRenamed("key", "page_id")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group under a similarity of 0.8 between two-word shingles."""
+    return near_duplicates.find_near_duplicates(table(spark, sf_dir, "documents"), shingle_words=2).drop("key")
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's verdict under :data:`URL_RULES` and its host's reputation.
+
+    The number in a page's path names the document that it shows. A page is bad if that document is
+    labelled toxic or of low quality.
+    """
+    pages = table(spark, sf_dir, "pages")
+    is_bad = F.bool_or(F.greatest(F.col("toxic") == 1, F.col("quality") == 0)).alias("bad")
+    labels = Lookup(table(spark, sf_dir, "labels").groupBy("doc_id").agg(is_bad), "doc_id")
+    shown = F.regexp_extract(path_of("url"), "/([0-9]+)", 1).try_cast("long").alias("doc_id")
+    return url_filter.judge_urls(pages, labels.join(pages.select("page_id", "url", shown), "page_id"), URL_RULES)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Katz trigram model of the documents outside fold 0 of 10."""
+    documents = table(spark, sf_dir, "documents")
+    model = KatzModel.fit(documents.where(fold_of(10) != 0), scratch_folder(spark, "katz"))
+    return model.score(documents).select(
+        "doc_id",
+        (fold_of(10) == 0).alias("held_out"),
+        *("n_tokens", "n_known"),
+        F.lit(model.summary.tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, about the 20 others with the largest inner product."""
+    embeddings = table(spark, sf_dir, "embeddings")
+    return search_curves(embeddings, _query_set(embeddings), NEIGHBOURS).neighbours
+
+
+def nearest_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, exactly the 20 others whose signs differ least."""
+    embeddings = table(spark, sf_dir, "embeddings")
+    return search_codes(sign_codes(embeddings), sign_codes(_query_set(embeddings)), NEIGHBOURS)
+
+
+def _query_set(embeddings: DataFrame) -> DataFrame:
+    return embeddings.where(F.col("vec_id") % 20 == 0)
