@@ -6,11 +6,13 @@ and exception phrases in a single pass over the whole text. Scoring needs no shu
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cache, cached_property
+from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,42 +31,59 @@ SEED_TERMS = (
 # Harmless phrases that contain a word which is often an insult.
 EXCEPTION_PHRASES = (
     *("bastard file", "bastard sword", "circus clown", "clown fish", "garbage collect*", "idiot proof"),
-    *("keep it simple stupid", "pathetic fallacy", "pond scum", "soap scum", "trash bag*", "trash can"),
+    *("keep it simple stupid", "pathetic fallacy", "pond scum", "soap scum", "trash bag", "trash can"),
 )
 
-_STEM_LETTERS = (4, 6)
-_SEED_SUPPORT = 4
+_STEM_LETTERS = range(4, 9)
+_SEED_DOCUMENTS = 4
 _SUPPORT_PER_SOURCE = 3
-_EXPECTED_TERMS = 50
-_LEAST_WEIGHT = 0.02
-_COUNTING_BATCH_BYTES = 8 << 20
+_EXPECTED_TERMS = 100
+_LEAST_LIFT = 3
+_LEAST_WEIGHT = 0.1
+_COUNTING_BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words and phrases with weights. A term that ends in ``*`` also matches all words that go on from there.
+    """Words and phrases with weights. A term that ends in ``*`` is a stem, which matches all longer words.
 
-    A text's evidence is the sum of the weights found, with only the heaviest term at any one word and none
-    that starts within an exception phrase. Beyond ``pivot_words``, evidence is divided by the square root of
-    the text's relative length. The score is 1 - exp(-evidence).
+    A text's evidence is the sum of the weights found: the heaviest term at each word, none that starts within
+    an exception phrase, and a repetition of the same two words only once. Its density is the evidence divided
+    by the number of words to the ``length_power``. The score rises with the density from 0 to 1, is one half at
+    the ``midpoint``, and has odds that grow as the density to the power ``steepness``.
     """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = EXCEPTION_PHRASES
-    pivot_words: int = 200
+    length_power: float = 0.3
+    midpoint: float = 0.8
+    steepness: float = 3.0
 
     def score(self, text: str | None) -> float:
-        """From 0 to 1. A null or empty text scores 0."""
+        """From 0 to 1. A text without any term, such as a null or empty one, scores 0."""
+        evidence, words = self.evidence(text)
+        if evidence <= 0:
+            return 0.0
+        return _logistic(self.steepness * math.log(evidence / words**self.length_power / self.midpoint))
+
+    def evidence(self, text: str | None) -> tuple[float, int]:
+        """A text's evidence and its number of words."""
         words = folded_words(text)
-        heaviest, excused = {}, set()
-        for end, (length, weight) in self._automaton.iter(f" {' '.join(words)} ") if self._automaton else ():
+        line, heaviest, excused = f" {' '.join(words)} ", {}, set()
+        for end, (length, weight) in self._automaton.iter(line) if self._automaton else ():
             start = end + 1 - length
+            if line.startswith(" ", end + 1):
+                continue
             if weight is None:
                 excused.update(range(start, end))
             else:
                 heaviest[start] = max(weight, heaviest.get(start, 0))
-        evidence = sum(weight for start, weight in heaviest.items() if start not in excused)
-        return 1 - math.exp(-evidence / math.sqrt(max(len(words) / self.pivot_words, 1)))
+        by_setting = {
+            line[line.rfind(" ", 0, start) + 1 : line.find(" ", start + 1)]: weight
+            for start, weight in sorted(heaviest.items(), key=lambda match: match[1])
+            if start not in excused
+        }
+        return sum(by_setting.values()), len(words)
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -87,13 +106,35 @@ def toxicity_score(spark: SparkSession, lexicon: Lexicon, text: Column | str = "
     return score(text)
 
 
+class _Term(NamedTuple):
+    """The labelled documents that have a term, and the odds beforehand that it marks toxic ones."""
+
+    toxic: int
+    clean: int
+    support_per_document: float
+    prior_odds: float
+
+    def weight(self, chance: float) -> float:
+        """The log of how much likelier the term is in toxic text, times the belief that this is no accident.
+
+        By accident, a share ``chance`` of any term's uses falls into toxic documents.
+        """
+        support, clean = max(self.toxic, 0) * self.support_per_document, max(self.clean, 0)
+        lift = support / (clean + 0.5) * (1 - chance) / chance
+        if lift < _LEAST_LIFT:
+            return 0.0
+        as_marker = math.lgamma(support + 1) + math.lgamma(clean + 1) - math.lgamma(support + clean + 2)
+        by_accident = support * math.log(chance) + clean * math.log1p(-chance)
+        return _logistic(math.log(self.prior_odds) + as_marker - by_accident) * math.log(lift)
+
+
 def learn_lexicon(
     documents: DataFrame,
     labels: DataFrame,
     *,
     seeds: Sequence[str] = SEED_TERMS,
     exceptions: Sequence[str] = EXCEPTION_PHRASES,
-    max_labels: int = 50_000,
+    max_labels: int = 30_000,
     max_terms: int = 20_000,
 ) -> Lexicon:
     """Find the words and word stems that mark the ``documents`` whose ``labels`` (``doc_id``, ``toxic``) are 1.
@@ -108,49 +149,51 @@ def learn_lexicon(
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
     by_id = known.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
     sample = checkpointed(by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
-    examples = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
-    seed_terms = {" ".join(folded_words(seed)) for seed in seeds}
+    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
+    with staged(labelled.distinct(), "labelled") as examples:
+        terms, chance = _candidate_terms(examples, {" ".join(folded_words(seed)) for seed in seeds}, max_terms)
+
+        def lexicon_without(toxic: int, clean: int) -> Lexicon:
+            fewer = {name: term._replace(toxic=term.toxic - toxic, clean=term.clean - clean) for name, term in terms.items()}
+            weights = {name: weight for name, term in fewer.items() if (weight := term.weight(chance)) >= _LEAST_WEIGHT}
+            return Lexicon(weights, tuple(exceptions))
+
+        return _calibrated(lexicon_without(0, 0), examples, {True: lexicon_without(1, 0), False: lexicon_without(0, 1)})
 
-    counted = map_texts(examples, _count_terms, "term string, toxic long, clean long", _COUNTING_BATCH_BYTES)
-    totals = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    with staged(totals, "terms") as terms:
-        distinct, toxic, clean = terms.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
-        is_seed = F.col("term").isin(sorted(seed_terms))
-        promising = terms.where(is_seed | (F.col("toxic") >= F.greatest("clean", F.lit(2))))
-        ranked = promising.orderBy(is_seed.desc(), F.col("clean") - F.col("toxic"), "term")
-        candidates = {row.term: row for row in ranked.limit(max_terms).collect()}
-    chance = ((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 10)
-    settings = _count_settings(examples.where("toxic"), set(candidates))
-
-    weights = {}
-    for term in sorted(candidates.keys() | seed_terms):
-        _, in_toxic, in_clean = candidates.get(term, (term, 0, 0))
-        support = min(settings.get(term, 0), _SUPPORT_PER_SOURCE * in_toxic)
-        head_start, odds = (_SEED_SUPPORT, 1) if term in seed_terms else (0, min(_EXPECTED_TERMS / distinct, 0.01))
-        weights[term] = _weight(min(in_toxic, support) + head_start, support + head_start, in_clean, chance, odds)
-    return Lexicon({term: weight for term, weight in weights.items() if weight >= _LEAST_WEIGHT}, tuple(exceptions))
-
-
-def _weight(in_toxic: int, support: int, in_clean: int, chance: float, prior_odds: float) -> float:
-    """The weight with which one use of a term in a short text scores the probability that the text is toxic.
-
-    That is the term's precision, times the belief that it is a marker at all: that its uses fall into toxic
-    documents at a rate of their own, and not just as often as ``chance`` has it for any term.
-    """
-    if in_toxic <= in_clean:
-        return 0.0
-    as_marker = math.lgamma(support + 1) + math.lgamma(in_clean + 1) - math.lgamma(support + in_clean + 2)
-    by_chance = support * math.log(chance) + in_clean * math.log1p(-chance)
-    belief = (1 + math.tanh((math.log(prior_odds) + as_marker - by_chance) / 2)) / 2
-    return -math.log1p(-belief * max(in_toxic / (in_toxic + in_clean + 0.5) - chance, 0) / (1 - chance))
+
+def _logistic(log_odds: float) -> float:
+    return (1 + math.tanh(log_odds / 2)) / 2
 
 
 def _strings(texts: pa.Array) -> Iterator[str]:
     return ((text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
 
 
-def _terms_of(word: str) -> list[str]:
-    return [word, *(f"{word[:letters]}*" for letters in _STEM_LETTERS if len(word) >= letters)]
+def _stems(words: Collection[str]) -> set[str]:
+    stems = set()
+    for letters in _STEM_LETTERS:
+        words = [word for word in words if len(word) > letters]
+        stems.update([f"{word[:letters]}*" for word in words])
+    return stems
+
+
+def _candidate_terms(examples: DataFrame, seeds: set[str], max_terms: int) -> tuple[dict[str, _Term], float]:
+    """The seeds and the terms that lean most to toxic documents, and the toxic share of all terms' uses."""
+    counted = map_texts(examples, _count_terms, "term string, toxic long, clean long", _COUNTING_BATCH_BYTES)
+    with staged(counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean"))), "terms") as counts:
+        distinct, toxic, clean = (total or 0 for total in counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first())
+        chance, uses, is_seed = (toxic + 1) / (toxic + clean + 10), F.col("toxic") + F.col("clean"), F.col("term").isin(seeds)
+        surprise = (F.col("toxic") - chance * uses) / F.sqrt(uses)
+        ranked = counts.where(is_seed | (F.col("toxic") > 1) & (surprise > 1)).orderBy(~is_seed, -surprise, "term")
+        found = {row.term: (row.toxic, row.clean) for row in ranked.limit(max_terms).collect()}
+    settings, terms = _count_settings(examples.where("toxic"), set(found)), {}
+    for name, (toxic, clean) in sorted((dict.fromkeys(seeds, (0, 0)) | found).items()):
+        if name in seeds:
+            terms[name] = _Term(toxic + _SEED_DOCUMENTS, clean, 1, 1)
+        else:
+            support = min(settings[name] / toxic, _SUPPORT_PER_SOURCE)
+            terms[name] = _Term(toxic, clean, support, min(_EXPECTED_TERMS / distinct, 0.01))
+    return terms, chance
 
 
 def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -158,9 +201,7 @@ def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
     counts = {True: Counter(), False: Counter()}
     for text, toxic in zip(_strings(batch["text"]), batch["toxic"].to_pylist()):
         words = set(folded_words(text))
-        counts[toxic].update(words)
-        for letters in _STEM_LETTERS:
-            counts[toxic].update({f"{word[:letters]}*" for word in words if len(word) >= letters})
+        counts[toxic].update(words | _stems(words))
     terms = list(counts[True].keys() | counts[False].keys())
     toxic, clean = (pa.array([counts[label].get(term, 0) for term in terms], pa.int64()) for label in (True, False))
     return pa.record_batch({"term": pa.array(terms, pa.string()), "toxic": toxic, "clean": clean})
@@ -171,14 +212,42 @@ def _count_settings(toxic_examples: DataFrame, terms: set[str]) -> dict[str, int
     columns = ["term", "word", "previous", "next"]
 
     def uses(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = set()
+        found, terms_of = set(), cache(lambda word: terms & {word, *_stems([word])})
         for text in _strings(batch["text"]):
             words = folded_words(text)
             for word, previous, following in zip(words, ["", *words], [*words[1:], ""]):
-                found.update((term, word, previous, following) for term in terms.intersection(_terms_of(word)))
+                for term in terms_of(word):
+                    found.add((term, word, previous, following))
         return pa.record_batch([pa.array([use[place] for use in found], pa.string()) for place in range(4)], columns)
 
     other_forms = F.when(F.col("term").endswith("*"), (F.count_distinct("word") - 1) * _SUPPORT_PER_SOURCE)
     settings = F.least(F.count_distinct("previous"), F.count_distinct("next"), other_forms)
     rows = map_texts(toxic_examples, uses, ", ".join(f"{name} string" for name in columns))
     return dict(rows.groupBy("term").agg(settings).collect())
+
+
+def _calibrated(lexicon: Lexicon, examples: DataFrame, left_out: Mapping[bool, Lexicon]) -> Lexicon:
+    """Fit the length power, midpoint and steepness by a logistic regression that leans to the lexicon's own.
+
+    Each example is measured by the weights that would have been learned with it ``left_out``, given its label.
+    """
+
+    def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
+        labelled = zip(_strings(batch["text"]), batch["toxic"].to_pylist())
+        evidence, words = np.array([left_out[toxic].evidence(text) for text, toxic in labelled], np.float64).T
+        return pa.record_batch({"toxic": batch["toxic"], "evidence": evidence, "words": words})
+
+    measured = map_texts(examples, measure, "toxic boolean, evidence double, words double").where("evidence > 0")
+    cells = measured.groupBy(F.round(F.log("evidence"), 1), F.round(-F.log("words"), 1))
+    cells = np.array(sorted(cells.agg(F.lit(-1), F.count_if("toxic"), F.count("*")).collect())).reshape(-1, 5)
+    features, toxic, total = cells[:, :3], cells[:, 3], cells[:, 4]
+    fitted = assumed = lexicon.steepness * np.array([1, lexicon.length_power, math.log(lexicon.midpoint)])
+    # A quarter bounds the logistic function's slope, so steps of this size never overshoot.
+    steps = np.linalg.inv(features.T * total @ features / 4 + np.eye(3))
+    for _ in range(2000):
+        expected = total * (1 + np.tanh(features @ fitted / 2)) / 2
+        fitted = fitted + steps @ (features.T @ (toxic - expected) + assumed - fitted)
+    steepness, length_term, offset = fitted.tolist()
+    if steepness < 0.1:
+        return lexicon
+    return replace(lexicon, length_power=length_term / steepness, midpoint=math.exp(offset / steepness), steepness=steepness)
