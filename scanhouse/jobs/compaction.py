@@ -3,15 +3,14 @@
 import logging
 from typing import NamedTuple
 
+from scanhouse.sources.partitioned import SMALL_FILE_BYTES
 from scanhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-SMALL_FILE_BYTES = 8 * 1024 * 1024
-
 
 class CompactionReport(NamedTuple):
-    """The folders that were rewritten, and the files they held before and hold now."""
+    """The folders in which files were merged, the files that were merged, and those that they became."""
 
     folders: int = 0
     files_before: int = 0
@@ -19,21 +18,16 @@ class CompactionReport(NamedTuple):
 
 
 def compact_facts(warehouse: Warehouse, small_file_bytes: int = SMALL_FILE_BYTES) -> CompactionReport:
-    """Rewrite each day that has several files, and small ones on average, sorted by hub and status.
+    """Merge the small files of each day that has several into files sorted by hub and status.
 
-    The choice is made from file sizes alone; other days are neither read nor touched. Spark's
-    ``advisoryPartitionSizeInBytes`` sets the size of the new files. No load may run meanwhile. If
-    the job stops halfway, the next compaction or load completes it.
+    Larger files and other days are neither read nor rewritten. Spark's ``advisoryPartitionSizeInBytes``
+    sets the size of the new files. No load may run meanwhile. If the job stops halfway, readers refuse
+    the facts until the next compaction or write of facts completes it.
     """
     warehouse.finish_rewrite()
-    usage = {folder: folder.usage() for folder in warehouse.fact_partitions()}
-    fragmented = [folder for folder, (files, size) in usage.items() if files > 1 and size / files < small_file_bytes]
-    if fragmented:
-        warehouse.rewrite_facts(fragmented)
-    report = CompactionReport(
-        folders=len(fragmented),
-        files_before=sum(usage[folder].files for folder in fragmented),
-        files_after=sum(folder.usage().files for folder in fragmented),
-    )
+    table = warehouse.fact_files
+    before, small = len(table.files()), table.small_files(small_bytes=small_file_bytes)
+    table.rewrite(small)
+    report = CompactionReport(len({file.parent for file in small}), len(small), len(table.files()) - before + len(small))
     log.info("compaction: %d folders went from %d files to %d", *report)
     return report

@@ -10,52 +10,62 @@ from scanhouse.functions.values import has_status
 from scanhouse.schemas import BIGINT, DAY, DELIVERED, TEXT, schema_of
 from scanhouse.sources.files import Folder
 from scanhouse.sources.frames import replacing
+from scanhouse.sources.versions import Versions
 from scanhouse.sources.warehouse import Warehouse
 
 _PROGRESS = "_progress.json"
-_COUNTS = ("event_count", "delayed_count", "delivered_count", "added_count")
-_SCHEMA = schema_of(hub_code=TEXT, date_key=DAY, **dict.fromkeys(_COUNTS, BIGINT))
+_KEY = ("hub_id", "date_key")
+_COUNTS = dict.fromkeys(("event_count", "delayed_count", "delivered_count"), BIGINT)
+_BY_HUB_ID = schema_of(hub_id=BIGINT, date_key=DAY, **_COUNTS)
+_SCHEMA = schema_of(hub_code=TEXT, date_key=DAY, **_COUNTS, added_count=BIGINT)
 
 
 class HubDailySummary:
     """Event counts per hub and day, one folder per day. ``added_count`` is what came after the first build.
 
-    The warehouse has already dropped re-sent events, and new facts have higher ids than old ones. A
-    refresh therefore finds the days with ids beyond its last visit, late events included, and counts
-    just those days afresh. It notes its progress last, so a stopped refresh is simply repeated.
+    The warehouse has already dropped re-sent events, and never loses a fact. A refresh therefore compares
+    each day's number of facts, which takes no more than the files' footers, with that of its last visit, and
+    counts just the days that differ afresh, whatever wrote to them. It notes its progress last, so a stopped
+    refresh is simply repeated.
     """
 
     def __init__(self, warehouse: Warehouse, root: str):
         self.warehouse = warehouse
         self.root = Folder(warehouse.spark, root)
+        self._first_build = Versions(self.root / "_first_build", _BY_HUB_ID)
 
     def read(self) -> DataFrame:
         return self.warehouse.spark.read.schema(_SCHEMA).parquet(self.root.path).select(*_SCHEMA.names)
 
-    def refresh(self) -> list[date] | None:
-        """Bring the summary up to date. Returns the days that were rewritten, or None after the first build."""
-        progress = self.root.read_note(_PROGRESS)
-        newest = self.warehouse.highest_ids()["event_id"]
-        built_at = progress.get("built_at", newest)
-        facts = self.warehouse.facts.dropna(subset=["hub_id", "date_key"])
-        days = None
-        if progress:
-            unseen = facts.where(F.col("event_id") > progress["refreshed_at"])
-            days = sorted(row.date_key for row in unseen.select("date_key").distinct().collect())
-            facts = facts.where(is_among_days("date_key", days))
-        if days != []:
-            # The rows are few but their folders many, so all cores share the writing.
-            cores = self.warehouse.spark.sparkContext.defaultParallelism
-            counts = self._count(facts, built_at).repartition(cores, "date_key")
-            replacing(counts, "date_key").parquet(self.root.path)
-        self.root.write_note(_PROGRESS, {"built_at": built_at, "refreshed_at": newest})
+    def refresh(self) -> list[date]:
+        """Bring the summary up to date, and return the days that were written."""
+        facts, noted = self.warehouse.all_facts.where(F.isnotnull("date_key")), self.root.read_note(_PROGRESS)
+        sizes = dict(facts.groupBy("date_key").count().collect())
+        days = sorted(day for day, size in sizes.items() if noted.get(str(day)) != size)
+        counts = _count(facts.where(is_among_days("date_key", days)))
+        if is_first := self._first_build.latest()[0] < 0:
+            self._first_build.add(counts)
+        _, first = self._first_build.latest()
+        if days:
+            self._write(first if is_first else counts, first)
+        self.root.write_note(_PROGRESS, {str(day): size for day, size in sizes.items()})
         return days
 
-    def _count(self, facts: DataFrame, built_at: int) -> DataFrame:
-        counts = facts.groupBy("hub_id", "date_key").agg(
-            F.count("*").alias("event_count"),
-            F.count_if("is_delayed").alias("delayed_count"),
-            F.count_if(has_status(DELIVERED)).alias("delivered_count"),
-            F.count_if(F.col("event_id") > built_at).alias("added_count"),
+    def _write(self, counts: DataFrame, first: DataFrame) -> None:
+        rows = (
+            counts.join(first.select(*_KEY, F.col("event_count").alias("first_count")), list(_KEY), "left")
+            .withColumn("added_count", F.col("event_count") - F.zeroifnull("first_count"))
+            .join(self.warehouse.hubs, "hub_id")
+            .select(*_SCHEMA.names)
         )
-        return counts.join(self.warehouse.hubs, "hub_id").select(*_SCHEMA.names)
+        # The rows are few but their folders many, so all cores share the writing.
+        cores = self.warehouse.spark.sparkContext.defaultParallelism
+        replacing(rows.repartition(cores, "date_key"), "date_key").parquet(self.root.path)
+
+
+def _count(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(*_KEY).agg(
+        F.count("*").alias("event_count"),
+        F.count_if("is_delayed").alias("delayed_count"),
+        F.count_if(has_status(DELIVERED)).alias("delivered_count"),
+    )

@@ -6,20 +6,34 @@ They go through Hadoop's API, so they work on every store that the session can r
 import json
 import re
 import uuid
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from scanhouse.runtime import scratch_root
 
+_SPARE = ".spare"
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException", "FileNotFoundException")
 
-class Usage(NamedTuple):
-    """How much a folder holds."""
 
-    files: int
+class File(NamedTuple):
+    """An entry of a listing. Its time is in milliseconds."""
+
+    path: str
     bytes: int
+    modified: int
+
+    @property
+    def parent(self) -> str:
+        return self.path.rpartition("/")[0]
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 class Folder:
@@ -32,6 +46,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         store, location = self._locate(self.path)
         return store.exists(location)
@@ -46,50 +64,81 @@ class Folder:
 
     def find_backwards(self, pattern: str) -> Iterator[str]:
         """Like :meth:`find`, from the last path on. Paths that are not asked for are never fetched from the JVM."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        store, location = self._locate(f"{literal}/{pattern}")
-        return (status.getPath().toString() for status in reversed(store.globStatus(location) or []))
+        return (status.getPath().toString() for status in reversed(self._matches(pattern)))
+
+    def files(self, pattern: str) -> list[File]:
+        """Like :meth:`find`, with sizes and times."""
+        return sorted(map(_described, self._matches(pattern)))
+
+    def all_files(self) -> dict[str, File]:
+        """The files at any depth, by their paths within this folder."""
+        store, location = self._locate(self.path)
+        listing, own, found = store.listFiles(location, True), store.makeQualified(location).toString(), {}
+        while listing.hasNext():
+            file = _described(listing.next())
+            found[file.path.removeprefix(f"{own}/")] = file
+        return found
 
     def existing(self, names: Collection[str]) -> list[str]:
         """The full paths of those of the plain ``names`` that the folder holds, from a single listing."""
         return self.find(f"{{{','.join(names)}}}") if names else []
 
-    def usage(self) -> Usage:
-        store, location = self._locate(self.path)
-        content = store.getContentSummary(location)
-        return Usage(content.getFileCount(), content.getLength())
+    def move(self, name: str, new_name: str) -> None:
+        """Rename something in the folder, unless an earlier attempt has done so."""
+        store, source = self._locate(f"{self.path}/{name}")
+        if store.exists(source) and not store.rename(source, self._locate(f"{self.path}/{new_name}")[1]):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Save a small file in the folder."""
         store, location = self._locate(f"{self.path}/{name}")
-        stream = store.create(location, True)
-        try:
+        with closing(store.create(location, True)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
 
     def write_note(self, name: str, content: dict[str, Any]) -> None:
-        """Save a small JSON object in the folder. Spark's readers skip names that start with ``_``."""
-        self.write_bytes(name, json.dumps(content).encode())
+        """Save a small JSON object in the folder. Spark's readers skip names that start with ``_``.
+
+        Not every store can replace a file atomically. So a note is kept twice, and one copy is only written
+        while the other is whole: a writer that stops leaves the old content or the new, never neither.
+        """
+        copies = [name, name + _SPARE]
+        for copy in copies if (self / name).exists() and self._whole_note(name) is None else reversed(copies):
+            self.write_bytes(copy, json.dumps(content).encode())
 
     def read_note(self, name: str) -> dict[str, Any]:
-        """The saved JSON object; empty if there is none or its writer was stopped halfway."""
-        store, location = self._locate(f"{self.path}/{name}")
-        if not store.exists(location):
+        """The saved JSON object; empty if there is none."""
+        if not (self / name).exists():
             return {}
-        stream = store.open(location)
+        for copy in (name, name + _SPARE):
+            if (content := self._whole_note(copy)) is not None:
+                return content
+        raise ValueError(f"{self.path}/{name} and its spare copy are damaged")
+
+    def _whole_note(self, name: str) -> dict[str, Any] | None:
+        store, location = self._locate(f"{self.path}/{name}")
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            with closing(store.open(location)) as stream:
+                return json.loads(bytes(stream.readAllBytes()))
         except json.JSONDecodeError:
-            return {}
-        finally:
-            stream.close()
+            return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _TORN_FILE_ERRORS:
+                return None
+            raise
+
+    def _matches(self, pattern: str) -> Sequence[Any]:
+        store, location = self._locate(f"{literal_pattern(self.path)}/{pattern}")
+        return store.globStatus(location) or []
 
     def _locate(self, path: str) -> tuple[Any, Any]:
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
 
+def _described(status: Any) -> File:
+    return File(status.getPath().toString(), status.getLen(), status.getModificationTime())
+
+
 @contextmanager
 def working_folder(spark: SparkSession, label: str, parent: Folder | None = None) -> Iterator[Folder]:
     """A new folder in ``parent`` or else the shared folder: removed when the block succeeds, kept when it fails."""

@@ -27,9 +27,11 @@ class Versions:
     def finished(self, before: float = float("inf")) -> Iterator[tuple[int, str]]:
         """The number and path of each finished output below ``before``, newest first.
 
-        Marks are looked for one by one, so taking the last few stays cheap however many there are.
+        Outputs are fetched a hundred numbers at a time and their marks looked for one by one, so taking the
+        last few stays cheap however many there are.
         """
-        for path in self.folder.find_backwards("[0-9]*-*"):
+        hundreds = ["[0-9]*"] if before == float("inf") else (f"{n:08d}??" for n in range(int(before) // 100, -1, -1))
+        for path in (path for hundred in hundreds for path in self.folder.find_backwards(f"{hundred}-*")):
             number = int(path.rpartition("/")[2].partition("-")[0])
             if number < before and Folder(self.folder.spark, f"{path}/{_COMPLETE}").exists():
                 yield number, path
@@ -52,7 +54,7 @@ class Versions:
             return
         attempt = self.folder / f"{number:010d}-{uuid.uuid4().hex[:12]}"
         conform(rows, self.schema).write.parquet(attempt.path)
-        attempt.write_note(_COMPLETE, {})
+        attempt.write_bytes(_COMPLETE, b"")
 
     def read(self, paths: Collection[str] | None = None) -> DataFrame:
         """The rows of the given outputs, or of all finished ones."""

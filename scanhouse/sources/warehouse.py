@@ -11,14 +11,16 @@ from pyspark.sql.types import StructType
 from scanhouse.operators.surrogate_keys import with_new_ids
 from scanhouse.runtime import concurrently, scratch_folder
 from scanhouse.schemas import FACT_TABLE, FACTS, FLAG, HUB_TABLE, HUBS, STAR_SCHEMA
-from scanhouse.sources.files import Folder, working_folder
-from scanhouse.sources.frames import appending, by_folder, read_parquet, replacing
+from scanhouse.sources.files import Folder
+from scanhouse.sources.frames import appending, by_folder, read_parquet, union_all
+from scanhouse.sources.partitioned import PartitionedTable
 from scanhouse.sources.star_schema import StarSchema
 from scanhouse.sources.versions import Versions
 
 _DESCRIPTION = "_warehouse.json"
 _HIGHEST_IDS = "_highest_ids.json"
-_REWRITE = "_rewrite.json"
+_ARCHIVE = "archived_shipment_events"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 _ID_COLUMNS = ("event_id", "hub_id", "partner_id")
 
 # Facts are filed by date_key. The few whose date_key is not the day of their event_time are kept
@@ -26,14 +28,15 @@ _ID_COLUMNS = ("event_id", "hub_id", "partner_id")
 _FACT_FOLDERS = ("misdated", "date_key")
 _STORED_FACTS = StructType(list(FACTS)).add("misdated", FLAG)
 # Sorted files let Parquet statistics skip pages when a query filters on hub or status.
-_FACT_ORDER = (*_FACT_FOLDERS, "hub_id", "status", "shipment_id", "event_time")
+_FACT_ORDER = ("hub_id", "status", "shipment_id", "event_time")
 
 
 class Warehouse(StarSchema):
     """The fact table and its hub, partner and date dimensions. One job at a time may write to it.
 
     Facts, partners and dates are only ever appended to. The hub table, whose cities can change, is
-    written as a new version each time, so a writer that stops halfway loses nothing.
+    written as a new version each time, so a writer that stops halfway loses nothing. Facts can move
+    to an archive, where reports no longer see them but loads still do.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -45,7 +48,8 @@ class Warehouse(StarSchema):
             raise FileNotFoundError(f"no warehouse has been created in {root}")
         self.snapshot = snapshot = description["snapshot"]
         self._parent = Warehouse(spark, snapshot) if snapshot and self.exists(spark, snapshot) else None
-        self.fact_folder = self.root / FACT_TABLE
+        self.fact_files = PartitionedTable(self.root / FACT_TABLE, _STORED_FACTS, _FACT_FOLDERS, _FACT_ORDER)
+        self._archive = PartitionedTable(self.root / _ARCHIVE, _STORED_FACTS, _FACT_FOLDERS, _FACT_ORDER)
         self._hub_versions = Versions(self.root / HUB_TABLE, HUBS)
 
     @classmethod
@@ -85,17 +89,35 @@ class Warehouse(StarSchema):
     @property
     def added_facts(self) -> DataFrame:
         """The facts that were written to this warehouse, without those of its snapshot."""
-        return self._facts_in([self.fact_folder.path])
+        return self.fact_files.read().select(*FACTS.names)
+
+    @property
+    def archived_facts(self) -> DataFrame:
+        """The facts that were moved out of the fact table."""
+        own = self._archive.read().select(*FACTS.names)
+        return own.union(self._parent.archived_facts) if self._parent else own
+
+    @property
+    def all_facts(self) -> DataFrame:
+        """Every fact that was ever loaded, archived or not."""
+        return self.facts.union(self.archived_facts)
 
     def fact_partitions(self) -> list[Folder]:
         """The folders that hold fact files, normally one per day."""
-        return [Folder(self.spark, path) for path in self.fact_folder.find("misdated=*/date_key=*")]
+        return [Folder(self.spark, path) for path in self.fact_files.folder.find("misdated=*/date_key=*")]
 
     def facts_near(self, days: Collection[date]) -> DataFrame:
-        """At least the facts whose ``event_time`` falls on one of ``days``. Other days' files are not even listed."""
-        folders = (self.fact_folder / "misdated=false").existing([f"date_key={day}" for day in days])
-        own = self._facts_in(folders + self.fact_folder.existing(["misdated=true"]))
-        return own.union(self._snapshot_rows(FACT_TABLE))
+        """At least the facts, archived or not, whose ``event_time`` falls on one of ``days``.
+
+        Other days' files are not even listed.
+        """
+
+        def near(table: PartitionedTable) -> DataFrame:
+            folders = (table.folder / "misdated=false").existing([f"date_key={day}" for day in days])
+            return table.read(folders + table.folder.existing(["misdated=true"])).select(*FACTS.names)
+
+        inherited = self._parent.facts_near(days) if self._parent else self._snapshot_rows(FACT_TABLE)
+        return union_all([near(self.fact_files), near(self._archive), inherited])
 
     def highest_ids(self) -> dict[str, int]:
         """The greatest ``event_id``, ``hub_id`` and ``partner_id`` in the facts; 0 without any.
@@ -104,7 +126,7 @@ class Warehouse(StarSchema):
         """
         noted = self.root.read_note(_HIGHEST_IDS)
         if not noted:
-            noted = self.facts.agg(*_highest(dict.fromkeys(_ID_COLUMNS, 0))).first().asDict()
+            noted = self.all_facts.agg(*_highest(dict.fromkeys(_ID_COLUMNS, 0))).first().asDict()
             self.root.write_note(_HIGHEST_IDS, noted)
         return noted
 
@@ -115,9 +137,10 @@ class Warehouse(StarSchema):
         """
 
         def copy(name: str) -> None:
-            key = STAR_SCHEMA[name].names[0]
-            self.bulk_insert(name, source.table(name).join(self.table(name).select(key), key, "left_anti"))
+            key, stored = STAR_SCHEMA[name].names[0], self.all_facts if name == FACT_TABLE else self.table(name)
+            self.bulk_insert(name, source.table(name).join(stored.select(key), key, "left_anti"))
 
+        self.finish_rewrite()
         concurrently(self.spark, *(partial(copy, name) for name in STAR_SCHEMA if name != FACT_TABLE))
         copy(FACT_TABLE)
 
@@ -125,7 +148,8 @@ class Warehouse(StarSchema):
         """Add rows that already have their ids, unchanged and unchecked."""
         rows = rows.select(*STAR_SCHEMA[name].names).to(STAR_SCHEMA[name])
         if name == FACT_TABLE:
-            self._append_facts(_filed(rows).sortWithinPartitions(*_FACT_ORDER))
+            self.finish_rewrite()
+            self._append_facts(self.fact_files.arranged(_filed(rows)))
         elif name == HUB_TABLE:
             self.upsert_hubs(rows)
         else:
@@ -138,34 +162,30 @@ class Warehouse(StarSchema):
 
     def add_facts(self, rows: DataFrame) -> int:
         """Give ``rows`` event ids above all stored ones, append them, and return their number."""
-        return self._append_facts(with_new_ids(_filed(rows), "event_id", self.highest_ids()["event_id"], _FACT_ORDER))
+        self.finish_rewrite()
+        filed, after = by_folder(_filed(rows), *_FACT_FOLDERS), self.highest_ids()["event_id"]
+        return self._append_facts(with_new_ids(filed, "event_id", after, (*_FACT_FOLDERS, *_FACT_ORDER)))
 
-    def rewrite_facts(self, folders: Collection[Folder]) -> None:
-        """Replace the files of some :meth:`fact_partitions` by as few sorted ones as their rows need.
+    def move_to_archive(self, facts: DataFrame) -> None:
+        """Copy stored facts to the archive unless it has them, then take them out of the fact table.
 
-        Swapping a folder is not atomic, so the rows are first copied beside the tables, and a
-        note points to that copy until the swap is over.
+        ``facts`` must be a copy, not a view of the files that this rewrites. Only their days are touched.
         """
-        with working_folder(self.spark, "rewrite", self.root) as copy:
-            self._facts_in([folder.path for folder in folders]).write.parquet(copy.path)
-            self.root.write_note(_REWRITE, {"copy": copy.path})
-            self.finish_rewrite()
+        if days := [row.date_key for row in facts.select(F.col("date_key").cast("string")).distinct().collect()]:
+            folders = f"misdated=*/date_key={{{','.join(day or _NO_DAY for day in days)}}}"
+            archived = self._archive.read(self._archive.folder.find(folders))
+            self._archive.append(self._archive.arranged(_filed(facts.join(archived, "event_id", "left_anti"))))
+            self.fact_files.rewrite(self.fact_files.files(folders), lambda rows: rows.join(facts, "event_id", "left_anti"))
 
     def finish_rewrite(self) -> None:
-        """Complete a :meth:`rewrite_facts` that is under way or was stopped, if there is one."""
-        if copy := self.root.read_note(_REWRITE).get("copy"):
-            in_order = _filed(read_parquet(self.spark, FACTS, [copy])).sortWithinPartitions(*_FACT_ORDER)
-            replacing(in_order, *_FACT_FOLDERS).parquet(self.fact_folder.path)
-            self.root.write_note(_REWRITE, {})
-
-    def _facts_in(self, paths: Collection[str]) -> DataFrame:
-        return read_parquet(self.spark, _STORED_FACTS, paths, basePath=self.fact_folder.path).select(*FACTS.names)
+        """Complete a rewrite of fact files that was stopped, if there is one. Until then the facts cannot be read."""
+        self.fact_files.finish_rewrite()
 
     def _append_facts(self, rows: DataFrame) -> int:
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"), *_highest(self.highest_ids()))
         self.root.write_note(_HIGHEST_IDS, {})
-        appending(rows.select(*_STORED_FACTS.names)).partitionBy(*_FACT_FOLDERS).parquet(self.fact_folder.path)
+        self.fact_files.append(rows)
         totals = written.get
         self.root.write_note(_HIGHEST_IDS, {name: totals[name] for name in _ID_COLUMNS})
         return totals["rows"]
@@ -181,5 +201,4 @@ def _highest(known: dict[str, int]) -> list[Column]:
 
 
 def _filed(facts: DataFrame) -> DataFrame:
-    misdated = ~F.col("date_key").eqNullSafe(F.col("event_time").cast("date"))
-    return by_folder(facts.withColumn("misdated", misdated), *_FACT_FOLDERS)
+    return facts.withColumn("misdated", ~F.col("date_key").eqNullSafe(F.col("event_time").cast("date")))

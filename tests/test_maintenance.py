@@ -1,14 +1,20 @@
-"""Compaction, the stored summary and the region history."""
+"""Compaction, the archive, the stored summary and the region history."""
+
+from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from scanhouse.jobs.archive import archive_old_shipments
 from scanhouse.jobs.compaction import compact_facts
 from scanhouse.jobs.load import load_storable
 from scanhouse.jobs.region_history import RegionHistory
 from scanhouse.jobs.summary import HubDailySummary
 from scanhouse.schemas import FACT_TABLE, HUBS, REGION_CHANGES
 from scanhouse.sources.files import Folder
-from scanhouse.sources.warehouse import Warehouse
+from scanhouse.sources.partitioned import PartitionedTable, UnfinishedRewriteError
+from scanhouse.sources.tables import Tables
 from tests.support import (
     DAY_1,
     DAY_2,
@@ -21,6 +27,7 @@ from tests.support import (
     scan,
     stopping_at,
     values,
+    write_tables,
 )
 
 
@@ -47,8 +54,8 @@ def test_compaction_merges_and_sorts_only_fragmented_days(warehouse):
 def test_a_load_completes_a_compaction_that_stopped_in_the_swap(spark, warehouse):
     fragmented, _ = scatter_facts(warehouse)
     rows = values(warehouse.facts)
-    with stopping_at(Warehouse, "finish_rewrite"):
-        warehouse.rewrite_facts([fragmented])
+    with stopping_at(PartitionedTable, "arranged"):
+        compact_facts(warehouse)
     for file in data_files(fragmented):
         file.unlink()
 
@@ -56,6 +63,77 @@ def test_a_load_completes_a_compaction_that_stopped_in_the_swap(spark, warehouse
     assert values(warehouse.facts) == rows
 
 
+@pytest.mark.parametrize("by_copy", [False, True])
+def test_facts_added_after_a_stopped_compaction_survive_the_next(spark, warehouse, tmp_path, by_copy):
+    scatter_facts(warehouse)
+    with stopping_at(PartitionedTable, "arranged"):
+        compact_facts(warehouse)
+    with pytest.raises(UnfinishedRewriteError):
+        warehouse.sql("SELECT 1")
+
+    late = [fact(number, "2027-01-01T10:00", event_id=number) for number in (2, 9)]
+    if by_copy:
+        warehouse.copy_from(Tables(spark, write_tables(tmp_path / "source", fact_shipment_events=late)))
+    else:
+        warehouse.bulk_insert(FACT_TABLE, fact_frame(spark, late[1]))
+    compact_facts(warehouse)
+
+    assert values(warehouse.facts, "event_id") == [0, 1, 2, 3, 9]
+
+
+@pytest.mark.parametrize("stops", [False, True])
+def test_a_large_file_among_small_ones_is_not_rewritten(spark, warehouse, stops):
+    many = (fact(number, "2027-01-01T10:00", event_id=number) for number in range(10, 9000))
+    warehouse.bulk_insert(FACT_TABLE, fact_frame(spark, *many).coalesce(1))
+    large = data_files(warehouse.fact_partitions()[0])
+    mixed, _ = scatter_facts(warehouse)
+    rows = values(warehouse.facts)
+    if stops:
+        with stopping_at(Folder, "move", after=True):
+            compact_facts(warehouse, small_file_bytes=10_000)
+
+    assert compact_facts(warehouse, small_file_bytes=10_000) == ((0, 0, 0) if stops else (1, 3, 1))
+    assert len(data_files(mixed)) == 2 and large.items() < data_files(mixed).items()
+    assert values(warehouse.facts) == rows
+
+
+@pytest.mark.parametrize("stop", [None, (PartitionedTable, "rewrite"), (Folder, "write_note", True)])
+def test_old_shipments_move_whole_to_the_archive_and_are_not_loaded_again(spark, warehouse, stop):
+    facts = [
+        fact(1, "2027-03-10T00:00"),
+        fact(1, "2027-01-01T10:00"),
+        fact(2, "2027-01-09T00:00"),
+        fact(3, "2027-01-08T23:59:59.999999", date_key=None),
+        fact(3, "2027-01-01T10:00"),
+        fact(4, "2027-01-02T10:00"),
+    ]
+    warehouse.bulk_insert(FACT_TABLE, fact_frame(spark, *facts))
+    if stop:
+        with stopping_at(*stop):
+            archive_old_shipments(warehouse)
+
+    archive_old_shipments(warehouse)
+
+    assert (values(warehouse.facts, "event_id"), values(warehouse.archived_facts, "event_id")) == ([1, 2, 3], [4, 5, 6])
+    assert archive_old_shipments(warehouse, now=datetime(2027, 3, 10)) == 0
+    assert load_storable(warehouse, processed_frame(spark, scan(3), scan(5))).inserted_rows == 1
+    assert values(warehouse.facts, "event_id")[-1] > 6
+
+
+def test_a_backfill_with_a_low_id_reaches_the_summary_and_a_torn_note_changes_nothing(spark, warehouse, tmp_path):
+    summary = HubDailySummary(warehouse, str(tmp_path / "summary"))
+    load_storable(warehouse, processed_frame(spark, scan(1)))
+    summary.refresh()
+    backfill = fact(2, "2027-01-01T09:00", event_id=-5, hub_id=warehouse.hubs.first().hub_id)
+    warehouse.bulk_insert(FACT_TABLE, fact_frame(spark, backfill))
+
+    assert summary.refresh() == [DAY_1]
+    Path(summary.root.path, "_progress.json").write_text("")
+
+    assert summary.refresh() == []
+    assert values(summary.read()) == [("HUB_A", DAY_1, 2, 0, 0, 1)]
+
+
 def test_a_refresh_rewrites_only_days_with_new_events_and_survives_a_stop(spark, warehouse, tmp_path):
     summary = HubDailySummary(warehouse, str(tmp_path / "summary"))
     second_day = scan(2, event_time="2027-01-02T10:00:00")

@@ -1,9 +1,11 @@
-"""Numbered outputs that are seen whole or not at all."""
+"""Notes and numbered outputs that are seen whole or not at all."""
+
+import pytest
 
 from scanhouse.schemas import BIGINT, schema_of
 from scanhouse.sources.files import Folder
 from scanhouse.sources.versions import Versions
-from tests.support import stopping_at, values
+from tests.support import Stopped, stopping_at, values
 
 
 def test_only_the_first_finished_attempt_at_each_number_counts(spark, tmp_path):
@@ -12,9 +14,37 @@ def test_only_the_first_finished_attempt_at_each_number_counts(spark, tmp_path):
 
     for number, value in [(10, 100), (2, 20), (9, 90), (9, 91)]:
         versions.write(number, spark.range(value, value + 1))
-    with stopping_at(Folder, "write_note"):
+    with stopping_at(Folder, "write_bytes"):
         versions.add(spark.range(1))
 
     assert [number for number, _ in versions.finished()] == [10, 9, 2]
     assert values(versions.read(), "id") == [20, 90, 100]
     assert values(versions.latest(before=10)[1], "id") == [90]
+
+
+def test_earlier_outputs_are_found_across_hundreds(spark, tmp_path):
+    versions = Versions(Folder(spark, str(tmp_path)), schema_of(id=BIGINT))
+    for number in (7, 99, 100, 320):
+        versions.write(number, spark.range(1))
+
+    assert [number for number, _ in versions.finished(before=320)] == [100, 99, 7]
+
+
+@pytest.mark.parametrize("whole_writes", [(0, 0), (0, 1), (1, 0), (1, 1)])
+def test_a_note_survives_two_writers_in_a_row_that_stop_in_mid_file(spark, tmp_path, whole_writes):
+    folder, write = Folder(spark, str(tmp_path)), Folder.write_bytes
+    folder.write_note("note", expected := {"by": "first"})
+
+    for writer, whole in enumerate(whole_writes):
+        lengths = iter([None] * whole + [3])
+
+        def write_part(folder, name, content, lengths=lengths):
+            write(folder, name, content[: (length := next(lengths))])
+            if length:
+                raise Stopped
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(Folder, "write_bytes", write_part)
+            folder.write_note("note", {"by": writer})
+        expected = {"by": writer} if whole else expected
+        assert folder.read_note("note") == expected
