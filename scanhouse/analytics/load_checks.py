@@ -19,7 +19,7 @@ def batch_run_counts(events: DataFrame, facts: DataFrame) -> DataFrame:
     triaged = materialize(with_reject_reason(triage(events)).drop("ingest_seq", "destination_pincode"), "triaged")
     kept = valid_events(triaged)
     outcome = (
-        F.when(F.col("unreadable_times") > 0, "transform_failed")
+        F.when(F.col("malformed_lines") + F.col("unreadable_times") > 0, "transform_failed")
         .when(F.col("reasons").isNotNull(), "load_refused")
         .otherwise("loaded")
     )

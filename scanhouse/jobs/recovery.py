@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from scanhouse.days import Days, as_days, batch_days
 from scanhouse.jobs.transform import TransformReport, transform_events
 from scanhouse.operators.cleaning import enrich, quarantined_events
-from scanhouse.operators.json_lines import decode_lines
 from scanhouse.operators.repair import lacks_only_weight, with_donor_weights
 from scanhouse.runtime import concurrently, materialize
 from scanhouse.sources.zones import Lake
@@ -14,7 +13,7 @@ from scanhouse.sources.zones import Lake
 
 def salvage_lines(lake: Lake, lines: DataFrame) -> DataFrame:
     """Decode the lines of whole batches, keep the malformed ones in their own zone, and return all decoded rows."""
-    decoded = decode_lines(lines).withColumn("line_text", F.when(F.col("is_malformed"), F.col("line_text")))
+    decoded = lake.decode(lines).withColumn("line_text", F.when(F.col("is_malformed"), F.col("line_text")))
     decoded = materialize(decoded, "decoded")
     lake.malformed.replace(decoded.where("is_malformed"), batch_days(decoded))
     return decoded.drop("line_text")

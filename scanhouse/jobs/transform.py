@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from scanhouse.days import Days, as_days, batch_days, in_batches
 from scanhouse.operators.cleaning import batch_counts, quarantined_events, triage, valid_events
-from scanhouse.operators.json_lines import decode_lines
 from scanhouse.runtime import cached, concurrently, shuffle_partitions
 from scanhouse.sources.zones import Lake
 
@@ -59,7 +58,7 @@ def transform_days(lake: Lake, days: Days = None) -> list[TransformReport]:
     Raises :class:`MissingDayError` if the raw zone lacks one of the days.
     """
     days = as_days(days)
-    records = decode_lines(lake.raw.read_lines(days)).drop("file_name", "line_text")
+    records = lake.decode(lake.raw.read_lines(days)).drop("file_name", "line_text")
     return transform_events(lake, records, days)
 
 

@@ -13,6 +13,13 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# A number that is the value of a key. Only a quote that closes a string can follow a letter or digit, and of the
+# event fields only the weight ends in "g".
+_NUMBER_IN_TEXT_FIELD = (
+    r'("(?<=\w")(?<!g"|\\u0067")\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)(?=\s*[,}])'
+)
+_STRING = r'"((?:[^"\\]++|\\.)*+")'
+
 
 def is_blank_line() -> Column:
     """Whether ``line_text`` is empty or only white space."""
@@ -23,31 +30,60 @@ def decode_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     """Add ``is_malformed`` and the eight event fields to each line that is not blank.
 
     A line is malformed unless it is exactly one JSON object whose weight is a number or null. All
-    its fields are then null. Absent keys are null too, and unknown keys are ignored.
+    its fields are then null. Absent keys are null too, and unknown keys are ignored. A number in a
+    text field keeps its spelling, for which it is put in quotes before parsing.
     """
     if not keep_blank:
         lines = lines.where(~is_blank_line())
-    return _with_object(lines, EVENT).select(
+    return _with_object(lines, F.regexp_replace("line_text", _NUMBER_IN_TEXT_FIELD, '$1"$2"'), EVENT).select(
         *lines.columns,
         (F.col("object").isNull() & ~is_blank_line()).alias("is_malformed"),
         *(f"object.{field}" for field in EVENT_FIELDS),
     )
 
 
+def sound_records(decoded: DataFrame) -> DataFrame:
+    """Decoded lines, of which any malformed one fails the job that reads it."""
+    complaint = F.format_string("a line in %s of %s is malformed", "file_name", F.col("batch_date").cast("string"))
+    return decoded.where(F.assert_true(~F.col("is_malformed"), complaint).isNull()).drop("is_malformed")
+
+
+def with_extra_fields(decoded: DataFrame) -> DataFrame:
+    """Add ``extra_fields`` to decoded lines: the name, JSON type and value of each other key that is not null.
+
+    Read as text, the string "1" and the number 1 look alike. So the line is read once more with a mark at the
+    start of every string, after which a value's first character tells its type. Of equal keys the last counts.
+    """
+    plain, marked = F.col("line_text"), F.regexp_replace("line_text", _STRING, '"s$1')
+    members, kinds = (F.from_json(text, MapType(TEXT, TEXT)) for text in (plain, marked))
+    parsed = F.struct(F.map_keys(members).alias("_names"), F.map_values(members).alias("_values"), F.map_values(kinds).alias("_kinds"))
+    types = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+
+    def field(name: Column, place: Column) -> Column:
+        first = F.get("_kinds", place).substr(1, 1)
+        kind = F.coalesce(*(F.when(first == mark, kind) for mark, kind in types.items()), F.lit("number"))
+        is_last = ~F.array_contains(F.slice("_names", place + 2, F.size("_names")), name)
+        value = F.get("_values", place)
+        wanted = ~name.isin(*EVENT_FIELDS) & value.isNotNull() & is_last
+        return F.when(wanted, F.struct(name.alias("name"), kind.alias("type"), value.alias("value")))
+
+    extras = F.array_compact(F.transform("_names", field)).alias("extra_fields")
+    return decoded.select("*", computed_once(parsed)).select(*decoded.columns, extras)
+
+
 def object_keys(lines: DataFrame) -> DataFrame:
     """The lines that are exactly one JSON object, each with its different top-level ``keys``."""
-    objects = _with_object(lines, MapType(TEXT, TEXT)).where(F.col("object").isNotNull())
+    objects = _with_object(lines, F.col("line_text"), MapType(TEXT, TEXT)).where(F.col("object").isNotNull())
     return objects.select(*lines.columns, F.array_distinct(F.map_keys("object")).alias("keys"))
 
 
-def _with_object(lines: DataFrame, kind: DataType) -> DataFrame:
-    """Add ``object``: the line read as ``kind``, or null if it is anything but one such object.
+def _with_object(lines: DataFrame, text: Column, kind: DataType) -> DataFrame:
+    """Add ``object``: the line's ``text`` read as ``kind``, or null if it is anything but one such object.
 
     ``from_json`` stops after the first value, so it would accept two records glued together and
     lose the second. The line is therefore parsed as the first item of a list, followed by an end
     mark made from the line's own hash; the parser reaches that mark only if nothing is in between.
     """
-    text = F.col("line_text")
     end_mark = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"status":"'), end_mark, F.lit('"}]}'))
     parsed = F.from_json(wrapped, schema_of(items=ArrayType(kind), damage=TEXT), _STANDARD_JSON)

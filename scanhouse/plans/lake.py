@@ -1,20 +1,29 @@
 """The lake's jobs, run on the inputs in ``data_dir``. Each writes to a new scratch lake and returns what it holds."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanhouse.days import batch_days
-from scanhouse.jobs.recovery import repair_weights, salvage_lines
+from scanhouse.days import Days, batch_days
+from scanhouse.jobs import recovery
 from scanhouse.jobs.transform import landed_late, transform_days, transform_events, transform_late_days
 from scanhouse.operators.cleaning import collapse_repeats, enrich, quarantined_events, valid_events
 from scanhouse.runtime import checkpointed, scratch_folder
-from scanhouse.schemas import PROCESSED_EVENTS, SOURCE_COLUMNS
+from scanhouse.schemas import EVENT_KEY, PROCESSED_EVENTS, SOURCE_COLUMNS
 from scanhouse.sources.tables import Tables
 from scanhouse.sources.zones import DayZone, Lake
 
 
-def _new_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, scratch_folder(spark, "lake"))
+def _new_lake(spark: SparkSession, extra_fields: bool = False) -> Lake:
+    return Lake(spark, scratch_folder(spark, "lake"), extra_fields)
+
+
+def _processed_by(transform: Callable[[Lake, Days], object], lake: Lake, data_dir: str) -> DataFrame:
+    lines = Tables(lake.spark, data_dir).raw_lines
+    lake.raw.land_lines(lines, delivery="feed")
+    transform(lake, batch_days(lines))
+    return lake.processed.read().drop("ingest_seq", *SOURCE_COLUMNS)
 
 
 def land_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +35,26 @@ def land_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each day's JSON lines, quarantine bad records, deduplicate and enrich the rest, and store both."""
-    lake, lines = _new_lake(spark), Tables(spark, data_dir).raw_lines
-    lake.raw.land_lines(lines, delivery="feed")
-    transform_days(lake, batch_days(lines))
-    return lake.processed.read().drop("ingest_seq", *SOURCE_COLUMNS)
+    return _processed_by(transform_days, _new_lake(spark), data_dir)
+
+
+def transform_salvaged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transform each day's JSON lines, setting malformed lines aside instead of failing their day."""
+    return _processed_by(recovery.transform_salvaged, _new_lake(spark), data_dir)
+
+
+def carry_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transform each day's JSON lines, keeping keys beyond the event fields, and list their values over all days."""
+    processed = _processed_by(transform_days, _new_lake(spark, extra_fields=True), data_dir)
+    is_text = F.col("type") == "string"
+    return processed.select("batch_date", *EVENT_KEY, F.inline("extra_fields")).select(
+        "batch_date",
+        *EVENT_KEY,
+        F.col("name").alias("field_name"),
+        F.col("type").alias("value_type"),
+        F.when(is_text, F.col("value")).alias("text_value"),
+        F.when(~is_text, F.col("value")).alias("json_value"),
+    )
 
 
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +66,13 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated, deduplicated and enriched raw events with their copies, even of batches that would fail."""
-    kept = collapse_repeats(valid_events(Tables(spark, data_dir).raw_events))
+    kept = collapse_repeats(valid_events(Tables(spark, data_dir).raw_records.drop("is_malformed")))
     return enrich(kept).select(*PROCESSED_EVENTS.names, "copies")
 
 
 def rerun_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform what arrived on time, then again only the days that got late files, and count each day's rows."""
-    lake, events = _new_lake(spark), Tables(spark, data_dir).raw_events
+    lake, events = _new_lake(spark), Tables(spark, data_dir).raw_records
 
     def rows_in(zone: DayZone, name: str) -> DataFrame:
         return zone.read().groupBy("batch_date").agg(F.count("*").alias(name))
@@ -68,10 +93,10 @@ def rerun_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def salvage_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every sound line of damaged JSON-lines files and set the malformed ones aside."""
     lines = Tables(spark, data_dir).raw_lines.withColumnRenamed("line_seq", "ingest_seq")
-    return salvage_lines(_new_lake(spark), lines).withColumnRenamed("ingest_seq", "line_seq")
+    return recovery.salvage_lines(_new_lake(spark), lines).withColumnRenamed("ingest_seq", "line_seq")
 
 
 def quarantine_weight_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover events that fail only for their weight by taking it from another scan of the same shipment."""
-    attempts = repair_weights(_new_lake(spark), Tables(spark, data_dir).raw_events)
+    attempts = recovery.repair_weights(_new_lake(spark), Tables(spark, data_dir).raw_events)
     return attempts.select("ingest_seq", "shipment_id", "donor_seq", "repaired_weight_kg")

@@ -29,7 +29,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each daily run, the rows read, quarantined, deduplicated and inserted, or the stage that failed."""
     tables = Tables(spark, data_dir)
-    return load_checks.batch_run_counts(tables.raw_events, tables.facts)
+    return load_checks.batch_run_counts(tables.raw_records, tables.facts)
 
 
 def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:

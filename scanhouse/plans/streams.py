@@ -11,10 +11,11 @@ from scanhouse.runtime import scratch_folder
 from scanhouse.sources.tables import Tables
 from scanhouse.sources.warehouse import Warehouse
 from scanhouse.sources.zones import RawZone
+from scanhouse.streaming.feed import RawFeed
 from scanhouse.streaming.hub_monitors import DelayAlerts, RunningDelivered
 from scanhouse.streaming.ingest import StreamIngest
 from scanhouse.streaming.quality_monitor import QualityMonitor
-from scanhouse.streaming.queries import in_stretches, play_table
+from scanhouse.streaming.queries import play_table
 from scanhouse.streaming.tracking import DeliveryDeadlines, ShipmentStatus
 
 
@@ -22,9 +23,10 @@ def stream_ingest(spark: SparkSession, data_dir: str, stretches: int = 2) -> Dat
     """Feed the warehouse from JSON-lines files as they land, setting bad lines aside; return the added facts."""
     warehouse, raw = Warehouse.branch(spark, data_dir), RawZone(spark, scratch_folder(spark, "raw"))
     ingest = StreamIngest(warehouse, scratch_folder(spark, "ingest"))
-    for lines in in_stretches(Tables(spark, data_dir).raw_lines, stretches):
-        raw.land_lines(lines, delivery="feed")
-        ingest.start(raw.stream_lines()).awaitTermination()
+    raw.land_lines(Tables(spark, data_dir).raw_lines, delivery="feed")
+    sizes = [size for day in raw.days() for size in raw.file_sizes(day).values()]
+    max_bytes = sum(sizes) // stretches + max(sizes, default=0)
+    RawFeed(raw, scratch_folder(spark, "feed"), max_bytes).catch_up(ingest.start)
     return named_facts(warehouse.added_facts, warehouse.hubs, warehouse.partners).drop("event_id", "hub_city")
 
 

@@ -1,6 +1,7 @@
 """Columns, types and keys of the tables that the library reads and writes."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -69,11 +70,14 @@ RAW_LINES = schema_of(line_seq=BIGINT, batch_date=DAY, file_name=TEXT, line_text
 PROCESSED_EVENTS = schema_of(**_ARRIVAL, **_ENRICHED)
 REGION_CHANGES = schema_of(hub_code=TEXT, region=TEXT, effective_date=DAY, recorded_at=UTC_TIME)
 
+# A record's keys beyond the event fields. The value of a string is its text; that of anything else is JSON.
+EXTRA_FIELDS = ArrayType(schema_of(name=TEXT, type=TEXT, value=TEXT))
+
 PROCESSED_ZONE = schema_of(**_ARRIVAL, **_ENRICHED, **_SOURCE)
 QUARANTINE_ZONE = schema_of(**_ARRIVAL, **_SENT, quarantine_reason=TEXT, **_SOURCE)
 REJECT_ZONE = schema_of(**_ARRIVAL, **_ENRICHED, reject_reason=TEXT, **_SOURCE)
 REPAIRED_ZONE = schema_of(**_ARRIVAL, **_ENRICHED, donor_seq=BIGINT, **_SOURCE)
-MALFORMED_ZONE = schema_of(**_ARRIVAL, file_name=TEXT, line_text=TEXT, **_SOURCE)
+FEED_LINES = MALFORMED_ZONE = schema_of(**_ARRIVAL, file_name=TEXT, line_text=TEXT, **_SOURCE)
 SET_ASIDE_LINES = schema_of(**_ARRIVAL, file_name=TEXT, line_text=TEXT, reason=TEXT, **_SOURCE)
 EVENT_LOG = schema_of(
     **_ARRIVAL,
@@ -114,7 +118,7 @@ FACT_TABLE = "fact_shipment_events"
 # The star schema, dimensions first. The first column of each table is its primary key.
 STAR_SCHEMA = {HUB_TABLE: HUBS, PARTNER_TABLE: PARTNERS, DATE_TABLE: DATES, FACT_TABLE: FACTS}
 
-# What the tables promise beyond their types and primary keys: columns without nulls, and natural keys.
+# What the tables promise beyond their types and primary keys: columns without nulls, natural and foreign keys.
 REQUIRED_COLUMNS = {
     HUB_TABLE: ("hub_id", "hub_code", "hub_city"),
     PARTNER_TABLE: ("partner_id", "partner_name"),
@@ -122,6 +126,7 @@ REQUIRED_COLUMNS = {
     FACT_TABLE: ("event_id", *EVENT_KEY),
 }
 NATURAL_KEYS = {HUB_TABLE: ("hub_code",), PARTNER_TABLE: ("partner_name",), FACT_TABLE: EVENT_KEY}
+FOREIGN_KEYS = {"hub_id": HUB_TABLE, "partner_id": PARTNER_TABLE, "date_key": DATE_TABLE}
 
 INPUT_TABLES = {
     "raw_events": RAW_EVENTS,

@@ -1,27 +1,27 @@
 """Reading the named tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from scanhouse.operators.json_lines import decode_lines
-from scanhouse.schemas import INPUT_TABLES, STAR_SCHEMA
+from scanhouse.operators.skew import lookup_join
+from scanhouse.runtime import materialize
+from scanhouse.schemas import INPUT_TABLES, RAW_EVENTS, SOURCE_COLUMNS, STAR_SCHEMA
 from scanhouse.sources.frames import conform
 from scanhouse.sources.star_schema import StarSchema
 from scanhouse.sources.warehouse import Warehouse
 from scanhouse.sources.zones import Lake
 
-# Sequence numbers from a lake tell a batch's rows apart, but give their order only within a stretch of a file.
-_IN_LAKE = {
-    "raw_lines": lambda lake: lake.raw.read_lines().withColumnRenamed("ingest_seq", "line_seq"),
-    "raw_events": lambda lake: decode_lines(lake.raw.read_lines()).where("NOT is_malformed"),
-    "processed_events": lambda lake: lake.processed.read(),
-}
+# A row counter of Spark's has the number of the task above this many bits.
+_COUNTER_BITS = 33
 
 
 class Tables(StarSchema):
     """A folder with one ``<table>.parquet`` file or subfolder per table, read with the declared schemas.
 
     The folder may instead be the root of a :class:`Warehouse`, of a :class:`Lake`, or of both. The
-    warehouse then supplies the star schema, and the lake the raw lines, raw events and processed events.
+    warehouse then supplies the star schema, and the lake the raw lines, raw events and processed events,
+    numbered in the order in which the jobs take them. An event has landed when its file was last written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -33,14 +33,22 @@ class Tables(StarSchema):
     def table(self, name: str) -> DataFrame:
         if self._warehouse and name in STAR_SCHEMA:
             return self._warehouse.table(name)
-        if name in _IN_LAKE and self._lake.raw.root.exists():
-            return conform(_IN_LAKE[name](self._lake), INPUT_TABLES[name])
+        if name in ("raw_lines", "raw_events", "processed_events") and self._lake.raw.root.exists():
+            return conform(self._from_lake(name), INPUT_TABLES[name])
         return self.spark.read.schema((STAR_SCHEMA | INPUT_TABLES)[name]).parquet(f"{self.folder}/{name}.parquet")
 
     @property
     def raw_events(self) -> DataFrame:
+        """The raw events. A lake with a malformed line is refused, since that line's event is unknown."""
         return self.table("raw_events")
 
+    @property
+    def raw_records(self) -> DataFrame:
+        """The raw events as the transform sees them: with ``is_malformed`` rows for a lake's malformed lines."""
+        if self._lake.raw.root.exists():
+            return self._lake_records().select(*RAW_EVENTS.names, "is_malformed")
+        return self.raw_events.withColumn("is_malformed", F.lit(False))
+
     @property
     def raw_lines(self) -> DataFrame:
         return self.table("raw_lines")
@@ -52,3 +60,29 @@ class Tables(StarSchema):
     @property
     def region_changes(self) -> DataFrame:
         return self.table("hub_region_changes")
+
+    def _from_lake(self, name: str) -> DataFrame:
+        if name == "processed_events":
+            return self._in_arrival_order(self._lake.processed.read())
+        if name == "raw_lines":
+            lines = materialize(self._lake.raw.read_lines(), "lines")
+            return self._in_arrival_order(lines).withColumnRenamed("ingest_seq", "line_seq")
+        records = self._lake_records()
+        if line := records.where("is_malformed").select("batch_date", "file_name").first():
+            raise ValueError(f"a line in {line.file_name} of {line.batch_date} is malformed; see salvage_raw_lines")
+        return records
+
+    def _lake_records(self) -> DataFrame:
+        return self._in_arrival_order(materialize(decode_lines(self._lake.raw.read_lines()).drop("line_text"), "records"))
+
+    def _in_arrival_order(self, rows: DataFrame) -> DataFrame:
+        """Add ``landed_at``, and make ``ingest_seq``, which rises only along a stretch of a file, rise throughout."""
+        stretch = ["batch_date", *SOURCE_COLUMNS]
+        key = F.struct(F.xxhash64(*stretch), F.hash(*stretch)).cast("struct<high: long, low: int>").alias("stretch")
+        files = self._lake.raw.arrivals().withColumnRenamed("file_name", "source_file")
+        stretches = rows.select(*stretch).distinct().join(files, stretch[:2], "left")
+        # This window has no partitions, but also just one row per stretch of a file.
+        ranks = stretches.select(key, "landed_at", F.row_number().over(Window.orderBy(*stretch)).cast("long").alias("rank"))
+        overall = F.shiftleft("rank", _COUNTER_BITS) + F.col("ingest_seq") % (1 << _COUNTER_BITS)
+        ranked = lookup_join(rows.select("*", key), ranks, ["stretch"], spread_by="ingest_seq")
+        return ranked.withColumn("ingest_seq", F.when(F.isnull("source_file"), F.col("ingest_seq")).otherwise(overall))

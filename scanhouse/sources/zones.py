@@ -1,22 +1,24 @@
 """The data lake: raw JSON lines and Parquet zones, each with one folder per batch day."""
 
 import re
-import sys
 from collections.abc import Iterable, Sequence
 from datetime import date
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scanhouse import schemas
+from scanhouse.days import batch_days, in_batches
 from scanhouse.functions.times import from_epoch_micros
+from scanhouse.functions.values import nan_as_null
+from scanhouse.operators.json_lines import decode_lines, sound_records, with_extra_fields
 from scanhouse.runtime import shuffle_partitions
-from scanhouse.sources.files import Folder
+from scanhouse.sources.files import Folder, literal_pattern
 from scanhouse.sources.frames import by_folder, conform, empty_frame, read_parquet, replacing
 
 _DAY_PARTS = ("year", "month", "day")
-_LARGEST_DOUBLE = sys.float_info.max
 
 
 class MissingDayError(FileNotFoundError):
@@ -33,6 +35,11 @@ class _DayFolders:
     def folder(self, day: date) -> Folder:
         return self.root / f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
+    def days(self) -> dict[date, int]:
+        """The days that have a folder, each with the time at which the store says that it last changed."""
+        folders = self.root.files("year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/day=[0-9][0-9]")
+        return {date(*map(int, re.findall(r"=(\d+)", folder.path)[-3:])): folder.modified for folder in folders}
+
     def missing(self, days: Iterable[date]) -> list[date]:
         """Those of ``days`` that have no folder."""
         return [day for day in days if not self.folder(day).exists()]
@@ -59,7 +66,8 @@ class RawZone(_DayFolders):
     """
 
     # Spark's text writer, which lands lines unchanged, insists on naming its files *.txt.
-    _READ_OPTIONS = {"pathGlobFilter": "{*.json,part-*.txt}", "recursiveFileLookup": "true"}
+    _FILE_NAMES = ("*.json", "part-*.txt")
+    _READ_OPTIONS = {"pathGlobFilter": f"{{{','.join(_FILE_NAMES)}}}", "recursiveFileLookup": "true"}
     # Spark pads the numbers in its file names to five digits; more would not sort in order.
     _MAX_FILES = 100_000
 
@@ -68,11 +76,17 @@ class RawZone(_DayFolders):
 
         A delivery has its own subfolder in each day: a new one keeps the day's earlier files, and
         landing one again replaces it. Name deliveries so that later ones sort later.
+
+        JSON has neither NaN nor infinity. The first becomes null, the second 1e999, which reads back as infinity.
         """
-        # JSON has neither NaN nor infinity: the first becomes null, the second the largest double.
-        weight = F.col("weight_kg")
-        finite = F.when(F.abs(weight) == float("inf"), F.signum(weight) * _LARGEST_DOUBLE)
-        events = events.withColumn("weight_kg", finite.when(~F.isnan(weight), weight))
+        events = events.withColumn("weight_kg", nan_as_null(F.col("weight_kg")))
+        # Spark's JSON writer cannot spell 1e999, so the rare day that needs it is landed as ready-made lines.
+        if days := batch_days(events.where(F.col("weight_kg").isin(float("inf"), float("-inf")))):
+            record = F.to_json(F.struct(*schemas.EVENT_FIELDS), {"ignoreNullFields": "false"})
+            text = F.regexp_replace(record, '"weight_kg":"(-?)Infinity"', r'"weight_kg":$1\1e999')
+            lines = events.where(in_batches(days)).withColumns({"line_seq": F.col("ingest_seq"), "line_text": text})
+            self.land_lines(lines, delivery)
+            events = events.where(~in_batches(days))
         writer = self._delivery(events, delivery, "ingest_seq", schemas.EVENT_FIELDS)
         writer.json(self.root.path, ignoreNullFields=False)
 
@@ -98,31 +112,30 @@ class RawZone(_DayFolders):
 
     def read_events(self, days: Sequence[date] | None = None) -> DataFrame:
         """``batch_date`` and the eight event fields of some or all days. A malformed line fails the job."""
-        reader = self.spark.read.options(**self._READ_OPTIONS, mode="FAILFAST")
-        events = reader.schema(schemas.EVENT).json(self._paths(days))
-        weight = F.col("weight_kg")
-        as_sent = F.when(F.abs(weight) == _LARGEST_DOUBLE, weight * float("inf")).otherwise(weight)
-        return events.select(_batch_date_of_file(), *schemas.EVENT_FIELDS).withColumn("weight_kg", as_sent)
+        return sound_records(decode_lines(self.read_lines(days))).select("batch_date", *schemas.EVENT_FIELDS)
 
     def read_lines(self, days: Sequence[date] | None = None) -> DataFrame:
         """The undecoded lines of some or all days, with the columns that tell their arrival order."""
+        return self.read_files(self._paths(days))
+
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """Like :meth:`read_lines`, for some files or folders of the zone."""
         reader = self.spark.read.options(**self._READ_OPTIONS, lineSep="\n")
-        return number_lines(_located(reader.text(self._paths(days))))
+        return number_lines(_located(reader.text([literal_pattern(path) for path in paths])))
+
+    def file_sizes(self, day: date) -> dict[str, int]:
+        """The size of each file that :meth:`read_lines` reads for a day, by its ``file_name``."""
+        return {
+            name: file.bytes
+            for name, file in self.folder(day).all_files().items()
+            if not re.search(r"(^|/)[_.]", name) and any(fnmatchcase(name.split("/")[-1], kind) for kind in self._FILE_NAMES)
+        }
 
     def arrivals(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The ``batch_date`` of each file and when it ``landed_at``, from the listing alone."""
+        """The ``batch_date`` and ``file_name`` of each file and when it ``landed_at``, from the listing alone."""
         files = self.spark.read.format("binaryFile").options(**self._READ_OPTIONS).load(self._paths(days))
         landed_at = from_epoch_micros(F.unix_micros("modificationTime"))
-        return files.select(_batch_date_of_file(), landed_at.alias("landed_at"))
-
-    def stream_lines(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
-        """The lines of all present and future files. :func:`number_lines` puts a micro-batch in order."""
-        self.root.create()
-        # By default Spark silently skips a file that was written over a week before the newest one.
-        reader = self.spark.readStream.options(**self._READ_OPTIONS, lineSep="\n", maxFileAge="36500d")
-        if max_bytes_per_trigger:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-        return _located(reader.text(self.root.path))
+        return files.select(_batch_date_of_file(), _file_in_day().alias("file_name"), landed_at.alias("landed_at"))
 
 
 def _path_from_year() -> Column:
@@ -135,8 +148,14 @@ def _batch_date_of_file() -> Column:
     return F.make_date(path.substr(1, 4), path.substr(12, 2), path.substr(19, 2)).alias("batch_date")
 
 
+def _file_in_day() -> Column:
+    """The file's path within its day's folder. Spark gives it with the escapes of a URI, in which + is no space."""
+    escaped = F.substr(_path_from_year(), F.lit(22))
+    return F.when(escaped.contains("%"), F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))).otherwise(escaped)
+
+
 def _located(text: DataFrame) -> DataFrame:
-    file_in_day = F.substr(_path_from_year(), F.lit(22))
+    file_in_day = _file_in_day()
     return text.select(
         _batch_date_of_file(),
         file_in_day.alias("file_name"),
@@ -182,13 +201,23 @@ class DayZone(_DayFolders):
 
 
 class Lake:
-    """All the zones, side by side under one root."""
+    """All the zones, side by side under one root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``extra_fields``, processed and quarantined rows keep the JSON keys beyond the event fields, in one
+    column of that name. A key that first comes on a later day thus changes no schema and no earlier file.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, extra_fields: bool = False):
         self.spark = spark
+        self.keeps_extra_fields = extra_fields
+        extra = list(schemas.schema_of(extra_fields=schemas.EXTRA_FIELDS)) if extra_fields else []
         self.raw = RawZone(spark, f"{root}/raw")
-        self.processed = DayZone(spark, f"{root}/processed", schemas.PROCESSED_ZONE)
-        self.quarantine = DayZone(spark, f"{root}/quarantine", schemas.QUARANTINE_ZONE)
+        self.processed = DayZone(spark, f"{root}/processed", StructType([*schemas.PROCESSED_ZONE, *extra]))
+        self.quarantine = DayZone(spark, f"{root}/quarantine", StructType([*schemas.QUARANTINE_ZONE, *extra]))
         self.malformed = DayZone(spark, f"{root}/malformed", schemas.MALFORMED_ZONE)
         self.rejects = DayZone(spark, f"{root}/rejects", schemas.REJECT_ZONE)
         self.repaired = DayZone(spark, f"{root}/repaired", schemas.REPAIRED_ZONE)
+
+    def decode(self, lines: DataFrame) -> DataFrame:
+        """Decoded lines with all that this lake keeps of them."""
+        return with_extra_fields(decode_lines(lines)) if self.keeps_extra_fields else decode_lines(lines)

@@ -1,13 +1,11 @@
 """From a stream of raw scans to events, each exactly once."""
 
 from abc import abstractmethod
-from collections.abc import Collection
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanhouse.functions.times import parse_event_time, week_start
+from scanhouse.functions.times import parse_event_time
 from scanhouse.functions.values import canonical_uuid, computed_once
 from scanhouse.operators.cleaning import valid_events
 from scanhouse.operators.facts import first_arrivals
@@ -15,8 +13,8 @@ from scanhouse.operators.history import count_by_day, not_among, possible_matche
 from scanhouse.runtime import cached
 from scanhouse.schemas import EVENT_KEY, EVENT_LOG
 from scanhouse.sources.files import Folder
-from scanhouse.sources.frames import appending, by_folder, conform, read_parquet
 from scanhouse.sources.zones import number_lines
+from scanhouse.streaming.day_log import DayLog
 from scanhouse.streaming.live_table import LiveTable
 
 
@@ -29,7 +27,7 @@ def trackable_scans(feed: DataFrame) -> DataFrame:
 
 
 class EventLog:
-    """The first copy of every event that a stream has seen, as Parquet with one folder per week.
+    """The first copy of every event that a stream has seen, as Parquet with one folder per day.
 
     A repeat may come at any time, so no watermark could ever evict a key from Spark's state store,
     and the state would grow as large as the feed. The log grows too, but on shared storage, and a
@@ -37,7 +35,7 @@ class EventLog:
     """
 
     def __init__(self, folder: Folder):
-        self.folder = folder
+        self._log = DayLog(folder, EVENT_LOG)
 
     def admit(self, scans: DataFrame, micro_batch: int) -> DataFrame:
         """Log the events among ``scans`` that no earlier micro-batch had, and return them.
@@ -47,19 +45,9 @@ class EventLog:
         logged_columns = [name for name in scans.columns if name in EVENT_LOG.names]
         with cached(first_arrivals(scans.select(*logged_columns))) as firsts:
             events_by_day = count_by_day(firsts)
-            unseen = not_among(firsts, possible_matches(self._weeks_of(events_by_day), firsts, events_by_day))
-            if events_by_day:
-                self._append(unseen.withColumn("micro_batch", F.lit(micro_batch)))
-        return self._weeks_of(events_by_day).where(F.col("micro_batch") == micro_batch)
-
-    def _append(self, events: DataFrame) -> None:
-        days = by_folder(conform(events, EVENT_LOG).withColumn("day", F.col("event_time").cast("date")), "day")
-        weeks = days.withColumn("week", week_start(F.col("day"))).sortWithinPartitions("week", "day").drop("day")
-        appending(weeks).partitionBy("week").parquet(self.folder.path)
-
-    def _weeks_of(self, days: Collection[date]) -> DataFrame:
-        weeks = {f"week={day - timedelta(days=day.weekday())}" for day in days}
-        return read_parquet(self.folder.spark, EVENT_LOG, self.folder.existing(weeks))
+            unseen = not_among(firsts, possible_matches(self._log.read(events_by_day), firsts, events_by_day))
+            self._log.append(unseen.withColumn("micro_batch", F.lit(micro_batch)), events_by_day)
+        return self._log.read(events_by_day).where(F.col("micro_batch") == micro_batch)
 
 
 class EventTable(LiveTable):

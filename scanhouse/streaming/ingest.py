@@ -16,6 +16,8 @@ from scanhouse.sources.warehouse import Warehouse
 from scanhouse.sources.zones import number_lines
 from scanhouse.streaming.queries import start_query
 
+_WITHDRAWN = "file_withdrawn"
+
 
 class StreamIngest:
     """Loads each micro-batch row by row: bad lines are set aside with a reason and never stop the stream.
@@ -32,23 +34,30 @@ class StreamIngest:
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``lines`` from where the last run stopped: at an interval, or until it has caught up.
 
-        ``lines`` is :meth:`RawZone.stream_lines`, or any other stream with the columns ``batch_date``,
+        ``lines`` comes from a :class:`RawFeed`, or is any other stream with the columns ``batch_date``,
         ``ingest_seq``, ``file_name`` and ``line_text``.
         """
         return start_query(lines, self.load_micro_batch, (self.root / "checkpoint").path, every)
 
     def set_aside(self) -> DataFrame:
-        """The lines that were not loaded, each once, with their text, place and ``reason``."""
-        return self._set_aside.read()
+        """The lines that were not loaded, each once, with their text, place and ``reason``.
+
+        Those of a delivery that was landed again give way to the lines of its new files.
+        """
+        rows, is_withdrawal = self._set_aside.read(), F.col("reason") == _WITHDRAWN
+        current = rows.where(~is_withdrawal).join(rows.where(is_withdrawal), ["batch_date", "file_name"], "left_anti")
+        return current.select(*rows.columns)
 
     def load_micro_batch(self, lines: DataFrame, micro_batch: int) -> None:
         records = enrich(decode_lines(number_lines(lines))).withColumn("reason", _reason_to_set_aside())
         is_bad = F.col("reason") != ""
         only_if_bad = {name: F.when(is_bad, F.col(name)) for name in ("file_name", "line_text")}
         with cached(records.withColumns(only_if_bad)) as records:
+            withdrawals = lines.where(F.isnull("line_text")).withColumn("reason", F.lit(_WITHDRAWN))
+            aside = records.where(is_bad).unionByName(withdrawals, allowMissingColumns=True)
             concurrently(
                 lines.sparkSession,
-                lambda: self._set_aside.write(micro_batch, records.where(is_bad).hint("rebalance")),
+                lambda: self._set_aside.write(micro_batch, aside.hint("rebalance")),
                 lambda: load_storable(self.warehouse, records.where(~is_bad)),
             )
 

@@ -25,4 +25,10 @@ class QualityMonitor(LiveTable):
             .otherwise("valid_lines")
         )
         files = decode_lines(feed, keep_blank=True).withColumn("kind", kind).groupBy(*self.key)
-        return files.agg(F.count("*").alias("line_count"), *(F.count_if(F.col("kind") == k).alias(k) for k in _KINDS))
+        # A row without text withdraws its file, whose delivery has been landed again.
+        line_count = F.when(F.count("*") == F.count("line_text"), F.count("*")).alias("line_count")
+        return files.agg(line_count, *(F.count_if(F.col("kind") == name).alias(name) for name in _KINDS))
+
+    def read(self) -> DataFrame:
+        """The counts of the files that have not been replaced."""
+        return super().read().dropna(subset="line_count")

@@ -1,16 +1,19 @@
 """Live tables with one row per shipment."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanhouse.functions.times import epoch_micros, from_epoch_micros
 from scanhouse.functions.values import has_status, time_if
 from scanhouse.operators.dedupe import arrival_order, last_per_key
-from scanhouse.operators.skew import find_hot_keys, salted_join
+from scanhouse.operators.skew import lookup_join
 from scanhouse.runtime import concurrently
 from scanhouse.schemas import BIGINT, DELIVERED, PICKED_UP, TEXT, UTC_TIME, schema_of
 from scanhouse.sources.files import staged
 from scanhouse.sources.versions import Versions
+from scanhouse.streaming.day_log import DayLog
 from scanhouse.streaming.events import EventTable, trackable_scans
 from scanhouse.streaming.live_table import LiveTable
 
@@ -46,7 +49,7 @@ class DeliveryDeadlines(LiveTable):
 
     The clock is the greatest event time in the feed. A shipment's state has a fixed size: its first
     pickup and its first and last delivery. That settles which delivery counts unless the pickup
-    lies between the two, and only then is the log of delivery times since that pickup consulted.
+    lies between the two. Only then are the days in between looked up in a log of delivery times.
     """
 
     schema = schema_of(shipment_id=TEXT, picked_up_at=UTC_TIME, delivered_at=UTC_TIME, outcome=TEXT)
@@ -55,32 +58,26 @@ class DeliveryDeadlines(LiveTable):
     def __init__(self, spark: SparkSession, root: str, snapshot_every: int = 100, hours: int = 72):
         super().__init__(spark, root, snapshot_every)
         self.hours = hours
-        self._deliveries = Versions(self.root / "deliveries", schema_of(shipment_id=TEXT, delivery=UTC_TIME))
+        self._deliveries = DayLog(self.root / "deliveries", schema_of(shipment_id=TEXT, event_time=UTC_TIME))
         self._pending = Versions(self.root / "pending", self.schema)
 
     def follow(self, feed: DataFrame) -> DataFrame:
-        """Rows of three kinds: the one ``clock``, one per ``shipment``, and one per distinct ``delivery``."""
-        kinds = (
-            F.when(has_status(DELIVERED), F.lit(["clock", "shipment", "delivery"]))
-            .when(has_status(PICKED_UP), F.lit(["clock", "shipment"]))
-            .otherwise(F.lit(["clock"]))
-        )
-        kind = F.col("kind")
-        return (
-            trackable_scans(feed)
-            .withColumn("kind", F.explode(kinds))
-            .groupBy(
-                kind,
-                F.when(kind != "clock", F.col("shipment_id")).alias("shipment_id"),
-                F.when(kind == "delivery", F.col("event_time")).alias("delivery"),
-            )
+        """Rows of three kinds: the one ``clock`` and one per ``shipment``, which have state, and each ``delivery``."""
+        scans, time = trackable_scans(feed), F.col("event_time")
+        is_milestone = F.col("status").isin(PICKED_UP, DELIVERED)
+        kind = F.explode(F.when(is_milestone, F.lit(["clock", "shipment"])).otherwise(F.lit(["clock"])))
+        states = (
+            scans.withColumn("kind", kind)
+            .groupBy("kind", F.when(F.col("kind") == "shipment", F.col("shipment_id")).alias("shipment_id"))
             .agg(
                 F.min(time_if(PICKED_UP)).alias("picked_up_at"),
                 F.min(time_if(DELIVERED)).alias("first_delivery"),
                 F.max(time_if(DELIVERED)).alias("last_delivery"),
-                F.max("event_time").alias("newest"),
+                F.max(time).alias("event_time"),
             )
         )
+        deliveries = scans.where(has_status(DELIVERED)).select(F.lit("delivery").alias("kind"), "shipment_id", time)
+        return states.unionByName(deliveries, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, micro_batch: int) -> None:
         """Every action on ``rows`` would update the state anew, so they are written out once first."""
@@ -89,15 +86,17 @@ class DeliveryDeadlines(LiveTable):
 
     def _judge(self, updated: DataFrame, micro_batch: int) -> None:
         """Judge the shipments with news, and those still pending, whose deadline the clock may have passed."""
-        oldest_unsettled = F.min(F.when(_pickup_between_deliveries(), F.col("picked_up_at")))
-        (clock, look_back_to), _ = concurrently(
-            self.root.spark,
-            updated.agg(epoch_micros(F.max("newest")), epoch_micros(oldest_unsettled)).first,
-            lambda: self._deliveries.write(micro_batch, updated.where(F.col("kind") == "delivery")),
-        )
+        is_delivery, is_unsettled = F.col("kind") == "delivery", _pickup_between_deliveries()
+        clock, delivery_days, *unsettled_days = updated.agg(
+            epoch_micros(F.max("event_time")),
+            F.collect_set(F.when(is_delivery, F.col("event_time").cast("date"))),
+            F.min(F.when(is_unsettled, F.col("picked_up_at").cast("date"))),
+            F.max(F.when(is_unsettled, F.col("last_delivery").cast("date"))),
+        ).first()
         if clock is None:
             return
-        news = self._match_deliveries(updated.where("kind = 'shipment' AND picked_up_at IS NOT NULL"), look_back_to)
+        self._deliveries.append(updated.where(is_delivery).distinct(), delivery_days)
+        news = self._match_deliveries(updated.where("kind = 'shipment' AND picked_up_at IS NOT NULL"), *unsettled_days)
         _, pending = self._pending.latest(before=micro_batch)
         quiet = pending.join(news, "shipment_id", "left_anti").withColumnRenamed("outcome", "stored_outcome")
         judged = quiet.unionByName(news, allowMissingColumns=True).withColumn("outcome", self._outcome(clock))
@@ -107,19 +106,18 @@ class DeliveryDeadlines(LiveTable):
             lambda: self._pending.write(micro_batch, judged.where(F.col("outcome") == "pending")),
         )
 
-    def _match_deliveries(self, shipments: DataFrame, look_back_to: int | None) -> DataFrame:
+    def _match_deliveries(self, shipments: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
         """Each shipment's ``picked_up_at`` and ``delivered_at``, its first delivery at or after the pickup."""
 
         def if_after_pickup(time: str) -> Column:
             return F.when(F.col(time) >= F.col("picked_up_at"), F.col(time)).alias("delivered_at")
 
         matched = shipments.select("shipment_id", "picked_up_at", if_after_pickup("first_delivery"))
-        if look_back_to is None:
+        if first_day is None:
             return matched
-        logged = self._deliveries.read().where(F.col("delivery") >= from_epoch_micros(F.lit(look_back_to)))
         unsettled = shipments.where(_pickup_between_deliveries()).select("shipment_id", "picked_up_at")
-        candidates = salted_join(logged, unsettled, find_hot_keys(logged, self.key), spread_by="delivery")
-        matched = matched.union(candidates.select("shipment_id", "picked_up_at", if_after_pickup("delivery")))
+        candidates = lookup_join(self._deliveries.read_between(first_day, last_day), unsettled, self.key, "event_time")
+        matched = matched.union(candidates.select("shipment_id", "picked_up_at", if_after_pickup("event_time")))
         return matched.groupBy("shipment_id", "picked_up_at").agg(F.min("delivered_at").alias("delivered_at"))
 
     def _outcome(self, clock: int) -> Column:

@@ -2,7 +2,7 @@
 
 import json
 
-from scanhouse.operators.json_lines import decode_lines, object_keys
+from scanhouse.operators.json_lines import decode_lines, object_keys, with_extra_fields
 from scanhouse.schemas import EVENT_FIELDS, RAW_LINES
 from tests.support import frame, garbled, json_line, numbered, values
 
@@ -63,3 +63,22 @@ def test_only_exact_top_level_keys_count(spark):
 def test_keys_are_listed_once_whatever_their_values(spark):
     texts = ['{"a": null, "b": {"c": 1}, "a": 2, "weight_kg": "heavy"}', "{}", "[1]", '{"a": 1} {"b": 2}']
     assert values(object_keys(lines(spark, *texts)), "keys") == [[], ["a", "b", "weight_kg"]]
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["12345678.5", "1e3", "1.50", "-0", "1E+400", "1" * 30]
+    texts = [f'{{"hub_cit\\u0079" : {n} , "status": ": 1.0,\\": 2.0}}", "weight_k\\u0067": 2e0, "hub_code":{n}}}' for n in numbers]
+
+    found = values(decode_lines(lines(spark, *texts)), "line_seq", "hub_city", "hub_code", "status", "weight_kg")
+
+    assert [row[1:] for row in found] == [(number, number, ': 1.0,": 2.0}', 2) for number in numbers]
+
+
+def test_extra_fields_keep_their_type_and_whole_value(spark):
+    extras = {"a": "1", "b": 1, "c": "true", "d": False, "e": ["s", {}], "f": {"status": None}, "": "", "é": '\\"' * 9000}
+    text = f'{{"a": 0, "gone": 1, "status": "x", {json.dumps(extras)[1:-1]}, "gone": null}}'
+
+    (found,) = values(with_extra_fields(decode_lines(lines(spark, text))), "extra_fields")
+
+    assert {name: value if kind == "string" else json.loads(value) for name, kind, value in found} == extras
+    assert [kind for _, kind, _ in found] == "string number string boolean array object string string".split()

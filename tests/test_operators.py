@@ -124,7 +124,7 @@ def test_percentiles_are_exact_whatever_the_cell_width(spark, cell_width):
         assert figures == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize(("broadcast_rows", "kept"), [("0", 13 * 30), ("10", 5 + 8 * 30), ("63", 12 + 30), ("64", 22)])
+@pytest.mark.parametrize(("broadcast_rows", "kept"), [("0", 13 * 30), ("10", 22 + 13), ("63", 22), ("64", 22)])
 def test_only_the_history_that_can_match_is_kept(spark, broadcast_rows, kept):
     def at_end_of(day):
         return datetime(2026, 1, 1) + timedelta(days=day, microseconds=-1)

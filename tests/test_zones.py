@@ -1,6 +1,8 @@
 """Landing and reading raw files, and replacing the days of a Parquet zone. Damaged lines are made up for the tests."""
 
 import json
+import math
+import sys
 from pathlib import Path
 
 import pytest
@@ -72,7 +74,7 @@ def test_only_the_json_files_of_the_requested_days_are_read(lake):
     drop_file(lake.raw, DAY_2, "scans.json", "not JSON")
 
     assert values(lake.raw.read_events([DAY_1]), "shipment_id") == [shipment(1), shipment(2)]
-    with pytest.raises(Exception, match="FAILFAST"):
+    with pytest.raises(Exception, match="a line in scans.json of 2027-01-02 is malformed"):
         lake.raw.read_events([DAY_2]).collect()
     with pytest.raises(MissingDayError, match="2027-01-03"):
         lake.raw.read_events([DAY_1, DAY_3])
@@ -99,3 +101,21 @@ def test_replacing_days_empties_those_without_rows_and_spares_the_others(spark,
 
     assert values(zone.read(), "batch_date", "shipment_id") == [(DAY_1, shipment(4)), (DAY_3, shipment(3))]
     assert data_files(zone.folder(DAY_3)) == spared
+
+
+def test_two_records_on_one_line_fail_the_reader_instead_of_losing_one(lake):
+    drop_file(lake.raw, DAY_1, "scans.json", json_line(1) + json_line(2))
+
+    with pytest.raises(Exception, match="is malformed"):
+        lake.raw.read_events().count()
+
+
+def test_the_largest_and_infinite_weights_survive_landing(spark, lake):
+    weights = [-math.inf, -sys.float_info.max, sys.float_info.max, math.inf]
+    city = '"weight_kg":"Infinity"'
+    scans = [scan(weight_kg=weight, hub_city=city) for weight in weights] + [scan(batch_date=DAY_2, weight_kg=weights[2])]
+
+    lake.raw.land(raw_frame(spark, *scans), "first")
+
+    assert values(lake.raw.read_events([DAY_1]), "weight_kg", "hub_city") == [(weight, city) for weight in weights]
+    assert values(lake.raw.read_events([DAY_2]), "weight_kg") == [weights[2]]
