@@ -79,12 +79,14 @@ def region_month_subtotals(facts: DataFrame, hubs: DataFrame, dates: DataFrame)
     return (
         facts.join(hubs, "hub_id")
         .join(dates, "date_key")
+        .groupBy("shipment_id", *place, *time)
+        .agg(F.count("*").alias("events"), F.count_if("is_delayed").alias("delays"))
         .groupingSets(levels, *place, *time)
         .agg(
             place_level.alias("place_level"),
             time_level.alias("time_level"),
-            F.count("*").alias("event_count"),
-            F.count_if("is_delayed").alias("delayed_count"),
+            F.sum("events").alias("event_count"),
+            F.sum("delays").alias("delayed_count"),
             F.count_distinct("shipment_id").alias("shipment_count"),
         )
         .select("place_level", "time_level", *place, *time, "event_count", "delayed_count", "shipment_count")

@@ -10,22 +10,21 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanhouse.runtime import concurrently
+from scanhouse.operators.skew import max_broadcast_rows
+from scanhouse.runtime import checkpointed, concurrently
+from scanhouse.sources.files import Folder
 from scanhouse.sources.frames import read_parquet, union_all
-from scanhouse.sources.star_schema import StarSchema, read_only_sql
+from scanhouse.sources.star_schema import StarSchema, read_only_sql, split_statements
+from scanhouse.sources.versions import Versions
 
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
-_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
-_UP_TO_SEMICOLON = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
-_NAME = re.compile(r"^\s*--\s*name:\s*([A-Za-z]\w*)\s*$", re.MULTILINE)
+_NAME = re.compile(r"^\s*--\s*(?:name|lookup):\s*([A-Za-z]\w*)\s*$", re.MULTILINE)
+_LOOKUP = re.compile(r"^\s*--\s*lookup:", re.MULTILINE)
 
 
 def named_statements(script: str) -> dict[str, str]:
-    """The statements of a script, each under the name in its ``-- name:`` comment or else ``statement_<n>``."""
-    pieces = _UP_TO_SEMICOLON.findall(script)
-    statements = [piece.strip() for piece in pieces if re.sub(_COMMENT, "", piece, flags=re.DOTALL).strip()]
+    """A script's statements, each under the name in its ``-- name:`` or ``-- lookup:`` comment or ``statement_<n>``."""
     named = {}
-    for number, statement in enumerate(statements, start=1):
+    for number, statement in enumerate(split_statements(script), start=1):
         heading = _NAME.search(statement)
         name = heading[1] if heading else f"statement_{number}"
         if name in named:
@@ -41,21 +40,67 @@ def run_report(
 ) -> dict[str, DataFrame]:
     """Write each query's answer, even an empty one, to ``output/<name>`` and return the saved answers.
 
-    Without ``sql_file`` the eight standard questions are asked. All queries are analysed before any
-    runs, and then run side by side. An answer that is already there is an error, not replaced.
+    Without ``sql_file`` the eight standard questions are asked. All queries are analysed before any answer is
+    written, and then run side by side. Each replaces its earlier answer, so a report can simply be run again.
+
+    A statement headed ``-- lookup: <name>`` is not saved. It is computed once and counted, and later statements
+    can join it by that name; it is broadcast if it has few rows, so keep its columns narrow.
     """
-    source = Path(sql_file) if sql_file else resources.files(__package__) / "standard_report.sql"
+    return _save(_answers(tables, sql_file, parameters), output)
+
+
+def restate_report(
+    tables: StarSchema, output: str, edition: int, sql_file: str | None = None, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Like :func:`run_report`, but return how each ``report`` differs from the answer that it replaces.
+
+    Beside ``rows_before`` and ``rows_after`` stand the ``withdrawn_rows`` and ``new_rows``; a changed figure is
+    both. The replaced answers are kept under the number of the ``edition``, so that a retry compares with them too.
+    """
+    answers, root = _answers(tables, sql_file, parameters), Folder(tables.spark, output)
+
+    def keep(name: str) -> DataFrame:
+        editions = Versions(root / f"_replaced/{name}", answers[name].schema.toNullable())
+        if editions.latest(before=edition + 1)[0] != edition:
+            editions.write(edition, read_parquet(tables.spark, editions.schema, root.existing([name])))
+        return editions.latest(before=edition + 1)[1]
+
+    before = concurrently(tables.spark, *(partial(keep, name) for name in answers))
+    return checkpointed(union_all(map(_differences, answers, before, _save(answers, output).values())))
+
+
+def _answers(tables: StarSchema, sql_file: str | None, parameters: Mapping[str, Any] | None) -> dict[str, DataFrame]:
+    source, answers = Path(sql_file) if sql_file else resources.files(__package__) / "standard_report.sql", {}
     tables.register_views()
-    answers = {
-        name: read_only_sql(tables.spark, statement, parameters)
-        for name, statement in named_statements(source.read_text(encoding="utf-8")).items()
-    }
+    for name, statement in named_statements(source.read_text(encoding="utf-8")).items():
+        rows = read_only_sql(tables.spark, statement, parameters)
+        if _LOOKUP.search(statement):
+            rows = checkpointed(rows)
+            (F.broadcast(rows) if rows.count() <= max_broadcast_rows(tables.spark) else rows).createOrReplaceTempView(name)
+        else:
+            answers[name] = rows
+    if not answers:
+        raise ValueError("the script holds only lookups")
+    return answers
+
+
+def _save(answers: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
+    spark = next(iter(answers.values())).sparkSession
 
     def save(name: str) -> DataFrame:
-        answers[name].write.parquet(f"{output}/{name}")
-        return read_parquet(tables.spark, answers[name].schema, [f"{output}/{name}"])
+        answers[name].write.mode("overwrite").parquet(f"{output}/{name}")
+        return read_parquet(spark, answers[name].schema, [f"{output}/{name}"])
+
+    return dict(zip(answers, concurrently(spark, *(partial(save, name) for name in answers))))
+
 
-    return dict(zip(answers, concurrently(tables.spark, *(partial(save, name) for name in answers))))
+def _differences(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    sides = (rows.select(F.struct("*").alias("row"), F.lit(rows is after).alias("is_after")) for rows in (before, after))
+    times = union_all(sides).groupBy("row").agg(F.count_if(~F.col("is_after")).alias("was"), F.count_if("is_after").alias("is"))
+    surplus = F.col("is") - F.col("was")
+    counts = {"rows_before": "was", "rows_after": "is", "withdrawn_rows": -surplus, "new_rows": surplus}
+    totals = (F.zeroifnull(F.sum(F.greatest(count, F.lit(0)))).alias(label) for label, count in counts.items())
+    return times.agg(F.lit(name).alias("report"), *totals)
 
 
 def row_counts(answers: Mapping[str, DataFrame]) -> DataFrame:

@@ -22,18 +22,19 @@ FROM per_city
 ORDER BY delay_pct DESC, hub_city
 LIMIT 5;
 
--- name: hub_weight_rank
+-- lookup: weight_ranks
 -- A weight's rank is one more than the events with weights ahead of it, so only distinct weights are sorted.
--- Spark broadcasts the ranks if they prove small, and otherwise splits the join's skewed partitions.
+-- The ranks are broadcast if they prove few. Otherwise Spark splits the skewed partitions of the join below.
 WITH weights AS (
     SELECT hub_id AS hub, weight_kg AS weight, count(*) AS events FROM fact_shipment_events GROUP BY ALL
-), ranks AS (
-    SELECT hub, weight, 1 - events + sum(events) OVER heaviest_first AS weight_rank
-    FROM weights
-    WINDOW heaviest_first AS (PARTITION BY hub ORDER BY weight DESC NULLS FIRST)
 )
+SELECT hub, weight, 1 - events + sum(events) OVER heaviest_first AS weight_rank
+FROM weights
+WINDOW heaviest_first AS (PARTITION BY hub ORDER BY weight DESC NULLS FIRST);
+
+-- name: hub_weight_rank
 SELECT shipment_id, hub_id, weight_kg, weight_rank
-FROM fact_shipment_events JOIN ranks ON hub_id <=> hub AND weight_kg <=> weight;
+FROM fact_shipment_events JOIN weight_ranks ON hub_id <=> hub AND weight_kg <=> weight;
 
 -- name: running_delivered
 SELECT *, sum(delivered_today) OVER hub_days AS running_delivered

@@ -1,38 +1,47 @@
 """Forecasting each hub's daily volume."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanhouse.runtime import checkpointed
 
-_PATTERN_DAYS = 12 * 7
-# Just under two weeks, so that a change which has held for one whole week carries the median.
-_LEVEL_DAYS = 13
+_NEWEST_DAYS_WEIGHT = 1_000_000
 
 
-def hub_volume_forecast(facts: DataFrame, horizon_days: int = 14) -> DataFrame:
+def hub_volume_forecast(
+    facts: DataFrame, horizon_days: int = 14, level_half_life: float = 6, pattern_half_life: float = 365
+) -> DataFrame:
     """``forecast_events`` beside ``actual_events`` for each hub and each of the last ``horizon_days``.
 
-    The forecast knows only the days before those. It is the hub's recent level times the factor of
-    the weekday. Both are medians, so an outage, a peak week or a runaway scanner does not echo on.
+    The forecast knows only the days before those. It is the hub's recent level times the factor of the
+    weekday. Both are medians, so an outage, a peak week or a runaway scanner does not echo on. They learn
+    from the last week and from every earlier one in which the hub has facts. A day's weight halves with every
+    ``level_half_life`` or ``pattern_half_life`` days of its age; by default, a change of level that has held
+    for a week carries the median.
     """
     days = checkpointed(facts.dropna(subset=["hub_id", "date_key"]).groupBy("hub_id", "date_key").count())
     first_day, last_day = (F.lit(day).cast("date") for day in days.agg(F.min("date_key"), F.max("date_key")).first())
     start = F.date_sub(last_day, horizon_days - 1)
-    hubs = days.where(F.col("date_key") < start).select("hub_id").distinct()
-    calendar = F.sequence(F.greatest(first_day, F.date_sub(start, _PATTERN_DAYS)), last_day)
-    series = hubs.withColumn("date_key", F.explode(calendar)).join(days, ["hub_id", "date_key"], "left").fillna(0)
-
     age = F.datediff(start, "date_key")
-    known = F.when(age > 0, F.col("count"))
-    week_mean = F.avg(known).over(Window.partitionBy("hub_id", F.ceil(age / 7)))
-    weekday_factor = F.median("against_week").over(Window.partitionBy("hub_id", F.weekday("date_key")))
-    level = F.median(F.when(age <= _LEVEL_DAYS, F.try_divide(known, "factor"))).over(Window.partitionBy("hub_id"))
+    week = F.ceil(age / 7).cast("int")
+
+    # Week 0 stands for the horizon. Weeks without facts are left out, so a reset clock adds one week and not years.
+    weeks = days.where(age > 0).select("hub_id", F.explode(F.array(week, F.lit(1), F.lit(0))).alias("week")).distinct()
+    opens = F.date_sub(start, 7 * F.col("week"))
+    calendar = F.sequence(F.greatest(opens, first_day), F.when(F.col("week") == 0, last_day).otherwise(F.date_add(opens, 6)))
+    series = weeks.withColumn("date_key", F.explode(calendar)).join(days, ["hub_id", "date_key"], "left").fillna(0)
+
+    def median(value: Column, half_life: float) -> Column:
+        weight = _NEWEST_DAYS_WEIGHT * F.pow(0.5, F.greatest(age, F.lit(0)) / half_life)
+        return F.percentile(value, 0.5, F.floor(weight) + 1)
+
+    known, by_hub = F.when(age > 0, F.col("count")), Window.partitionBy("hub_id")
+    weekday_factor = median(F.col("against_week"), pattern_half_life).over(Window.partitionBy("hub_id", F.weekday("date_key")))
     return (
         series.repartition("hub_id")
-        .withColumn("against_week", F.try_divide(known, week_mean))
+        .withColumn("against_week", F.try_divide(known, F.avg(known).over(Window.partitionBy("hub_id", "week"))))
         .withColumn("factor", F.coalesce(weekday_factor, F.lit(1.0)))
-        .withColumn("forecast_events", F.zeroifnull(level) * F.col("factor"))
+        .withColumn("level", F.zeroifnull(median(F.try_divide(known, "factor"), level_half_life).over(by_hub)))
         .where(age <= 0)
-        .select("hub_id", "date_key", F.col("count").alias("actual_events"), "forecast_events")
+        .select("hub_id", "date_key", F.col("count").alias("actual_events"), (F.col("level") * F.col("factor")).alias("forecast_events"))
     )

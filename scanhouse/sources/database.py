@@ -1,38 +1,79 @@
 """A copy of the star schema in a relational database, reached over JDBC."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from typing import Any
+from itertools import pairwise
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from scanhouse.runtime import runs_in_one_process
-from scanhouse.schemas import FACT_TABLE, FACTS, STAR_SCHEMA, TEXT, UTC_TIME
+from scanhouse.schemas import FACT_TABLE, FACTS, STAR_SCHEMA, UTC_TIME
+from scanhouse.sources.database_schema import PRIMARY_KEYS_ONLY, Constraints, create_statements
+from scanhouse.sources.files import staged
 from scanhouse.sources.star_schema import StarSchema
 
 SETTING_PREFIX = "spark.scanhouse.jdbc."
 
-_OPTIONAL_TEXT = ("region", "destination_pincode")
 _ROWS_PER_TRIP = "10000"
+_SAMPLED_IDS_PER_RANGE = 200
 
 # JDBC passes a timestamp through the JVM's own time zone, which shifts it and confuses the hours at which
 # clocks change. Times therefore travel as text in both directions.
 _TIME_AS_TEXT = 'CAST("event_time" AS VARCHAR(26)) AS "event_time"'
 
 
+class IdSummary(NamedTuple):
+    """Enough to tell whether two sets of event ids are equal without fetching either."""
+
+    count: int
+    highest: int
+    checksum: int
+
+    @classmethod
+    def of(cls, facts: DataFrame) -> "IdSummary":
+        return cls(*(int(value or 0) for value in facts.selectExpr(*_summary_of("event_id")).first()))
+
+
+def _hash_of(column: str) -> str:
+    """A hash of an id in arithmetic that every database shares: a square in one prime field, taken into another."""
+    mixed = f"MOD(MOD({column}, 2147483647) * 1103515245 + MOD({column}, 2147483629), 2147483647)"
+    return f"MOD({mixed} * {mixed}, 2147483587)"
+
+
+def _summary_of(column: str) -> list[str]:
+    return ["COUNT(*)", f"MAX({column})", f"SUM(CAST({_hash_of(column)} AS DECIMAL(28, 0)))"]
+
+
+def _ranges(column: str, cuts: list[int]) -> list[str]:
+    """Conditions that share all ids out, changing at the ascending ``cuts``."""
+    return [
+        " AND ".join([f"{column} {test} {cut}" for test, cut in ((">", low), ("<=", high)) if cut is not None] or ["1 = 1"])
+        for low, high in pairwise([None, *cuts, None])
+    ]
+
+
 class Database(StarSchema):
     """A database that speaks standard SQL, such as PostgreSQL 15 or Derby.
 
     Its JDBC jar must be on the class path of the application and the executors. At most
-    ``connections`` tasks talk to it at once.
+    ``connections`` tasks talk to it at once, and each commits after about ``rows_per_commit`` rows.
     """
 
-    def __init__(self, spark: SparkSession, url: str, login: Mapping[str, str] | None = None, connections: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        login: Mapping[str, str] | None = None,
+        connections: int = 8,
+        rows_per_commit: int = 1_000_000,
+    ):
         self.spark = spark
         self.url = url
         self.connections = connections
+        self.rows_per_commit = rows_per_commit
         self._login = dict(login or {})
 
     @classmethod
@@ -54,43 +95,59 @@ class Database(StarSchema):
         system.setProperty("derby.locks.waitTimeout", "-1")
         return cls(spark, f"jdbc:derby:memory:{name};create=true", connections=4)
 
-    def create_table(self, name: str, like: str | None = None) -> None:
-        """Create a table with the columns and primary key of the star schema's ``like``, unless it exists."""
-        key, *others = map(self._column_definition, STAR_SCHEMA[like or name])
+    def create_table(self, name: str, like: str | None = None, constraints: Constraints = PRIMARY_KEYS_ONLY) -> None:
+        """Create a table after the star schema's ``like``, with its indexes in one transaction, unless it exists."""
         with self._connection() as connection:
             catalog = connection.getMetaData()
             stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
             exists = catalog.getTables(None, connection.getSchema(), stored_name, None).next()
         if not exists:
-            self.execute(f"CREATE TABLE {name} ({key} NOT NULL PRIMARY KEY, {', '.join(others)})")
+            self.execute(*create_statements(name, like or name, constraints, self.url.startswith("jdbc:derby:")))
 
     def table(self, name: str) -> DataFrame:
-        """The table's rows. Facts are dealt out by the remainder of their id, since id ranges have huge gaps."""
+        """The table's rows. Each connection reads one range of fact ids along the primary key.
+
+        Ids have huge gaps, so the ranges are cut at the quantiles of a sample of them.
+        """
         options = self._login | {"fetchsize": _ROWS_PER_TRIP}
         if name != FACT_TABLE:
             return self.spark.read.jdbc(self.url, name, properties=options).to(STAR_SCHEMA[name])
         columns = ", ".join(_TIME_AS_TEXT if column == "event_time" else f'"{column}"' for column in FACTS.names)
-        shares = [f'ABS(MOD("event_id", {self.connections})) = {share}' for share in range(self.connections)]
+        key, step = '"event_id"', self.count(name) // (self.connections * _SAMPLED_IDS_PER_RANGE) + 1
+        sample = sorted(self._fetch(f"SELECT {key} FROM {name} WHERE MOD({_hash_of(key)}, {step}) = 0"))
+        cuts = {sample[len(sample) * share // self.connections][0] for share in range(1, self.connections) if sample}
         query = f"(SELECT {columns} FROM {name}) facts"
-        facts = self.spark.read.jdbc(self.url, query, predicates=shares, properties=options)
+        facts = self.spark.read.jdbc(self.url, query, predicates=_ranges(key, sorted(cuts)), properties=options)
         return facts.withColumn("event_time", F.col("event_time").cast(UTC_TIME)).to(FACTS)
 
     def count(self, name: str) -> int:
         """The table's number of rows, counted by the database."""
-        return self._number(f"SELECT COUNT(*) FROM {name}")
+        return self._fetch(f"SELECT COUNT(*) FROM {name}")[0][0]
 
-    def highest_event_id(self) -> int:
-        """The greatest id among the facts; 0 without any."""
-        return self._number(f'SELECT MAX("event_id") FROM {FACT_TABLE}')
+    def event_ids(self) -> IdSummary:
+        """A summary of the facts' ids, worked out by the database in one pass."""
+        return IdSummary(*self._fetch("SELECT {}, {}, {} FROM {}".format(*_summary_of('"event_id"'), FACT_TABLE))[0])
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Insert ``rows``, whose first column is the key. Each task's rows are one transaction."""
+    def append(self, name: str, rows: DataFrame) -> int:
+        """Insert ``rows``, whose first column is the key, and return their number.
+
+        Facts go in waves of rising ids, with one range of ids and one transaction per connection. A failure
+        thus costs no more than one wave.
+        """
+        key = rows.columns[0]
         if name == FACT_TABLE:
             rows = rows.withColumn("event_time", F.col("event_time").cast("string"))
-        key = rows.columns[0]
         # Without `stringtype`, PostgreSQL would not take text for a timestamp column.
         options = self._login | {"batchsize": _ROWS_PER_TRIP, "stringtype": "unspecified"}
-        rows.repartition(self.connections, key).sortWithinPartitions(key).write.jdbc(self.url, name, "append", options)
+        # In sorted files, a wave skips the pages of the others.
+        with staged(rows.sortWithinPartitions(key), "outgoing") as outgoing:
+            count = outgoing.count()
+            waves = math.ceil(count / (self.connections * self.rows_per_commit)) if name == FACT_TABLE else 1
+            cuts = outgoing.approxQuantile(key, [n / waves for n in range(1, waves)], 0.1 / waves) if waves > 1 else []
+            for wave in _ranges(key, sorted(set(map(int, cuts)))) if count else ():
+                pieces = outgoing.where(wave).repartitionByRange(self.connections if name == FACT_TABLE else 1, key)
+                pieces.sortWithinPartitions(key).write.jdbc(self.url, name, "append", options)
+        return count
 
     def update(self, name: str, rows: DataFrame) -> None:
         """Overwrite the rows that have the keys of ``rows``, by way of the table ``<name>_changes``."""
@@ -104,29 +161,25 @@ class Database(StarSchema):
             f"MERGE INTO {name} t USING {changes} c ON t.{key} = c.{key} WHEN MATCHED THEN UPDATE SET {assignments}"
         )
 
-    def execute(self, statement: str) -> None:
+    def execute(self, *statements: str) -> None:
+        """Run some statements as one transaction."""
         with self._connection() as connection:
-            connection.createStatement().execute(statement)
-
-    def _number(self, query: str) -> int:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _fetch(self, query: str) -> list[tuple[int, ...]]:
+        """The few rows of whole numbers that a query gives, with 0 for null."""
         with self._connection() as connection:
-            answer = connection.createStatement().executeQuery(query)
-            answer.next()
-            return answer.getLong(1)
-
-    def _column_definition(self, field: StructField) -> str:
-        is_derby = self.url.startswith("jdbc:derby:")
-        if field.dataType == UTC_TIME:
-            # In a batch, Derby takes even text through the JVM's time zone on its way into a TIMESTAMP.
-            kind = "VARCHAR(26)" if is_derby else "TIMESTAMP"
-        elif field.dataType != TEXT:
-            kind = field.dataType.simpleString().upper()
-        elif is_derby:
-            # Spark sends null text to Derby as a CLOB, which a VARCHAR column refuses.
-            kind = "CLOB" if field.name in _OPTIONAL_TEXT else "VARCHAR(32672)"
-        else:
-            kind = "TEXT"
-        return f'"{field.name}" {kind}'
+            answer, rows = connection.createStatement().executeQuery(query), []
+            columns = range(1, answer.getMetaData().getColumnCount() + 1)
+            while answer.next():
+                rows.append(tuple(int(answer.getString(column) or 0) for column in columns))
+            return rows
 
     @contextmanager
     def _connection(self) -> Iterator[Any]:

@@ -1,5 +1,6 @@
 """What every holder of the four warehouse tables offers."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import Any
@@ -8,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanhouse.schemas import DATE_TABLE, FACT_TABLE, HUB_TABLE, PARTNER_TABLE, STAR_SCHEMA
 
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+_UP_TO_SEMICOLON = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
+
 
 class StarSchema(ABC):
     """The fact table and its three dimensions, wherever they are kept."""
@@ -45,7 +50,13 @@ class StarSchema(ABC):
         return read_only_sql(self.spark, query, parameters)
 
 
+def split_statements(script: str) -> list[str]:
+    """What stands between a script's semicolons, apart from pieces that hold only comments."""
+    pieces = _UP_TO_SEMICOLON.findall(script)
+    return [piece.strip() for piece in pieces if re.sub(_COMMENT, "", piece, flags=re.DOTALL).strip()]
+
+
 def read_only_sql(spark: SparkSession, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Like ``spark.sql``, but a statement that would change something, such as DROP or INSERT, is a syntax error."""
     # Spark's grammar allows only a query between parentheses.
-    return spark.sql(f"({query.rstrip().rstrip(';')}\n)", args=dict(parameters or {}))
+    return spark.sql("({}\n)".format("\n;".join(split_statements(query))), args=dict(parameters or {}))

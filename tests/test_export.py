@@ -3,14 +3,16 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
-from scanhouse.jobs.export import export_star_schema
+from scanhouse.jobs.export import export_star_schema, sync_star_schema
 from scanhouse.jobs.load import load_storable
 from scanhouse.runtime import session_settings
-from scanhouse.schemas import FACT_TABLE
+from scanhouse.schemas import FACT_TABLE, HUB_TABLE
 from scanhouse.sources.database import SETTING_PREFIX, Database
+from scanhouse.sources.database_schema import Constraints, create_statements
 from scanhouse.sources.tables import Tables
-from tests.support import contents, fact, fact_frame, processed_frame, scan, values
+from tests.support import DAY_1, contents, fact, fact_frame, numbered, processed_frame, scan, values, write_tables
 
 
 @pytest.fixture
@@ -64,7 +66,7 @@ def test_rows_that_a_lost_task_had_already_committed_are_not_doubled(spark, data
     def append_after_lost_task(name, rows):
         if name == FACT_TABLE and not database.count(name):
             append(name, rows.where("hub_id = 2"))
-        append(name, rows)
+        return append(name, rows)
 
     monkeypatch.setattr(database, "append", append_after_lost_task)
     export_star_schema(tables, database)
@@ -77,3 +79,70 @@ def test_the_address_comes_from_the_session(spark, database):
     with session_settings(spark, {SETTING_PREFIX + "url": database.url, SETTING_PREFIX + "connections": "2"}):
         configured = Database.from_settings(spark)
     assert (configured.url, configured.connections) == (database.url, 2)
+
+
+def test_a_hole_is_filled_although_foreign_rows_make_the_counts_agree(spark, database, warehouse):
+    def with_ids(*ids):
+        return fact_frame(spark, *(fact(number, "2027-01-01T10:00", event_id=number) for number in ids))
+
+    warehouse.bulk_insert(FACT_TABLE, with_ids(1, 5, 6, 9))
+    database.create_table(FACT_TABLE)
+    database.append(FACT_TABLE, with_ids(2, 3, 7, 9))
+
+    assert export_star_schema(warehouse, database)[FACT_TABLE] == 3
+
+
+def test_facts_are_committed_in_waves_and_read_in_even_ranges(spark, database):
+    facts = fact_frame(spark, *(fact(number, "2027-01-01T10:00", event_id=number**6) for number in range(1200)))
+    database.rows_per_commit = 100
+    database.create_table(FACT_TABLE)
+    database.execute(f'ALTER TABLE {FACT_TABLE} ADD CHECK ("event_id" < {1199**6})')
+
+    with pytest.raises(Exception, match="check constraint"):
+        database.append(FACT_TABLE, facts)
+
+    shares = values(database.facts.groupBy(F.spark_partition_id()).count(), "count")
+    assert 750 < sum(shares) < 1200 and len(shares) == 4 and shares[-1] < 1.5 * shares[0]
+
+
+@pytest.mark.parametrize("foreign_keys", [True, False])
+def test_a_sync_holds_back_what_the_constraints_refuse(spark, database, tmp_path, foreign_keys):
+    hubs = [{"hub_code": code, "hub_city": "Alpha"} for code in ("A", "A ", "A", "\U0001f4e6" * 20, "B" * 21)]
+    changes = [{}, {"status": "IN_TRANSIT "}, {}, {"status": None}, {"status": "x", "hub_id": 3}, {"status": "y", "hub_id": None}]
+    folder = write_tables(
+        tmp_path,
+        dim_hub=numbered(hubs, "hub_id"),
+        dim_partner=[{"partner_id": 1, "partner_name": "North"}],
+        dim_date=[{"date_key": DAY_1, "week_of_year": 53, "month": 1, "year": 2027, "is_weekend": False}],
+        fact_shipment_events=numbered((fact(1, "2027-01-01T10:00", **change) for change in changes), "event_id"),
+    )
+    tables = Tables(spark, folder)
+
+    refused = values(sync_star_schema(tables, database, Constraints(foreign_keys=foreign_keys)))
+
+    assert refused == [
+        (HUB_TABLE, "3", "unique:hub_code"),
+        (HUB_TABLE, "5", "max_length:hub_code"),
+        (FACT_TABLE, "3", "unique:shipment_id+event_time+status"),
+        (FACT_TABLE, "4", "not_null:status"),
+        *[(FACT_TABLE, "5", "foreign_key:hub_id")] * foreign_keys,
+    ]
+    assert values(database.facts, "event_id") == ([1, 2, 6] if foreign_keys else [1, 2, 5, 6])
+    for event_id in [3, 5] if foreign_keys else [3]:
+        with pytest.raises(Exception, match="constraint"):
+            database.append(FACT_TABLE, tables.facts.where(F.col("event_id") == event_id))
+
+
+def test_the_standard_statements_declare_every_constraint_and_index():
+    table, *indexes = create_statements(FACT_TABLE, FACT_TABLE, Constraints())
+
+    assert table == (
+        'CREATE TABLE fact_shipment_events ("event_id" BIGINT NOT NULL, "shipment_id" TEXT NOT NULL, "hub_id" BIGINT, '
+        '"partner_id" BIGINT, "date_key" DATE, "event_time" TIMESTAMP NOT NULL, "status" TEXT NOT NULL, '
+        '"weight_kg" DECIMAL(6,2), "destination_pincode" TEXT, "is_delayed" BOOLEAN, PRIMARY KEY ("event_id"), '
+        'CHECK (LENGTH("status") <= 30), CHECK (LENGTH("destination_pincode") <= 10), '
+        'UNIQUE ("shipment_id", "event_time", "status"), FOREIGN KEY ("hub_id") REFERENCES dim_hub ("hub_id"), '
+        'FOREIGN KEY ("partner_id") REFERENCES dim_partner ("partner_id"), '
+        'FOREIGN KEY ("date_key") REFERENCES dim_date ("date_key"))'
+    )
+    assert [index.split()[-1] for index in indexes] == ['("date_key")', '("hub_id")', '("status")']

@@ -151,3 +151,14 @@ def test_the_forecast_ignores_freak_days_but_follows_a_lasting_change(spark):
     forecasts = [row[-1] for row in values(hub_volume_forecast(fact_frame(spark, *facts)))]
 
     assert forecasts == pytest.approx([usual(day) * factor for factor in (1, 3) for day in range(35, 49)])
+
+
+def test_the_weekday_pattern_is_learned_from_all_history_without_a_calendar_back_to_a_reset_clock(spark):
+    def volume(day):
+        return 8 if day < 140 and day % 7 == 0 else 1
+
+    facts = [fact(number, START + timedelta(day)) for day in range(238) for number in range(volume(day))]
+
+    forecasts = [row[-1] for row in values(hub_volume_forecast(fact_frame(spark, fact(1, "1970-01-01T00:00"), *facts)))]
+
+    assert forecasts == pytest.approx([8, 1, 1, 1, 1, 1, 1] * 2)

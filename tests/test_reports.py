@@ -1,14 +1,16 @@
 """The standard questions on a table small enough to work out by hand, and SQL from users."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from scanhouse.jobs.report import named_statements, run_report
+from scanhouse.jobs import report
+from scanhouse.jobs.report import named_statements, restate_report, run_report
 from scanhouse.plans import plain_sql, reports
+from scanhouse.plans.warehouse import report_restatements
 from scanhouse.sources.tables import Tables
-from tests.support import DAY_1, DAY_2, assert_matches_sql, fact, numbered, shipment, values, write_tables
+from tests.support import DAY_1, DAY_2, assert_matches_sql, fact, numbered, scan, shipment, stopping_at, values, write_tables
 
 DAY_4 = date(2027, 1, 4)
 
@@ -99,7 +101,46 @@ def test_users_may_write_standard_sql_with_parameters(spark, small_dir):
     assert answer.collect() == [(9, Decimal("66.67")), (0, Decimal("33.33"))]
 
 
-@pytest.mark.parametrize("statement", ["DROP VIEW dim_hub", "INSERT INTO dim_partner VALUES (9, 'x')", "SET a=1"])
+@pytest.mark.parametrize("statement", ["DROP VIEW dim_hub", "INSERT INTO dim_partner VALUES (9, 'x')", "SET a=1", "SELECT 1; SELECT 2"])
 def test_sql_from_users_changes_nothing(spark, small_dir, statement):
     with pytest.raises(Exception, match="PARSE_SYNTAX_ERROR"):
         Tables(spark, small_dir).sql(statement)
+
+
+def test_a_comment_may_follow_a_querys_semicolon(spark, small_dir):
+    assert values(Tables(spark, small_dir).sql("SELECT count(*) FROM dim_hub; -- how many?")) == [(3,)]
+
+
+def test_a_report_replaces_its_answers_and_a_retry_restates_them_alike(spark, small_dir, tmp_path):
+    script, tables, output = tmp_path / "hubs.sql", Tables(spark, small_dir), str(tmp_path / "report")
+    script.write_text("-- name: hubs\nSELECT hub_id FROM fact_shipment_events WHERE event_id BETWEEN :first AND :first + 3")
+    run_report(tables, output, script, {"first": 1})
+
+    with stopping_at(report, "_save", after=True):
+        restate_report(tables, output, 7, script, {"first": 6})
+
+    assert values(restate_report(tables, output, 7, script, {"first": 6})) == [("hubs", 4, 3, 3, 2)]
+    assert values(spark.read.parquet(f"{output}/hubs"), "hub_id") == [1, 2, 3]
+
+
+def test_a_new_event_with_a_renamed_city_restates_the_standard_answers(spark, tmp_path):
+    event = scan(3, event_time=datetime(2027, 1, 2, 9), event_date=DAY_2, hub_city="Beta", weight_kg=9.0, is_delayed=False)
+    folder = write_tables(
+        tmp_path,
+        fact_shipment_events=numbered([fact(1, "2027-01-01T09:00"), fact(2, "2027-01-01T10:00")], "event_id"),
+        dim_hub=[{"hub_id": 1, "hub_code": "HUB_A", "hub_city": "Alpha"}],
+        dim_partner=[{"partner_id": 1, "partner_name": "North"}],
+        dim_date=[{"date_key": DAY_1}],
+        processed_events=numbered([event], "ingest_seq"),
+    )
+
+    assert values(report_restatements(spark, folder)) == [
+        ("daily_city_volume", 1, 2, 1, 2),
+        ("delay_rate_change", 1, 2, 0, 1),
+        ("duplicate_events", 0, 0, 0, 0),
+        ("hourly_volume", 2, 2, 1, 1),
+        ("hub_weight_rank", 2, 3, 2, 3),
+        ("partner_heaviest", 2, 3, 0, 1),
+        ("running_delivered", 1, 2, 0, 1),
+        ("top_delay_cities", 1, 1, 1, 1),
+    ]

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from scanhouse.jobs import report
 from scanhouse.operators.history import timed_on
-from scanhouse.plans import lake, reports
-from scanhouse.runtime import SHARED_FOLDER_SETTING, materialize, shared_folder
+from scanhouse.plans import lake, network, reports, shipments
+from scanhouse.runtime import SHARED_FOLDER_SETTING, materialize, session_settings, shared_folder
 from scanhouse.schemas import FACT_TABLE
 from scanhouse.sources.files import staged
 from scanhouse.sources.tables import Tables
@@ -50,6 +51,23 @@ def test_rows_are_reduced_before_the_first_shuffle(spark, sample_dir, query, red
     assert plan.index(reducer) < plan.index("Exchange")
 
 
+@pytest.mark.parametrize(("query", "shuffles"), [(shipments.shipment_milestones, 1), (shipments.delivery_funnel, 2)])
+def test_shipments_are_followed_in_one_pass(spark, sample_dir, query, shuffles):
+    plan = steps(query(spark, sample_dir))
+    assert (plan.count("Scan"), plan.count("Exchange")) == (1, shuffles)
+
+
+def test_facts_are_reduced_before_they_are_copied_for_each_subtotal(spark, sample_dir):
+    plan = steps(network.region_month_subtotals(spark, sample_dir))
+    assert plan.index("HashAggregate") < plan.index("Expand")
+
+
+def test_the_reports_weight_rank_joins_counted_ranks_without_a_shuffle(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(report, "_save", lambda answers, output: answers)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in steps(report.run_report(Tables(spark, sample_dir), "")["hub_weight_rank"])
+
+
 def test_filters_on_day_hub_and_status_reach_the_fact_files(spark, warehouse):
     warehouse.bulk_insert(FACT_TABLE, fact_frame(spark, fact(1, "2027-01-01T10:00")))
     query = f"SELECT * FROM {FACT_TABLE} WHERE date_key = DATE '2027-01-01' AND hub_id = 1 AND status = 'DELAYED'"
