@@ -39,6 +39,10 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._added = list(self._tokenizer.get_added_tokens_decoder().values())
+        # To the tokenizer, white space before an added token is at the end of a text and leads into no word.
+        self._starts_word = _STARTS_WORD.copy()
+        self._starts_word[[token.content.encode()[0] for token in self._added]] = False
         self.cuts_words = self._keeps_words_apart()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,15 +55,14 @@ class TextEncoder:
         return np.insert(ids, edges[1:], end_id).astype(TOKEN_ID, copy=False), np.diff(edges) + 1
 
     def _keeps_words_apart(self) -> bool:
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added):
+        if any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in self._added):
             return False
         ids, _ = self._encode_by_word(pa.array([_PROBE]))
         return ids.tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_edges = flat_bytes(texts)
-        word_edges = _word_edges(data, text_edges)
+        word_edges = _word_edges(data, text_edges, self._starts_word)
         coded = pc.dictionary_encode(binary_column(data, word_edges))
         lists = self._recall(coded.dictionary)
         offsets, words = lists.offsets.to_numpy(), coded.indices.to_numpy()
@@ -92,13 +95,13 @@ class TextEncoder:
         return pa.concat_arrays(answers)
 
 
-def _word_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+def _word_edges(data: np.ndarray, text_edges: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """Cuts before each space that leads into a word, and on both sides of each line break that does."""
-    leads_into_word = _STARTS_WORD[data[1:]]
-    line_breaks = (data[:-1] == ord("\n")) & leads_into_word
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = (data[:-1] == ord(" ")) & leads_into_word | line_breaks
-    cuts[1:-1] |= line_breaks
+    goes_on_with_word = np.append(starts_word[data], False)
+    goes_on_with_word[text_edges] = False
+    line_breaks = (data == ord("\n")) & goes_on_with_word[1:]
+    cuts = np.append((data == ord(" ")) & goes_on_with_word[1:] | line_breaks, False)
+    cuts[1:] |= line_breaks
     cuts[text_edges] = True
     return np.flatnonzero(cuts)
 
