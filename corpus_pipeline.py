@@ -25,14 +25,14 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents that are in none of the corpus's languages, or in none with any confidence.
 
     A document's ``lang`` serves as its declared language and its ``source`` as its host; either may be null. Null
-    and empty texts are in no language and go, and repeated rows fare alike. If no document names a language,
+    texts and texts without letters go, and repeated rows fare alike. If no document names a language,
     there is nothing to judge by, and all stay.
     """
     model, key = language.fit_text_model(docs), row_key("text", "lang", "source")
     if not model.languages:
         return docs
     pages = docs.select(key.alias("key"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    is_foreign = F.lit(language.UNDETERMINED).isin(F.col("language"), F.col("text_language"))
+    is_foreign = (F.col("language") == language.UNDETERMINED) | F.isnull("text_language")
     is_doubtful = F.col("confidence") < MIN_LANGUAGE_CONFIDENCE
     return without(docs, key, language.identify_languages(pages, model).where(is_foreign | is_doubtful))
 

@@ -99,8 +99,8 @@ def identify_languages(
     Returns ``key``, ``language``, its posterior ``confidence``, the ``text_language`` that the text alone
     suggests, ``declared`` and ``host``. A level of the hierarchy counts as ``prior_pages`` pages to the next.
 
-    A text unlike every language is ``und``. A null or empty text has ``text_language`` ``und`` and is judged
-    by the other evidence. A declaration that is null or unknown says nothing, and null hosts share one
+    A text unlike every language is ``und``. A text that is null or has no letters has no ``text_language``
+    and is judged by the other evidence. A declaration that is null or unknown says nothing, and null hosts share one
     prior. Ties go to ``und``, then to the first language. Every row gets a result and a vote, also a repeated
     one or one without a key. Other columns are ignored.
     """
@@ -122,7 +122,7 @@ def identify_languages(
         "key",
         _likeliest("fused", names).alias("language"),
         F.array_max("posterior").alias("confidence"),
-        _likeliest("text", names).alias("text_language"),
+        F.when(F.exists("text", lambda value: value != 0), _likeliest("text", names)).alias("text_language"),
         "declared",
         "host",
     )

@@ -19,6 +19,7 @@ from scanhouse.llm.tasks import ship_library
 from scanhouse.runtime import checkpointed
 
 _LEVELS = ("suffix", "domain", "host")
+_COUNTS = ("labelled", "bad")
 _STRENGTH_RANGE = (2.0, 1000.0)
 _DEFAULT_STRENGTH = 10.0
 _GRID = np.sinh(np.linspace(-3.7, 3.7, 513))
@@ -72,24 +73,26 @@ def host_reputation(
 
     Beside ``host``, ``domain``, ``suffix`` and its ``labelled`` and ``bad`` pages, it has the posterior's ``alpha``
     and ``beta``, its mean ``bad_rate``, and the ``bad_rate_bound`` that the rate exceeds with ``confidence``.
-    A prior never counts the pages of the host or domain that it is the prior for.
+    Counts pass up the hierarchy and priors come down. However large a host is, it tells its domain no more than
+    its own rate can, so one huge site does not decide for its neighbours. A prior never counts the pages of
+    the host or domain that it is the prior for.
     """
-    hosts = checkpointed(
+    groups = (
         outcomes.groupBy(host_of("url").alias("host"))
         .agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
         .withColumns(domain_levels("host", compound_suffixes))
     )
-    labelled, bad = (total or 0 for total in hosts.agg(F.sum("labelled"), F.sum("bad")).first())
-    posteriors = None
-    for depth in range(1, len(_LEVELS) + 1):
-        *parent_keys, level = _LEVELS[:depth]
-        groups = hosts.groupBy(*parent_keys, level).agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
-        if posteriors is None:
-            groups = groups.withColumns({"alpha": F.lit(bad + 1.0), "beta": F.lit(labelled - bad + 1.0)})
-        else:
-            groups = Lookup(posteriors.select(*parent_keys, "alpha", "beta"), *parent_keys).join(groups, level)
+    levels = []
+    for depth in reversed(range(len(_LEVELS))):
         groups = checkpointed(groups)
-        posteriors = _shrink(groups, _prior_strength(groups, parent_keys))
+        levels.insert(0, (groups, strength := _prior_strength(groups, _LEVELS[:depth])))
+        groups = groups.groupBy(*_LEVELS[:depth]).agg(*(F.sum(_passed_up(name, strength)).alias(name) for name in _COUNTS))
+    labelled, bad = (total or 0.0 for total in groups.first())
+    suffixes, strength = levels[0]
+    posteriors = _shrink(suffixes.withColumns({"alpha": F.lit(bad + 1), "beta": F.lit(labelled - bad + 1)}), strength)
+    for depth, (groups, strength) in enumerate(levels[1:], start=1):
+        parents = Lookup(posteriors.select(*_LEVELS[:depth], "alpha", "beta"), *_LEVELS[:depth])
+        posteriors = _shrink(parents.join(groups, _LEVELS[depth]), strength)
 
     def bound(alpha: pa.Array, beta: pa.Array) -> pa.Array:
         return pa.array(beta_quantile(alpha.to_numpy(), beta.to_numpy(), 1 - confidence))
@@ -116,14 +119,19 @@ def beta_quantile(alpha: np.ndarray, beta: np.ndarray, probability: float) -> np
     return quantiles
 
 
+def _passed_up(count: str, strength: float) -> Column:
+    """What a group's count is worth to its parent, given that the group's pages are not independent."""
+    return F.col(count) * (strength + 1) / (strength + F.col("labelled"))
+
+
 def _shrink(groups: DataFrame, strength: float) -> DataFrame:
     """Turn the parent's ``alpha`` and ``beta`` into each group's own.
 
     The prior's variance is that between siblings plus the doubt about the parent's rate, so a parent with
     few other labelled pages gives only a weak prior.
     """
-    evidence = F.col("alpha") + F.col("beta") - F.col("labelled")
-    mean = (F.col("alpha") - F.col("bad")) / evidence
+    evidence = F.col("alpha") + F.col("beta") - _passed_up("labelled", strength)
+    mean = (F.col("alpha") - _passed_up("bad", strength)) / evidence
     mean = F.greatest(F.lit(1e-6), F.least(mean, F.lit(1 - 1e-6)))
     pages = strength * evidence / (strength + evidence + 1)
     good = F.col("labelled") - F.col("bad")

@@ -69,7 +69,7 @@ def test_every_row_gets_a_result_whose_confidence_follows_the_evidence(pages, fo
     by_key = {row.key: row for row in found}
 
     assert len(found) == pages.count()
-    assert by_key["empty"].text_language == by_key[None].text_language == "und"
+    assert [by_key[key].text_language for key in ("empty", None, "unknown script")] == [None, None, "und"]
     assert by_key[None].confidence < by_key["by domain"].confidence < by_key["by host"].confidence < by_key["german"].confidence <= 1
 
 

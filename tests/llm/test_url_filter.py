@@ -42,7 +42,7 @@ def test_the_longest_fitting_rule_wins(spark):
 
 def test_reputation_blocks_only_on_enough_evidence_and_never_against_a_rule(spark):
     history = {f"{name}.site{number}.com": (number % 3, 20) for number in range(30) for name in ("a", "b")}
-    history |= {"a.spam.com": (290, 300), "b.spam.com": (19, 20), "unlucky.site1.com": (2, 2), "new.com": (1, 1)}
+    history |= {"a.spam.com": (2900, 3000), "b.spam.com": (19, 20), "unlucky.site1.com": (2, 2), "new.com": (1, 1)}
     cases = {
         "http://a.spam.com/x": "block",
         "http://unseen.spam.com/": "block",
@@ -64,7 +64,7 @@ def test_reputation_blocks_only_on_enough_evidence_and_never_against_a_rule(spar
 
 def test_shrunken_rates_beat_raw_ones_and_their_bounds_hold(spark):
     chance, rates = np.random.default_rng(0), {}
-    for domain, mean in enumerate(chance.beta(2, 6, 150)):
+    for domain, mean in enumerate(chance.beta(2, 6, 1500)):
         rates |= {f"h{host}.d{domain}.com": rate for host, rate in enumerate(chance.beta(30 * mean, 30 * (1 - mean), 6))}
     history = {host: (int(chance.binomial(8, rate)), 8) for host, rate in rates.items()}
 
@@ -72,7 +72,7 @@ def test_shrunken_rates_beat_raw_ones_and_their_bounds_hold(spark):
 
     shrunken = sum((row.bad_rate - rates[row.host]) ** 2 for row in found)
     assert shrunken < 0.45 * sum((row.bad / row.labelled - rates[row.host]) ** 2 for row in found)
-    assert np.mean([row.bad_rate_bound < rates[row.host] for row in found]) == pytest.approx(0.95, abs=0.03)
+    assert np.mean([row.bad_rate_bound < rates[row.host] for row in found]) == pytest.approx(0.95, abs=0.015)
 
 
 @pytest.mark.parametrize(("alpha", "beta"), [(1, 1), (2, 30), (40, 3), (300, 500)])
