@@ -86,16 +86,22 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
-def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each page's language from its text, markup and address. The text model learns from the documents."""
+def identified_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each page, from its text, markup and address, and of each document, from its text and source.
+
+    A page has its ``page_id`` and the ``doc_id`` that it shows; a document has no ``page_id``. The documents'
+    ``lang`` only teaches the text model.
+    """
+    documents = table(spark, sf_dir, "documents")
     pages = table(spark, sf_dir, "pages").select(
-        F.col("page_id").alias("key"),
+        F.struct(_shown_document(), "page_id").alias("key"),
         language.visible_text("html").alias("text"),
         language.declared_language("html").alias("declared"),
         host_of("url").alias("host"),
     )
-    model = language.fit_text_model(table(spark, sf_dir, "documents"))
-    return language.identify_languages(pages, model).withColumnRenamed("key", "page_id")
+    plain = documents.select(F.struct("doc_id").alias("key"), "text", F.col("source").alias("host"))
+    texts = pages.unionByName(plain, allowMissingColumns=True)
+    return language.identify_languages(texts, language.fit_text_model(documents)).select("key.*", "*").drop("key")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -106,14 +112,13 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's verdict under :data:`URL_RULES` and its host's reputation.
 
-    The number in a page's path names the document that it shows. A page is bad if that document is
-    labelled toxic or of low quality.
+    A page is bad if the document that it shows is labelled toxic or of low quality.
     """
     pages = table(spark, sf_dir, "pages")
     is_bad = F.bool_or(F.greatest(F.col("toxic") == 1, F.col("quality") == 0)).alias("bad")
     labels = Lookup(table(spark, sf_dir, "labels").groupBy("doc_id").agg(is_bad), "doc_id")
-    shown = F.regexp_extract(path_of("url"), "/([0-9]+)", 1).try_cast("long").alias("doc_id")
-    return url_filter.judge_urls(pages, labels.join(pages.select("page_id", "url", shown), "page_id"), URL_RULES)
+    outcomes = labels.join(pages.select("page_id", "url", _shown_document()), "page_id")
+    return url_filter.judge_urls(pages, outcomes, URL_RULES)
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -143,3 +148,8 @@ def nearest_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _query_set(embeddings: DataFrame) -> DataFrame:
     return embeddings.where(F.col("vec_id") % 20 == 0)
+
+
+def _shown_document() -> Column:
+    """The ``doc_id`` of the document that a page shows, which is the number in its path."""
+    return F.regexp_extract(path_of("url"), "/([0-9]+)", 1).try_cast("long").alias("doc_id")

@@ -5,13 +5,12 @@ import re
 from itertools import accumulate
 from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql.types import StructType
 
 from scanhouse.operators.skew import MAX_BROADCAST_ROWS_SETTING, MIN_PIECE_ROWS_SETTING
 from scanhouse.runtime import session_settings
-from tests.support import arrow_table, frame, in_order
+from tests.support import arrow_table, frame
 
 # Names that the operators use for their own columns.
 CLASHING = ("score", "key", "row", "size", "part", "length", "piece", "count", "node", "host", "rank", "id", "_salt")
@@ -75,13 +74,6 @@ def read_rows(folder, name):
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
-def sql_rows(folder, statement):
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
-    return in_order(connection.execute(statement).fetchall())
-
-
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda found: found[0].lower(), text or ""))
 

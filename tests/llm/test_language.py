@@ -115,9 +115,12 @@ def test_held_out_documents_of_the_sample_are_recognised_from_text_alone(spark,
     assert sum(place == model.languages.index(row["lang"]) for place, row in zip(best, held_out)) >= 0.98 * len(held_out)
 
 
-def test_the_samples_pages_get_the_language_in_their_path(spark, sample_dir):
-    expected = {(row["page_id"], row["url"].split("/")[3]) for row in read_rows(sample_dir, "pages")}
+def test_the_samples_pages_and_documents_get_their_language(spark, sample_dir):
+    languages = {row["doc_id"]: row["lang"] for row in read_rows(sample_dir, "documents")}
+    page_ids = sorted(row["page_id"] for row in read_rows(sample_dir, "pages"))
 
-    found = values(queries.page_languages(spark, sample_dir), "page_id", "language")
+    found = values(queries.identified_languages(spark, sample_dir), "page_id", "doc_id", "language")
 
-    assert len(found) == len(expected) and len(expected.intersection(found)) >= 0.98 * len(expected)
+    assert [row[0] for row in found] == [None] * len(languages) + page_ids
+    for rows in (found[: len(languages)], found[len(languages) :]):
+        assert sum(name == languages[doc_id] for _, doc_id, name in rows) >= 0.98 * len(rows)

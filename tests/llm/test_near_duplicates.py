@@ -10,8 +10,8 @@ from scanhouse.llm.lsh_forest import Forest
 from scanhouse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from scanhouse.llm.shingles import shingle_sets
 from scanhouse.runtime import session_settings
-from tests.llm.corpus import document, odd_documents, prose, sql_rows, table, without_broadcasts, words_of
-from tests.support import in_order, values
+from tests.llm.corpus import document, odd_documents, prose, table, without_broadcasts, words_of
+from tests.support import assert_matches_sql, in_order, values
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -115,7 +115,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 
 def test_the_sample_has_the_groups_that_sql_finds(spark, sample_dir):
-    found = values(queries.near_duplicate_groups(spark, sample_dir))
+    found = queries.near_duplicate_groups(spark, sample_dir)
 
-    assert found == sql_rows(sample_dir, statements.NEAR_DUPLICATE_GROUPS)
-    assert not all(row[-1] for row in found)
+    assert_matches_sql(found, sample_dir, statements.NEAR_DUPLICATE_GROUPS)
+    assert not all(values(found, "kept"))

@@ -41,7 +41,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, empty_folder):
     [
         corpus_pipeline.run,
         queries.language_model_scores,
-        queries.page_languages,
+        queries.identified_languages,
         queries.packed_sequences,
         queries.near_duplicate_groups,
         queries.nearest_vectors,

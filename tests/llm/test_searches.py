@@ -7,8 +7,8 @@ from scanhouse.llm import queries, statements
 from scanhouse.llm.curve_search import search_curves
 from scanhouse.llm.hamming_search import search_codes, sign_codes
 from scanhouse.llm.hilbert import hilbert_index
-from tests.llm.corpus import read_rows, sql_rows, table
-from tests.support import values
+from tests.llm.corpus import read_rows, table
+from tests.support import assert_matches_sql, values
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
 
@@ -102,4 +102,4 @@ def test_the_samples_nearest_vectors_are_mostly_the_true_ones(spark, large_sampl
 
 
 def test_the_samples_nearest_codes_are_those_that_sql_finds(spark, sample_dir):
-    assert values(queries.nearest_codes(spark, sample_dir)) == sql_rows(sample_dir, statements.NEAREST_CODES)
+    assert_matches_sql(queries.nearest_codes(spark, sample_dir), sample_dir, statements.NEAREST_CODES)
