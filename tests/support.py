@@ -130,8 +130,8 @@ def in_order(rows):
 
 def duckdb_over(folder):
     connection = duckdb.connect()
-    for name in ALL_TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
+    for table in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
     return connection
 
 
