@@ -40,6 +40,7 @@ BLOCK_BYTES = 10 << 20
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _NOTE = "_model.json"
 _BASE_SMOOTHING = 0.1
+_TOKENS_PER_STEP = 1 << 14
 _START_HASH, _END_HASH = 0, 1
 # Id 0 is what the dictionary answers for a word that it lacks.
 _START_ID = 1
@@ -91,7 +92,7 @@ class Summary:
 
     def discounted(self, size: int, counts: np.ndarray) -> np.ndarray:
         """What discounting leaves of each count."""
-        return COUNT_UNIT * counts - self.deducted(size, counts)
+        return np.int64(COUNT_UNIT) * counts - self.deducted(size, counts)
 
     def unknown_word_probability(self) -> float:
         """What the known words give up is shared among as many unknown ones, plus one."""
@@ -210,8 +211,8 @@ def _dictionary(blocks: DataFrame, shards: Shards) -> DataFrame:
 
     def number(messages: pa.Table) -> pa.Table:
         hashes, uses = unpack_all(messages)
-        (hashes,), (uses,) = packed.summed([hashes], [uses])
-        ids = np.empty_like(hashes)
+        hashes, uses = packed.summed([hashes], [uses])
+        ids = np.empty_like(uses)
         ids[np.argsort(-uses, kind="stable")] = np.arange(2, len(ids) + 2) * shards.count + messages["part"][0].as_py()
         ids[hashes == _START_HASH] = _START_ID
         return pa.table({"part": messages["part"][:1], "data": [pack([hashes, ids], ascending=True)]})
@@ -237,9 +238,11 @@ def _ngrams(block: Columns, size: int) -> Columns:
 
     The starts themselves are included, so that every context's count is the count of what follows it.
     """
-    lengths, ids = block
-    places, starts = np.arange(len(ids)), np.repeat(bounds(lengths)[:-1], lengths)
-    return [*(ids[np.maximum(places - back, starts)] for back in range(size - 1, 0, -1)), ids]
+    _, ids = block
+    columns = [ids]
+    while len(columns) < size:
+        columns.insert(0, np.where(ids == _START_ID, ids, np.roll(columns[0], 1)))
+    return columns
 
 
 def _count(blocks: DataFrame, size: int, shards: Shards, discounted_counts: int) -> DataFrame:
@@ -247,12 +250,12 @@ def _count(blocks: DataFrame, size: int, shards: Shards, discounted_counts: int)
 
     def add_up(messages: pa.Table) -> pa.Table:
         *keys, counts = unpack_all(messages)
-        keys, (counts,) = packed.summed(keys, [counts])
+        *keys, counts = packed.summed(keys, [counts])
         capped = np.minimum(counts[keys[-1] != _START_ID], discounted_counts + 2)
         spectrum = np.bincount(capped, minlength=discounted_counts + 3)
         return pa.table({"part": messages["part"][:1], "data": [pack([*keys, counts], True)], "spectrum": [spectrum]})
 
-    counted = shards.send(blocks, lambda block: (_ngrams(block, size), [np.ones_like(block[1])]))
+    counted = shards.send(blocks, lambda block: (_ngrams(block, size), [np.ones_like(block[1], np.int8)]))
     return counted.groupBy("part").applyInArrow(add_up, f"{packed.PART}, spectrum array<long>")
 
 
@@ -274,9 +277,10 @@ def _with_backoff(contexts: DataFrame, longer: DataFrame, size: int, summary: Su
 
     def attach(shard: pa.Table, messages: pa.Table) -> pa.Table:
         *keys, counts = unpack_all(shard)
-        rows, sums = packed.SortedRows(keys), np.zeros((2, len(counts)), np.int64)
-        for message in map(packed.unpack, messages["data"]):
-            sums[:, rows.find(message[:size])[0]] += message[size:]
+        sums = [np.zeros_like(counts)] * 2
+        if parts := unpack_all(messages):
+            totals = packed.summed(parts[:size], parts[size:])
+            sums = packed.look_up(totals[:size], totals[size:], keys)
         return pa.table({"part": shard["part"], "data": [pack([*keys, counts, *sums], ascending=True)]})
 
     replies = shards.ask(longer, lambda shard: shard[1 : size + 1], contexts, 1)
@@ -293,7 +297,7 @@ def _score_block(summary: Summary, block: pa.Table, replies: pa.Table) -> pa.Tab
 
     def probabilities(places: np.ndarray, size: int) -> np.ndarray:
         counts, totals = stored[size][0][places], stored[size - 1][0][places - 1]
-        found = summary.discounted(size, counts) / (COUNT_UNIT * np.maximum(totals, 1))
+        found = summary.discounted(size, counts) / COUNT_UNIT / np.maximum(totals, 1)
         unseen = places[counts == 0]
         if size == 1:
             found[counts == 0] = summary.unknown_word_probability()
@@ -304,19 +308,21 @@ def _score_block(summary: Summary, block: pa.Table, replies: pa.Table) -> pa.Tab
     def backoff_weights(places: np.ndarray, size: int) -> np.ndarray:
         weights, is_seen = np.ones(len(places)), stored[size][0][places] > 0
         totals, freed, covered = (values[places[is_seen]] for values in stored[size])
-        shorter_totals = COUNT_UNIT * stored[size - 1][0][places[is_seen]]
-        weights[is_seen] = freed / (COUNT_UNIT * totals) * shorter_totals / (shorter_totals - covered)
+        shorter_totals = np.int64(COUNT_UNIT) * stored[size - 1][0][places[is_seen]]
+        weights[is_seen] = freed / COUNT_UNIT / totals * shorter_totals / (shorter_totals - covered)
         return weights
 
-    tokens, sizes = np.delete(np.arange(len(ids)), bounds(lengths)[:-1]), lengths - 1
+    tokens, sizes = np.delete(np.arange(len(ids)), bounds(lengths)[:-1]), lengths.astype(np.int64) - 1
     counts = stored[1][0][tokens]
     base = (counts + _BASE_SMOOTHING) / (summary.tokens + _BASE_SMOOTHING * (summary.vocabulary + 1))
+    steps = np.split(tokens, range(_TOKENS_PER_STEP, len(tokens), _TOKENS_PER_STEP))
+    logs = np.concatenate([np.log10(probabilities(places, summary.order)) for places in steps])
     return pa.table(
         {
             "doc_id": block["doc_ids"][0].values,
             "n_tokens": sizes,
             "n_known": run_sums(counts > 0, sizes, np.int64),
-            "base_score": run_sums(np.log10(base), sizes),
-            "score": run_sums(np.log10(probabilities(tokens, summary.order)), sizes),
+            "base_score": run_sums(np.log10(base, out=base), sizes),
+            "score": run_sums(logs, sizes),
         }
     )

@@ -4,9 +4,11 @@ A Spark row for every n-gram would cost some forty bytes in each shuffle. Here a
 ``part`` and, in ``data``, some integer columns of up to a few million values. A table is a set of parts, its
 shards, over which rows are dealt by a hash of their whole key. Each part combines its own rows before it sends
 them, so even the most frequent key arrives only once from each part, at three or four bytes a row.
+
+Within a part, rows are first dealt into pieces that fit the processor's cache, and are sorted and matched there.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanhouse.llm.arrays import scramble
+from scanhouse.llm.arrays import bounds, ranges, scramble
 from scanhouse.llm.tasks import map_partitions
 
 Columns = list[np.ndarray]
@@ -27,80 +29,60 @@ MESSAGE = "part long, sender long, data binary"
 KEY_BITS = 36
 
 _NUMBER = np.dtype("<i8")
+_PIECE_ROWS = 1 << 14
 
 
-def pack(columns: Columns, ascending: bool = False) -> bytes:
+def pack(columns: Sequence[np.ndarray], ascending: bool = False) -> bytes:
     """Compress columns of non-negative integers, byte by byte of the numbers. The first may be ``ascending``."""
     columns = [np.ascontiguousarray(column, _NUMBER) for column in columns]
     if ascending:
         columns[0] = np.diff(columns[0], prepend=0)
-    widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
+    widths = [(_bits(column) + 7) // 8 for column in columns]
     header = np.array([len(columns), ascending, *map(len, columns), *widths], _NUMBER)
     stream = zstandard.ZstdCompressor(level=1).compressobj()
     planes = (column.view(np.uint8)[byte::8] for column, width in zip(columns, widths) for byte in range(width))
     pieces = [
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in (header, *planes)
+        stream.compress(plane.copy()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in (header, *planes)
     ]
     return b"".join([*pieces, stream.flush()])
 
 
 def unpack(data: pa.BinaryScalar) -> Columns:
-    """The columns that :func:`pack` was given."""
+    """The columns that :func:`pack` was given, in 32 bits where that is enough."""
     plain = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(data.as_buffer()), np.uint8)
-    count, ascending = plain[:16].view(_NUMBER)
+    count, ascending = plain[:16].view(_NUMBER).tolist()
     columns, read = [], 16 * (count + 1)
-    for length, width in plain[16:read].view(_NUMBER).reshape(2, count).T:
-        columns.append(column := np.zeros(length, _NUMBER))
+    for length, width in plain[16:read].view(_NUMBER).reshape(2, count).T.tolist():
+        column = np.zeros(length, _NUMBER)
         for byte in range(width):
             column.view(np.uint8)[byte::8], read = plain[read : read + length], read + length
-    if ascending:
-        np.cumsum(columns[0], out=columns[0])
+        if ascending and not columns:
+            np.cumsum(column, out=column)
+        columns.append(column.astype(np.int32) if column.max(initial=0) < 1 << 31 else column)
     return columns
 
 
 def unpack_all(parts: pa.Table) -> Columns:
     """The columns of several parts, end to end."""
-    return [np.concatenate(pieces) for pieces in zip(*map(unpack, parts["data"]))]
-
-
-def distinct_rows(keys: Columns) -> tuple[Columns, np.ndarray]:
-    """The distinct rows of ``keys`` in ascending order, and for each given row its place among them."""
-    combined = keys[0]
-    for column in keys[1:]:
-        width = int(column.max(initial=0)) + 1
-        if (int(combined.max(initial=0)) + 1) * width >= 1 << 63:
-            combined = _number_values(combined)[1]
-        combined = combined * width + column
-    examples, places = _number_values(combined)
-    return [column[examples] for column in keys], places
-
+    return _joined(map(unpack, parts["data"]))
 
-def summed(keys: Columns, values: Columns) -> tuple[Columns, Columns]:
-    """The distinct rows of ``keys`` in ascending order, and the sums of their ``values``."""
-    distinct, places = distinct_rows(keys)
-    sums = [np.zeros(len(distinct[0]), np.int64) for _ in values]
-    for total, column in zip(sums, values):
-        np.add.at(total, places, column)
-    return distinct, sums
 
+def summed(keys: Columns, values: Columns) -> Columns:
+    """The distinct rows of ``keys`` in ascending order, followed by the sums of their ``values``."""
+    return _joined(_sum_piece(piece, len(keys)) for piece in _Pieces.by_range(keys[0]).split(keys + values))
 
-class SortedRows:
-    """Distinct keys in ascending order, ready for finding rows by key, one column after another."""
 
-    def __init__(self, keys: Columns):
-        self._levels = [keys[0]]
-        for column in keys[1:]:
-            starts = np.arange(len(column)) * (np.diff(self._levels[-1], prepend=-1) != 0)
-            self._levels.append(np.maximum.accumulate(starts) << KEY_BITS | column)
-
-    def find(self, keys: Columns) -> tuple[np.ndarray, np.ndarray]:
-        """The row of each of ``keys``, and whether it is there at all."""
-        places, found = 0, True
-        for level, column in zip(self._levels, keys):
-            wanted = places << KEY_BITS | column
-            places = np.minimum(np.searchsorted(level, wanted), len(level) - 1)
-            found = found & (level[places] == wanted)
-        return places, found
+def look_up(keys: Columns, values: Columns, wanted: Columns) -> Columns:
+    """The ``values`` of the row of distinct ``keys`` that equals each ``wanted`` row; 0 where there is none."""
+    pieces, found = _Pieces.by_range(wanted[0]), []
+    for piece in pieces.split(wanted):
+        near = slice(np.searchsorted(keys[0], piece[0].min()), np.searchsorted(keys[0], piece[0].max(), "right"))
+        ranks = _ranks([np.concatenate([stored[near], asked]) for stored, asked in zip(keys, piece)])
+        by_rank = np.zeros((len(values), len(ranks)), np.result_type(*values))
+        for target, column in zip(by_rank, values):
+            target[ranks[: -len(piece[0])]] = column[near]
+        found.append([column[ranks[-len(piece[0]) :]] for column in by_rank])
+    return pieces.restore(found)
 
 
 @dataclass(frozen=True)
@@ -111,12 +93,9 @@ class Shards:
 
     def messages(self, sender: int, keys: Columns, values: Sequence[np.ndarray] = ()) -> pa.Table:
         """The distinct ``keys`` with their summed ``values``, as a message to each shard that gets any."""
-        keys, values = summed(keys, list(values))
-        order, shards = self._route(keys)
-        starts = np.flatnonzero(np.diff(shards, prepend=-1))
-        slices = zip(*(np.split(column[order], starts)[1:] for column in (*keys, *values)))
-        data = pa.array([pack(list(columns), ascending=True) for columns in slices], pa.binary())
-        return pa.table({"part": shards[starts], "sender": np.full(len(starts), sender), "data": data})
+        pieces = self._deal(keys)
+        data = [pack(_sum_piece(piece, len(keys)), ascending=True) for piece in pieces.split([*keys, *values])]
+        return pa.table({"part": pieces.numbers, "sender": np.full(len(data), sender), "data": data})
 
     def send(self, parts: DataFrame, rows_of: Callable[[Columns], tuple[Columns, Columns]]) -> DataFrame:
         """The :meth:`messages` for the keys and values that ``rows_of`` takes from each part."""
@@ -138,14 +117,12 @@ class Shards:
         """
 
         def answer(shard: pa.Table, questions: pa.Table) -> pa.Table:
-            stored, rows, data = unpack_all(shard), None, []
-            for keys in map(unpack, questions["data"]):
-                if stored:
-                    rows = rows or SortedRows(stored[: len(keys)])
-                    places, found = rows.find(keys)
-                    data.append(pack([column[places] * found for column in stored[len(keys) :][:values]]))
-                else:
-                    data.append(pack([np.zeros_like(keys[0])] * values))
+            data, asked = [], list(map(unpack, questions["data"]))
+            if asked:
+                ends, wanted, stored = bounds([len(keys[0]) for keys in asked])[1:-1], _joined(asked), unpack_all(shard)
+                keys, columns = stored[: len(wanted)], stored[len(wanted) :][:values]
+                found = look_up(keys, columns, wanted) if stored else [np.zeros_like(wanted[0])] * values
+                data = [pack(reply) for reply in zip(*(np.split(column, ends) for column in found))]
             return pa.table({"part": questions["sender"], "sender": questions["part"], "data": pa.array(data, pa.binary())})
 
         table, questions, group = table.select("part", "data"), self.send(parts, lambda part: (keys_of(part), [])), ["part"]
@@ -156,38 +133,97 @@ class Shards:
 
     def replies(self, keys: Columns, messages: pa.Table) -> Columns:
         """The values that came back to a part, lined up with the ``keys`` that it asked about."""
-        distinct, places = distinct_rows(keys)
-        order, _ = self._route(distinct)
-        sent_as = np.empty_like(order)
-        sent_as[order] = np.arange(len(order))
-        rows = sent_as[places]
-        return [column[rows] for column in unpack_all(messages.sort_by("sender"))]
-
-    def _route(self, keys: Columns) -> tuple[np.ndarray, np.ndarray]:
-        mixed = np.zeros(len(keys[0]), np.uint64)
-        for column in keys:
-            mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + column.view(np.uint64)
-        return _sort((scramble(mixed) % np.uint64(self.count)).view(np.int64))
-
-
-def _sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts ``values``, and the sorted values. Equal ones keep their order unless they are huge.
-
-    Sorting the values with their places in the low bits is several times faster than an indirect sort.
+        pieces = self._deal(keys)
+        ranks = map(_ranks, pieces.split(keys))
+        answers = map(unpack, messages.sort_by("sender")["data"])
+        return pieces.restore([column[rows] for column in answer] for rows, answer in zip(ranks, answers, strict=True))
+
+    def _deal(self, keys: Columns) -> "_Pieces":
+        def shards_of(rows: slice) -> np.ndarray:
+            mixed = keys[0][rows].astype(np.uint64)
+            for column in keys[1:]:
+                mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + column[rows].astype(np.uint64)
+            return (scramble(mixed) >> 32) * np.uint64(self.count) >> 32
+
+        return _Pieces(len(keys[0]), self.count, shards_of)
+
+
+class _Pieces:
+    """Some rows dealt into up to ``count`` pieces, keeping their order. ``numbers`` are those that got any."""
+
+    def __init__(self, rows: int, count: int, pieces_of: Callable[[slice], np.ndarray]):
+        size = max(_PIECE_ROWS, count)
+        steps = [slice(first, first + size) for first in range(0, rows, size)]
+        pieces = np.concatenate([pieces_of(step).astype(np.min_scalar_type(count)) for step in steps])
+        sizes = np.bincount(pieces, minlength=count)
+        self.numbers, self._places, free = np.flatnonzero(sizes), np.empty(rows, np.intp), bounds(sizes)[:-1]
+        self._starts = free[self.numbers]
+        for step in steps:
+            added = np.bincount(pieces[step], minlength=count)
+            self._places[step][np.argsort(pieces[step], kind="stable")] = ranges(free, added)
+            free += added
+
+    @classmethod
+    def by_range(cls, column: np.ndarray) -> "_Pieces":
+        """Pieces of about equal size that each hold an ascending range of the column's values."""
+        cuts = np.unique(np.sort(column[::61])[:: _PIECE_ROWS // 61])
+        return cls(len(column), len(cuts) + 1, lambda rows: np.searchsorted(cuts, column[rows], "right"))
+
+    def split(self, columns: Columns) -> Iterator[Sequence[np.ndarray]]:
+        """The rows of each piece."""
+        dealt = [np.empty_like(column) for column in columns]
+        for target, column in zip(dealt, columns):
+            target[self._places] = column
+        return zip(*(np.split(column, self._starts[1:]) for column in dealt))
+
+    def restore(self, pieces: Iterable[Sequence[np.ndarray]]) -> Columns:
+        """Values for the rows of each piece, in the order that the rows had at first."""
+        return [column[self._places] for column in _joined(pieces)]
+
+
+def _joined(pieces: Iterable[Sequence[np.ndarray]]) -> Columns:
+    return [np.concatenate(column) for column in zip(*pieces)]
+
+
+def _sum_piece(piece: Sequence[np.ndarray], key_count: int) -> Columns:
+    order, differs = _sort_rows(piece[:key_count])
+    lasts = np.append(np.flatnonzero(differs), len(differs))
+    sums = [np.diff(np.cumsum(column[order], dtype=np.int64)[lasts], prepend=0) for column in piece[key_count:]]
+    examples = order[lasts]
+    return [*(column[examples] for column in piece[:key_count]), *sums]
+
+
+def _ranks(keys: Sequence[np.ndarray]) -> np.ndarray:
+    """For each row, the number of distinct rows below it."""
+    order, differs = _sort_rows(keys)
+    ranks = np.zeros_like(order)
+    ranks[order[1:]] = np.cumsum(differs)
+    return ranks
+
+
+def _sort_rows(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts some rows, and whether each then differs from the next.
+
+    Sorting single numbers, with the columns in the high bits and the row's place in the low ones, is several
+    times faster than an indirect sort. Where the next column would not fit, those so far give way to their rank.
     """
-    place_bits = len(values).bit_length()
-    if int(values.max(initial=0)).bit_length() + place_bits > 63:
-        order = np.argsort(values)
-        return order, values[order]
-    tagged = values << place_bits | np.arange(len(values))
-    tagged.sort()
-    return tagged & (1 << place_bits) - 1, tagged >> place_bits
-
-
-def _number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of one example of each distinct value, in ascending order, and each value's rank among those."""
-    order, ascending = _sort(values)
-    is_new = np.diff(ascending, prepend=-1) != 0
-    ranks = np.empty_like(order)
-    ranks[order] = np.cumsum(is_new) - 1
-    return order[is_new], ranks
+    combined, place_bits, earlier_order = keys[0].astype(np.int64), len(keys[0]).bit_length(), None
+    for number, column in enumerate(keys[1:], start=1):
+        if _bits(combined) + (width := _bits(column)) + place_bits > 63:
+            earlier_order, differs = _sort_rows(keys[:number])
+            combined = bounds(differs)
+        combined <<= width
+        combined |= column if earlier_order is None else column[earlier_order]
+    if _bits(combined) + place_bits > 63:
+        combined = combined[order := np.argsort(combined)]
+    else:
+        combined <<= place_bits
+        combined |= np.arange(len(combined)) if earlier_order is None else earlier_order
+        combined.sort()
+        order, earlier_order = combined & (1 << place_bits) - 1, None
+        combined >>= place_bits
+    return order if earlier_order is None else earlier_order[order], combined[1:] != combined[:-1]
+
+
+def _bits(column: np.ndarray) -> int:
+    return int(column.max(initial=0)).bit_length()

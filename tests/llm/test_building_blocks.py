@@ -51,11 +51,11 @@ def test_packed_columns_come_back(columns, ascending):
 @quick
 @given(key_rows, key_rows)
 def test_rows_are_summed_and_found_by_their_whole_key(stored, asked):
-    keys, (counts,) = packed.summed(list(np.array(stored).T), [np.ones(len(stored), np.int64)])
-    places, found = packed.SortedRows(keys).find(list(np.array(asked + stored).T))
+    *keys, counts = packed.summed(list(np.array(stored).T), [np.ones(len(stored), np.int64)])
+    (found,) = packed.look_up(keys, [counts], list(np.array(asked + stored).T))
 
     assert list(zip(*keys)) == sorted(set(stored))
-    assert (counts[places] * found).tolist() == [Counter(stored)[row] for row in asked + stored]
+    assert found.tolist() == [Counter(stored)[row] for row in asked + stored]
 
 
 def test_offsets_run_on_through_ties_and_ranges(spark):
