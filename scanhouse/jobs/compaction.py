@@ -28,6 +28,7 @@ def compact_facts(warehouse: Warehouse, small_file_bytes: int = SMALL_FILE_BYTES
     table = warehouse.fact_files
     before, small = len(table.files()), table.small_files(small_bytes=small_file_bytes)
     table.rewrite(small)
-    report = CompactionReport(len({file.parent for file in small}), len(small), len(table.files()) - before + len(small))
+    saved = before - len(table.files())
+    report = CompactionReport(len({file.parent for file in small}), len(small), len(small) - saved)
     log.info("compaction: %d folders went from %d files to %d", *report)
     return report

@@ -17,6 +17,7 @@ from scanhouse.sources.frames import read_parquet, union_all
 from scanhouse.sources.star_schema import StarSchema, read_only_sql, split_statements
 from scanhouse.sources.versions import Versions
 
+_OWN_ANSWERS = "_answers.json"
 _NAME = re.compile(r"^\s*--\s*(?:name|lookup):\s*([A-Za-z]\w*)\s*$", re.MULTILINE)
 _LOOKUP = re.compile(r"^\s*--\s*lookup:", re.MULTILINE)
 
@@ -42,6 +43,7 @@ def run_report(
 
     Without ``sql_file`` the eight standard questions are asked. All queries are analysed before any answer is
     written, and then run side by side. Each replaces its earlier answer, so a report can simply be run again.
+    A folder of an answer's name that no report wrote is an error, and is left alone.
 
     A statement headed ``-- lookup: <name>`` is not saved. It is computed once and counted, and later statements
     can join it by that name; it is broadcast if it has few rows, so keep its columns narrow.
@@ -76,7 +78,8 @@ def _answers(tables: StarSchema, sql_file: str | None, parameters: Mapping[str,
         rows = read_only_sql(tables.spark, statement, parameters)
         if _LOOKUP.search(statement):
             rows = checkpointed(rows)
-            (F.broadcast(rows) if rows.count() <= max_broadcast_rows(tables.spark) else rows).createOrReplaceTempView(name)
+            is_small = rows.count() <= max_broadcast_rows(tables.spark)
+            (F.broadcast(rows) if is_small else rows).createOrReplaceTempView(name)
         else:
             answers[name] = rows
     if not answers:
@@ -86,6 +89,11 @@ def _answers(tables: StarSchema, sql_file: str | None, parameters: Mapping[str,
 
 def _save(answers: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
     spark = next(iter(answers.values())).sparkSession
+    root = Folder(spark, output)
+    own = root.read_note(_OWN_ANSWERS).get("names", [])
+    if foreign := root.existing(answers.keys() - own):
+        raise ValueError(f"{foreign[0]} exists and is no answer of an earlier report")
+    root.write_note(_OWN_ANSWERS, {"names": sorted({*own, *answers})})
 
     def save(name: str) -> DataFrame:
         answers[name].write.mode("overwrite").parquet(f"{output}/{name}")
@@ -95,8 +103,9 @@ def _save(answers: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]
 
 
 def _differences(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    sides = (rows.select(F.struct("*").alias("row"), F.lit(rows is after).alias("is_after")) for rows in (before, after))
-    times = union_all(sides).groupBy("row").agg(F.count_if(~F.col("is_after")).alias("was"), F.count_if("is_after").alias("is"))
+    row, is_after = F.struct("*").alias("row"), F.col("is_after")
+    both = before.select(row, F.lit(False).alias("is_after")).union(after.select(row, F.lit(True)))
+    times = both.groupBy("row").agg(F.count_if(~is_after).alias("was"), F.count_if(is_after).alias("is"))
     surplus = F.col("is") - F.col("was")
     counts = {"rows_before": "was", "rows_after": "is", "withdrawn_rows": -surplus, "new_rows": surplus}
     totals = (F.zeroifnull(F.sum(F.greatest(count, F.lit(0)))).alias(label) for label, count in counts.items())

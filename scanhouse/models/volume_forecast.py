@@ -28,7 +28,8 @@ def hub_volume_forecast(
     # Week 0 stands for the horizon. Weeks without facts are left out, so a reset clock adds one week and not years.
     weeks = days.where(age > 0).select("hub_id", F.explode(F.array(week, F.lit(1), F.lit(0))).alias("week")).distinct()
     opens = F.date_sub(start, 7 * F.col("week"))
-    calendar = F.sequence(F.greatest(opens, first_day), F.when(F.col("week") == 0, last_day).otherwise(F.date_add(opens, 6)))
+    closes = F.when(F.col("week") == 0, last_day).otherwise(F.date_add(opens, 6))
+    calendar = F.sequence(F.greatest(opens, first_day), closes)
     series = weeks.withColumn("date_key", F.explode(calendar)).join(days, ["hub_id", "date_key"], "left").fillna(0)
 
     def median(value: Column, half_life: float) -> Column:
@@ -36,12 +37,14 @@ def hub_volume_forecast(
         return F.percentile(value, 0.5, F.floor(weight) + 1)
 
     known, by_hub = F.when(age > 0, F.col("count")), Window.partitionBy("hub_id")
-    weekday_factor = median(F.col("against_week"), pattern_half_life).over(Window.partitionBy("hub_id", F.weekday("date_key")))
+    by_weekday = Window.partitionBy("hub_id", F.weekday("date_key"))
+    weekday_factor = median(F.col("against_week"), pattern_half_life).over(by_weekday)
     return (
         series.repartition("hub_id")
         .withColumn("against_week", F.try_divide(known, F.avg(known).over(Window.partitionBy("hub_id", "week"))))
         .withColumn("factor", F.coalesce(weekday_factor, F.lit(1.0)))
         .withColumn("level", F.zeroifnull(median(F.try_divide(known, "factor"), level_half_life).over(by_hub)))
+        .withColumn("forecast_events", F.col("level") * F.col("factor"))
         .where(age <= 0)
-        .select("hub_id", "date_key", F.col("count").alias("actual_events"), (F.col("level") * F.col("factor")).alias("forecast_events"))
+        .select("hub_id", "date_key", F.col("count").alias("actual_events"), "forecast_events")
     )

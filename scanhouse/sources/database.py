@@ -3,7 +3,6 @@
 import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from itertools import pairwise
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +48,8 @@ def _summary_of(column: str) -> list[str]:
 
 def _ranges(column: str, cuts: list[int]) -> list[str]:
     """Conditions that share all ids out, changing at the ascending ``cuts``."""
-    return [
-        " AND ".join([f"{column} {test} {cut}" for test, cut in ((">", low), ("<=", high)) if cut is not None] or ["1 = 1"])
-        for low, high in pairwise([None, *cuts, None])
-    ]
+    above, up_to = ([f"{column} {test} {cut}" for cut in cuts] for test in (">", "<="))
+    return [f"{low} AND {high}" for low, high in zip(["1 = 1", *above], [*up_to, "1 = 1"])]
 
 
 class Database(StarSchema):

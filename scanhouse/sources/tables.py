@@ -73,7 +73,8 @@ class Tables(StarSchema):
         return records
 
     def _lake_records(self) -> DataFrame:
-        return self._in_arrival_order(materialize(decode_lines(self._lake.raw.read_lines()).drop("line_text"), "records"))
+        records = decode_lines(self._lake.raw.read_lines()).drop("line_text")
+        return self._in_arrival_order(materialize(records, "records"))
 
     def _in_arrival_order(self, rows: DataFrame) -> DataFrame:
         """Add ``landed_at``, and make ``ingest_seq``, which rises only along a stretch of a file, rise throughout."""
@@ -82,7 +83,8 @@ class Tables(StarSchema):
         files = self._lake.raw.arrivals().withColumnRenamed("file_name", "source_file")
         stretches = rows.select(*stretch).distinct().join(files, stretch[:2], "left")
         # This window has no partitions, but also just one row per stretch of a file.
-        ranks = stretches.select(key, "landed_at", F.row_number().over(Window.orderBy(*stretch)).cast("long").alias("rank"))
+        rank = F.row_number().over(Window.orderBy(*stretch)).cast("long")
+        ranks = stretches.select(key, "landed_at", rank.alias("rank"))
         overall = F.shiftleft("rank", _COUNTER_BITS) + F.col("ingest_seq") % (1 << _COUNTER_BITS)
         ranked = lookup_join(rows.select("*", key), ranks, ["stretch"], spread_by="ingest_seq")
         return ranked.withColumn("ingest_seq", F.when(F.isnull("source_file"), F.col("ingest_seq")).otherwise(overall))

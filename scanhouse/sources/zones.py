@@ -128,7 +128,8 @@ class RawZone(_DayFolders):
         return {
             name: file.bytes
             for name, file in self.folder(day).all_files().items()
-            if not re.search(r"(^|/)[_.]", name) and any(fnmatchcase(name.split("/")[-1], kind) for kind in self._FILE_NAMES)
+            if not re.search(r"(^|/)[_.]", name)
+            and any(fnmatchcase(name.split("/")[-1], kind) for kind in self._FILE_NAMES)
         }
 
     def arrivals(self, days: Sequence[date] | None = None) -> DataFrame:

@@ -71,7 +71,7 @@ def test_unknown_weights_rank_first_and_ties_leave_gaps(spark, small_dir):
 def test_the_saved_report_holds_the_eight_answers(spark, awkward_dir, tmp_path):
     answers = run_report(Tables(spark, awkward_dir), str(tmp_path))
 
-    assert sorted(answers) == sorted(folder.name for folder in tmp_path.iterdir()) and len(answers) == 8
+    assert sorted(answers) == sorted(folder.name for folder in tmp_path.glob("*/")) and len(answers) == 8
     assert answers.pop("duplicate_events").isEmpty()
     for name, saved in answers.items():
         assert_matches_sql(saved, awkward_dir, plain_sql(name))
@@ -144,3 +144,10 @@ def test_a_new_event_with_a_renamed_city_restates_the_standard_answers(spark, tm
         ("running_delivered", 1, 2, 0, 1),
         ("top_delay_cities", 1, 1, 1, 1),
     ]
+
+
+def test_a_report_leaves_a_folder_alone_that_it_did_not_write(spark, small_dir, tmp_path):
+    (tmp_path / "hourly_volume").mkdir()
+
+    with pytest.raises(ValueError, match="hourly_volume exists"):
+        run_report(Tables(spark, small_dir), str(tmp_path))
