@@ -32,7 +32,7 @@ _PAIRS_PER_STEP = 1 << 19
 
 
 def sign_codes(vectors: DataFrame) -> DataFrame:
-    """The ``vec_id`` of each usable ``embedding``, and a ``code`` with a bit that is set for each positive component."""
+    """The ``vec_id`` of each usable ``embedding``, and a ``code`` with a set bit for each positive component."""
 
     def signs(embeddings: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(embeddings).to_numpy()
@@ -55,7 +55,9 @@ def search_codes(codes: DataFrame, queries: DataFrame, k: int, *, cell_rows: int
     """
     codes = materialize(codes.select("vec_id", "code"), "codes")
     length = neighbours.usual_length(codes, F.length("code")) or 1
-    stored, waiting = (neighbours.one_per_id(rows.where(F.length("code") == length), "code") for rows in (codes, queries))
+    stored, waiting = (
+        neighbours.one_per_id(rows.where(F.length("code") == length), "code") for rows in (codes, queries)
+    )
     # Of equal codes only the k + 1 smallest ids can be anyone's answer. Each task drops the rest before the shuffle.
     among_equals = F.row_number().over(Window.partitionBy("code").orderBy("id"))
     stored = materialize(stored.withColumn("copy", among_equals).where(F.col("copy") <= k + 1).drop("copy"), "codes")
@@ -100,7 +102,7 @@ class _Tables:
         return len(range(segment, self.bits, self.segments)) - self.leading_bits
 
     def route(self, rows: DataFrame, radius: int) -> DataFrame:
-        """A copy of each row for each ``cell`` within ``radius``, with its ``bucket`` and the ``flips`` that are left."""
+        """A copy of each row for each ``cell`` within ``radius``, with its ``bucket`` and the ``flips`` left."""
 
         def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             masks = np.flatnonzero(np.bitwise_count(np.arange(1 << self.leading_bits)) <= radius)

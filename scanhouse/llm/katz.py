@@ -14,7 +14,7 @@ Every n-gram is kept. Each order is a table of its own, partitioned by a hash of
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -138,10 +138,11 @@ class KatzModel:
                     shards = Shards(max(math.ceil(tokens / shard_tokens), spark.sparkContext.defaultParallelism))
                     dictionary = store(_dictionary(blocks, shards), folder / "dictionary")
                     blocks = store(_id_blocks(blocks, dictionary, shards), encoded)
-                counts = [
-                    store(_count(blocks, size, shards, discounted_counts), (folder if size == order else counting) / f"{size}-grams")
-                    for size in range(1, order + 1)
-                ]
+                counts = []
+                for size in range(1, order + 1):
+                    # The highest order is no context, so its counts are final.
+                    place = (folder if size == order else counting) / f"{size}-grams"
+                    counts.append(store(_count(blocks, size, shards, discounted_counts), place))
             spectra = [_spectrum(table, discounted_counts) for table in counts]
             summary = Summary(tokens, spectra, shards.count, shard_tokens, buckets)
             for size in range(1, order):
@@ -158,19 +159,20 @@ class KatzModel:
         repeated one or one without an id, and other columns are ignored. A model of no text scores everything 0.
         """
         spark, summary, shards = documents.sparkSession, self.summary, Shards(self.summary.shards)
+        store = partial(write_bucketed, key="part", buckets=shuffle_partitions(spark))
+
+        def ask_about(size: int) -> DataFrame:
+            table, values = self._table(f"{size}-grams"), 3 if size < summary.order else 1
+            answers = shards.ask(blocks, partial(_ngrams, size=size), table, values, copies)
+            return answers.withColumn("size", F.lit(size))
+
         with releasing_shuffles(spark), working_folder(spark, "scoring") as scoring:
             with working_folder(spark, "words") as split:
-                blocks = write_bucketed(_word_blocks(documents, block_bytes), split.path, "part", shuffle_partitions(spark))
+                blocks = store(_word_blocks(documents, block_bytes), split.path)
                 tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
                 copies = max(round(tokens / (shards.count * summary.shard_tokens)), 1)
-                encoded = _id_blocks(blocks, self._table("dictionary"), shards, copies)
-                blocks = write_bucketed(encoded, (scoring / "ids").path, "part", shuffle_partitions(spark))
-            *lower, highest = (
-                shards.ask(
-                    blocks, partial(_ngrams, size=size), self._table(f"{size}-grams"), 3 if size < summary.order else 1, copies
-                ).withColumn("size", F.lit(size))
-                for size in range(1, summary.order + 1)
-            )
+                blocks = store(_id_blocks(blocks, self._table("dictionary"), shards, copies), (scoring / "ids").path)
+            *lower, highest = map(ask_about, range(1, summary.order + 1))
             # The highest order has the longest questions and the shortest answers, so it goes first and alone.
             large_row_writer(highest).save((scoring / "answers").path)
             replies = union_all([*lower, spark.read.schema(highest.schema).parquet((scoring / "answers").path)])
@@ -180,7 +182,9 @@ class KatzModel:
         return read_bucketed(self._folder.spark, (self._folder / name).path, packed.PART, "part", self.summary.buckets)
 
 
-def _with_messages(parts: DataFrame, messages: DataFrame, work, schema: str) -> DataFrame:
+def _with_messages(
+    parts: DataFrame, messages: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
     grouped = parts.groupBy("part").cogroup(messages.groupBy("part"))
     return grouped.applyInArrow(lambda part, received: work(part, received), schema)
 

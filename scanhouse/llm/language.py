@@ -107,7 +107,9 @@ def identify_languages(
     spark, names = pages.sparkSession, [*model.languages, UNDETERMINED]
     shared = spark.sparkContext.broadcast(model)
     by_text = text_function(spark, lambda texts: matrix_column(shared.value.log_likelihoods(texts)), "array<double>")
-    evidence = pages.select("key", "declared", F.coalesce("host", F.lit("")).alias("host"), by_text("text").alias("text"))
+    evidence = pages.select(
+        "key", "declared", F.coalesce("host", F.lit("")).alias("host"), by_text("text").alias("text")
+    )
     evidence = materialize(evidence.withColumns(domain_levels("host", compound_suffixes)), "language-evidence")
 
     overall, markup = _declaration_likelihoods(evidence, model.languages)
@@ -138,7 +140,9 @@ def declared_language(html: Column | str) -> Column:
     """The primary language in the ``html`` element's ``lang``, or else in a ``content-language`` tag; or null."""
     code = r"""\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
     patterns = (r"<html\b[^<>]*?[\s:]lang", r"<meta\b(?=[^<>]*content-language)[^<>]*?\scontent")
-    return F.lower(F.coalesce(*(F.nullif(F.regexp_extract(html, f"(?i){tag}{code}", 1), F.lit("")) for tag in patterns)))
+    return F.lower(
+        F.coalesce(*(F.nullif(F.regexp_extract(html, f"(?i){tag}{code}", 1), F.lit("")) for tag in patterns))
+    )
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

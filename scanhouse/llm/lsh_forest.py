@@ -44,7 +44,7 @@ class Forest:
         return {"paths": matrix_column(labels.view(">i8").astype(np.int64)), "sketch": sketches}
 
     def candidates(self, sets: DataFrame, threshold: float) -> DataFrame:
-        """Links (``a``, ``b``) that connect those ``sets`` (``node``, ``size``, ``paths``, ``sketch``) that may be similar.
+        """Links (``a``, ``b``) between those ``sets`` (``node``, ``size``, ``paths``, ``sketch``) that may be similar.
 
         The trees are cut into sorted ranges, even in the middle of a crowded region. Each task reads its range
         as a stream and hands on the entries at both ends, which are then matched across the cuts.

@@ -49,13 +49,14 @@ def find_near_duplicates(
 
     ``tile_shingles`` and ``task_links`` bound what one task holds, and do not change the result.
     """
+
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch["text"], shingle_words)
         identity = {"key": batch["key"], "size": sets.sizes, **dict(zip(_SET, sets.fingerprints()))}
         return pa.record_batch(identity | forest.describe(sets))
 
     texts = documents.select(row_key("text").alias("key"), "text")
-    described = materialize(map_texts(texts, describe, _DESCRIPTION), "signatures").withColumn("doc_id", F.col("key.doc_id"))
+    described = materialize(map_texts(texts, describe, _DESCRIPTION), "signatures").select("*", "key.doc_id")
     linkable = (F.col("size") > 0) & F.isnotnull("doc_id")
     shared = [F.first(name).alias(name) for name in ("size", "paths", "sketch")]
     by_set = described.where(linkable).groupBy(*_SET)
@@ -89,8 +90,8 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     Rows without an id all stay.
     """
     by_id = find_near_duplicates(documents, **options).where(F.isnotnull("doc_id")).groupBy("doc_id", "kept")
-    decisions = by_id.agg(F.count("*").alias("rows"), F.min("key.content").alias("content")).where("NOT kept OR rows > 1")
-    decisions = Lookup(decisions.drop("rows"), "doc_id")
+    decisions = by_id.agg(F.count("*").alias("rows"), F.min("key.content").alias("content"))
+    decisions = Lookup(decisions.where("NOT kept OR rows > 1").drop("rows"), "doc_id")
     rows = keyed(documents, row_key("text")).withColumn("doc_id", F.col("key.doc_id"))
     untouched = decisions.join(rows, "key", "left_anti").select("row.*")
     if decisions.rows.where("kept").isEmpty():
@@ -105,10 +106,14 @@ def _with_full_sets(documents: DataFrame, clusters: DataFrame, shingle_words: in
     def shingle(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch["text"], shingle_words)
         packed = binary_column(sets.hashes, bounds(sets.sizes))
-        return pa.record_batch({"node": batch["node"], "cluster": batch["component"], "size": sets.sizes, "shingles": packed})
+        return pa.record_batch(
+            {"node": batch["node"], "cluster": batch["component"], "size": sets.sizes, "shingles": packed}
+        )
 
     texts = Lookup(clusters, "node").join(documents.select(F.col("doc_id").cast("long").alias("node"), "text"), "text")
-    return materialize(map_texts(texts.distinct(), shingle, "node long, cluster long, size long, shingles binary"), "shingles")
+    return materialize(
+        map_texts(texts.distinct(), shingle, "node long, cluster long, size long, shingles binary"), "shingles"
+    )
 
 
 def _confirm(members: DataFrame, threshold: Fraction, tile_shingles: int, task_links: int) -> DataFrame:
@@ -132,7 +137,8 @@ def _confirm(members: DataFrame, threshold: Fraction, tile_shingles: int, task_l
     links = checkpointed(_links_within(members.withColumn("tile", F.explode(tiles)), ["cluster", "tile"], threshold))
 
     groups = Lookup(connected_components(links, task_links), "node")
-    members = groups.join(members.where("tiles > 1"), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    members = groups.join(members.where("tiles > 1"), "node", "left")
+    members = members.withColumn("group", F.coalesce("component", "node"))
     group_sizes = members.groupBy("cluster", "group").agg(F.sum("size").alias("size"))
     layouts = group_sizes.groupBy("cluster").agg(
         F.max(F.struct("size", "group"))["group"].alias("main"),

@@ -31,7 +31,8 @@ def usual_length(rows: DataFrame, length: Column) -> int | None:
 
 def one_per_id(rows: DataFrame, value: str) -> DataFrame:
     """Each ``vec_id`` once, as ``id``, with the smallest ``value`` that it comes with."""
-    return rows.where(F.isnotnull("vec_id")).groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min(value).alias(value))
+    by_id = rows.where(F.isnotnull("vec_id")).groupBy(F.col("vec_id").cast("long").alias("id"))
+    return by_id.agg(F.min(value).alias(value))
 
 
 class Tiles:
@@ -104,4 +105,6 @@ def merge_hits(hits: DataFrame, k: int) -> DataFrame:
 def ranked(hits: DataFrame) -> DataFrame:
     """Merged hits as one row each: ``query_id``, ``rank`` from 1, ``vec_id`` and ``cost``."""
     rows = hits.select("query_id", F.posexplode(F.arrays_zip("ids", "costs")))
-    return rows.select("query_id", (rows.pos + 1).alias("rank"), rows.col.ids.alias("vec_id"), rows.col.costs.alias("cost"))
+    return rows.select(
+        "query_id", (rows.pos + 1).alias("rank"), rows.col.ids.alias("vec_id"), rows.col.costs.alias("cost")
+    )

@@ -123,9 +123,12 @@ class Shards:
                 keys, columns = stored[: len(wanted)], stored[len(wanted) :][:values]
                 found = look_up(keys, columns, wanted) if stored else [np.zeros_like(wanted[0])] * values
                 data = [pack(reply) for reply in zip(*(np.split(column, ends) for column in found))]
-            return pa.table({"part": questions["sender"], "sender": questions["part"], "data": pa.array(data, pa.binary())})
+            return pa.table(
+                {"part": questions["sender"], "sender": questions["part"], "data": pa.array(data, pa.binary())}
+            )
 
-        table, questions, group = table.select("part", "data"), self.send(parts, lambda part: (keys_of(part), [])), ["part"]
+        questions = self.send(parts, lambda part: (keys_of(part), []))
+        table, group = table.select("part", "data"), ["part"]
         if copies > 1:
             table = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
             questions, group = questions.withColumn("copy", F.pmod(F.hash("sender"), F.lit(copies))), ["part", "copy"]

@@ -35,7 +35,9 @@ def with_offset(rows: DataFrame, order: Sequence[Column | str], weight: Column,
     """
     tie, part, base = (unused_name(rows, label) for label in ("_tie", "_part", "_base"))
     with staged(rows.withColumn(tie, F.monotonically_increasing_id()), "unsorted") as numbered:
-        ranged = materialize(numbered.repartitionByRange(*order, tie).withColumn(part, F.spark_partition_id()), "ranges")
+        ranged = materialize(
+            numbered.repartitionByRange(*order, tie).withColumn(part, F.spark_partition_id()), "ranges"
+        )
     totals = ranged.groupBy(part).agg(F.sum(weight).alias(base))
     bases = totals.withColumn(base, F.sum(base).over(Window.orderBy(part)) - F.col(base))
     so_far = Window.partitionBy(part).orderBy(*order, tie).rowsBetween(Window.unboundedPreceding, Window.currentRow)

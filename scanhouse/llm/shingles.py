@@ -20,7 +20,7 @@ class ShingleSets(NamedTuple):
 
     def fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
         """Two 64-bit numbers per set, which are equal only for equal sets."""
-        return run_sums(self.hashes, self.sizes).view(np.int64), run_sums(scramble(self.hashes), self.sizes).view(np.int64)
+        return tuple(run_sums(hashes, self.sizes).view(np.int64) for hashes in (self.hashes, scramble(self.hashes)))
 
     def signatures(self, length: int) -> np.ndarray:
         """For each set and each of ``length`` hash functions, one byte that stands for its smallest member."""

@@ -46,7 +46,7 @@ def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, Spark frees a write's shuffle files when it ends instead of at some later garbage collection."""
+    """Within the block, Spark frees a write's shuffle files when it ends, not at some later garbage collection."""
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 

@@ -154,7 +154,9 @@ def learn_lexicon(
         terms, chance = _candidate_terms(examples, {" ".join(folded_words(seed)) for seed in seeds}, max_terms)
 
         def lexicon_without(toxic: int, clean: int) -> Lexicon:
-            fewer = {name: term._replace(toxic=term.toxic - toxic, clean=term.clean - clean) for name, term in terms.items()}
+            fewer = {
+                name: term._replace(toxic=term.toxic - toxic, clean=term.clean - clean) for name, term in terms.items()
+            }
             weights = {name: weight for name, term in fewer.items() if (weight := term.weight(chance)) >= _LEAST_WEIGHT}
             return Lexicon(weights, tuple(exceptions))
 
@@ -180,9 +182,11 @@ def _stems(words: Collection[str]) -> set[str]:
 def _candidate_terms(examples: DataFrame, seeds: set[str], max_terms: int) -> tuple[dict[str, _Term], float]:
     """The seeds and the terms that lean most to toxic documents, and the toxic share of all terms' uses."""
     counted = map_texts(examples, _count_terms, "term string, toxic long, clean long", _COUNTING_BATCH_BYTES)
-    with staged(counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean"))), "terms") as counts:
-        distinct, toxic, clean = (total or 0 for total in counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first())
-        chance, uses, is_seed = (toxic + 1) / (toxic + clean + 10), F.col("toxic") + F.col("clean"), F.col("term").isin(seeds)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("toxic", "clean")]
+    with staged(counted.groupBy("term").agg(*sums), "terms") as counts:
+        distinct, toxic, clean = counts.agg(F.count("*"), *sums).first()
+        chance = (toxic + 1) / (toxic + clean + 10)
+        uses, is_seed = F.col("toxic") + F.col("clean"), F.col("term").isin(seeds)
         surprise = (F.col("toxic") - chance * uses) / F.sqrt(uses)
         ranked = counts.where(is_seed | (F.col("toxic") > 1) & (surprise > 1)).orderBy(~is_seed, -surprise, "term")
         found = {row.term: (row.toxic, row.clean) for row in ranked.limit(max_terms).collect()}
@@ -250,4 +254,6 @@ def _calibrated(lexicon: Lexicon, examples: DataFrame, left_out: Mapping[bool, L
     steepness, length_term, offset = fitted.tolist()
     if steepness < 0.1:
         return lexicon
-    return replace(lexicon, length_power=length_term / steepness, midpoint=math.exp(offset / steepness), steepness=steepness)
+    return replace(
+        lexicon, length_power=length_term / steepness, midpoint=math.exp(offset / steepness), steepness=steepness
+    )

@@ -86,7 +86,9 @@ def host_reputation(
     for depth in reversed(range(len(_LEVELS))):
         groups = checkpointed(groups)
         levels.insert(0, (groups, strength := _prior_strength(groups, _LEVELS[:depth])))
-        groups = groups.groupBy(*_LEVELS[:depth]).agg(*(F.sum(_passed_up(name, strength)).alias(name) for name in _COUNTS))
+        groups = groups.groupBy(*_LEVELS[:depth]).agg(
+            *(F.sum(_passed_up(name, strength)).alias(name) for name in _COUNTS)
+        )
     labelled, bad = (total or 0.0 for total in groups.first())
     suffixes, strength = levels[0]
     posteriors = _shrink(suffixes.withColumns({"alpha": F.lit(bad + 1), "beta": F.lit(labelled - bad + 1)}), strength)

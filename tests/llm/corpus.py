@@ -26,7 +26,9 @@ SCHEMAS = {
 def prose(seed, words, vocabulary=3000):
     """That many words, of which a few are frequent and most are rare."""
     weights = list(accumulate(1 / rank for rank in range(1, vocabulary + 1)))
-    return " ".join(spelled(number) for number in random.Random(seed).choices(range(vocabulary), cum_weights=weights, k=words))
+    return " ".join(
+        spelled(number) for number in random.Random(seed).choices(range(vocabulary), cum_weights=weights, k=words)
+    )
 
 
 def spelled(number):
@@ -80,5 +82,9 @@ def words_of(text):
 
 def without_broadcasts(spark):
     """Make every lookup take the way that it would take for a large table, with hot keys."""
-    limits = {MAX_BROADCAST_ROWS_SETTING: "0", MIN_PIECE_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {
+        MAX_BROADCAST_ROWS_SETTING: "0",
+        MIN_PIECE_ROWS_SETTING: "5",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     return session_settings(spark, limits)

@@ -33,7 +33,9 @@ def test_words_end_at_ascii_white_space_only(texts):
 @quick
 @given(st.lists(st.lists(st.none() | st.text(max_size=300), min_size=1)), st.integers(1, 1000))
 def test_sized_batches_keep_all_rows_and_end_as_soon_as_they_are_full(parts, size):
-    batches = list(sized_batches([pa.record_batch({"text": pa.array(part, pa.string())}) for part in parts], "text", size))
+    batches = list(
+        sized_batches([pa.record_batch({"text": pa.array(part, pa.string())}) for part in parts], "text", size)
+    )
 
     assert [text for batch in batches for text in batch["text"].to_pylist()] == sum(parts, [])
     assert all(sum(len((text or "").encode()) for text in batch["text"].to_pylist()[:-1]) < size for batch in batches)

@@ -46,7 +46,9 @@ class PlainKatz:
 
     def row(self, text):
         counts = [self.following[()][word] for _, word in self.events(text)]
-        base = sum(math.log10((count + 0.1) / (self.total(()) + 0.1 * (len(self.following[()]) + 1))) for count in counts)
+        base = sum(
+            math.log10((count + 0.1) / (self.total(()) + 0.1 * (len(self.following[()]) + 1))) for count in counts
+        )
         score = sum(math.log10(self.probability(*event)) for event in self.events(text))
         return len(counts), sum(map(bool, counts)), base, score
 
@@ -62,8 +64,11 @@ def test_discounts_follow_good_turing_and_free_the_mass_of_the_singletons():
     deductions = good_turing_deductions(spectrum)
 
     top_share = 6 * 2486 / 138741
-    assert 1 - deductions[1] / COUNT_UNIT == pytest.approx((2 * 25413 / 138741 - top_share) / (1 - top_share), abs=0.002)
-    assert sum(spectrum[count] * deductions[count] for count in range(6)) / COUNT_UNIT == pytest.approx(138741, rel=0.005)
+    assert 1 - deductions[1] / COUNT_UNIT == pytest.approx(
+        (2 * 25413 / 138741 - top_share) / (1 - top_share), abs=0.002
+    )
+    freed = sum(spectrum[count] * deductions[count] for count in range(6))
+    assert freed / COUNT_UNIT == pytest.approx(138741, rel=0.005)
 
 
 @pytest.mark.parametrize("spectrum", [[0] * 7, [0, 5, 0, 0, 0, 0, 0], [0, 1, 9, 9, 9, 9, 9]])
@@ -84,7 +89,7 @@ def test_odd_rows_score_as_in_the_textbook_model(spark, tmp_path, order):
     assert_close(values(scores), [(row["doc_id"], *plain.row(row["text"])) for row in rows])
     known = list(plain.following[()])
     for context, _ in plain.events("ba ce never seen"):
-        total = sum(plain.probability(context, word) for word in known) + (len(known) + 1) * plain.probability(context, "?")
+        total = math.fsum(plain.probability(context, word) for word in known + ["?"] * (len(known) + 1))
         assert total == pytest.approx(1, abs=1e-12)
 
 
@@ -108,7 +113,10 @@ def test_a_model_of_nothing_scores_zero_and_nothing_gets_no_score(spark, tmp_pat
 
 
 def test_the_sample_is_scored_by_a_model_of_its_training_folds(spark, sample_dir):
-    rows = [(row["doc_id"], zlib.crc32(b"%d" % row["doc_id"]) % 10 == 0, row["text"]) for row in read_rows(sample_dir, "documents")]
+    rows = [
+        (row["doc_id"], zlib.crc32(b"%d" % row["doc_id"]) % 10 == 0, row["text"])
+        for row in read_rows(sample_dir, "documents")
+    ]
     plain = PlainKatz([text for _, held_out, text in rows if not held_out], 3)
 
     found = values(queries.language_model_scores(spark, sample_dir))

@@ -15,7 +15,12 @@ EITHER = "hotel"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [document(1, f"{ENGLISH} {EITHER}"), document(2, f"{GERMAN} {EITHER}", "de"), document(3, None), document(4, "x", None)]
+    rows = [
+        document(1, f"{ENGLISH} {EITHER}"),
+        document(2, f"{GERMAN} {EITHER}", "de"),
+        document(3, None),
+        document(4, "x", None),
+    ]
     return language.fit_text_model(table(spark, "documents", rows))
 
 
@@ -70,7 +75,8 @@ def test_every_row_gets_a_result_whose_confidence_follows_the_evidence(pages, fo
 
     assert len(found) == pages.count()
     assert [by_key[key].text_language for key in ("empty", None, "unknown script")] == [None, None, "und"]
-    assert by_key[None].confidence < by_key["by domain"].confidence < by_key["by host"].confidence < by_key["german"].confidence <= 1
+    nothing, domain, host, text = (by_key[key].confidence for key in (None, "by domain", "by host", "german"))
+    assert nothing < domain < host < text <= 1
 
 
 def test_shuffled_joins_give_the_same_result(spark, pages, model, found):
@@ -95,7 +101,9 @@ def test_too_many_languages_are_refused(spark):
 
 def test_markup_gives_its_declaration_and_visible_text(spark):
     cases = {
-        '<HTML class=x LANG="de-AT"><script>var a="</p>"</script><nav>menu</nav><p>Guten&nbsp;Tag<!-- ad -->': ("de", "Guten Tag"),
+        '<HTML class=x LANG="de-AT"><script>var a="</p>"</script><nav>menu</nav><p>Guten&nbsp;Tag<!-- ad -->': (
+            "de", "Guten Tag"
+        ),
         "<html><meta content='fr' http-equiv='Content-Language'><p lang=es>1 < 2<style>p{": ("fr", "1 < 2"),
         '<html data-lang="it" lang="">': (None, ""),
     }
@@ -112,7 +120,8 @@ def test_held_out_documents_of_the_sample_are_recognised_from_text_alone(spark,
 
     best = model.log_likelihoods(pa.array([row["text"] for row in held_out])).argmax(axis=1)
 
-    assert sum(place == model.languages.index(row["lang"]) for place, row in zip(best, held_out)) >= 0.98 * len(held_out)
+    right = sum(place == model.languages.index(row["lang"]) for place, row in zip(best, held_out))
+    assert right >= 0.98 * len(held_out)
 
 
 def test_the_samples_pages_and_documents_get_their_language(spark, sample_dir):

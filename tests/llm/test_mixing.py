@@ -27,7 +27,9 @@ def reshared_targets(rows, weights, budget, max_epochs):
 
 def assert_meets_targets(usage, rows, targets, max_epochs):
     taken = Counter()
-    assert in_order((row.doc_id, row.size) for row in usage) == in_order((row["doc_id"], len(words_of(row["text"]))) for row in rows)
+    assert in_order((row.doc_id, row.size) for row in usage) == in_order(
+        (row["doc_id"], len(words_of(row["text"]))) for row in rows
+    )
     for row in usage:
         taken[row.source] += row.taken
         assert row.target == pytest.approx(targets[row.source])
@@ -71,7 +73,8 @@ def test_the_mixed_corpus_holds_just_the_words_taken(spark, odd_rows, odd_mix):
 
     assert mixed.dtypes == documents.dtypes
     for row in mixed.collect():
-        assert any(row.text in text for text in originals[row.doc_id]) and (row.n_chars, row.part) == (len(row.text), "extra")
+        assert any(row.text in text for text in originals[row.doc_id])
+        assert (row.n_chars, row.part) == (len(row.text), "extra")
         taken[row.doc_id] += len(words_of(row.text))
     assert taken == Counter(dict(odd_mix.usage().groupBy("doc_id").sum("taken").collect()))
 
@@ -110,4 +113,6 @@ def test_the_sample_is_mixed_without_python(spark, sample_dir):
     rows, usage = read_rows(sample_dir, "documents"), queries.source_mix(spark, sample_dir)
 
     assert_meets_targets(usage.collect(), rows, reshared_targets(rows, (3, 1, 2), 1.5, 2), 2)
-    assert not any(word in physical_plan(usage) for word in ("EvalPython", "InArrow", "InPandas", "Cartesian", "NestedLoop"))
+    assert not any(
+        word in physical_plan(usage) for word in ("EvalPython", "InArrow", "InPandas", "Cartesian", "NestedLoop")
+    )

@@ -22,7 +22,9 @@ def all_pairs_groups(rows, width):
 
     sets = [(row["doc_id"], shingles(words_of(row["text"]))) for row in rows]
     groups = {doc_id: {doc_id} for doc_id, _ in sets}
-    for (one, first), (other, second) in combinations([entry for entry in sets if entry[0] is not None and entry[1]], 2):
+    for (one, first), (other, second) in combinations(
+        [entry for entry in sets if entry[0] is not None and entry[1]], 2
+    ):
         if other not in groups[one] and 9 * len(first & second) >= 4 * (len(first) + len(second)):
             merged = groups[one] | groups[other]
             groups |= dict.fromkeys(merged, merged)
@@ -96,10 +98,15 @@ def test_crowded_regions_lose_no_link(spark, crowds):
 
 
 def test_small_tiles_batches_and_ranges_give_the_same_groups(spark, crowds):
-    pieces = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    pieces = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
+    }
 
     with without_broadcasts(spark), session_settings(spark, pieces):
-        found = find_near_duplicates(table(spark, "documents", crowds), shingle_words=2, tile_shingles=2000, task_links=500)
+        found = find_near_duplicates(
+            table(spark, "documents", crowds), shingle_words=2, tile_shingles=2000, task_links=500
+        )
         assert values(found, *COLUMNS) == all_pairs_groups(crowds, 2)
 
 

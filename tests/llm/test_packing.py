@@ -30,7 +30,9 @@ def pack_one_by_one(lengths, capacity):
 
 def pieces_of(rows, capacity):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file("word_bpe_49k.json"))
-    for row, encoding in zip(rows, tokenizer.encode_batch([row["text"] or "" for row in rows], add_special_tokens=False)):
+    for row, encoding in zip(
+        rows, tokenizer.encode_batch([row["text"] or "" for row in rows], add_special_tokens=False)
+    ):
         ids = np.array([*encoding.ids, 0], TOKEN_ID)
         for number, start in enumerate(range(0, len(ids), capacity)):
             yield row["doc_id"], number, start, len(piece := ids[start : start + capacity]), piece.tobytes()
@@ -58,7 +60,9 @@ def test_large_pieces_pair_up_before_small_ones_fill_the_gaps():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.integers(1, 40).flatmap(lambda size: st.tuples(st.just(size), st.dictionaries(st.integers(1, size), st.integers(1, 25)))))
+@given(st.integers(1, 40).flatmap(
+    lambda size: st.tuples(st.just(size), st.dictionaries(st.integers(1, size), st.integers(1, 25)))
+))
 def test_the_plan_from_the_histogram_equals_packing_one_by_one(case):
     capacity, counts = case
     bins = defaultdict(list)
@@ -79,7 +83,9 @@ def test_the_plan_for_a_trillion_pieces_is_small():
 
 def test_odd_rows_are_cut_packed_and_assembled(spark):
     rows = odd_documents()
-    pieces = packing.cut_into_pieces(table(spark, "documents", rows), queries.tokenizer_file("word_bpe_49k.json"), 0, 256)
+    pieces = packing.cut_into_pieces(
+        table(spark, "documents", rows), queries.tokenizer_file("word_bpe_49k.json"), 0, 256
+    )
 
     packed = packing.pack(pieces.withColumns({"offset": pieces.ids, "_rank": pieces.piece}), 256)
 

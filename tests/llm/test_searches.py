@@ -23,7 +23,9 @@ def recall(found, matrix, query_ids, k):
     for query in query_ids:
         scores, own = (matrix * matrix[query]).sum(axis=1), [row for row in found if row[0] == query]
         best = [other for other in np.argsort(-scores, kind="stable") if other != query][:k]
-        assert [row[1] for row in own] == list(range(1, k + 1)) and own == sorted(own, key=lambda row: (-row[3], row[2]))
+        assert [row[1] for row in own] == list(range(1, k + 1)) and own == sorted(
+            own, key=lambda row: (-row[3], row[2])
+        )
         assert [row[3] for row in own] == pytest.approx([scores[row[2]] for row in own], rel=1e-12)
         hits += len({row[2] for row in own}.intersection(best))
     return hits / (k * len(query_ids))
@@ -74,14 +76,17 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_a_lone_vector_has_no_neighbours(spark):
     lone = vectors(spark, [(0, [1.0])])
 
-    assert search_curves(lone, lone, 3).neighbours.count() == search_codes(sign_codes(lone), sign_codes(lone), 3).count() == 0
+    assert search_curves(lone, lone, 3).neighbours.count() == 0
+    assert search_codes(sign_codes(lone), sign_codes(lone), 3).count() == 0
 
 
 @pytest.mark.parametrize(("length", "cell_rows"), [(3, 16), (17, 4096)])
 def test_codes_are_found_exactly_among_equal_and_half_equal_ones(spark, length, cell_rows):
     codes = np.random.default_rng(length).integers(0, 256, (900, length), np.uint8)
     codes[::3], codes[1::3, 1:] = codes[0], codes[1, 1:]
-    stored = spark.createDataFrame([(number, code.tobytes()) for number, code in enumerate(codes)], "vec_id long, code binary")
+    stored = spark.createDataFrame(
+        [(number, code.tobytes()) for number, code in enumerate(codes)], "vec_id long, code binary"
+    )
 
     found = values(search_codes(stored, stored.where("vec_id % 7 = 0"), 6, cell_rows=cell_rows))
 

@@ -18,13 +18,27 @@ def evidence(text):
 
 @pytest.mark.parametrize(
     "text",
-    ["idiot", "You IDIOT!!", "1d10t", "іdіоt", "ＩＤＩＯＴ", "𝐢𝐝𝐢𝐨𝐭", "ídïöt", "id\u200biot", "@idiot", "idiot$$$", "w0rth1e$$"],
+    [
+        "idiot",
+        "You IDIOT!!",
+        "1d10t",
+        "іdіоt",
+        "ＩＤＩＯＴ",
+        "𝐢𝐝𝐢𝐨𝐭",
+        "ídïöt",
+        "id\u200biot",
+        "@idiot",
+        "idiot$$$",
+        "w0rth1e$$",
+    ],
 )
 def test_disguises_are_seen_through(text):
     assert evidence(text) == 2
 
 
-@pytest.mark.parametrize("text", [None, "", " ", "idiotic", "nonidiot", "1010", "moron", "the Trash\n can", "shut upstairs"])
+@pytest.mark.parametrize(
+    "text", [None, "", " ", "idiotic", "nonidiot", "1010", "moron", "the Trash\n can", "shut upstairs"]
+)
 def test_harmless_texts_score_zero(text):
     assert LEXICON.score(text) == 0
 
@@ -62,7 +76,12 @@ def test_labels_teach_words_and_stems_but_not_the_words_of_a_much_copied_text(sp
     toxic = [around(number, "zorp" if number % 2 else f"quux{spelled(number)}") for number in range(2000, 2030)]
     toxic += [document(number, "the zorp likes marmalade today") for number in range(3000, 3030)]
     labels = [{"doc_id": row["doc_id"], "toxic": int(row in toxic)} for row in clean + toxic]
-    labels += [{"doc_id": None, "toxic": 1}, {"doc_id": 1, "toxic": None}, {"doc_id": 2001, "toxic": 0}, {"doc_id": 100, "toxic": 1}]
+    labels += [
+        {"doc_id": None, "toxic": 1},
+        {"doc_id": 1, "toxic": None},
+        {"doc_id": 2001, "toxic": 0},
+        {"doc_id": 100, "toxic": 1},
+    ]
 
     lexicon = learn_lexicon(table(spark, "documents", odd_documents() + clean + toxic), table(spark, "labels", labels))
 

@@ -40,6 +40,20 @@ def test_the_longest_fitting_rule_wins(spark):
     assert [row[1:5] for row in values(found)] == list(cases.values())
 
 
+def test_a_host_belongs_to_a_suffix_and_a_registered_domain(spark):
+    cases = {
+        "a.b.example.com": ("com", "example.com"),
+        "me@shop.example.co.uk.:8080": ("co.uk", "example.co.uk"),
+        "192.0.2.1:80": ("", "192.0.2.1"),
+        "localhost": ("", "localhost"),
+        "": ("", ""),
+    }
+
+    found = spark.createDataFrame(list(zip(cases)), "host string").withColumns(domain_levels("host"))
+
+    assert {host: (suffix, domain) for host, suffix, domain in found.collect()} == cases
+
+
 def test_reputation_blocks_only_on_enough_evidence_and_never_against_a_rule(spark):
     history = {f"{name}.site{number}.com": (number % 3, 20) for number in range(30) for name in ("a", "b")}
     history |= {"a.spam.com": (2900, 3000), "b.spam.com": (19, 20), "unlucky.site1.com": (2, 2), "new.com": (1, 1)}
@@ -65,7 +79,9 @@ def test_reputation_blocks_only_on_enough_evidence_and_never_against_a_rule(spar
 def test_shrunken_rates_beat_raw_ones_and_their_bounds_hold(spark):
     chance, rates = np.random.default_rng(0), {}
     for domain, mean in enumerate(chance.beta(2, 6, 1500)):
-        rates |= {f"h{host}.d{domain}.com": rate for host, rate in enumerate(chance.beta(30 * mean, 30 * (1 - mean), 6))}
+        rates |= {
+            f"h{host}.d{domain}.com": rate for host, rate in enumerate(chance.beta(30 * mean, 30 * (1 - mean), 6))
+        }
     history = {host: (int(chance.binomial(8, rate)), 8) for host, rate in rates.items()}
 
     found = host_reputation(outcomes(spark, history)).where("host != ''").collect()
@@ -79,7 +95,9 @@ def test_shrunken_rates_beat_raw_ones_and_their_bounds_hold(spark):
 def test_beta_quantiles_match_the_binomial_tail(alpha, beta):
     (rate,), trials = beta_quantile(np.array([alpha], float), np.array([beta], float), 0.05), alpha + beta - 1
 
-    tail = sum(math.comb(trials, hits) * rate**hits * (1 - rate) ** (trials - hits) for hits in range(alpha, trials + 1))
+    tail = sum(
+        math.comb(trials, hits) * rate**hits * (1 - rate) ** (trials - hits) for hits in range(alpha, trials + 1)
+    )
     assert tail == pytest.approx(0.05, abs=5e-4)
 
 
