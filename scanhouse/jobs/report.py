@@ -52,7 +52,11 @@ def run_report(
 
 
 def restate_report(
-    tables: StarSchema, output: str, edition: int, sql_file: str | None = None, parameters: Mapping[str, Any] | None = None
+    tables: StarSchema,
+    output: str,
+    edition: int,
+    sql_file: str | None = None,
+    parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Like :func:`run_report`, but return how each ``report`` differs from the answer that it replaces.
 

@@ -56,7 +56,9 @@ def with_extra_fields(decoded: DataFrame) -> DataFrame:
     """
     plain, marked = F.col("line_text"), F.regexp_replace("line_text", _STRING, '"s$1')
     members, kinds = (F.from_json(text, MapType(TEXT, TEXT)) for text in (plain, marked))
-    parsed = F.struct(F.map_keys(members).alias("_names"), F.map_values(members).alias("_values"), F.map_values(kinds).alias("_kinds"))
+    parsed = F.struct(
+        F.map_keys(members).alias("_names"), F.map_values(members).alias("_values"), F.map_values(kinds).alias("_kinds")
+    )
     types = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
     def field(name: Column, place: Column) -> Column:

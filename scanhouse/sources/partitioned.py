@@ -30,7 +30,9 @@ class PartitionedTable:
     def read(self, paths: Collection[str] | None = None) -> DataFrame:
         """The rows in some of the table's folders or files, or in all."""
         if self.folder.read_note(_REWRITE):
-            raise UnfinishedRewriteError(f"a rewrite of {self.folder.path} is not finished; compact it to complete that")
+            raise UnfinishedRewriteError(
+                f"a rewrite of {self.folder.path} is not finished; compact it to complete that"
+            )
         if paths is None:
             paths = [self.folder.path] if self.folder.exists() else []
         return read_parquet(self.folder.spark, self.schema, paths, basePath=self.folder.path).select(*self.schema.names)
@@ -48,7 +50,9 @@ class PartitionedTable:
         """The data files in the partition folders that match a glob pattern, or in all."""
         return self.folder.files(f"{folders or '/'.join(f'{name}=*' for name in self.partitions)}/[^_.]*")
 
-    def small_files(self, folders: str | None = None, small_bytes: int = SMALL_FILE_BYTES, tolerated: int = 1) -> list[File]:
+    def small_files(
+        self, folders: str | None = None, small_bytes: int = SMALL_FILE_BYTES, tolerated: int = 1
+    ) -> list[File]:
         """The small ones among the :meth:`files`, of the folders that have more of them than ``tolerated``."""
         by_parent = defaultdict(list)
         for file in self.files(folders):

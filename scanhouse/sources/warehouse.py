@@ -175,7 +175,9 @@ class Warehouse(StarSchema):
             folders = f"misdated=*/date_key={{{','.join(day or _NO_DAY for day in days)}}}"
             archived = self._archive.read(self._archive.folder.find(folders))
             self._archive.append(self._archive.arranged(_filed(facts.join(archived, "event_id", "left_anti"))))
-            self.fact_files.rewrite(self.fact_files.files(folders), lambda rows: rows.join(facts, "event_id", "left_anti"))
+            self.fact_files.rewrite(
+                self.fact_files.files(folders), lambda rows: rows.join(facts, "event_id", "left_anti")
+            )
 
     def finish_rewrite(self) -> None:
         """Complete a rewrite of fact files that was stopped, if there is one. Until then the facts cannot be read."""

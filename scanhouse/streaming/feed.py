@@ -34,7 +34,9 @@ class RawFeed:
     stores. When a delivery has been landed again, each file that it lost comes as one row with a null ``line_text``.
     """
 
-    def __init__(self, raw: RawZone, root: str, max_bytes: int | None = None, recent_days: int = 3, swept_days: int = 30):
+    def __init__(
+        self, raw: RawZone, root: str, max_bytes: int | None = None, recent_days: int = 3, swept_days: int = 30
+    ):
         self.raw = raw
         self.root = Folder(raw.spark, root)
         self.max_bytes = max_bytes
@@ -69,7 +71,9 @@ class RawFeed:
             present, taken = self.raw.file_sizes(date.fromisoformat(day)), self._taken.read_note(day)
             waiting = sorted(present.keys() - taken.keys())
             deliveries = {name.partition("/")[0] for name in waiting if name.startswith("delivery=")}
-            lost = [name for name in taken if taken[name] and name not in present and name.partition("/")[0] in deliveries]
+            lost = [
+                name for name in taken if taken[name] and name not in present and name.partition("/")[0] in deliveries
+            ]
             for name in [*lost, *waiting]:
                 if size and self.max_bytes and size + present.get(name, 0) > self.max_bytes:
                     yield stretch

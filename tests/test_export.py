@@ -108,7 +108,14 @@ def test_facts_are_committed_in_waves_and_read_in_even_ranges(spark, database):
 @pytest.mark.parametrize("foreign_keys", [True, False])
 def test_a_sync_holds_back_what_the_constraints_refuse(spark, database, tmp_path, foreign_keys):
     hubs = [{"hub_code": code, "hub_city": "Alpha"} for code in ("A", "A ", "A", "\U0001f4e6" * 20, "B" * 21)]
-    changes = [{}, {"status": "IN_TRANSIT "}, {}, {"status": None}, {"status": "x", "hub_id": 3}, {"status": "y", "hub_id": None}]
+    changes = [
+        {},
+        {"status": "IN_TRANSIT "},
+        {},
+        {"status": None},
+        {"status": "x", "hub_id": 3},
+        {"status": "y", "hub_id": None},
+    ]
     folder = write_tables(
         tmp_path,
         dim_hub=numbered(hubs, "hub_id"),

@@ -67,7 +67,10 @@ def test_keys_are_listed_once_whatever_their_values(spark):
 
 def test_a_number_in_a_text_field_keeps_its_spelling(spark):
     numbers = ["12345678.5", "1e3", "1.50", "-0", "1E+400", "1" * 30]
-    texts = [f'{{"hub_cit\\u0079" : {n} , "status": ": 1.0,\\": 2.0}}", "weight_k\\u0067": 2e0, "hub_code":{n}}}' for n in numbers]
+    texts = [
+        f'{{"hub_cit\\u0079" : {n} , "status": ": 1.0,\\": 2.0}}", "weight_k\\u0067": 2e0, "hub_code":{n}}}'
+        for n in numbers
+    ]
 
     found = values(decode_lines(lines(spark, *texts)), "line_seq", "hub_city", "hub_code", "status", "weight_kg")
 
@@ -75,7 +78,16 @@ def test_a_number_in_a_text_field_keeps_its_spelling(spark):
 
 
 def test_extra_fields_keep_their_type_and_whole_value(spark):
-    extras = {"a": "1", "b": 1, "c": "true", "d": False, "e": ["s", {}], "f": {"status": None}, "": "", "é": '\\"' * 9000}
+    extras = {
+        "a": "1",
+        "b": 1,
+        "c": "true",
+        "d": False,
+        "e": ["s", {}],
+        "f": {"status": None},
+        "": "",
+        "é": '\\"' * 9000,
+    }
     text = f'{{"a": 0, "gone": 1, "status": "x", {json.dumps(extras)[1:-1]}, "gone": null}}'
 
     (found,) = values(with_extra_fields(decode_lines(lines(spark, text))), "extra_fields")

@@ -10,7 +10,18 @@ from scanhouse.jobs.report import named_statements, restate_report, run_report
 from scanhouse.plans import plain_sql, reports
 from scanhouse.plans.warehouse import report_restatements
 from scanhouse.sources.tables import Tables
-from tests.support import DAY_1, DAY_2, assert_matches_sql, fact, numbered, scan, shipment, stopping_at, values, write_tables
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    assert_matches_sql,
+    fact,
+    numbered,
+    scan,
+    shipment,
+    stopping_at,
+    values,
+    write_tables,
+)
 
 DAY_4 = date(2027, 1, 4)
 
@@ -101,7 +112,9 @@ def test_users_may_write_standard_sql_with_parameters(spark, small_dir):
     assert answer.collect() == [(9, Decimal("66.67")), (0, Decimal("33.33"))]
 
 
-@pytest.mark.parametrize("statement", ["DROP VIEW dim_hub", "INSERT INTO dim_partner VALUES (9, 'x')", "SET a=1", "SELECT 1; SELECT 2"])
+@pytest.mark.parametrize(
+    "statement", ["DROP VIEW dim_hub", "INSERT INTO dim_partner VALUES (9, 'x')", "SET a=1", "SELECT 1; SELECT 2"]
+)
 def test_sql_from_users_changes_nothing(spark, small_dir, statement):
     with pytest.raises(Exception, match="PARSE_SYNTAX_ERROR"):
         Tables(spark, small_dir).sql(statement)
@@ -113,7 +126,9 @@ def test_a_comment_may_follow_a_querys_semicolon(spark, small_dir):
 
 def test_a_report_replaces_its_answers_and_a_retry_restates_them_alike(spark, small_dir, tmp_path):
     script, tables, output = tmp_path / "hubs.sql", Tables(spark, small_dir), str(tmp_path / "report")
-    script.write_text("-- name: hubs\nSELECT hub_id FROM fact_shipment_events WHERE event_id BETWEEN :first AND :first + 3")
+    script.write_text(
+        "-- name: hubs\nSELECT hub_id FROM fact_shipment_events WHERE event_id BETWEEN :first AND :first + 3"
+    )
     run_report(tables, output, script, {"first": 1})
 
     with stopping_at(report, "_save", after=True):
@@ -124,7 +139,9 @@ def test_a_report_replaces_its_answers_and_a_retry_restates_them_alike(spark, sm
 
 
 def test_a_new_event_with_a_renamed_city_restates_the_standard_answers(spark, tmp_path):
-    event = scan(3, event_time=datetime(2027, 1, 2, 9), event_date=DAY_2, hub_city="Beta", weight_kg=9.0, is_delayed=False)
+    event = scan(
+        3, event_time=datetime(2027, 1, 2, 9), event_date=DAY_2, hub_city="Beta", weight_kg=9.0, is_delayed=False
+    )
     folder = write_tables(
         tmp_path,
         fact_shipment_events=numbered([fact(1, "2027-01-01T09:00"), fact(2, "2027-01-01T10:00")], "event_id"),

@@ -113,7 +113,8 @@ def test_two_records_on_one_line_fail_the_reader_instead_of_losing_one(lake):
 def test_the_largest_and_infinite_weights_survive_landing(spark, lake):
     weights = [-math.inf, -sys.float_info.max, sys.float_info.max, math.inf]
     city = '"weight_kg":"Infinity"'
-    scans = [scan(weight_kg=weight, hub_city=city) for weight in weights] + [scan(batch_date=DAY_2, weight_kg=weights[2])]
+    scans = [scan(weight_kg=weight, hub_city=city) for weight in weights]
+    scans.append(scan(batch_date=DAY_2, weight_kg=weights[2]))
 
     lake.raw.land(raw_frame(spark, *scans), "first")
 
