@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanhouse.llm.arrays import binary_column, bounds, flat_bytes
+from scanhouse.llm.arrays import list_column, whole
 from scanhouse.llm.components import TASK_LINKS, connected_components
 from scanhouse.llm.lsh_forest import Forest
 from scanhouse.llm.relational import Lookup, keyed, row_key
@@ -27,6 +27,7 @@ _SET = ("set_low", "set_high")
 _DESCRIPTION = (
     "key struct<doc_id: long, content: long>, size long, set_low long, set_high long, paths array<long>, sketch binary"
 )
+_MEMBER = "node long, cluster long, size long, shingles array<long>"
 _ONE_BRIDGE_IN = 16
 
 
@@ -105,15 +106,12 @@ def _with_full_sets(documents: DataFrame, clusters: DataFrame, shingle_words: in
 
     def shingle(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch["text"], shingle_words)
-        packed = binary_column(sets.hashes, bounds(sets.sizes))
-        return pa.record_batch(
-            {"node": batch["node"], "cluster": batch["component"], "size": sets.sizes, "shingles": packed}
-        )
+        hashes = list_column(sets.hashes.view(np.int64), sets.sizes)
+        return batch.drop_columns("text").append_column("size", pa.array(sets.sizes)).append_column("shingles", hashes)
 
-    texts = Lookup(clusters, "node").join(documents.select(F.col("doc_id").cast("long").alias("node"), "text"), "text")
-    return materialize(
-        map_texts(texts.distinct(), shingle, "node long, cluster long, size long, shingles binary"), "shingles"
-    )
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
+    wanted = Lookup(clusters, "node").join(texts, "text").select("node", F.col("component").alias("cluster"), "text")
+    return materialize(map_texts(wanted.distinct(), shingle, _MEMBER), "shingles")
 
 
 def _confirm(members: DataFrame, threshold: Fraction, tile_shingles: int, task_links: int) -> DataFrame:
@@ -121,7 +119,7 @@ def _confirm(members: DataFrame, threshold: Fraction, tile_shingles: int, task_l
 
     A cluster too large for one task is dealt into tiles. Its first document joins every tile, and some others
     join two, so that a large group of copies is connected after one pass. Only what is then still outside the
-    cluster's largest group is compared across tiles, with all the rest.
+    cluster's largest group, and could have a link at all, is compared across tiles with all the rest.
     """
     tile_count = F.ceil(F.sum("size") / tile_shingles)
     large = Lookup(members.groupBy("cluster").agg(tile_count.alias("tiles")).where("tiles > 1"), "cluster")
@@ -137,8 +135,8 @@ def _confirm(members: DataFrame, threshold: Fraction, tile_shingles: int, task_l
     links = checkpointed(_links_within(members.withColumn("tile", F.explode(tiles)), ["cluster", "tile"], threshold))
 
     groups = Lookup(connected_components(links, task_links), "node")
-    members = groups.join(members.where("tiles > 1"), "node", "left")
-    members = members.withColumn("group", F.coalesce("component", "node"))
+    members = groups.join(_without_loners(members.where("tiles > 1"), threshold), "node", "left")
+    members = materialize(members.withColumn("group", F.coalesce("component", "node")), "crowds")
     group_sizes = members.groupBy("cluster", "group").agg(F.sum("size").alias("size"))
     layouts = group_sizes.groupBy("cluster").agg(
         F.max(F.struct("size", "group"))["group"].alias("main"),
@@ -154,6 +152,19 @@ def _confirm(members: DataFrame, threshold: Fraction, tile_shingles: int, task_l
     return links.unionByName(_links_within(paired, ["cluster", "low", "high"], threshold))
 
 
+def _without_loners(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Leave out the sets with so many shingles that no other has that they cannot be similar to any.
+
+    That is most of a crowd of texts which only share a passage, and finding them takes one count of the shingles.
+    """
+    members = members.withColumn("member", F.struct("node", "size", F.xxhash64("shingles").alias("content")))
+    uses = members.select("member", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    unique = uses.agg(F.count("*").alias("uses"), F.min("member").alias("member")).where("uses = 1")
+    size, shared = F.col("member.size"), F.col("member.size") - F.col("count")
+    loners = unique.groupBy("member").count().where(shared * threshold.denominator < size * threshold.numerator)
+    return Lookup(loners.select("member"), "member").join(members, "node", "left_anti").drop("member")
+
+
 def _tile_among(count: str) -> Column:
     return F.pmod(F.xxhash64("node", "shingles"), F.col(count))
 
@@ -167,7 +178,7 @@ def _links_within(members: DataFrame, tile: list[str], threshold: Fraction) -> D
 
     def link(rows: pa.Table) -> pa.Table:
         nodes = rows["node"].to_numpy()
-        sets = ShingleSets(flat_bytes(rows["shingles"])[0].view(np.uint64), rows["size"].to_numpy())
+        sets = ShingleSets(whole(rows["shingles"]).flatten().to_numpy().view(np.uint64), rows["size"].to_numpy())
         labels = nodes[similar_components(sets, threshold)]
         return pa.table({"a": labels[labels != nodes], "b": nodes[labels != nodes]})
 
