@@ -86,7 +86,7 @@ def _with_object(lines: DataFrame, text: Column, kind: DataType) -> DataFrame:
     lose the second. The line is therefore parsed as the first item of a list, followed by an end
     mark made from the line's own hash; the parser reaches that mark only if nothing is in between.
     """
-    end_mark = F.xxhash64(text).cast("string")
+    end_mark = F.xxhash64("line_text").cast("string")
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"status":"'), end_mark, F.lit('"}]}'))
     parsed = F.from_json(wrapped, schema_of(items=ArrayType(kind), damage=TEXT), _STANDARD_JSON)
     is_sound = F.col("damage").isNull() & (F.get("items", 1)["status"] == end_mark)

@@ -79,9 +79,10 @@ class RawZone(_DayFolders):
 
         JSON has neither NaN nor infinity. The first becomes null, the second 1e999, which reads back as infinity.
         """
+        days = batch_days(events.where(F.col("weight_kg").isin(float("inf"), float("-inf"))))
         events = events.withColumn("weight_kg", nan_as_null(F.col("weight_kg")))
         # Spark's JSON writer cannot spell 1e999, so the rare day that needs it is landed as ready-made lines.
-        if days := batch_days(events.where(F.col("weight_kg").isin(float("inf"), float("-inf")))):
+        if days:
             record = F.to_json(F.struct(*schemas.EVENT_FIELDS), {"ignoreNullFields": "false"})
             text = F.regexp_replace(record, '"weight_kg":"(-?)Infinity"', r'"weight_kg":$1\1e999')
             lines = events.where(in_batches(days)).withColumns({"line_seq": F.col("ingest_seq"), "line_text": text})

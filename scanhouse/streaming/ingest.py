@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scanhouse.functions.rules import is_quarantined, quarantine_reason, reject_reason
 from scanhouse.jobs.load import load_storable
 from scanhouse.operators.cleaning import enrich
-from scanhouse.operators.json_lines import decode_lines
+from scanhouse.operators.json_lines import decode_lines, is_blank_line
 from scanhouse.runtime import cached, concurrently
 from scanhouse.schemas import SET_ASIDE_LINES
 from scanhouse.sources.files import Folder
@@ -49,15 +49,14 @@ class StreamIngest:
         return current.select(*rows.columns)
 
     def load_micro_batch(self, lines: DataFrame, micro_batch: int) -> None:
-        records = enrich(decode_lines(number_lines(lines))).withColumn("reason", _reason_to_set_aside())
+        lines = number_lines(lines).where(F.isnull("line_text") | ~is_blank_line())
+        records = enrich(decode_lines(lines, keep_blank=True)).withColumn("reason", _reason_to_set_aside())
         is_bad = F.col("reason") != ""
         only_if_bad = {name: F.when(is_bad, F.col(name)) for name in ("file_name", "line_text")}
         with cached(records.withColumns(only_if_bad)) as records:
-            withdrawals = lines.where(F.isnull("line_text")).withColumn("reason", F.lit(_WITHDRAWN))
-            aside = records.where(is_bad).unionByName(withdrawals, allowMissingColumns=True)
             concurrently(
                 lines.sparkSession,
-                lambda: self._set_aside.write(micro_batch, aside.hint("rebalance")),
+                lambda: self._set_aside.write(micro_batch, records.where(is_bad).hint("rebalance")),
                 lambda: load_storable(self.warehouse, records.where(~is_bad)),
             )
 
@@ -65,7 +64,8 @@ class StreamIngest:
 def _reason_to_set_aside() -> Column:
     """The first gate at which the record fails, with its reasons; empty if it passes them all."""
     return (
-        F.when(F.col("is_malformed"), "malformed_line")
+        F.when(F.isnull("line_text"), _WITHDRAWN)
+        .when(F.col("is_malformed"), "malformed_line")
         .when(is_quarantined(), quarantine_reason())
         .otherwise(reject_reason())
     )
