@@ -17,6 +17,9 @@ Start = Callable[[DataFrame], StreamingQuery]
 # For each day, the names of the files that are taken (true) or withdrawn (false).
 Stretch = dict[str, dict[str, bool]]
 
+MAX_STRETCH_BYTES = 64 << 30
+
+_MAX_STRETCH_FILES = 10_000
 _UNDER_WAY = "_under_way.json"
 _LISTINGS = "_listings.json"
 
@@ -39,7 +42,7 @@ class RawFeed:
     ):
         self.raw = raw
         self.root = Folder(raw.spark, root)
-        self.max_bytes = max_bytes
+        self.max_bytes = max_bytes or MAX_STRETCH_BYTES
         self.recent_days = recent_days
         self.swept_days = swept_days
         self._inbox = self.root / "inbox"
@@ -66,7 +69,7 @@ class RawFeed:
             time.sleep(seconds)
 
     def _stretches(self, days: list[str]) -> Iterator[Stretch]:
-        stretch, size = {}, 0
+        stretch, size, files = {}, 0, 0
         for day in days:
             present, taken = self.raw.file_sizes(date.fromisoformat(day)), self._taken.read_note(day)
             waiting = sorted(present.keys() - taken.keys())
@@ -75,11 +78,11 @@ class RawFeed:
                 name for name in taken if taken[name] and name not in present and name.partition("/")[0] in deliveries
             ]
             for name in [*lost, *waiting]:
-                if size and self.max_bytes and size + present.get(name, 0) > self.max_bytes:
+                if size and size + present.get(name, 0) > self.max_bytes or files == _MAX_STRETCH_FILES:
                     yield stretch
-                    stretch, size = {}, 0
+                    stretch, size, files = {}, 0, 0
                 stretch.setdefault(day, {})[name] = name in present
-                size += present.get(name, 0)
+                size, files = size + present.get(name, 0), files + 1
         if stretch:
             yield stretch
 
