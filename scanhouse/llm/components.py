@@ -9,7 +9,7 @@ from scanhouse.llm.relational import Lookup
 from scanhouse.llm.tasks import ship_library
 from scanhouse.runtime import checkpointed
 
-TASK_LINKS = 1_000_000
+TASK_LINKS = 10_000
 
 
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
