@@ -20,6 +20,7 @@ from scanhouse.llm.components import TASK_LINKS, connected_components
 from scanhouse.llm.lsh_forest import Forest
 from scanhouse.llm.relational import Lookup, keyed, row_key
 from scanhouse.llm.shingles import ShingleSets, shingle_sets, similar_components
+from scanhouse.llm.storage import releasing_shuffles
 from scanhouse.llm.tasks import map_texts
 from scanhouse.runtime import checkpointed, materialize
 
@@ -60,10 +61,12 @@ def find_near_duplicates(
     described = materialize(map_texts(texts, describe, _DESCRIPTION), "signatures").select("*", "key.doc_id")
     linkable = (F.col("size") > 0) & F.isnotnull("doc_id")
     shared = [F.first(name).alias(name) for name in ("size", "paths", "sketch")]
-    by_set = described.where(linkable).groupBy(*_SET)
-    distinct = materialize(by_set.agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last"), *shared), "sets")
+    ids = [F.min("doc_id").alias("node"), F.max("doc_id").alias("last")]
+    with releasing_shuffles(documents.sparkSession):
+        distinct = materialize(described.where(linkable).groupBy(*_SET).agg(*ids, *shared), "sets")
+        candidates = forest.candidates(distinct, threshold)
 
-    clusters = connected_components(forest.candidates(distinct, threshold), task_links)
+    clusters = connected_components(candidates, task_links)
     members = _with_full_sets(documents, clusters, shingle_words)
     similar = _confirm(members, Fraction(threshold).limit_denominator(10_000), tile_shingles, task_links)
     copied = Lookup(distinct.where("last > node").select(*_SET, F.col("node").alias("a")), *_SET)
