@@ -1,6 +1,7 @@
 """Token ids from a file of the ``tokenizers`` library, without asking it about the same word again and again."""
 
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from scanhouse.llm.arrays import binary_column, bounds, flat_bytes, ranges
 TOKEN_ID = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 24 << 20
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 128
 
 # The first bytes of characters that are surely no white space: printable ASCII, and all of UTF-8's
 # lead bytes but those that U+0085, U+00A0, U+1680, U+2000 to U+205F and U+3000 begin with.
@@ -28,7 +29,7 @@ _PROBE = "It's 2 o'clock.\nNew line,  two spaces;\n\n\nof the\tend \n x\r\ny .\n
 class TextEncoder:
     """Encodes texts exactly as the tokenizer does, without adding special tokens, padding or truncation.
 
-    Most tokenizers never let a token reach across the start of a word. For those, texts are cut there, and
+    Most tokenizers never let a token reach across the edge of a word. For those, texts are cut there, and
     the ids of each distinct word are remembered in a bounded amount of memory. Others get whole texts.
     """
 
@@ -55,7 +56,10 @@ class TextEncoder:
         return np.insert(ids, edges[1:], end_id).astype(TOKEN_ID, copy=False), np.diff(edges) + 1
 
     def _keeps_words_apart(self) -> bool:
-        if any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in self._added):
+        splitter = self._tokenizer.pre_tokenizer
+        if splitter is None or len(splitter.pre_tokenize_str("one, two.")) != 4:
+            return False
+        if any(token.lstrip or token.rstrip or re.search(r"[\s.,]", token.content) for token in self._added):
             return False
         ids, _ = self._encode_by_word(pa.array([_PROBE]))
         return ids.tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -84,6 +88,7 @@ class TextEncoder:
             pa.concat_arrays([self._words, new_words]),
             pa.concat_arrays([self._ids, self._ask(new_words)]),
         )
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
     def _ask(self, texts: pa.Array) -> pa.ListArray:
@@ -96,12 +101,13 @@ class TextEncoder:
 
 
 def _word_edges(data: np.ndarray, text_edges: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
-    """Cuts before each space that leads into a word, and on both sides of each line break that does."""
+    """Cuts before a space that leads into a word, around such a line break, and before a word's comma or stop."""
     goes_on_with_word = np.append(starts_word[data], False)
     goes_on_with_word[text_edges] = False
     line_breaks = (data == ord("\n")) & goes_on_with_word[1:]
     cuts = np.append((data == ord(" ")) & goes_on_with_word[1:] | line_breaks, False)
     cuts[1:] |= line_breaks
+    cuts[1:-1] |= ((data[1:] == ord(",")) | (data[1:] == ord("."))) & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     cuts[text_edges] = True
     return np.flatnonzero(cuts)
 
