@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scanhouse.llm.relational import keyed, row_key, with_offset
 from scanhouse.llm.words import SPACE, WORD, word_count
-from scanhouse.runtime import checkpointed
+from scanhouse.runtime import checkpointed, shuffle_partitions
 from scanhouse.sources.files import staged
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -148,7 +148,9 @@ def _with_targets(totals: DataFrame, weights: Weights, budget: float, max_epochs
     others would get some level of words per weight; the true level is the highest of these.
     """
     if isinstance(weights, Mapping):
-        weight = F.coalesce(*(F.when(F.col("source").eqNullSafe(name), value) for name, value in weights.items()), F.lit(0))
+        weight = F.coalesce(
+            *(F.when(F.col("source").eqNullSafe(name), value) for name, value in weights.items()), F.lit(0)
+        )
     else:
         weight = F.lit([float(value) for value in weights])[F.col("source_number") % len(weights)]
     cap = F.when(F.col("weight") > 0, F.col("source_size") * max_epochs).otherwise(0)
@@ -204,6 +206,7 @@ def _choose_blocks(counts: DataFrame, sources: DataFrame, block_words: int, seed
     return (
         with_offset(counts, ["source_number", "shard"], F.col("count"), "before")
         .join(F.broadcast(sources), "source_number")
+        .repartition(shuffle_partitions(counts.sparkSession), "shard")
         .withColumn("ticket", F.explode(F.sequence("before", F.col("before") + F.col("count") - 1)))
         .withColumn("epoch", F.expr("(ticket - first_ticket) div blocks"))
         .withColumn("index", F.expr("(ticket - first_ticket) % blocks"))
