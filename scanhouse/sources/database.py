@@ -83,14 +83,14 @@ class Database(StarSchema):
         return cls(spark, url, login, int(spark.conf.get(SETTING_PREFIX + "connections", "8")))
 
     @classmethod
-    def embedded(cls, spark: SparkSession, name: str) -> "Database":
+    def embedded(cls, spark: SparkSession, name: str, connections: int = 4) -> "Database":
         """An in-memory Derby database inside a local session's own process, for trials. It opens no port."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"executors cannot reach an embedded database; set {SETTING_PREFIX}url")
         system = spark._jvm.java.lang.System
         system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         system.setProperty("derby.locks.waitTimeout", "-1")
-        return cls(spark, f"jdbc:derby:memory:{name};create=true", connections=4)
+        return cls(spark, f"jdbc:derby:memory:{name};create=true", connections=connections)
 
     def create_table(self, name: str, like: str | None = None, constraints: Constraints = PRIMARY_KEYS_ONLY) -> None:
         """Create a table after the star schema's ``like``, with its indexes in one transaction, unless it exists."""
