@@ -3,7 +3,8 @@
 Each tree reads its own eight bytes of the MinHash signatures as a path. Sorted by path, the sets below any
 node of the tree stand next to each other, so a tree is just a sort order, and the sets that share the longest
 prefix with a set are its neighbours there. Each set descends only until its region is small: sparse regions
-stay shallow and miss almost nothing, and dense ones go deep instead of yielding all their pairs.
+stay shallow and miss almost nothing, and dense ones go deep instead of yielding all their pairs. A set that
+parts from a crowd on the way down still meets it through its direct neighbours.
 """
 
 from collections.abc import Iterator
@@ -78,6 +79,7 @@ class Forest:
 
         In a small region, any two sets are linked unless their sizes or sketches rule that out. A region that is
         crowded even at full depth is chained in order of size, so that all of it is compared exactly later.
+        Direct neighbours in different regions stand in for those regions, and are linked if their sketches allow.
         """
         trees, paths, sizes, nodes = (entries[name].to_numpy() for name in _ORDER)
         sketches = flat_bytes(entries["sketch"])[0].reshape(len(entries), -1)
@@ -86,11 +88,14 @@ class Forest:
         for gap in range(1, self.region_size):
             places = places[places + gap < len(entries)]
             shared = _shared_depth(trees, paths, places, places + gap)
-            places = places[shared >= np.minimum(depths[places], _FULL_DEPTH)]
+            in_region = shared >= np.minimum(depths[places], _FULL_DEPTH)
+            is_near = shared >= self.min_depth if gap == 1 else in_region
+            places, in_region = places[is_near], in_region[is_near]
             others = places + gap
-            linked = np.minimum(sizes[places], sizes[others]) + 1 > threshold * np.maximum(sizes[places], sizes[others])
+            fit = np.minimum(sizes[places], sizes[others]) + 1 > threshold * np.maximum(sizes[places], sizes[others])
             differences = np.bitwise_count(sketches[places] ^ sketches[others]).sum(axis=1)
-            linked &= (differences <= self._most_differences(threshold)) | (depths[places] > _FULL_DEPTH)
+            alike = differences <= self._most_differences(threshold)
+            linked = np.where(in_region, fit & (alike | (depths[places] > _FULL_DEPTH)), alike)
             firsts.append(nodes[places[linked]])
             seconds.append(nodes[others[linked]])
         return spanning_links(np.concatenate(firsts), np.concatenate(seconds))

@@ -68,11 +68,26 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
 
 
 def test_sparse_regions_stay_shallow_and_dense_ones_go_deeper(spark):
-    paths = [0x1111111100000000, 0x11111111FF000000, *(0x2222222200000000 | label << 24 for label in (1, 1, 2, 2, 3))]
-    rows = [(node, 100, [path], b"\0") for node, path in enumerate(paths)]
+    sparse = [0x1111111100000000 | label << 24 for label in (1, 2, 3)]
+    dense = [0x2222222200000000 | label << 24 for label in (1, 1, 1, 2, 2, 2, 3)]
+    sketches = [0, 255, 0, *(0, 255, 0), *(255, 0, 255), 255]
+    rows = [(node, 100, [path], bytes([sketches[node]])) for node, path in enumerate(sparse + dense)]
     sets = spark.createDataFrame(rows, "node long, size long, paths array<long>, sketch binary")
 
-    assert set(values(Forest(trees=1, region_size=4).candidates(sets, 0.8))) == {(0, 1), (2, 3), (4, 5)}
+    assert set(values(Forest(trees=1, region_size=4).candidates(sets, 0.8))) == {(0, 2), (3, 5), (6, 8), (6, 9)}
+
+
+def test_texts_that_are_just_similar_enough_to_a_crowd_of_copies_all_join_it(spark):
+    def crowd(name):
+        core = counted(f"{name}w", 0, 81)
+        fringe = (f"{core} {counted(f'{name}f{number}x', 0, 20)}" for number in range(5))
+        return [core, *(f"{core} {name}c{number}" for number in range(24)), *fringe]
+
+    rows = [document(30 * group + place, text) for group in range(300) for place, text in enumerate(crowd(group))]
+
+    found = find_near_duplicates(table(spark, "documents", rows), shingle_words=2)
+
+    assert values(found, "doc_id", "component_id") == [(number, number // 30 * 30) for number in range(9000)]
 
 
 @pytest.mark.parametrize("width", [2, 5])
