@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from scanhouse.llm import packed
 from scanhouse.llm.arrays import bounds, list_column, run_sums
-from scanhouse.llm.packed import Columns, Shards, pack, unpack_all
+from scanhouse.llm.packed import FAN_OUT, Columns, Shards, pack, unpack_all
 from scanhouse.llm.storage import large_row_writer, read_bucketed, releasing_shuffles, write_bucketed
 from scanhouse.llm.tasks import map_texts
 from scanhouse.llm.words import split_words
@@ -117,12 +117,14 @@ class KatzModel:
         discounted_counts: int = 5,
         block_bytes: int = BLOCK_BYTES,
         shard_tokens: int = 1_500_000,
+        fan_out: int = FAN_OUT,
     ) -> "KatzModel":
         """Count all n-grams up to ``order`` in every whole ``text``, and write the model to a new folder.
 
         Counts up to ``discounted_counts`` are discounted. A task holds one block of about ``block_bytes`` of text
-        or one shard with the n-grams of about ``shard_tokens`` tokens; neither changes the model. Null counts as an
-        empty text, repeated rows count again, and other columns are ignored.
+        or one shard with the n-grams of about ``shard_tokens`` tokens, and writes to about ``fan_out`` others at most;
+        none of these changes the model. Null counts as an empty text, repeated rows count again, and other columns
+        are ignored.
         """
         spark, folder = documents.sparkSession, Folder(documents.sparkSession, path)
         buckets, texts = shuffle_partitions(spark), documents.select(F.lit(None).alias("doc_id"), "text")
@@ -135,7 +137,8 @@ class KatzModel:
                 with working_folder(spark, "words") as split:
                     blocks = store(_word_blocks(texts, block_bytes), split)
                     tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
-                    shards = Shards(max(math.ceil(tokens / shard_tokens), spark.sparkContext.defaultParallelism))
+                    shard_count = max(math.ceil(tokens / shard_tokens), spark.sparkContext.defaultParallelism)
+                    shards = Shards(shard_count, fan_out)
                     dictionary = store(_dictionary(blocks, shards), folder / "dictionary")
                     blocks = store(_id_blocks(blocks, dictionary, shards), encoded)
                 counts = []
@@ -146,11 +149,11 @@ class KatzModel:
             spectra = [_spectrum(table, discounted_counts) for table in counts]
             summary = Summary(tokens, spectra, shards.count, shard_tokens, buckets)
             for size in range(1, order):
-                store(_with_backoff(counts[size - 1], counts[size], size, summary), folder / f"{size}-grams")
+                store(_with_backoff(counts[size - 1], counts[size], size, summary, shards), folder / f"{size}-grams")
         folder.write_note(_NOTE, vars(summary))
         return cls(spark, path)
 
-    def score(self, documents: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def score(self, documents: DataFrame, *, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT) -> DataFrame:
         """Score every whole text of ``documents`` (``doc_id``, ``text``).
 
         Its tokens are its words, with A to Z in lower case, and an end. Returns ``doc_id``, ``n_tokens``, the
@@ -158,25 +161,27 @@ class KatzModel:
         under single-word counts plus 0.1. A null or empty text is just an end. Every row gets a result, also a
         repeated one or one without an id, and other columns are ignored. A model of no text scores everything 0.
         """
-        spark, summary, shards = documents.sparkSession, self.summary, Shards(self.summary.shards)
+        spark, summary = documents.sparkSession, self.summary
         store = partial(write_bucketed, key="part", buckets=shuffle_partitions(spark))
 
         def ask_about(size: int) -> DataFrame:
             table, values = self._table(f"{size}-grams"), 3 if size < summary.order else 1
-            answers = shards.ask(blocks, partial(_ngrams, size=size), table, values, copies)
+            answers = shards.ask(blocks, partial(_ngrams, size=size), table, values)
             return answers.withColumn("size", F.lit(size))
 
         with releasing_shuffles(spark), working_folder(spark, "scoring") as scoring:
             with working_folder(spark, "words") as split:
                 blocks = store(_word_blocks(documents, block_bytes), split.path)
                 tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
-                copies = max(round(tokens / (shards.count * summary.shard_tokens)), 1)
-                blocks = store(_id_blocks(blocks, self._table("dictionary"), shards, copies), (scoring / "ids").path)
+                copies = max(round(tokens / (summary.shards * summary.shard_tokens)), 1)
+                shards = Shards(summary.shards, fan_out, copies)
+                blocks = store(_id_blocks(blocks, self._table("dictionary"), shards), (scoring / "ids").path)
             *lower, highest = map(ask_about, range(1, summary.order + 1))
             # The highest order has the longest questions and the shortest answers, so it goes first and alone.
             large_row_writer(highest).save((scoring / "answers").path)
             replies = union_all([*lower, spark.read.schema(highest.schema).parquet((scoring / "answers").path)])
-            return materialize(_with_messages(blocks, replies, partial(_score_block, summary), _SCORES), "scores")
+            scores = _with_messages(blocks, replies, partial(_score_block, summary, shards), _SCORES)
+            return materialize(scores, "scores")
 
     def _table(self, name: str) -> DataFrame:
         return read_bucketed(self._folder.spark, (self._folder / name).path, packed.PART, "part", self.summary.buckets)
@@ -221,11 +226,11 @@ def _dictionary(blocks: DataFrame, shards: Shards) -> DataFrame:
         ids[hashes == _START_HASH] = _START_ID
         return pa.table({"part": messages["part"][:1], "data": [pack([hashes, ids], ascending=True)]})
 
-    uses = shards.send(blocks, lambda block: ([block[1]], [np.bincount(block[2])]))
+    uses = shards.send(blocks, lambda block: ([block[1]], [np.bincount(block[2])]), 1)
     return uses.groupBy("part").applyInArrow(number, packed.PART)
 
 
-def _id_blocks(blocks: DataFrame, dictionary: DataFrame, shards: Shards, copies: int = 1) -> DataFrame:
+def _id_blocks(blocks: DataFrame, dictionary: DataFrame, shards: Shards) -> DataFrame:
     """Parts that hold some texts' lengths and their tokens' ids."""
 
     def encode(block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -233,7 +238,7 @@ def _id_blocks(blocks: DataFrame, dictionary: DataFrame, shards: Shards, copies:
         (ids,) = shards.replies([hashes], replies)
         return pa.table({"part": block["part"], "doc_ids": block["doc_ids"], "data": [pack([lengths, ids[tokens]])]})
 
-    replies = shards.ask(blocks, lambda block: [block[1]], dictionary, 1, copies)
+    replies = shards.ask(blocks, lambda block: [block[1]], dictionary, 1)
     return _with_messages(blocks, replies, encode, "part long, doc_ids array<long>, data binary")
 
 
@@ -259,7 +264,7 @@ def _count(blocks: DataFrame, size: int, shards: Shards, discounted_counts: int)
         spectrum = np.bincount(capped, minlength=discounted_counts + 3)
         return pa.table({"part": messages["part"][:1], "data": [pack([*keys, counts], True)], "spectrum": [spectrum]})
 
-    counted = shards.send(blocks, lambda block: (_ngrams(block, size), [np.ones_like(block[1], np.int8)]))
+    counted = shards.send(blocks, lambda block: (_ngrams(block, size), [np.ones_like(block[1], np.int8)]), 1)
     return counted.groupBy("part").applyInArrow(add_up, f"{packed.PART}, spectrum array<long>")
 
 
@@ -268,9 +273,8 @@ def _spectrum(table: DataFrame, discounted_counts: int) -> list[int]:
     return [total or 0 for total in totals]
 
 
-def _with_backoff(contexts: DataFrame, longer: DataFrame, size: int, summary: Summary) -> DataFrame:
+def _with_backoff(contexts: DataFrame, longer: DataFrame, size: int, summary: Summary, shards: Shards) -> DataFrame:
     """The table of n-grams of one size with two more values, freed and covered, from the next ``longer`` ones."""
-    shards = Shards(summary.shards)
 
     def contribute(shard: pa.Table, replies: pa.Table) -> pa.Table:
         *keys, counts = unpack_all(shard)
@@ -288,14 +292,15 @@ def _with_backoff(contexts: DataFrame, longer: DataFrame, size: int, summary: Su
         return pa.table({"part": shard["part"], "data": [pack([*keys, counts, *sums], ascending=True)]})
 
     replies = shards.ask(longer, lambda shard: shard[1 : size + 1], contexts, 1)
-    return _with_messages(contexts, _with_messages(longer, replies, contribute, packed.MESSAGE), attach, packed.PART)
+    contributions = shards.deliver(_with_messages(longer, replies, contribute, packed.MESSAGE), 2)
+    return _with_messages(contexts, contributions, attach, packed.PART)
 
 
-def _score_block(summary: Summary, block: pa.Table, replies: pa.Table) -> pa.Table:
+def _score_block(summary: Summary, shards: Shards, block: pa.Table, replies: pa.Table) -> pa.Table:
     lengths, ids = columns = unpack_all(block)
     # For each size, the stored values of the n-gram that ends at each place.
     stored = {0: [np.broadcast_to(summary.tokens, len(ids))]} | {
-        size: Shards(summary.shards).replies(_ngrams(columns, size), replies.filter(pc.field("size") == size))
+        size: shards.replies(_ngrams(columns, size), replies.filter(pc.field("size") == size))
         for size in range(1, summary.order + 1)
     }
 

@@ -8,8 +8,9 @@ them, so even the most frequent key arrives only once from each part, at three o
 Within a part, rows are first dealt into pieces that fit the processor's cache, and are sorted and matched there.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ Columns = list[np.ndarray]
 PART = "part long, data binary"
 MESSAGE = "part long, sender long, data binary"
 
+# A part of a million rows then still puts some hundred into each message.
+FAN_OUT = 4096
+
 # Only a key's first column may hold larger numbers than this.
 KEY_BITS = 36
 
@@ -87,68 +91,112 @@ def look_up(keys: Columns, values: Columns, wanted: Columns) -> Columns:
 
 @dataclass(frozen=True)
 class Shards:
-    """Deals rows over ``count`` shards, as messages from one part to another."""
+    """Deals rows over ``count`` shards, as messages from one part to about ``fan_out`` others at most.
+
+    If every part wrote to every shard, the messages would grow in number with the square of the data and shrink
+    to single rows. So with more shards than that, a message goes to one of the relays for a range of shards. A relay
+    gets about as many rows as a shard, combines them, and deals them within its range, which is its ``reach``.
+
+    If far more is asked than a table holds, several ``copies`` of each shard and relay share the work.
+    """
 
     count: int
+    fan_out: int = FAN_OUT
+    copies: int = 1
+    reach: int | None = None
 
     def messages(self, sender: int, keys: Columns, values: Sequence[np.ndarray] = ()) -> pa.Table:
-        """The distinct ``keys`` with their summed ``values``, as a message to each shard that gets any."""
-        pieces = self._deal(keys)
+        """The distinct ``keys`` with their summed ``values``, as a message to each shard or relay that gets any."""
+        first, pieces = self._deal(keys)
         data = [pack(_sum_piece(piece, len(keys)), ascending=True) for piece in pieces.split([*keys, *values])]
-        return pa.table({"part": pieces.numbers, "sender": np.full(len(data), sender), "data": data})
+        lanes = self._span * self.copies if self._span > 1 else 1
+        receivers = (first + pieces.numbers) * lanes + int(scramble(np.array([sender], np.uint64))[0]) % lanes
+        return pa.table({"part": receivers, "sender": np.full(len(data), sender), "data": data})
+
+    def deliver(self, messages: DataFrame, values: int) -> DataFrame:
+        """Take :meth:`messages` with that many ``values`` per key through all relays, until they are for the shards."""
+        return messages if self._span == 1 else self._onward.deliver(self._relayed(messages, values), values)
+
+    def send(self, parts: DataFrame, rows_of: Callable[[Columns], tuple[Columns, Columns]], values: int) -> DataFrame:
+        """The delivered messages for the keys, and that many ``values``, which ``rows_of`` takes from each part."""
+        return self.deliver(self._posted(parts, rows_of), values)
+
+    def ask(self, parts: DataFrame, keys_of: Callable[[Columns], Columns], table: DataFrame, values: int) -> DataFrame:
+        """Look each part's keys up in a table. Returns messages back to the parts, for :meth:`replies`.
 
-    def send(self, parts: DataFrame, rows_of: Callable[[Columns], tuple[Columns, Columns]]) -> DataFrame:
-        """The :meth:`messages` for the keys and values that ``rows_of`` takes from each part."""
+        They hold that many ``values`` per key, all 0 for an absent one.
+        """
+        return self._answers(self._posted(parts, lambda part: (keys_of(part), [])), table, values)
+
+    def replies(self, keys: Columns, messages: pa.Table) -> Columns:
+        """The values that came back to a part, lined up with the ``keys`` that it asked about."""
+        _, pieces = self._deal(keys)
+        ranks = map(_ranks, pieces.split(keys))
+        answers = map(unpack, messages.sort_by("sender")["data"])
+        return pieces.restore([column[rows] for column in answer] for rows, answer in zip(ranks, answers, strict=True))
 
-        def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @property
+    def _span(self) -> int:
+        """The number of shards that one message is for. Every hop fans out about equally."""
+        reach = self.reach or self.count
+        hops = max(math.ceil(math.log(reach, self.fan_out)), 1)
+        return math.ceil(reach ** (1 - 1 / hops))
+
+    @property
+    def _onward(self) -> "Shards":
+        return replace(self, reach=self._span)
+
+    def _posted(self, parts: DataFrame, rows_of: Callable[[Columns], tuple[Columns, Columns]]) -> DataFrame:
+        def post_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part, data in zip(batch["part"].to_pylist(), batch["data"]):
                     yield from self.messages(part, *rows_of(unpack(data))).to_batches()
 
-        return map_partitions(parts.select("part", "data"), send_all, MESSAGE)
+        return map_partitions(parts.select("part", "data"), post_all, MESSAGE)
 
-    def ask(
-        self, parts: DataFrame, keys_of: Callable[[Columns], Columns], table: DataFrame, values: int, copies: int = 1
-    ) -> DataFrame:
-        """Look each part's keys up in a table. Returns messages back to the parts, for :meth:`replies`.
+    def _relayed(self, messages: DataFrame, values: int) -> DataFrame:
+        def pass_on(received: pa.Table) -> pa.Table:
+            keys = len(columns := unpack_all(received)) - values
+            return self._onward.messages(received["part"][0].as_py(), columns[:keys], columns[keys:])
 
-        They hold that many ``values`` per key, all 0 for an absent one. If far more is asked than the table holds,
-        several ``copies`` of each shard share the work.
-        """
+        return messages.groupBy("part").applyInArrow(pass_on, MESSAGE)
 
-        def answer(shard: pa.Table, questions: pa.Table) -> pa.Table:
-            data, asked = [], list(map(unpack, questions["data"]))
-            if asked:
-                ends, wanted, stored = bounds([len(keys[0]) for keys in asked])[1:-1], _joined(asked), unpack_all(shard)
+    def _answers(self, questions: DataFrame, table: DataFrame, values: int) -> DataFrame:
+        """A shard answers from its rows, and a relay from the answers to the questions that it passed on."""
+
+        def from_rows(shard: pa.Table, received: pa.Table) -> pa.Table:
+            def find(wanted: Columns) -> Columns:
+                stored = unpack_all(shard)
                 keys, columns = stored[: len(wanted)], stored[len(wanted) :][:values]
-                found = look_up(keys, columns, wanted) if stored else [np.zeros_like(wanted[0])] * values
-                data = [pack(reply) for reply in zip(*(np.split(column, ends) for column in found))]
-            return pa.table(
-                {"part": questions["sender"], "sender": questions["part"], "data": pa.array(data, pa.binary())}
-            )
+                return look_up(keys, columns, wanted) if stored else [np.zeros_like(wanted[0])] * values
+
+            return _answered(received, find)
+
+        def from_answers(answers: pa.Table, received: pa.Table) -> pa.Table:
+            return _answered(received, lambda wanted: self._onward.replies(wanted, answers))
 
-        questions = self.send(parts, lambda part: (keys_of(part), []))
+        if self._span > 1:
+            answers = self._onward._answers(self._relayed(questions, 0), table, values)
+            return answers.groupBy("part").cogroup(questions.groupBy("part")).applyInArrow(from_answers, MESSAGE)
         table, group = table.select("part", "data"), ["part"]
-        if copies > 1:
-            table = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-            questions, group = questions.withColumn("copy", F.pmod(F.hash("sender"), F.lit(copies))), ["part", "copy"]
-        return table.groupBy(*group).cogroup(questions.groupBy(*group)).applyInArrow(answer, MESSAGE)
+        if self.copies > 1:
+            table = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(self.copies - 1))))
+            questions = questions.withColumn("copy", F.pmod(F.hash("sender"), F.lit(self.copies)))
+            group.append("copy")
+        return table.groupBy(*group).cogroup(questions.groupBy(*group)).applyInArrow(from_rows, MESSAGE)
 
-    def replies(self, keys: Columns, messages: pa.Table) -> Columns:
-        """The values that came back to a part, lined up with the ``keys`` that it asked about."""
-        pieces = self._deal(keys)
-        ranks = map(_ranks, pieces.split(keys))
-        answers = map(unpack, messages.sort_by("sender")["data"])
-        return pieces.restore([column[rows] for column in answer] for rows, answer in zip(ranks, answers, strict=True))
+    def _deal(self, keys: Columns) -> tuple[int, "_Pieces"]:
+        """The first span of shards within reach, and the keys in a piece for each span from there on."""
 
-    def _deal(self, keys: Columns) -> "_Pieces":
         def shards_of(rows: slice) -> np.ndarray:
             mixed = keys[0][rows].astype(np.uint64)
             for column in keys[1:]:
                 mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + column[rows].astype(np.uint64)
             return (scramble(mixed) >> 32) * np.uint64(self.count) >> 32
 
-        return _Pieces(len(keys[0]), self.count, shards_of)
+        reach, span = self.reach or self.count, self._span
+        first = int(shards_of(slice(1))[0]) // reach * reach // span
+        return first, _Pieces(len(keys[0]), reach // span + 2, lambda rows: shards_of(rows) // span - first)
 
 
 class _Pieces:
@@ -184,6 +232,15 @@ class _Pieces:
         return [column[self._places] for column in _joined(pieces)]
 
 
+def _answered(questions: pa.Table, find: Callable[[Columns], Columns]) -> pa.Table:
+    """A reply to each question, from the values that ``find`` gives for the keys of them all."""
+    data, asked = [], list(map(unpack, questions["data"]))
+    if asked:
+        ends = bounds([len(keys[0]) for keys in asked])[1:-1]
+        data = [pack(reply) for reply in zip(*(np.split(column, ends) for column in find(_joined(asked))))]
+    return pa.table({"part": questions["sender"], "sender": questions["part"], "data": pa.array(data, pa.binary())})
+
+
 def _joined(pieces: Iterable[Sequence[np.ndarray]]) -> Columns:
     return [np.concatenate(column) for column in zip(*pieces)]
 

@@ -4,10 +4,12 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 
 from scanhouse.llm import queries
 from scanhouse.llm.katz import COUNT_UNIT, KatzModel, good_turing_deductions
+from scanhouse.llm.packed import PART, Shards, pack, unpack_all
 from tests.llm.corpus import document, odd_documents, prose, read_rows, table, words_of
 from tests.support import in_order, values
 
@@ -93,6 +95,30 @@ def test_odd_rows_score_as_in_the_textbook_model(spark, tmp_path, order):
         assert total == pytest.approx(1, abs=1e-12)
 
 
+def test_relays_change_no_score(spark, tmp_path):
+    rows = odd_documents() + [document(200, "never seen before"), document(201, "ba " * 9000)]
+    training = rows[:40]
+    sizes = {"block_bytes": 5000, "shard_tokens": 1000, "fan_out": 4}
+
+    model = KatzModel.fit(table(spark, "documents", training), str(tmp_path), order=2, **sizes)
+    scores = model.score(table(spark, "documents", rows), block_bytes=10_000, fan_out=3)
+
+    plain = PlainKatz([row["text"] for row in training], 2)
+    assert model.summary.shards > 3 * 3
+    assert_close(values(scores), [(row["doc_id"], *plain.row(row["text"])) for row in rows])
+
+
+def test_a_shard_hears_from_few_relays_however_many_parts_have_its_keys(spark):
+    parts = spark.createDataFrame([(part, pack([np.arange(5000)])) for part in range(100)], PART)
+
+    messages = Shards(100, fan_out=10).send(parts, lambda part: (part, [np.ones_like(part[0])]), 1).toArrow()
+
+    keys, counts = unpack_all(messages)
+    assert np.bincount(keys, counts).tolist() == [100] * 5000
+    for side in ("part", "sender"):
+        assert max(Counter(messages[side].to_pylist()).values()) <= 10
+
+
 def test_word_order_and_gibberish_lower_a_score(spark, tmp_path):
     sentences = [prose(number, 8) for number in range(30)]
     training = [document(number, " ".join(random.Random(number).sample(sentences, 5))) for number in range(60)]
