@@ -5,7 +5,8 @@
 3. The full sets of the candidates go to their clusters, where the true links are found exactly.
 4. The components of the true links are the groups.
 
-No step emits more than a few links per document, and no task holds more than a bounded number of shingles.
+No step emits more than a few links per document, and no task holds more than a bounded number of sets
+and shingles.
 """
 
 from fractions import Fraction
@@ -30,6 +31,8 @@ _DESCRIPTION = (
 )
 _MEMBER = "node long, cluster long, size long, shingles array<long>"
 _ONE_BRIDGE_IN = 16
+# At worst, each set of a tile is held against all its shingles. Short texts must not make that take for ever.
+_TILE_SETS = 1000
 
 
 def find_near_duplicates(
@@ -124,7 +127,8 @@ def _confirm(members: DataFrame, threshold: Fraction, tile_shingles: int, task_l
     join two, so that a large group of copies is connected after one pass. Only what is then still outside the
     cluster's largest group, and could have a link at all, is compared across tiles with all the rest.
     """
-    tile_count = F.ceil(F.sum("size") / tile_shingles)
+    room_taken = F.sum(F.greatest("size", F.lit(tile_shingles // _TILE_SETS)))
+    tile_count = F.ceil(room_taken / tile_shingles)
     large = Lookup(members.groupBy("cluster").agg(tile_count.alias("tiles")).where("tiles > 1"), "cluster")
     if not large.count:
         return _links_within(members, ["cluster"], threshold)
@@ -140,7 +144,7 @@ def _confirm(members: DataFrame, threshold: Fraction, tile_shingles: int, task_l
     groups = Lookup(connected_components(links, task_links), "node")
     members = groups.join(_without_loners(members.where("tiles > 1"), threshold), "node", "left")
     members = materialize(members.withColumn("group", F.coalesce("component", "node")), "crowds")
-    group_sizes = members.groupBy("cluster", "group").agg(F.sum("size").alias("size"))
+    group_sizes = members.groupBy("cluster", "group").agg(room_taken.alias("size"))
     layouts = group_sizes.groupBy("cluster").agg(
         F.max(F.struct("size", "group"))["group"].alias("main"),
         F.ceil(F.max("size") / tile_shingles).alias("main_tiles"),
