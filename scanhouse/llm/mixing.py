@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanhouse.llm.relational import keyed, row_key, with_offset
+from scanhouse.llm.relational import Lookup, keyed, row_key, with_offset
 from scanhouse.llm.words import SPACE, WORD, word_count
 from scanhouse.runtime import checkpointed, shuffle_partitions
 from scanhouse.sources.files import staged
@@ -34,7 +34,8 @@ class Mix:
     sources: DataFrame
     """Per source: ``source``, ``source_size``, ``weight`` and ``target``."""
     documents: DataFrame
-    """Per input row: a unique ``row_id``, ``doc_id``, ``source``, ``size``, and its source's size and target."""
+    """Per input row: a unique ``row_id``, a ``key`` that only its repeats share, ``doc_id``, ``source``, ``size``,
+    and its source's size and target."""
     spans: DataFrame
     """The mix itself. In block ``slot`` of ``shard``, from ``offset`` on, stand ``n_words`` words of document
     ``row_id`` (with its ``doc_id`` and ``source``) from its ``first_word`` on, as part of pass ``epoch``."""
@@ -65,10 +66,13 @@ class Mix:
         cut = F.col("row").withField("text", F.col("part"))
         if "n_chars" in documents.columns:
             cut = cut.withField("n_chars", F.length("part").cast(documents.schema["n_chars"].dataType))
+        rows = keyed(documents, _document_key())
+        # Collapsing repeats sorts every text, so the narrow table is asked first whether there are any.
+        if not self.documents.groupBy("key").count().where("count > 1").isEmpty():
+            rows = rows.dropDuplicates(["key"])
         return (
-            keyed(documents, _document_key())
-            .dropDuplicates(["key"])
-            .join(stretches, "key")
+            Lookup(stretches, "key")
+            .join(rows)
             .withColumn("part", F.when(F.col("n_words") < F.col("size"), part))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
             .select(F.when(F.isnull("part"), F.col("row")).otherwise(cut).alias("row"))
@@ -119,7 +123,7 @@ def plan_mix(
     slots = _choose_blocks(_draw_counts(sources, shard_blocks, seed), sources, block_words, seed)
     return Mix(
         sources.select("source", "source_size", "weight", "target"),
-        laid_out.select("row_id", "doc_id", "source", "size", "source_size", "target"),
+        laid_out.select("row_id", "key", "doc_id", "source", "size", "source_size", "target"),
         _join_blocks(slots, laid_out, block_words),
     )
 

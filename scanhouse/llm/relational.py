@@ -50,7 +50,7 @@ def with_offset(rows: DataFrame, order: Sequence[Column | str], weight: Column,
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured, for joining to large tables.
+    """A table with one or a few rows per key, computed once and measured, for joining to large tables.
 
     It is broadcast if it is small. Otherwise both sides are shuffled, with hot keys dealt over several tasks.
     """
@@ -61,10 +61,10 @@ class Lookup:
         self.count, size = self.rows.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
         self.is_small = (size or 0) <= max_broadcast_rows(rows.sparkSession) * _BROADCAST_BYTES_PER_ROW
 
-    def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the table. ``spread_by`` names a column that differs between rows of one key."""
-        if self.is_small:
-            return rows.join(F.broadcast(self.rows), self.keys, how)
+    def join(self, rows: DataFrame, spread_by: str | None = None, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table. If they can share a key, ``spread_by`` names a column in which those differ."""
+        if self.is_small or spread_by is None:
+            return rows.join(F.broadcast(self.rows) if self.is_small else self.rows, self.keys, how)
         return salted_join(rows, self.rows, find_hot_keys(rows, self.keys), spread_by, how)
 
 
